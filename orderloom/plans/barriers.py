@@ -1,0 +1,14 @@
+"""Keeping costly expressions from being evaluated more than once per row."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but later filters read the column instead of computing it again.
+
+    Catalyst pushes a filter below a projection by copying the projected expression into it, which
+    would parse a payload once per predicate. It does not do so through a generator, and exploding
+    a one-element array is a generator that leaves the rows as they are.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
