@@ -1,11 +1,12 @@
 """Undoing redelivery and amendment in tables of messages.
 
-Both operators aggregate before they shuffle, so any number of copies costs one row per task.
+These operators aggregate before they shuffle, so any number of copies costs one row per task.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.times import utc_day
 from orderloom.schemas import MESSAGE_ORDER
 
 
@@ -19,3 +20,9 @@ def latest_per_order(messages: DataFrame, *columns: str) -> DataFrame:
     latest = F.max_by(F.struct(*columns), F.struct(*MESSAGE_ORDER)).alias("latest")
     per_order = messages.where(F.isnotnull("order_id")).groupBy("order_id").agg(latest)
     return per_order.select("order_id", "latest.*")
+
+
+def days_before_latest(day: str, messages: DataFrame) -> Column:
+    """How many days a date lies before the UTC day of the latest of these messages."""
+    latest = messages.agg(F.max("publish_time").alias("publish_time")).select(utc_day())
+    return F.datediff(latest.scalar(), day)

@@ -6,11 +6,18 @@ Currencies match exactly: "usd" and "USD " have no history, and nothing is conve
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.schemas import ADDRESS_FIELDS, PAYMENT_COLUMNS, ROUTED_CURRENCIES
 
+UNROUTED = "unrouted"
+
+
+def route_of(currency: Column) -> Column:
+    """The currency if it has a history, and otherwise "unrouted"; never null."""
+    return F.when(currency.isin(*ROUTED_CURRENCIES), currency).otherwise(UNROUTED)
+
 
 def filter_currency(orders: DataFrame, *codes: str) -> DataFrame:
     """The orders in one of these currencies."""
