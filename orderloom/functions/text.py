@@ -21,3 +21,8 @@ def after(text: Column, separator: str, number: int) -> Column:
 def is_filled(column: str) -> Column:
     """A filter for text that is neither null nor empty."""
     return F.col(column) != ""
+
+
+def words(text: Column) -> Column:
+    """The runs of characters between white space and commas; none for a null text."""
+    return F.coalesce(F.regexp_extract_all(text, F.lit(r"[^\s,]+"), 0), F.array())
