@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.structs import struct_of
 from orderloom.functions.text import BLANK, after, piece
 from orderloom.schemas import ADDRESS_FIELDS
 
@@ -23,13 +24,10 @@ def address_shape(address: Column) -> Column:
     * ``bad``: null, or three parts that lack one of the spaces the rule cuts at.
     * ``unrecognised``: anything else. The order is accepted with an empty record.
     """
-    parts = _parts(address)
-    count, has_street = F.array_size(parts), F.get(parts, 0).contains(" ")
-    has_zip = after(F.get(parts, 2), " ", 1).contains(" ")
     return (
-        F.when(count == 3, F.when(has_street & has_zip, THREE_PART).otherwise(BAD))
-        .when((count == 2) & has_street, TWO_PART)
-        .when(address.isNull(), BAD)
+        F.when(_has_parts(address, least_spaces=(1, 0, 2)), THREE_PART)
+        .when(_has_parts(address, least_spaces=(1, 0)), TWO_PART)
+        .when(address.isNull() | _has_parts(address, least_spaces=(0, 0, 0)), BAD)
         .otherwise(UNRECOGNISED)
     )
 
@@ -40,27 +38,33 @@ def address_record(address: Column, shape: Column) -> Column:
     The two-part rule only keeps the columns filled, and rarely with the right pieces. It stays as
     it is so that new rows agree with recorded ones; ``models.addresses`` recovers the real fields.
     """
-    parts = _parts(address)
-    street, city, region = (F.get(parts, index) for index in range(3))
-    first_word, blank = piece(street, " ", 1), F.lit(BLANK)
-    three_part = _record(
-        first_word, after(street, " ", 1), city, piece(region, " ", 2), after(region, " ", 2)
+    street, region = piece(address, ",", 1), F.substring_index(address, ",", -1)
+    three_part = struct_of(
+        order_building_no=piece(street, " ", 1),
+        order_street_name=after(street, " ", 1),
+        order_city=piece(address, ",", 2),
+        order_state_code=piece(region, " ", 2),
+        order_zip_code=after(region, " ", 2),
     )
-    two_part = _record(blank, first_word, blank, piece(street, " ", 2), _fallback_zip(address))
-    empty = _record(*[F.lit(None).cast("string")] * len(ADDRESS_FIELDS))
+    two_part = struct_of(
+        order_building_no=F.lit(BLANK),
+        order_street_name=piece(street, " ", 1),
+        order_city=F.lit(BLANK),
+        order_state_code=piece(street, " ", 2),
+        order_zip_code=_fallback_zip(address),
+    )
+    empty = struct_of(**dict.fromkeys(ADDRESS_FIELDS, F.lit(None).cast("string")))
     return (
         F.when(shape == THREE_PART, three_part).when(shape == TWO_PART, two_part).otherwise(empty)
     )
 
 
-def _parts(address: Column) -> Column:
-    return F.split(address, ",")
+def _has_parts(address: Column, least_spaces: tuple[int, ...]) -> Column:
+    """True if there is one comma-separated part per entry, with at least that many spaces."""
+    parts = ("[^, ]*+ " * spaces + "[^,]*+" for spaces in least_spaces)
+    return address.rlike(r"\A" + ",".join(parts) + r"\z")
 
 
 def _fallback_zip(address: Column) -> Column:
     shortfall = FALLBACK_ZIP_LENGTH - F.length(address)
     return F.left(address, F.when(shortfall < 0, FALLBACK_ZIP_LENGTH).otherwise(shortfall))
-
-
-def _record(*values: Column) -> Column:
-    return F.struct(*(value.alias(name) for name, value in zip(ADDRESS_FIELDS, values)))

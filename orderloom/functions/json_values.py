@@ -8,6 +8,14 @@ variant null, so the two stay apart.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# How a list, an object, a boolean or a number looks as text. Spark puts an infinite one in quotes.
+_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?[0-9]++(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?)\z)'
+
+
+def was_string_or_null(text: Column) -> Column:
+    """False if a string field of ``from_json`` may hold another JSON value, written as text."""
+    return text.isNull() | ~text.rlike(_NO_STRING)
+
 
 def as_text(value: Column) -> Column:
     """The unescaped text of a JSON string."""

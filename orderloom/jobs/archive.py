@@ -48,9 +48,7 @@ class OrderArchive:
         decoded = decode_orders(self._unseen(messages), item_names=True).withColumns(
             {
                 "reject_reason": F.when(~F.col("well_formed"), MALFORMED_MESSAGE),
-                "order_items": F.transform(
-                    "order_items", lambda item: item.dropFields("has_id", "id_ok", "item_ok")
-                ),
+                "order_items": F.transform("order_items", lambda item: item.dropFields("has_id")),
             }
         )
         needed = (*MESSAGE_COLUMNS, "reject_reason", *ORDER_FIELDS)

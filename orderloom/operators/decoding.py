@@ -1,59 +1,41 @@
 """From raw payloads to typed orders. No payload makes these operators fail."""
 
-from collections.abc import Iterable
-from functools import cache, partial
+from functools import cache, partial, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.json_values import as_id, as_list, as_number, as_text, is_id_or_empty
-from orderloom.plans.barriers import with_column_once
-from orderloom.schemas import ORDER_FIELDS
-
-_TEXT_FIELDS = ("customer_name", "customer_ip", "customer_time", "order_address", "order_currency")
-_NUMBER_FIELDS = ("cost_shipping", "cost_tax")
+from orderloom.functions.json_values import (
+    as_id,
+    as_list,
+    as_number,
+    as_text,
+    is_id_or_empty,
+    was_string_or_null,
+)
+from orderloom.functions.structs import struct_of
+from orderloom.operators.payloads import PayloadDecoder, object_with
+
+_TEXT_KEYS = ("customer_name", "customer_ip", "customer_time", "order_address", "order_currency")
+_NUMBER_KEYS = ("cost_shipping", "cost_tax")
 # The keys for which validation treats absence differently from null.
 _TRACKED_KEYS = ("order_id", "customer_name", "customer_ip", "order_currency", "order_items")
 
 
-def object_with(keys: Iterable[str]) -> str:
-    """The type that picks these keys out of a JSON object and leaves their values untyped."""
-    return "struct<" + ", ".join(f"{key}: variant" for key in keys) + ">"
-
-
-def parse_payloads(messages: DataFrame, object_type: str) -> DataFrame:
-    """Add ``document``: the payload as ``object_type``, or null if it is not well formed.
-
-    Well formed means valid UTF-8 holding one strict JSON object and only white space around it.
-    Of a repeated key the last counts. Spark has that only as a setting, which is switched on for
-    the session.
-    """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # Spark's parser stops after the first value and ignores what follows. The payload is therefore
-    # parsed inside a list that ends in its own hash, which is only reached if nothing is between.
-    seal = F.xxhash64("payload")
-    text = F.try_validate_utf8(F.col("payload").cast("string"))
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = with_column_once(messages, "document", F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("document", "$[1]", "bigint") == seal
-    document = F.when(is_whole, F.try_variant_get("document", "$[0]", object_type))
-    return with_column_once(parsed, "document", document)
-
-
 def decode_orders(messages: DataFrame, *, item_names: bool = False) -> DataFrame:
     """Add ``well_formed`` and the nine typed order fields to each message.
 
     A field is null if its key is absent, null or of the wrong JSON type. To tell these apart:
 
-    * ``has_<key>`` is true if the key is there at all;
-    * ``order_id_ok`` is false if the order id is neither absent, null nor an id;
-    * each item has ``has_id`` and ``id_ok`` likewise, and ``item_ok``, which is false if it is
-      not an object or has a price that is not a number.
+    * ``has_<key>`` is true if the key is there at all, and each item has ``has_id`` likewise;
+    * ``order_id_ok`` and ``item_ids_ok`` are false if an id is neither absent, null nor an id;
+    * ``items_ok`` is false if the items are there but are not a list of objects, or if one has a
+      price that is not a number.
 
     No output of the order job holds item names, so they are only decoded on request.
     """
-    parsed = parse_payloads(messages, object_with(ORDER_FIELDS))
-    return parsed.withColumns(_order_columns(item_names)).drop("document")
+    return _order_decoder(item_names).decode(messages)
 
 
 def order_lines(orders: DataFrame, *keep: str | Column) -> DataFrame:
@@ -63,28 +45,66 @@ def order_lines(orders: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 @cache
-def _order_columns(item_names: bool) -> dict[str, Column]:
-    value = {key: F.col(f"document.{key}") for key in ORDER_FIELDS}
-    item_keys = ("id", "name", "price") if item_names else ("id", "price")
-    items = as_list(value["order_items"], object_with(item_keys))
-    return {
-        "well_formed": F.isnotnull("document"),
-        "order_id": as_id(value["order_id"]),
-        **{key: as_text(value[key]) for key in _TEXT_FIELDS},
-        "order_items": F.transform(items, partial(_decode_item, item_names)),
-        **{key: as_number(value[key]) for key in _NUMBER_FIELDS},
-        **{f"has_{key}": value[key].isNotNull() for key in _TRACKED_KEYS},
-        "order_id_ok": is_id_or_empty(value["order_id"]),
+def _order_decoder(item_names: bool) -> PayloadDecoder:
+    name = "name: string, " if item_names else ""
+    types = {
+        "order_id": "bigint",
+        **dict.fromkeys(_TEXT_KEYS, "string"),
+        **dict.fromkeys(_NUMBER_KEYS, "double"),
+        "order_items": f"array<struct<id: bigint, {name}price: double>>",
     }
+    return PayloadDecoder(
+        types, partial(_regular_order, item_names), partial(_any_order, item_names)
+    )
 
 
-def _decode_item(with_name: bool, item: Column) -> Column:
-    price = as_number(item["price"])
-    return F.struct(
-        as_id(item["id"]).alias("id"),
-        *([as_text(item["name"]).alias("name")] if with_name else []),
-        price.alias("price"),
-        item["id"].isNotNull().alias("has_id"),
-        is_id_or_empty(item["id"]).alias("id_ok"),
-        (item.isNotNull() & (item["price"].isNull() | price.isNotNull())).alias("item_ok"),
+def _regular_order(item_names: bool, order: Column) -> Column:
+    """An order in which all that validation asks about is there and of the right type."""
+
+    def is_regular_item(item: Column) -> Column:
+        is_filled = item["id"].isNotNull() & item["price"].isNotNull()
+        return is_filled & was_string_or_null(item["name"]) if item_names else is_filled
+
+    conditions = [
+        *(order[key].isNotNull() for key in _TRACKED_KEYS),
+        *(was_string_or_null(order[key]) for key in _TEXT_KEYS),
+        F.forall(order["order_items"], is_regular_item),
+    ]
+    yes = F.lit(True)
+    decoded = struct_of(
+        well_formed=yes,
+        **{key: order[key] for key in ("order_id", *_TEXT_KEYS, *_NUMBER_KEYS)},
+        order_items=F.transform(order["order_items"], lambda item: item.withField("has_id", yes)),
+        **{f"has_{key}": yes for key in _TRACKED_KEYS},
+        order_id_ok=yes,
+        item_ids_ok=yes,
+        items_ok=yes,
+    )
+    return F.when(reduce(and_, conditions), decoded)
+
+
+def _any_order(item_names: bool, order: Column) -> Column:
+    def typed_item(item: Column) -> Column:
+        return struct_of(
+            id=as_id(item["id"]),
+            **({"name": as_text(item["name"])} if item_names else {}),
+            price=as_number(item["price"]),
+            has_id=item["id"].isNotNull(),
+        )
+
+    def is_sound(item: Column) -> Column:
+        return item.isNotNull() & (item["price"].isNull() | as_number(item["price"]).isNotNull())
+
+    items = as_list(order["order_items"], object_with(["id", "name", "price"]))
+    all_ids_ok = F.forall(items, lambda item: is_id_or_empty(item["id"]))
+    return struct_of(
+        well_formed=order.isNotNull(),
+        order_id=as_id(order["order_id"]),
+        **{key: as_text(order[key]) for key in _TEXT_KEYS},
+        **{key: as_number(order[key]) for key in _NUMBER_KEYS},
+        order_items=F.transform(items, typed_item),
+        **{f"has_{key}": order[key].isNotNull() for key in _TRACKED_KEYS},
+        order_id_ok=is_id_or_empty(order["order_id"]),
+        item_ids_ok=F.coalesce(all_ids_ok, F.lit(True)),
+        items_ok=F.coalesce(F.forall(items, is_sound), order["order_items"].isNull()),
     )

@@ -1,16 +1,15 @@
 """Stock updates: ``{"order_id": 1, "items_list": [7, 3, 7]}``, one id per unit taken."""
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.items import item_ids
 from orderloom.functions.json_values import as_id, as_list, is_id_or_empty
-from orderloom.operators.decoding import object_with, parse_payloads
-from orderloom.plans.barriers import with_column_once
+from orderloom.functions.structs import struct_of
+from orderloom.operators.payloads import PayloadDecoder
 
-UPDATE_FIELDS = ("order_id", "items_list")
+# The keys of a stock update, and their types.
+UPDATE_FIELDS = {"order_id": "bigint", "items_list": "array<bigint>"}
 
 
 def select_items(orders: DataFrame, *extra: str) -> DataFrame:
@@ -43,10 +42,7 @@ def decode_stock_updates(messages: DataFrame) -> DataFrame:
     An update is readable if it is well formed, has a list, and all its ids are ids or null. The
     typed columns of any other message are null.
     """
-    parsed = parse_payloads(messages, object_with(UPDATE_FIELDS))
-    typed = with_column_once(parsed, "document", _typed_update())
-    readable = F.isnotnull("document").alias("readable")
-    return typed.select(*messages.columns, readable, "document.*")
+    return _UPDATE_DECODER.decode(messages)
 
 
 def readable_updates(messages: DataFrame) -> DataFrame:
@@ -61,10 +57,18 @@ def units_taken(updates: DataFrame, *keep: str | Column) -> DataFrame:
     return units.where(F.isnotnull("item_id"))
 
 
-@cache
-def _typed_update() -> Column:
-    order_id, items = F.col("document.order_id"), as_list(F.col("document.items_list"))
-    update = F.struct(
-        as_id(order_id).alias("order_id"), F.transform(items, as_id).alias("items_list")
+def _regular_update(update: Column) -> Column:
+    return struct_of(readable=F.lit(True), **{key: update[key] for key in UPDATE_FIELDS})
+
+
+def _any_update(update: Column) -> Column:
+    order_id, items = update["order_id"], as_list(update["items_list"])
+    readable = is_id_or_empty(order_id) & F.forall(items, is_id_or_empty)
+    return struct_of(
+        readable=F.coalesce(readable, F.lit(False)),
+        order_id=F.when(readable, as_id(order_id)),
+        items_list=F.when(readable, F.transform(items, as_id)),
     )
-    return F.when(is_id_or_empty(order_id) & F.forall(items, is_id_or_empty), update)
+
+
+_UPDATE_DECODER = PayloadDecoder(UPDATE_FIELDS, _regular_update, _any_update)

@@ -55,6 +55,11 @@ def quarantine_rows(orders: DataFrame) -> DataFrame:
     return rejected(orders).select(*MESSAGE_COLUMNS, "reject_reason")
 
 
+def quarantine_record() -> Column:
+    """A validated message's row for the quarantine, as a struct; null if it was accepted."""
+    return F.when(F.isnotnull("reject_reason"), F.struct(*MESSAGE_COLUMNS, "reject_reason"))
+
+
 def drop_accepted_payloads(orders: DataFrame) -> DataFrame:
     """Keep raw bytes only for the quarantine, so that the rest is cheap to cache and shuffle."""
     return orders.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
@@ -85,16 +90,14 @@ def _has_bad_address() -> Column:
 def _reject_reason(currencies: tuple[str, ...], stock: bool) -> Column:
     name = F.col("customer_name")
     is_routed = F.col("order_currency").isin(*currencies) if currencies else F.lit(False)
-    items_ok = F.coalesce(F.forall("order_items", lambda item: item["item_ok"]), F.lit(False))
-    has_bad_item_id = F.exists("order_items", lambda item: ~item["id_ok"])
     return (
         F.when(~F.col("well_formed"), MALFORMED_MESSAGE)
         .when(F.col("has_customer_name") & (name.isNull() | is_bad_name(name)), BAD_NAME)
         .when(_has_bad_address(), BAD_ADDRESS)
-        .when(F.col("has_order_items") & ~items_ok, "bad_items")
+        .when(~F.col("items_ok"), "bad_items")
         .when(~F.col("has_order_id") & (is_routed | stock), "missing_order_id")
         .when(~F.col("has_order_items") & stock, "missing_items")
         .when(~F.col("has_order_currency") & bool(currencies), "missing_currency")
         .when(~F.col("has_customer_ip") & is_routed, "missing_ip")
-        .when(~F.col("order_id_ok") | (has_bad_item_id & stock), "bad_id")
+        .when(~F.col("order_id_ok") | (~F.col("item_ids_ok") & stock), "bad_id")
     )

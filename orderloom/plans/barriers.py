@@ -1,14 +1,26 @@
-"""Keeping costly expressions from being evaluated more than once per row."""
+"""Keeping costly expressions from being evaluated more than once per row.
+
+Catalyst pushes a filter below a projection by copying the projected expression into it, which
+would parse a payload once per predicate. It does not do so through a generator, and exploding a
+one-element array is a generator that leaves the rows as they are.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters read the column instead of computing it again.
-
-    Catalyst pushes a filter below a projection by copying the projected expression into it, which
-    would parse a payload once per predicate. It does not do so through a generator, and exploding
-    a one-element array is a generator that leaves the rows as they are.
-    """
+    """Like ``withColumn``, but later filters read the column instead of computing it again."""
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def with_fields_once(rows: DataFrame, struct: str) -> DataFrame:
+    """Replace a struct column by its fields, which later filters read without computing it again."""
+    return rows.select("*", F.inline(F.array(struct))).drop(struct)
+
+
+def bind(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value evaluated once however often it is used."""
+    return F.transform(F.array(value), use)[0]

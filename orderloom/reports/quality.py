@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from orderloom.functions.addresses import address_shape
 from orderloom.functions.json_values import as_list, type_name
 from orderloom.functions.times import utc_day
-from orderloom.operators.decoding import decode_orders, parse_payloads
+from orderloom.operators.decoding import decode_orders
 from orderloom.operators.deliveries import once_per_message
 from orderloom.operators.enrichment import total_in_cents
+from orderloom.operators.payloads import parse_payloads
 from orderloom.operators.routing import UNROUTED, route_of
 from orderloom.operators.stock import extract_item_ids
 from orderloom.operators.validation import accepted, validate_orders

@@ -17,7 +17,9 @@ def spark(tmp_path_factory) -> SparkSession:
         "orderloom tests",
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
+            # Hundreds of short queries never repay the optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",

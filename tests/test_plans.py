@@ -30,7 +30,7 @@ def test_the_order_job_parses_once_and_neither_shuffles_nor_calls_python(spark,
     messages = read_table(spark, sample_dir, "order_messages")
     prepared = OrderJob.in_folder("unused").prepare(decode_orders(messages))
     for plan in map(plan_of, (prepared, payment_history(messages, "USD"))):
-        assert plan.count("parseJson") == 1
+        assert plan.count("from_json(") == plan.count("parseJson") == 1
         assert not re.search("Exchange|Python|Arrow", plan)
 
 

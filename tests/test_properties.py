@@ -99,6 +99,24 @@ def test_decoding_agrees_with_python(spark, payloads):
     assert_decoded_like_python(spark, payloads)
 
 
+def test_decoding_agrees_with_python_on_one_odd_value_in_a_complete_order(spark):
+    values = [
+        *("null", "true", "false", "7", "-0", "7.50", "1e3", "-1E-7", "1e999", "-1e999", "9" * 40),
+        *('"7"', '"true"', '"NaN"', '"Infinity"', '""', '"[7]"', '"\\"7"', "[]", "[7]", "{}"),
+    ]
+    item = '"order_items": [{"id": 1, "name": "bolt", "price": 2, "%s": %s}]'
+    repeats = [f'"{key}": {value}' for key in [*ORDER_FIELDS, "_seal", "_misfit"] for value in values]
+    repeats += [item % (key, value) for key in ("id", "name", "price") for value in values]
+    first = [b"{" + member.encode() + b", " + payload()[1:] for member in repeats]
+    last = [payload()[:-1] + b", " + member.encode() + b"}" for member in repeats]
+    assert_decoded_like_python(spark, first + last)
+
+
+def test_text_after_a_complete_order_is_noticed(spark):
+    tails = [b"}", b" {}", b",{}", payload(), b', "other": {}', b', "_seal": 0}', b"],[{}"]
+    assert_decoded_like_python(spark, [payload() + tail for tail in tails])
+
+
 def test_decoding_agrees_with_python_on_every_damaged_byte(spark):
     # A made-up order, corrupted on purpose at each position in turn.
     intact = payload(customer_name="Zoë Lee")
