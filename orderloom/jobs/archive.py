@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.files import Location
 from orderloom.functions.items import item_count
-from orderloom.functions.times import utc_day
+from orderloom.functions.times import utc_day, utc_month
 from orderloom.operators.decoding import decode_orders
 from orderloom.operators.validation import (
     MALFORMED_MESSAGE,
@@ -23,14 +23,14 @@ from orderloom.sources.tables import read_table
 
 
 class OrderArchive:
-    """Parquet files partitioned by ``publish_day``, with a quarantine for malformed messages."""
+    """Parquet files partitioned by month and day, with a quarantine for malformed messages."""
 
     def __init__(self, folder: str):
         self.path = f"{folder}/orders"
         self.quarantine = AppendTable(f"{folder}/rejects", REJECT)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = f"{ARCHIVED_ORDER}, publish_day DATE"
+        schema = f"{ARCHIVED_ORDER}, publish_month DATE, publish_day DATE"
         if not Location(spark, self.path).exists():
             return no_rows(spark, schema)
         return spark.read.schema(schema).parquet(self.path)
@@ -67,12 +67,11 @@ class OrderArchive:
         return messages.dropDuplicates(["message_id"]).join(known, "message_id", "anti")
 
     def _append(self, orders: DataFrame) -> None:
-        dated = orders.select(
-            "message_id", "publish_time", *ORDER_FIELDS, utc_day().alias("publish_day")
-        )
+        partitions = {"publish_month": utc_month(), "publish_day": utc_day()}
+        dated = orders.select("message_id", "publish_time", *ORDER_FIELDS).withColumns(partitions)
         # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
         by_day = dated.hint("rebalance", "publish_day")
-        by_day.write.partitionBy("publish_day").mode("append").parquet(self.path)
+        by_day.write.partitionBy(*partitions).mode("append").parquet(self.path)
 
 
 def daily_contents(archived: DataFrame) -> DataFrame:

@@ -58,8 +58,8 @@ def payment_history_append(
     write_payments(read_histories(spark, data_dir), job.histories, OPENING_BATCH)
     messages = stream_table(spark, data_dir, "order_messages")
     is_early = published_before(redeployed_on)
-    job.start(messages.where(is_early), f"{folder}/_first_progress").awaitTermination()
-    job.start(messages.where(~is_early), f"{folder}/_second_progress").awaitTermination()
+    job.catch_up(messages.where(is_early), f"{folder}/_first_progress")
+    job.catch_up(messages.where(~is_early), f"{folder}/_second_progress")
     return recorded_payments(spark, job.histories)
 
 
@@ -115,6 +115,5 @@ def order_job_broker_to_warehouse(
 def _stream_orders(spark: SparkSession, data_dir: str, **options) -> OrderJob:
     folder = fresh_folder(spark, "order-job")
     job = OrderJob.in_folder(folder, **options)
-    messages = stream_table(spark, data_dir, "order_messages")
-    job.start(messages, f"{folder}/_progress").awaitTermination()
+    job.catch_up(stream_table(spark, data_dir, "order_messages"), f"{folder}/_progress")
     return job

@@ -20,7 +20,7 @@ from orderloom.sinks import Sink
 from orderloom.sinks.tables import AppendTable
 from orderloom.sinks.topics import LineTopic
 from orderloom.streaming.ledger import MessageLedger
-from orderloom.streaming.runner import start_stream
+from orderloom.streaming.runner import catch_up, start_stream
 
 # The default names of the outputs other than the histories.
 STOCK_FEED_NAME = "stock_updates"
@@ -45,9 +45,9 @@ class OrderJob:
         rounded: Whether totals are rounded to two places.
         include_charges: Whether totals include shipping and tax.
 
-    Every payload is parsed once. Without a ledger the job has no keyed step, so no key can be hot.
-    The outputs do not commit together, but a batch that is written again completes exactly those
-    that lack it.
+    A batch is decoded once for all outputs. Without a ledger the job has no keyed step, so no key
+    can be hot. The outputs do not commit together, but a batch that is written again completes
+    exactly those that lack it.
     """
 
     quarantine: Sink
@@ -86,7 +86,6 @@ class OrderJob:
 
         Every run appends. To finish a failed run instead, give both the same ``batch`` name.
         """
-        self.create_outputs(messages.sparkSession)
         self.write(messages, batch or uuid.uuid4().hex)
 
     def start(self, messages: DataFrame, progress: str, every: str | None = None) -> StreamingQuery:
@@ -94,6 +93,11 @@ class OrderJob:
         self.create_outputs(messages.sparkSession)
         return start_stream(messages, self.write, progress, every)
 
+    def catch_up(self, messages: DataFrame, progress: str) -> None:
+        """Process what has arrived on a stream since the saved ``progress``, then return."""
+        catch_up(messages, self.write, progress)
+        self.create_outputs(messages.sparkSession)
+
     def create_outputs(self, spark: SparkSession) -> None:
         """Create the outputs that are missing, so that they can be read before any order comes."""
         sinks = [self.quarantine, *self.histories.values(), self.stock_feed]

@@ -1,16 +1,20 @@
 """Recovering the fields of addresses that the comma rules cut wrongly or not at all.
 
 Well-formed addresses label their own words, so they are the training data. Each word is scored for
-the five fields by three features: the word, its pattern of letters and digits, and the word before
-it. The fields always come in the same order, and the Viterbi algorithm finds the best place for
-the cuts. Commas are never looked at, so missing or extra ones do no harm.
+the five fields by its features: the word, its pattern of letters and digits, and its neighbours.
+The fields always come in the same order, and the Viterbi algorithm finds the best place for the
+cuts. Commas are never looked at, so missing or extra ones do no harm.
 """
 
+from itertools import accumulate, pairwise
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.addresses import THREE_PART, address_record, address_shape
+from orderloom.functions.structs import struct_of
 from orderloom.functions.text import words
+from orderloom.plans.barriers import with_column_once
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 from orderloom.schemas import ADDRESS_FIELDS
@@ -18,60 +22,57 @@ from orderloom.sources.tables import read_table
 
 # Every field counts as having been seen this often with every feature.
 SMOOTHING = 0.2
+# Scores are logarithms in whole thousandths, which add up to the same in any order.
+SCORE_UNIT = 1000
+# What a path gains for each field it fills: odds of about twenty to one that a field is there.
+FIELD_BONUS = 3 * SCORE_UNIT
+
+# A word's pattern has one symbol for each run of capitals, of other letters and of digits.
+_PATTERN_SYMBOLS = {r"\p{Lu}{2,}": "U", r"\p{Lu}?[\p{L}\p{M}&&\P{Lu}]+": "w", r"\d+": "9"}
 
 _FIELDS = range(len(ADDRESS_FIELDS))
 
 
 def learn_word_features(addresses: DataFrame) -> DataFrame:
-    """Per ``feature``, a column for each field with the log probability that a word belongs to it.
+    """Per ``feature``, a column for each field with the score of a word belonging to it.
 
     ``addresses`` holds distinct texts in ``order_address``. Only those are used for which the
     comma rules fill all five fields.
     """
-    by_rule = _with_rule_fields(addresses).where(F.col("shape") == THREE_PART)
-    complete = by_rule.where(F.forall("by_rule", lambda field: F.array_size(field) > 0))
-    labels = F.transform("by_rule", lambda field, at: F.array_repeat(at, F.array_size(field)))
-    labelled = F.arrays_zip(
-        _features(F.flatten("by_rule")).alias("features"), F.flatten(labels).alias("field")
-    )
-    seen = complete.select(F.inline(labelled)).select("field", F.explode("features").alias("feature"))
-    total = F.count("*") + SMOOTHING * len(_FIELDS)
-    return seen.groupBy("feature").agg(
-        *(
-            F.log((F.count_if(F.col("field") == field) + SMOOTHING) / total).alias(name)
-            for field, name in enumerate(ADDRESS_FIELDS)
-        )
-    )
+    sizes = [F.array_size(F.col("by_rule")[field]) for field in _FIELDS]
+    is_complete = (F.col("shape") == THREE_PART) & (F.least(*sizes) > 0)
+    examples = _word_features(_with_rule_fields(addresses).where(is_complete), "by_rule")
+    label = sum((F.col("at") >= end).cast("int") for end in accumulate(sizes))
+
+    def score(field: int) -> Column:
+        seen = F.count_if(F.col("label") == field) + SMOOTHING
+        return (F.log(seen / (F.count("*") + SMOOTHING * len(_FIELDS))) * SCORE_UNIT).cast("bigint")
+
+    by_feature = examples.withColumn("label", label).groupBy("feature")
+    return by_feature.agg(*(score(field).alias(name) for field, name in enumerate(ADDRESS_FIELDS)))
 
 
 def parse_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """``order_address`` and its five fields, for distinct texts. A field without words is null."""
-    features = addresses.select(
-        "order_address",
-        F.posexplode_outer(_features(words(F.col("order_address")))).alias("at", "features"),
-    ).select("order_address", "at", F.explode_outer("features").alias("feature"))
-    # Whole thousandths add up to the same in any order. An unknown feature favours no field.
-    scores = (F.sum((F.coalesce(name, F.lit(0.0)) * 1000).cast("bigint")) for name in ADDRESS_FIELDS)
-    scored = (
+    # Words are shuffled with the number of their address, not with its whole text.
+    numbered = checkpoint(addresses.withColumn("number", F.monotonically_increasing_id()))
+    features = _word_features(numbered, "number")
+    scores = F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in ADDRESS_FIELDS))
+    cuts = (
         HotKeys.of(features, "feature")
         .join(features, model, "feature", "left")
-        .repartition("order_address")
-        .groupBy("order_address", "at")
-        .agg(F.array(*scores).alias("scores"))
-        .groupBy("order_address")
+        .groupBy("number", "at")
+        .agg(scores.alias("scores"))
+        .groupBy("number")
         .agg(F.sort_array(F.collect_list(F.struct("at", "scores"))).alias("scored_words"))
+        .select("number", _field_ends(F.col("scored_words.scores")).alias("ends"))
     )
-    cut = scored.select(
-        "order_address",
-        words(F.col("order_address")).alias("words"),
-        _field_ends(F.col("scored_words.scores")).alias("ends"),
-    )
-    starts = [F.lit(0), *(F.col("ends")[field] for field in _FIELDS)]
-    texts = (
-        F.array_join(F.slice("words", start + 1, end - start), " ")
-        for start, end in zip(starts, starts[1:])
+    cut = numbered.join(cuts, "number", "left").withColumn("words", words(F.col("order_address")))
+    bounds = pairwise([F.lit(0), *(F.col("ends")[field] for field in _FIELDS)])
+    fields = (
+        F.when(end > start, F.array_join(F.slice("words", start + 1, end - start), " ")).alias(name)
+        for name, (start, end) in zip(ADDRESS_FIELDS, bounds)
     )
-    fields = (F.nullif(text, F.lit("")).alias(name) for text, name in zip(texts, ADDRESS_FIELDS))
     return cut.select("order_address", *fields)
 
 
@@ -91,45 +92,48 @@ def learned_address_parser(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_rule_fields(addresses: DataFrame) -> DataFrame:
     """Add ``shape`` and ``by_rule``, the words that the comma rules put into each field."""
     text = F.col("order_address")
-    return (
-        addresses.withColumn("shape", address_shape(text))
-        .withColumn("by_rule", address_record(text, F.col("shape")))
-        .withColumn("by_rule", F.array(*(words(F.col("by_rule")[name]) for name in ADDRESS_FIELDS)))
+    shaped = addresses.withColumn("shape", address_shape(text))
+    records = shaped.withColumn("by_rule", address_record(text, F.col("shape")))
+    field_words = F.array(*(words(F.col("by_rule")[name]) for name in ADDRESS_FIELDS))
+    return with_column_once(records, "by_rule", field_words)
+
+
+def _word_features(addresses: DataFrame, keep: str) -> DataFrame:
+    """One row per word and ``feature``, with the word's place ``at`` and the column ``keep``."""
+    text = patterned = F.col("order_address")
+    for run, symbol in _PATTERN_SYMBOLS.items():
+        patterned = F.regexp_replace(patterned, run, symbol)
+    split = addresses.withColumns({"words": words(F.upper(text)), "patterns": words(patterned)})
+
+    def feature(name: str, column: str, *offsets: int) -> Column:
+        near = (F.coalesce(F.get(column, F.col("at") + offset), F.lit("")) for offset in offsets)
+        return F.concat_ws(" ", F.lit(name), *near)
+
+    features = F.array(
+        feature("word", "words", 0),
+        feature("after", "words", -1),
+        feature("before", "words", 1),
+        feature("pattern", "patterns", 0, 1),
     )
-
-
-def _features(address_words: Column) -> Column:
-    """For each word, its features as text. The first word has no word before it."""
-
-    def pattern(word: Column) -> Column:
-        for run, symbol in ((r"\p{Lu}{2,}", "U"), (r"\p{Lu}?[\p{L}\p{M}&&\P{Lu}]+", "w"), (r"\d+", "9")):
-            word = F.regexp_replace(word, run, symbol)
-        return word
-
-    def of_word(word: Column, previous: Column) -> Column:
-        own = F.concat(F.lit("word "), F.upper(word)), F.concat(F.lit("pattern "), pattern(word))
-        return F.array_compact(F.array(*own, F.concat(F.lit("after "), F.upper(previous))))
-
-    shifted = F.array_prepend(address_words, F.lit(None).cast("string"))
-    return F.zip_with(address_words, F.slice(shifted, 1, F.array_size(address_words)), of_word)
+    placed = split.select("*", F.posexplode("words").alias("at", "word"))
+    return placed.select(keep, "at", F.explode(features).alias("feature"))
 
 
 def _field_ends(scores: Column) -> Column:
     """For each field, the number of words up to its end on the path with the best total score."""
 
-    def path(score: Column, ends: Column) -> Column:
-        return F.struct(score.alias("score"), ends.alias("ends"))
-
     def step(paths: Column, word: Column) -> Column:
         """``paths`` holds, for each field, the best path whose last word lies in that field."""
 
         def into(score: Column, field: Column) -> Column:
-            best = F.array_max(F.slice(paths, 1, field + 1))
+            earlier = F.array_max(F.slice(paths, 1, field))
+            bonus = F.when(F.array_max(earlier["ends"]) > 0, FIELD_BONUS).otherwise(0)
+            best = F.greatest(paths[field], earlier.withField("score", earlier["score"] + bonus))
             ends = F.transform(best["ends"], lambda end, of: end + (of >= field).cast("int"))
-            return path(best["score"] + score, ends)
+            return struct_of(score=best["score"] + score, ends=ends)
 
         return F.transform(word, into)
 
-    empty = path(F.lit(0), F.array_repeat(F.lit(0), len(_FIELDS)))
-    start = F.array_repeat(empty, len(_FIELDS)).cast("array<struct<score: bigint, ends: array<int>>>")
+    empty = struct_of(score=F.lit(0), ends=F.array_repeat(F.lit(0), len(_FIELDS)))
+    start = F.array_repeat(empty.cast("struct<score: bigint, ends: array<int>>"), len(_FIELDS))
     return F.aggregate(scores, start, step, lambda paths: F.array_max(paths)["ends"])

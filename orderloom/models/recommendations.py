@@ -27,26 +27,28 @@ MIN_CONFIDENCE = 0.02
 # Confidence is taken as if the item had been in this many more baskets, which damps rare items.
 DAMPING_BASKETS = 5
 
+# The offers to a customer with very many purchases are made by several tasks, this many each.
+_OFFERS_PER_BLOCK = 10_000
+
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """``count`` new items for each customer with a purchase, or all that are left for them."""
     bought = checkpoint(purchases(orders))
     ranks = checkpoint(_popularity_ranks(bought))
-    links = _bought_with(orders, ranks).unionByName(_next_most_popular(ranks, count))
-
-    # Counting everyone as an owner of the last best seller offers them the items ranked after it.
-    last_best_seller = ranks.where(F.col("rank") == BEST_SELLERS).agg(F.min("item")).scalar()
-    owned = bought.unionByName(
-        bought.select("customer_name").distinct().withColumn("item", last_best_seller)
-    )
-    offers = HotKeys.of(owned, "item").join(owned, links.where(F.col("rank") > BEST_SELLERS), "item")
+    # An item's link to itself marks it as owned.
+    itself = ranks.withColumns({"votes": F.lit(0), "owned": F.lit(True)})
+    links = _bought_with(orders, ranks).unionByName(itself).where(F.col("rank") > BEST_SELLERS)
+    voted = HotKeys.of(bought, "item").join(bought, links, "item").drop("item")
+    popular = _popular_offers(bought, count)
     candidates = (
-        offers.groupBy("customer_name", "item_id", "rank")
-        .agg(F.sum("votes").alias("votes"), F.bool_or(F.expr("item = item_id")).alias("owned"))
+        voted.unionByName(popular)
+        .groupBy("customer_name", "rank")
+        .agg(F.sum("votes").alias("votes"), F.bool_or("owned").alias("owned"))
         .where("NOT owned")
     )
     best = top_per_group(candidates, ["customer_name"], [F.desc("votes"), "rank"], count, "choice")
-    return best.select("customer_name", "choice", "item_id")
+    named = HotKeys.of(popular, "rank").join(best, ranks, "rank")
+    return named.select("customer_name", "choice", F.col("item").alias("item_id"))
 
 
 def item_recommendations(
@@ -66,7 +68,7 @@ def _popularity_ranks(bought: DataFrame) -> DataFrame:
 
 
 def _bought_with(orders: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Links from an ``item`` to an ``item_id`` with its ``rank``, and the ``votes`` it gets.
+    """Links from an ``item`` to the ``rank`` of another, and the ``votes`` which that one gets.
 
     Votes are whole millionths, so that their sum does not depend on the order of addition. Best
     sellers go with everything and so cast none.
@@ -74,24 +76,28 @@ def _bought_with(orders: DataFrame, ranks: DataFrame) -> DataFrame:
     best_sellers = F.broadcast(ranks.where(F.col("rank") <= BEST_SELLERS))
     members = checkpoint(basket_members(orders).join(best_sellers, "item", "anti"))
     pairs = overlapping_pairs(members, min_shared=MIN_BASKETS)
-    rules = pairs.selectExpr(
-        "stack(2, item_a, size_a, item_b, item_b, size_b, item_a) AS (item, size, item_id)", "shared"
-    )
+    both_ways = "stack(2, item_a, size_a, item_b, item_b, size_b, item_a) AS (item, size, other)"
+    rules = pairs.selectExpr(both_ways, "shared")
     confidence = F.col("shared") / (F.col("size") + DAMPING_BASKETS)
     votes = (confidence * 1_000_000).cast("bigint").alias("votes")
-    strong = checkpoint(rules.where(confidence >= MIN_CONFIDENCE).select("item", "item_id", votes))
-    ranked = ranks.withColumnRenamed("item", "item_id")
-    return HotKeys.of(strong, "item_id").join(strong, ranked, "item_id")
+    strong = checkpoint(rules.where(confidence >= MIN_CONFIDENCE).select("item", "other", votes))
+    ranked = ranks.select(F.col("item").alias("other"), "rank", F.lit(False).alias("owned"))
+    return HotKeys.of(strong, "other").join(strong, ranked, "other").drop("other")
 
 
-def _next_most_popular(ranks: DataFrame, count: int) -> DataFrame:
-    """Links without votes from each item to itself and to the ``count`` items ranked after it.
+def _popular_offers(bought: DataFrame, count: int) -> DataFrame:
+    """Offers without votes, which fill any list that the votes leave short.
 
-    Each of a customer's ``count`` most popular new items lies at most that far behind an item they
-    own, so these links fill any list that the votes leave short. The link to itself marks an item
-    as owned.
+    Of the first n + ``count`` ranks after the best sellers, a customer with n purchases lacks at
+    least ``count``. Ranks beyond the catalogue come last in a list and then find no item.
     """
-    behind = F.explode(F.sequence(F.col("rank") - count, "rank")).alias("owned_rank")
-    offered = ranks.select(F.col("item").alias("item_id"), "rank", behind)
-    owners = ranks.withColumnRenamed("rank", "owned_rank")
-    return offered.join(owners, "owned_rank").select("item", "item_id", "rank", F.lit(0).alias("votes"))
+    last = (F.count("*") + (BEST_SELLERS + count)).alias("last")
+    starts = F.sequence(F.lit(BEST_SELLERS + 1), "last", F.lit(_OFFERS_PER_BLOCK))
+    blocks = bought.groupBy("customer_name").agg(last).withColumn("start", F.explode(starts))
+    offered = F.sequence("start", F.least(F.col("start") + (_OFFERS_PER_BLOCK - 1), "last"))
+    return blocks.repartition("customer_name", "start").select(
+        "customer_name",
+        F.explode(offered).alias("rank"),
+        F.lit(0).alias("votes"),
+        F.lit(False).alias("owned"),
+    )

@@ -1,17 +1,23 @@
 """The graph of items that share groups, worked on without listing its edges.
 
 Two items are joined with the weight of the number of groups holding both. All operators take one
-row per ``group`` and ``item``, with the group's size in ``crowd``, and read it several times.
+row per ``group`` and ``item``, with the group's size in ``crowd``, and read it several times. A
+group is one order's basket, so the size of a message bounds it.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.overlap import join_within_groups
+from orderloom.operators.overlap import SMALL_GROUP, join_within_groups
 from orderloom.plans.lineage import checkpoint
+from orderloom.plans.parallelism import computed_once
 from orderloom.plans.skew import HotKeys
 
-ITERATIONS_PER_CHECKPOINT = 4
+ITERATIONS_PER_CHECKPOINT = 5
+# Up to this many scores, of 16 bytes each, are sent to every executor.
+MOST_BROADCAST_SCORES = 2_000_000
 
 
 def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -24,23 +30,23 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     strength = F.sum(F.col("crowd") - 1).alias("strength")
     items = checkpoint(members.groupBy("item").agg(strength))
     count, isolated = items.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    linked = members.where("crowd > 1")
-    hot = HotKeys.of(linked, "item")
+    count = max(count, 1)
 
     offer = (F.col("score") / F.col("strength")).alias("offer")
-    # A group is one order's basket, so this window is bounded by the size of a message.
     from_group = F.sum("offer").over(Window.partitionBy("group")) - F.col("offer")
     # Isolated items give their score to all items alike, and receive only what all items do.
-    isolated_score = 1 / max(count, 1)
+    isolated_score = 1 / count
     scores = items.where("strength > 0").withColumn("score", F.lit(isolated_score))
-    for done in range(1, iterations + 1):
-        isolated_score = (1 - damping + damping * isolated * isolated_score) / max(count, 1)
-        offers = hot.join(linked, scores.select("item", offer).hint("shuffle_hash"), "item")
-        score = F.lit(isolated_score) + damping * F.sum("received")
-        received = offers.withColumn("received", from_group)
-        scores = received.groupBy("item").agg(strength, score.alias("score"))
-        if done % ITERATIONS_PER_CHECKPOINT == 0:
-            scores = checkpoint(scores)
+    by_group = members.where("crowd > 1").repartition("group").sortWithinPartitions("group")
+    with computed_once(by_group) as linked:
+        attach = _attach_by_item(linked, count)
+        for done in range(1, iterations + 1):
+            isolated_score = (1 - damping + damping * isolated * isolated_score) / count
+            received = attach(scores.select("item", offer)).withColumn("received", from_group)
+            score = isolated_score + damping * F.sum("received")
+            scores = received.groupBy("item").agg(strength, score.alias("score"))
+            if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = checkpoint(scores)
     alone = items.where("strength = 0").withColumn("score", F.lit(isolated_score))
     return scores.unionByName(alone).drop("strength")
 
@@ -48,13 +54,39 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """``item`` and the number of other items it shares a group with, as ``neighbours``.
 
-    Each group becomes a sparse bitmap of its item ids, in words of 64, and an item's neighbourhood
-    is the union of the bitmaps of its groups. Words are merged before they are shuffled.
+    The members of an item's largest group are counted by that group's size, without being listed.
+    Its other groups add only who is not among those. For that, each group becomes a sparse bitmap
+    of item ids in words of 64, and an item's words are merged before they are shuffled.
     """
+    is_large = F.col("crowd") > SMALL_GROUP
+    homes = (
+        members.where(is_large)
+        .groupBy("item")
+        .agg(F.max_by("group", F.struct("crowd", "group")).alias("home"), F.max("crowd").alias("met"))
+    )
+    placed = HotKeys.of(members, "item").join(members, homes.drop("met"), "item", "left")
+    away = placed.where(~F.col("group").eqNullSafe(F.col("home")))
+
     bit = F.expr("shiftleft(1L, CAST(item & 63 AS INT))")
     words = members.groupBy("group", "crowd", F.shiftright("item", 6).alias("word")).agg(
         F.bit_or(bit).alias("bits")
     )
-    unions = join_within_groups(members, words).groupBy("item", "word")
-    counts = unions.agg(F.bit_count(F.bit_or("bits")).alias("items"))
-    return counts.groupBy("item").agg((F.sum("items") - 1).alias("neighbours"))
+    home_words = words.where(is_large).selectExpr("group AS home", "word", "bits AS home_bits")
+
+    def met_by(visits: DataFrame) -> DataFrame:
+        meetings = join_within_groups(visits, words)
+        return meetings.groupBy("item", "home", "word").agg(F.bit_or("bits").alias("bits"))
+
+    with_home = met_by(away.where(F.isnotnull("home"))).join(home_words, ["home", "word"], "left")
+    met_away = with_home.unionByName(met_by(away.where(F.isnull("home"))), allowMissingColumns=True)
+    counts = met_away.selectExpr("item", "bit_count(bits & ~coalesce(home_bits, 0)) AS met")
+    with_itself = counts.unionByName(homes.drop("home")).groupBy("item")
+    return with_itself.agg((F.sum("met") - 1).alias("neighbours"))
+
+
+def _attach_by_item(members: DataFrame, item_count: int) -> Callable[[DataFrame], DataFrame]:
+    """A join with one row per item. For a small catalogue the members are never shuffled again."""
+    if item_count <= MOST_BROADCAST_SCORES:
+        return lambda per_item: members.join(F.broadcast(per_item), "item")
+    hot = HotKeys.of(members, "item")
+    return lambda per_item: hot.join(members, per_item, "item")

@@ -62,12 +62,16 @@ def overlapping_pairs(
     return _in_id_order(settled.unionByName(completed).where(F.col("shared") >= for_this_pair))
 
 
-def join_within_groups(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Join two tables on ``group``, sharing out a group with a large ``crowd`` among tasks."""
+def join_within_groups(visitors: DataFrame, members: DataFrame) -> DataFrame:
+    """Join each visitor with all members of its ``group``; both tables have the ``crowd``.
+
+    The members of a large group are dealt into blocks, and a visitor goes to every block. Spark's
+    size estimates miss that repetition, so it must not decide on a broadcast from them.
+    """
     blocks = F.ceil(F.col("crowd") / BLOCK)
-    dealt = members.withColumn("block", F.pmod(F.xxhash64(*members.columns), blocks))
-    repeated = others.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
-    return dealt.join(repeated.drop("crowd"), ["group", "block"]).drop("block")
+    dealt = members.withColumn("block", F.pmod(F.xxhash64(*members.columns), blocks)).drop("crowd")
+    repeated = visitors.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    return repeated.join(dealt.hint("merge"), ["group", "block"]).drop("block")
 
 
 def _profiles(members: DataFrame, needed: Column) -> DataFrame:

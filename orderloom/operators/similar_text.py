@@ -1,6 +1,13 @@
-"""Exact search for texts within two edits of each other, inside groups of any size."""
+"""Exact search for texts within two edits of each other, inside groups of any size.
 
-import itertools
+In a large group only texts with a common signature are compared. Cut the shorter text into eight
+pieces: two edits leave six of them intact, and a signature is the text without two pieces. The
+longer text looks for these six wherever the two edits can have moved them. No pair is missed, and
+a text has the same number of signatures whatever its length.
+"""
+
+from collections.abc import Iterable
+from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,66 +15,67 @@ from pyspark.sql import functions as F
 from orderloom.plans.skew import HotKeys
 
 MAX_EDITS = 2
+PIECES = 8
 
 # Up to this size, comparing a text with its whole group costs less than making its signatures.
 SMALL_GROUP = 64
-PIECES = 8
+
+# By how many characters each of the two edits changes the length, from shorter to longer text.
+_UNEDITED = [(0, 0)]
+_EDITED = [growths for growths in product((-1, 0, 1), repeat=MAX_EDITS) if sum(growths) >= 0]
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """``group``, ``text_a`` < ``text_b`` and their ``distance``, for distinct ``group``, ``text``.
 
-    In a large group only texts with a common signature are compared. Cut a text into eight pieces:
-    two edits leave six of them intact, and a signature is the text without two pieces. The other
-    text looks for these six wherever up to two insertions or deletions can have moved them. No
-    pair is missed, and a text has the same number of signatures whatever its length.
-
     ``texts`` is read several times.
     """
     sizes = texts.groupBy("group").agg(F.count("*").alias("crowd")).where("crowd > 1")
     crowded = HotKeys.of(texts, "group").join(texts, sizes, "group")
+    shorter = _with_signatures(crowded, _UNEDITED).withColumnRenamed("text", "shorter")
+    longer = _with_signatures(crowded, _EDITED).withColumnRenamed("text", "longer")
 
-    def keyed(alignments: list[tuple[int, int]], name: str) -> DataFrame:
-        keys = F.when(F.col("crowd") > SMALL_GROUP, _signatures(F.col("text"), alignments))
-        signature = F.explode(keys.otherwise(F.array(F.lit(0)))).alias("signature")
-        return crowded.select("group", F.col("text").alias(name), signature)
-
-    # The second text is longer by ``growth``, of which ``shift`` falls in the first spoilt piece.
-    moves = [
-        (growth, shift)
-        for growth in range(MAX_EDITS + 1)
-        for shift in range(-MAX_EDITS, MAX_EDITS + 1)
-        if abs(shift) + abs(growth - shift) <= MAX_EDITS
-    ]
-    matches = keyed([(0, 0)], "shorter").join(keyed(moves, "longer"), ["group", "signature"])
     each_once = F.struct(F.length("shorter"), "shorter") < F.struct(F.length("longer"), "longer")
-    compared = matches.where(each_once).select(
-        "group",
-        F.least("shorter", "longer").alias("text_a"),
-        F.greatest("shorter", "longer").alias("text_b"),
-        F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
+    return (
+        shorter.join(longer, ["signature", "group"])
+        .where(each_once)
+        .select(
+            "group",
+            F.least("shorter", "longer").alias("text_a"),
+            F.greatest("shorter", "longer").alias("text_b"),
+            F.levenshtein("shorter", "longer", MAX_EDITS).alias("distance"),
+        )
+        .where("distance > 0")
+        .distinct()
     )
-    return compared.where("distance > 0").distinct()
 
 
-def _signatures(text: Column, alignments: list[tuple[int, int]]) -> Column:
-    cases = ", ".join(
-        f"named_struct('first', {first}, 'second', {second}, 'growth', {growth}, 'shift', {shift})"
-        for first, second in itertools.combinations(range(PIECES), 2)
-        for growth, shift in alignments
-    )
+def _with_signatures(texts: DataFrame, edits: Iterable[tuple[int, int]]) -> DataFrame:
+    """One row per text and signature. In a small group all texts have the same single one."""
+    cuts = F.when(F.col("crowd") > SMALL_GROUP, _cuts(edits))
+    cut = texts.select("group", "text", F.inline_outer(cuts))
+    first, second, length = F.col("first"), F.col("second"), F.col("unedited_length")
 
-    def signature(case: Column) -> Column:
-        first, second = case["first"], case["second"]
-        length = F.length(text) - case["growth"]
+    def start(piece: Column) -> Column:
+        return (length * piece / PIECES).cast("int")
 
-        def start(piece: Column) -> Column:
-            return (length * piece / PIECES).cast("int")
+    head = F.left("text", start(first))
+    middle = F.substr("text", start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
+    tail = F.substr("text", start(second + 1) + F.col("growth") + 1)
+    signature = F.xxhash64("group", length, first, second, head, middle, tail)
+    measured = cut.withColumn("unedited_length", F.length("text") - F.col("growth"))
+    return measured.select(signature.alias("signature"), "group", "text")
 
-        head = F.left(text, start(first))
-        gap = start(second) - start(first + 1)
-        middle = F.substr(text, start(first + 1) + case["shift"] + 1, gap)
-        tail = F.substr(text, start(second + 1) + case["growth"] + 1)
-        return F.xxhash64(length, first, second, head, middle, tail)
 
-    return F.array_distinct(F.transform(F.expr(f"array({cases})"), signature))
+def _cuts(edits: Iterable[tuple[int, int]]) -> Column:
+    """Every way to place the edits in a ``first`` and a ``second`` piece.
+
+    What lies between the two pieces moves by ``shift``, and what lies after them by ``growth``.
+    """
+    cuts = {
+        (first, second, in_first if second > first + 1 else 0, in_first + in_second)
+        for first, second in combinations(range(PIECES), MAX_EDITS)
+        for in_first, in_second in edits
+    }
+    listed = F.expr(f"array({', '.join(map(str, sorted(cuts)))})")
+    return listed.cast("array<struct<first: int, second: int, shift: int, growth: int>>")

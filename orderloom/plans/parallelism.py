@@ -8,6 +8,11 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Parquet is written in row groups of up to this size, and only one task can read a row group.
+ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Less input than this is not worth a task of its own.
+LEAST_TASK_BYTES = 128 * 1024
+
 
 def shuffle_width(spark: SparkSession) -> int:
     """How many tasks can share the work after a shuffle."""
@@ -16,13 +21,15 @@ def shuffle_width(spark: SparkSession) -> int:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Spread a scan or micro-batch over all cores if it would leave most of them idle.
+    """Spread a file scan or micro-batch over more cores if it could leave most of them idle.
 
-    Parsing JSON costs far more than moving it, so this pays for a few small files or a topic with
-    few partitions. A large input has enough splits of its own and is not shuffled.
+    Parsing JSON costs far more than moving it, so this pays for a few files. A large input has
+    enough row groups of its own and is not shuffled, and a tiny one is not cut into tiny files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
+    is_narrow = 2 * size < tasks * ROW_GROUP_BYTES and 2 * max(len(scan.inputFiles()), 1) < tasks
+    return scan.repartition(tasks) if is_narrow else scan
 
 
 @contextmanager

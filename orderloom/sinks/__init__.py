@@ -12,7 +12,7 @@ class Sink(Protocol):
         """Make the output exist, empty, if it is missing."""
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        """Add the rows of the batch with this name."""
+        """Add the batch with this name. The output exists afterwards, even without rows."""
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Everything the output holds."""

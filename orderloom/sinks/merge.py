@@ -9,17 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.files import Location
 from orderloom.sinks.tables import no_rows
 
-SNAPSHOT = "snapshot"
-CHANGES = "changes"
+# A folder is rewritten once the folders after it have reached this share of its size.
+REWRITE_SHARE = 0.5
 
-# The table is rewritten once the changes since its snapshot reach this share or this number.
-REWRITE_SHARE = 0.1
-REWRITE_BATCHES = 32
 
+class _Folder(NamedTuple):
+    """The combined rows of the merges numbered ``first`` to ``last``."""
 
-class _Version(NamedTuple):
-    number: int
-    kind: str
+    first: int
+    last: int
     batch: str
     path: str
 
@@ -31,9 +29,10 @@ class MergeTable:
     ``combine`` reduces any rows of the schema to one per key, and must not depend on how they are
     ordered or grouped (a sum, a maximum, the latest version).
 
-    Each merge adds a numbered folder and leaves the others alone, so readers always see a whole
-    table and a failure loses nothing. A batch that is small next to the table is stored as changes
-    and combined on reading; rewriting the table for it would cost far more than the batch.
+    Plain Parquet has no ``MERGE INTO``, and rewriting a large table for every micro-batch would
+    cost far more than the batch. So each merge adds one folder, and reading combines the folders.
+    A merge takes the small folders before it in, which keeps their number logarithmic. Nothing is
+    changed in place: readers always see a whole table, and a failure loses nothing.
     """
 
     path: str
@@ -43,47 +42,57 @@ class MergeTable:
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch in, unless the table has it already."""
         spark = changes.sparkSession
-        versions = self._versions(spark)
-        if all(version.batch != batch for version in versions):
-            self._add(self.combine(changes), CHANGES if versions else SNAPSHOT, batch)
-        if self._is_due_for_rewrite(spark):
-            self._add(self.read(spark), SNAPSHOT, batch)
+        folders = self._folders(spark)
+        if any(folder.batch == batch for folder in folders):
+            return
+        first = last = folders[-1].last + 1 if folders else 0
+        if outgrown := _outgrown(spark, _in_use(folders)):
+            first = outgrown[-1].first
+            changes = self._scan(spark, outgrown).unionByName(changes, allowMissingColumns=True)
+        target = Location(spark, f"{self.path}/{first:010d}.{last:010d}.{batch}")
+        target.publish(self.combine(changes))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table."""
-        current = self._current(spark)
-        if not current:
+        folders = _in_use(self._folders(spark))
+        if not folders:
             return no_rows(spark, self.schema)
-        rows = spark.read.schema(self.schema).parquet(*(version.path for version in current))
-        return rows if len(current) == 1 else self.combine(rows)
+        rows = self._scan(spark, folders)
+        return rows if len(folders) == 1 else self.combine(rows)
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The folders that the current table no longer needs, for a retention job to expire."""
-        versions = self._versions(spark)
-        return [version.path for version in versions[: _last_snapshot(versions)]]
+        folders = self._folders(spark)
+        return sorted(folder.path for folder in set(folders) - set(_in_use(folders)))
 
-    def _versions(self, spark: SparkSession) -> list[_Version]:
-        versions = []
+    def _folders(self, spark: SparkSession) -> list[_Folder]:
+        """All folders, oldest first."""
+        folders = []
         for name in Location(spark, self.path).children():
-            number, kind, batch = name.split(".", 2)
-            versions.append(_Version(int(number), kind, batch, f"{self.path}/{name}"))
-        return versions
-
-    def _current(self, spark: SparkSession) -> list[_Version]:
-        versions = self._versions(spark)
-        return versions[_last_snapshot(versions) :]
-
-    def _is_due_for_rewrite(self, spark: SparkSession) -> bool:
-        snapshot, *changes = (
-            Location(spark, version.path).size_in_bytes() for version in self._current(spark)
-        )
-        return len(changes) >= REWRITE_BATCHES or sum(changes) > REWRITE_SHARE * snapshot
-
-    def _add(self, rows: DataFrame, kind: str, batch: str) -> None:
-        versions = self._versions(rows.sparkSession)
-        number = versions[-1].number + 1 if versions else 0
-        Location(rows.sparkSession, f"{self.path}/{number:010d}.{kind}.{batch}").publish(rows)
-
-
-def _last_snapshot(versions: list[_Version]) -> int:
-    return max((at for at, version in enumerate(versions) if version.kind == SNAPSHOT), default=0)
+            first, last, batch = name.split(".", 2)
+            folders.append(_Folder(int(first), int(last), batch, f"{self.path}/{name}"))
+        return sorted(folders, key=lambda folder: folder.last)
+
+    def _scan(self, spark: SparkSession, folders: list[_Folder]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
+
+
+def _in_use(folders: list[_Folder]) -> list[_Folder]:
+    """The folders that no later one has taken in, newest first."""
+    in_use = []
+    for folder in reversed(folders):
+        if not in_use or folder.last < in_use[-1].first:
+            in_use.append(folder)
+    return in_use
+
+
+def _outgrown(spark: SparkSession, newest_first: list[_Folder]) -> list[_Folder]:
+    """The newest folders, as far as they are due for a rewrite."""
+    due, newer_bytes = [], 0
+    for folder in newest_first:
+        size = Location(spark, folder.path).size_in_bytes()
+        if due and newer_bytes < REWRITE_SHARE * size:
+            break
+        due.append(folder)
+        newer_bytes += size
+    return due if len(due) > 1 else []

@@ -58,14 +58,21 @@ class CatalogTable(AppendTable):
     name: tuple[str, str, str]
 
     def create(self, spark: SparkSession) -> None:
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name[:-1])}")
+        if spark.catalog.tableExists(_quoted(self.name)):
+            return
+        url = Location(spark, self.path).url()
+        spark.sql(
+            f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name[:-1])} LOCATION :path",
+            {"path": url.rpartition("/")[0]},
+        )
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {_quoted(self.name)} ({self.schema}, batch STRING) "
             "USING parquet PARTITIONED BY (batch) LOCATION :path",
-            {"path": Location(spark, self.path).url()},
+            {"path": url},
         )
 
     def append(self, rows: DataFrame, batch: str) -> None:
+        self.create(rows.sparkSession)
         super().append(rows, batch)
         rows.sparkSession.sql(
             f"ALTER TABLE {_quoted(self.name)} ADD IF NOT EXISTS PARTITION (batch = :batch)",

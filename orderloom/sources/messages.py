@@ -14,6 +14,8 @@ BROKER_SCHEME = "kafka://"
 
 # A message id is the partition in the high bits and the offset within it in these low bits.
 _OFFSET_BITS = 48
+# Bounds a micro-batch, so that a backlog on the broker is worked off in steps.
+_BATCH_MESSAGES_PER_CORE = 500_000
 
 
 def read_messages(
@@ -27,10 +29,12 @@ def read_messages(
     """Read ``kafka://host:port/topic``, or a path that holds ``parquet`` or ``text`` files."""
     if source.startswith(BROKER_SCHEME):
         servers, topic = split_broker_url(source)
+        cores = spark.sparkContext.defaultParallelism
         subscription = {
             "kafka.bootstrap.servers": servers,
             "subscribe": topic,
             "startingOffsets": "earliest",
+            "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES_PER_CORE,
         }
         reader = spark.readStream if streaming else spark.read
         return from_broker_records(reader.load(format="kafka", **(subscription | options)))

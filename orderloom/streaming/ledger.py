@@ -2,19 +2,21 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.files import Location
+from orderloom.functions.times import utc_month
 from orderloom.plans.parallelism import computed_once, fan_out
-from orderloom.sinks.tables import AppendTable
 
-_ENTRY = "message_id BIGINT, publish_time TIMESTAMP"
+_ENTRY = "message_id BIGINT, instant BIGINT, batch STRING"
 
 
 @dataclass(frozen=True)
 class MessageLedger:
-    """The ids of the messages that a job has taken, stored per batch.
+    """The ids of the messages that a job has taken, stored by their month of publication.
 
     Unlike ``dropDuplicates`` on a stream, this collapses copies before it shuffles them, so a
     message that is redelivered without end does not pile up in one task. It also outlives the
@@ -31,28 +33,40 @@ class MessageLedger:
         A replayed batch ignores its own entries and so delivers the same rows again.
         """
         spark = messages.sparkSession
-        table = AppendTable(self.path, _ENTRY)
-
-        def record(rows: DataFrame) -> None:
-            table.append(rows.select("message_id", "publish_time"), batch)
 
         def hand_over(rows: DataFrame) -> None:
             # A cached shuffle keeps all its partitions, and each would become a file.
-            fan_out(rows.coalesce(spark.sparkContext.defaultParallelism), [*consumers, record])
+            narrowed = rows.coalesce(spark.sparkContext.defaultParallelism)
+            fan_out(narrowed, [*consumers, partial(self._record, batch=batch)])
 
         distinct = messages.dropDuplicates(["message_id"])
-        other_batches = table.batches(spark) - {batch}
-        if not other_batches:
+        if not Location(spark, self.path).children():
             hand_over(distinct)
             return
         with computed_once(distinct) as cached:
-            seen = _during(table.read_batches(spark, other_batches), cached)
-            hand_over(cached.join(seen, "message_id", "anti"))
+            entries = self._entries_during(cached).where(F.col("batch") != batch)
+            # This way round, Spark can broadcast a small batch instead of shuffling the ledger.
+            redelivered = entries.join(cached, "message_id", "semi")
+            hand_over(cached.join(redelivered, "message_id", "anti"))
 
+    def _record(self, messages: DataFrame, batch: str) -> None:
+        entries = messages.select(
+            "message_id",
+            F.unix_micros("publish_time").alias("instant"),
+            F.lit(batch).alias("batch"),
+            utc_month().alias("month"),
+        )
+        by_month = entries.hint("rebalance", "month")
+        by_month.write.partitionBy("month").mode("append").parquet(self.path)
 
-def _during(entries: DataFrame, messages: DataFrame) -> DataFrame:
-    """Copies share their publish time, so the scan can skip entries outside the batch's span."""
-    instant = F.unix_micros("publish_time")
-    span = messages.agg(F.min(instant), F.max(instant)).first()
-    first, last = (F.timestamp_micros(F.lit(bound).cast("bigint")) for bound in span)
-    return entries.where(F.col("publish_time").between(first, last))
+    def _entries_during(self, messages: DataFrame) -> DataFrame:
+        """Copies share their publish time, so only the span of a batch has to be looked up."""
+        spark = messages.sparkSession
+        instant = F.unix_micros("publish_time")
+        first, last, months = messages.agg(
+            F.min(instant), F.max(instant), F.collect_set(utc_month().cast("string"))
+        ).first()
+        folders = (Location(spark, f"{self.path}/month={month}") for month in months)
+        paths = [folder.path for folder in folders if folder.exists()]
+        entries = spark.read.schema(_ENTRY).parquet(*paths)
+        return entries.where(F.col("instant").between(first, last))

@@ -11,14 +11,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import components
+from orderloom.operators import centrality, components
+from orderloom.operators.centrality import neighbour_counts
 from orderloom.operators.components import connected_components
 from orderloom.operators.ordered import with_neighbours, with_running_totals
 from orderloom.operators.overlap import overlapping_pairs
 from orderloom.operators.quantiles import with_currency_quantiles
 from orderloom.operators.similar_text import near_pairs
 from orderloom.plans.skew import HotKeys
-from tests.brute_force import edit_distance, groups_of
+from tests.brute_force import edit_distance, groups_of, pagerank
 from tests.support import bag, settings
 
 
@@ -108,6 +109,22 @@ def test_giant_groups_are_not_paired_up(spark):
     assert bag(found.select(F.col("item_b") - F.col("item_a"), "shared")) == {(1, 3): 50_000}
 
 
+def test_neighbours_in_a_giant_group_are_counted_without_listing_them(spark):
+    # These ids are too far apart to share a word, so listing would take ten billion rows.
+    giant = spark.range(100_000).selectExpr("-1L AS group", "64 * id AS item", "100000 AS crowd")
+    small = table(spark, "group item crowd", [(1, 0, 3), (1, 64, 3), (1, 5, 3)])
+    counts = neighbour_counts(giant.union(small))
+    assert bag(counts.select("neighbours")) == {(99_999,): 99_998, (100_000,): 2, (2,): 1}
+
+
+def test_a_catalogue_too_large_to_broadcast_is_ranked_the_same(strained, monkeypatch):
+    rng = random.Random(6)
+    groups = [{0, *rng.sample(range(90), size)} for size in [60, 50, *[2] * 40]] + [{99}]
+    monkeypatch.setattr(centrality, "MOST_BROADCAST_SCORES", 10)
+    scores = dict(centrality.pagerank(members_of(strained, groups)).collect())
+    assert scores == pytest.approx({item: score for item, (_, score) in pagerank(groups).items()})
+
+
 def test_near_texts_are_all_found_in_small_and_large_groups(strained):
     rng = random.Random(4)
     letters = "abé𠮷 "

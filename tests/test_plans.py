@@ -4,13 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.jobs.order_job import OrderJob
 from orderloom.operators.decoding import decode_orders
 from orderloom.orders.archived import order_totals
 from orderloom.orders.raw import payment_history
 from orderloom.plans.lineage import fresh_folder, shared_folder
-from orderloom.plans.parallelism import spread
+from orderloom.plans.parallelism import LEAST_TASK_BYTES, spread
 from orderloom.reports.customers import top_customers_by_currency
 from orderloom.reports.items import item_price_audit, item_price_history, top_items_by_month
 from orderloom.reports.revenue import daily_revenue_trend, omitted_charges_report
@@ -39,6 +40,16 @@ def test_an_input_with_enough_partitions_is_not_spread(spark):
     assert spread(wide) is wide
 
 
+def test_one_file_is_spread_but_many_are_not(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    noise = spark.range(cores * LEAST_TASK_BYTES // 4).select(F.xxhash64("id"))
+    noise.coalesce(1).write.parquet(f"{tmp_path}/one")
+    noise.repartition(cores).write.parquet(f"{tmp_path}/many")
+    one, many = (spark.read.parquet(f"{tmp_path}/{name}") for name in ("one", "many"))
+    assert spread(one).select(F.spark_partition_id()).distinct().count() >= cores / 2
+    assert spread(many) is many
+
+
 @pytest.mark.parametrize(
     "report",
     [order_totals, daily_revenue_trend, top_items_by_month, item_price_history, item_price_audit],

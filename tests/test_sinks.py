@@ -1,5 +1,6 @@
 """Sources and sinks on their own."""
 
+import shutil
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -7,7 +8,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from orderloom.sinks import merge
 from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
 from orderloom.sinks.topics import BrokerTopic, LineTopic, open_topic
@@ -41,16 +41,26 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     assert sorted(bag(table.read(spark)).elements()) == [(0, 2), (1, 2), (2, 1)]
 
 
-def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(merge, "REWRITE_BATCHES", 3)
+def test_small_batches_do_not_rewrite_a_large_table_or_pile_up(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     table.merge(one_unit_each(spark, 50_000), "opening")
-    for number in range(1, 4):
-        assert table.superseded(spark) == []
+    (opening,) = tmp_path.iterdir()
+    for number in range(1, 8):
         table.merge(one_unit_each(spark, 1), f"small-{number}")
         totals = table.read(spark).agg(F.count("*"), F.sum("units")).first()
         assert tuple(totals) == (50_000, 50_000 + number)
-    assert len(table.superseded(spark)) == 4
+        in_use = set(map(str, tmp_path.iterdir())) - set(table.superseded(spark))
+        assert str(opening) in in_use and len(in_use) <= 3
+
+
+def test_a_table_is_whole_without_its_superseded_folders(spark, tmp_path):
+    table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
+    for batch in "abcd":
+        table.merge(one_unit_each(spark, 100), batch)
+        for folder in table.superseded(spark):
+            shutil.rmtree(folder)
+    assert len(list(tmp_path.iterdir())) == 2
+    assert bag(table.read(spark).select("units")) == {(4,): 100}
 
 
 def test_lines_keep_all_bytes_but_line_breaks(spark, tmp_path):

@@ -13,6 +13,7 @@ from orderloom.orders.archived import enriched_orders, routed_payments
 from orderloom.orders.raw import reject_reasons
 from orderloom.schemas import HISTORY_NAMES, PAYMENT
 from orderloom.sources.messages import read_messages
+from orderloom.streaming.ledger import MessageLedger
 from orderloom.streaming.order_monitors import HOURLY_REVENUE
 from tests.support import (
     add_file,
@@ -96,7 +97,7 @@ def test_replay_delivers_what_it_recovers_and_keeps_the_rest_as_sent(spark, tmp_
 def test_the_archive_takes_each_message_once_and_leaves_other_days_alone(spark, tmp_path):
     archive = OrderArchive(str(tmp_path))
     archive.add_orders(frame(spark, "order_archive", [archived(0, -DAY)] * 2))
-    old_day = set(tmp_path.glob("orders/publish_day=2024-03-31/*"))
+    old_day = set(tmp_path.glob("orders/*/publish_day=2024-03-31/*"))
 
     new = frame(spark, "order_messages", 2 * message_rows([payload(), payload(), b"not json"]))
     archive.add_messages(new)
@@ -104,7 +105,7 @@ def test_the_archive_takes_each_message_once_and_leaves_other_days_alone(spark,
     archive.add_messages(new)
 
     assert set(tmp_path.rglob("*")) == files
-    assert old_day and set(tmp_path.glob("orders/publish_day=2024-03-31/*")) == old_day
+    assert old_day and set(tmp_path.glob("orders/*/publish_day=2024-03-31/*")) == old_day
     items = ((7, "bolt", 10.25), (3, "ring", 5.5))
     assert sorted_rows(archive.read(spark), "message_id", "order_items") == [(0, items), (1, items)]
     assert sorted_rows(archive.quarantine.read(spark), "payload") == [(b"not json",)]
@@ -129,6 +130,18 @@ def test_neither_a_replay_nor_a_redelivery_takes_stock_twice(spark, tmp_path):
     assert sorted_rows(levels.quarantine.read(spark), "payload") == [(b"not json",)]
 
 
+def test_the_ledger_knows_a_redelivery_after_months_and_takes_a_late_first_one(spark, tmp_path):
+    ledger, delivered = MessageLedger(str(tmp_path)), []
+    old, new, late = archived(1), archived(2, 100 * DAY), archived(3, -100 * DAY)
+    for batch, rows in {"a": [old], "b": [new], "c": [], "d": [old, new, late]}.items():
+        ledger.deliver(
+            frame(spark, "order_archive", rows),
+            batch,
+            [lambda unseen: delivered.append(sorted_rows(unseen, "message_id"))],
+        )
+    assert delivered == [[(1,)], [(2,)], [], [(3,)]]
+
+
 def test_a_live_table_resumes_without_counting_a_batch_twice(spark, tmp_path):
     def payments() -> int:
         stream = read_messages(spark, f"{tmp_path}/inbox", streaming=True)
