@@ -5,24 +5,10 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs.histories import OPENING_BATCH
 from orderloom.operators.decoding import decode_orders
-from orderloom.operators.enrichment import enrich_orders
-from orderloom.operators.routing import routed
-from orderloom.operators.validation import (
-    accepted,
-    drop_accepted_payloads,
-    quarantine_rows,
-    validate_orders,
-)
+from orderloom.operators.outputs import payments_in, prepare_outputs, rejects_in
 from orderloom.plans.lineage import fresh_folder
 from orderloom.plans.parallelism import fan_out, spread
-from orderloom.schemas import (
-    MESSAGE_COLUMNS,
-    MESSAGE_ORDER,
-    PAYMENT,
-    PAYMENT_COLUMNS,
-    REJECT,
-    ROUTED_CURRENCIES,
-)
+from orderloom.schemas import MESSAGE_ORDER, PAYMENT, PAYMENT_COLUMNS, REJECT, ROUTED_CURRENCIES
 from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
 from orderloom.sources.tables import read_payments, stream_table
@@ -59,16 +45,21 @@ class CurrentPayments:
     def write(self, messages: DataFrame, batch: str) -> None:
         """Merge the payments of a batch of raw order messages in."""
 
-        def merge(orders: DataFrame) -> None:
-            payments = routed(accepted(orders)).where(F.isnotnull("order_id"))
-            self.table.merge(payments.withColumn("status", F.lit("inserted")), batch)
-
-        def quarantine(orders: DataFrame) -> None:
-            self.quarantine.append(quarantine_rows(orders), batch)
-
-        checked = drop_accepted_payloads(validate_orders(decode_orders(spread(messages))))
-        needed = (*MESSAGE_COLUMNS, "reject_reason", "order_currency", *PAYMENT_COLUMNS)
-        fan_out(enrich_orders(checked).select(*needed), [merge, quarantine])
+        def merge(prepared: DataFrame) -> None:
+            versions = (
+                payments_in(prepared, ROUTED_CURRENCIES, "order_currency", *MESSAGE_ORDER)
+                .where(F.isnotnull("order_id"))
+                .withColumnRenamed("order_currency", "currency")
+                .withColumn("status", F.lit("inserted"))
+            )
+            self.table.merge(versions, batch)
+
+        def quarantine(prepared: DataFrame) -> None:
+            self.quarantine.append(rejects_in(prepared), batch)
+
+        # Orders are held to the rules of the full job, although no stock update is published.
+        outputs = prepare_outputs(decode_orders(spread(messages))).drop("update")
+        fan_out(outputs, [merge, quarantine])
 
 
 def payment_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

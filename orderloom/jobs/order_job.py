@@ -6,16 +6,12 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.decoding import decode_orders
-from orderloom.operators.enrichment import enrich_orders
-from orderloom.operators.routing import filter_currency
-from orderloom.operators.stock import encode_stock_updates, extract_item_ids
-from orderloom.operators.validation import accepted, quarantine_record, rejected, validate_orders
+from orderloom.operators.outputs import payments_in, prepare_outputs, rejects_in, updates_in
 from orderloom.plans.parallelism import fan_out, run_together, spread
-from orderloom.schemas import HISTORY_NAMES, MESSAGE_COLUMNS, PAYMENT, PAYMENT_COLUMNS, REJECT
+from orderloom.schemas import HISTORY_NAMES, PAYMENT, REJECT
 from orderloom.sinks import Sink
 from orderloom.sinks.tables import AppendTable
 from orderloom.sinks.topics import LineTopic
@@ -116,33 +112,26 @@ class OrderJob:
             fan_out(prepared, writers)
 
     def prepare(self, orders: DataFrame) -> DataFrame:
-        """Validate and enrich decoded orders into a ``reject``, a ``payment`` and an ``update``.
-
-        Spark caches structs and bytes as they are, but would build dictionaries for single texts.
-        """
-        rows = validate_orders(orders, currencies=self.histories, stock=bool(self.stock_feed))
-        outputs = ["message_id", "publish_time", "reject_reason", "reject"]
-        rows = rows.withColumn("reject", quarantine_record())
-        if self.histories:
-            rows = enrich_orders(rows, rounded=self.rounded, include_charges=self.include_charges)
-            outputs += ["order_currency", F.struct(*PAYMENT_COLUMNS).alias("payment")]
-        if self.stock_feed:
-            rows = encode_stock_updates(extract_item_ids(rows))
-            outputs += [F.col("payload").cast("binary").alias("update")]
-        return rows.select(*outputs)
+        """Validate and enrich decoded orders, keeping only what this job's outputs need."""
+        return prepare_outputs(
+            orders,
+            currencies=self.histories,
+            stock=self.stock_feed is not None,
+            rounded=self.rounded,
+            include_charges=self.include_charges,
+        )
 
     def _writers(self, batch: str) -> list[Callable[[DataFrame], None]]:
         extra = ["message_id"] if self.ledger else []
 
-        def quarantine(rows: DataFrame) -> None:
-            self.quarantine.append(rejected(rows).select("reject.*"), batch)
+        def quarantine(prepared: DataFrame) -> None:
+            self.quarantine.append(rejects_in(prepared), batch)
 
-        def record(code: str, rows: DataFrame) -> None:
-            payments = filter_currency(accepted(rows), code).select(*extra, "payment.*")
-            self.histories[code].append(payments, batch)
+        def record(code: str, prepared: DataFrame) -> None:
+            self.histories[code].append(payments_in(prepared, [code], *extra), batch)
 
-        def publish(rows: DataFrame) -> None:
-            self.stock_feed.append(accepted(rows).select(F.col("update").alias("payload")), batch)
+        def publish(prepared: DataFrame) -> None:
+            self.stock_feed.append(updates_in(prepared), batch)
 
         writers = [quarantine, *(partial(record, code) for code in self.histories)]
         return [*writers, publish] if self.stock_feed else writers

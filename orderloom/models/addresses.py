@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.addresses import THREE_PART, address_record, address_shape
 from orderloom.functions.structs import struct_of
 from orderloom.functions.text import words
-from orderloom.plans.barriers import with_column_once
+from orderloom.plans.expressions import with_column_once
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 from orderloom.schemas import ADDRESS_FIELDS
@@ -24,13 +24,14 @@ from orderloom.sources.tables import read_table
 SMOOTHING = 0.2
 # Scores are logarithms in whole thousandths, which add up to the same in any order.
 SCORE_UNIT = 1000
-# What a path gains for each field it fills: odds of about twenty to one that a field is there.
-FIELD_BONUS = 3 * SCORE_UNIT
+# The cost of a word that opens no new field, for odds of twenty to one against an empty field.
+STAYING_COST = 3 * SCORE_UNIT
 
 # A word's pattern has one symbol for each run of capitals, of other letters and of digits.
 _PATTERN_SYMBOLS = {r"\p{Lu}{2,}": "U", r"\p{Lu}?[\p{L}\p{M}&&\P{Lu}]+": "w", r"\d+": "9"}
 
 _FIELDS = range(len(ADDRESS_FIELDS))
+_PATHS = "array<struct<score: bigint, ends: array<int>>>"
 
 
 def learn_word_features(addresses: DataFrame) -> DataFrame:
@@ -41,7 +42,8 @@ def learn_word_features(addresses: DataFrame) -> DataFrame:
     """
     sizes = [F.array_size(F.col("by_rule")[field]) for field in _FIELDS]
     is_complete = (F.col("shape") == THREE_PART) & (F.least(*sizes) > 0)
-    examples = _word_features(_with_rule_fields(addresses).where(is_complete), "by_rule")
+    complete = _with_rule_fields(addresses).where(is_complete)
+    examples = _word_features(_with_words(complete), "by_rule")
     label = sum((F.col("at") >= end).cast("int") for end in accumulate(sizes))
 
     def score(field: int) -> Column:
@@ -55,7 +57,8 @@ def learn_word_features(addresses: DataFrame) -> DataFrame:
 def parse_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
     """``order_address`` and its five fields, for distinct texts. A field without words is null."""
     # Words are shuffled with the number of their address, not with its whole text.
-    numbered = checkpoint(addresses.withColumn("number", F.monotonically_increasing_id()))
+    number = F.monotonically_increasing_id()
+    numbered = checkpoint(_with_words(addresses).withColumn("number", number))
     features = _word_features(numbered, "number")
     scores = F.array(*(F.coalesce(F.sum(name), F.lit(0)) for name in ADDRESS_FIELDS))
     cuts = (
@@ -67,13 +70,12 @@ def parse_addresses(addresses: DataFrame, model: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("at", "scores"))).alias("scored_words"))
         .select("number", _field_ends(F.col("scored_words.scores")).alias("ends"))
     )
-    cut = numbered.join(cuts, "number", "left").withColumn("words", words(F.col("order_address")))
     bounds = pairwise([F.lit(0), *(F.col("ends")[field] for field in _FIELDS)])
     fields = (
         F.when(end > start, F.array_join(F.slice("words", start + 1, end - start), " ")).alias(name)
         for name, (start, end) in zip(ADDRESS_FIELDS, bounds)
     )
-    return cut.select("order_address", *fields)
+    return numbered.join(cuts, "number", "left").select("order_address", *fields)
 
 
 def learned_address_parser(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,16 +100,20 @@ def _with_rule_fields(addresses: DataFrame) -> DataFrame:
     return with_column_once(records, "by_rule", field_words)
 
 
-def _word_features(addresses: DataFrame, keep: str) -> DataFrame:
-    """One row per word and ``feature``, with the word's place ``at`` and the column ``keep``."""
+def _with_words(addresses: DataFrame) -> DataFrame:
+    """Add the ``words`` of each address and their ``patterns``."""
     text = patterned = F.col("order_address")
     for run, symbol in _PATTERN_SYMBOLS.items():
         patterned = F.regexp_replace(patterned, run, symbol)
-    split = addresses.withColumns({"words": words(F.upper(text)), "patterns": words(patterned)})
+    return addresses.withColumns({"words": words(text), "patterns": words(patterned)})
+
+
+def _word_features(addresses: DataFrame, keep: str) -> DataFrame:
+    """One row per word and ``feature``, with the word's place ``at`` and the column ``keep``."""
 
     def feature(name: str, column: str, *offsets: int) -> Column:
         near = (F.coalesce(F.get(column, F.col("at") + offset), F.lit("")) for offset in offsets)
-        return F.concat_ws(" ", F.lit(name), *near)
+        return F.upper(F.concat_ws(" ", F.lit(name), *near))
 
     features = F.array(
         feature("word", "words", 0),
@@ -115,25 +121,31 @@ def _word_features(addresses: DataFrame, keep: str) -> DataFrame:
         feature("before", "words", 1),
         feature("pattern", "patterns", 0, 1),
     )
-    placed = split.select("*", F.posexplode("words").alias("at", "word"))
+    placed = addresses.select("*", F.posexplode("words").alias("at", "word"))
     return placed.select(keep, "at", F.explode(features).alias("feature"))
 
 
 def _field_ends(scores: Column) -> Column:
-    """For each field, the number of words up to its end on the path with the best total score."""
+    """For each field, the number of words up to its end on the path with the best total score.
 
-    def step(paths: Column, word: Column) -> Column:
-        """``paths`` holds, for each field, the best path whose last word lies in that field."""
+    The search keeps one path per field: the best one whose last word lies in that field.
+    """
+
+    def extend(paths: Column, word: Column) -> Column:
+        def by_word(path: Column, field: Column) -> Column:
+            ends = F.transform(path["ends"], lambda end, of: end + (of >= field).cast("int"))
+            return struct_of(score=path["score"] + word[field], ends=ends)
 
-        def into(score: Column, field: Column) -> Column:
-            earlier = F.array_max(F.slice(paths, 1, field))
-            bonus = F.when(F.array_max(earlier["ends"]) > 0, FIELD_BONUS).otherwise(0)
-            best = F.greatest(paths[field], earlier.withField("score", earlier["score"] + bonus))
-            ends = F.transform(best["ends"], lambda end, of: end + (of >= field).cast("int"))
-            return struct_of(score=best["score"] + score, ends=ends)
+        return F.transform(paths, by_word)
+
+    def step(paths: Column, word: Column) -> Column:
+        def best_way_in(path: Column, field: Column) -> Column:
+            staying = struct_of(score=path["score"] - STAYING_COST, ends=path["ends"])
+            return F.greatest(staying, F.array_max(F.slice(paths, 1, field)))
 
-        return F.transform(word, into)
+        return extend(F.transform(paths, best_way_in), word)
 
     empty = struct_of(score=F.lit(0), ends=F.array_repeat(F.lit(0), len(_FIELDS)))
-    start = F.array_repeat(empty.cast("struct<score: bigint, ends: array<int>>"), len(_FIELDS))
-    return F.aggregate(scores, start, step, lambda paths: F.array_max(paths)["ends"])
+    first = extend(F.array_repeat(empty, len(_FIELDS)), scores[0]).cast(_PATHS)
+    others = F.slice(scores, 2, F.array_size(scores))
+    return F.aggregate(others, first, step, lambda paths: F.array_max(paths)["ends"])

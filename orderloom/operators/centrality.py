@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.overlap import SMALL_GROUP, join_within_groups
+from orderloom.operators.overlap import join_within_groups
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.parallelism import computed_once
 from orderloom.plans.skew import HotKeys
@@ -58,29 +58,22 @@ def neighbour_counts(members: DataFrame) -> DataFrame:
     Its other groups add only who is not among those. For that, each group becomes a sparse bitmap
     of item ids in words of 64, and an item's words are merged before they are shuffled.
     """
-    is_large = F.col("crowd") > SMALL_GROUP
-    homes = (
-        members.where(is_large)
-        .groupBy("item")
-        .agg(F.max_by("group", F.struct("crowd", "group")).alias("home"), F.max("crowd").alias("met"))
-    )
-    placed = HotKeys.of(members, "item").join(members, homes.drop("met"), "item", "left")
-    away = placed.where(~F.col("group").eqNullSafe(F.col("home")))
+    largest = F.max_by("group", F.struct("crowd", "group"))
+    homes = members.groupBy("item").agg(largest.alias("home"), F.max("crowd").alias("met"))
+    placed = HotKeys.of(members, "item").join(members, homes.drop("met"), "item")
 
     bit = F.expr("shiftleft(1L, CAST(item & 63 AS INT))")
-    words = members.groupBy("group", "crowd", F.shiftright("item", 6).alias("word")).agg(
-        F.bit_or(bit).alias("bits")
+    by_word = members.groupBy("group", "crowd", F.shiftright("item", 6).alias("word"))
+    words = by_word.agg(F.bit_or(bit).alias("bits"))
+    home_words = words.selectExpr("group AS home", "word", "bits AS home_bits")
+    met_away = (
+        join_within_groups(placed.where("group != home"), words)
+        .groupBy("item", "home", "word")
+        .agg(F.bit_or("bits").alias("bits"))
+        .join(home_words, ["home", "word"], "left")
+        .selectExpr("item", "bit_count(bits & ~coalesce(home_bits, 0)) AS met")
     )
-    home_words = words.where(is_large).selectExpr("group AS home", "word", "bits AS home_bits")
-
-    def met_by(visits: DataFrame) -> DataFrame:
-        meetings = join_within_groups(visits, words)
-        return meetings.groupBy("item", "home", "word").agg(F.bit_or("bits").alias("bits"))
-
-    with_home = met_by(away.where(F.isnotnull("home"))).join(home_words, ["home", "word"], "left")
-    met_away = with_home.unionByName(met_by(away.where(F.isnull("home"))), allowMissingColumns=True)
-    counts = met_away.selectExpr("item", "bit_count(bits & ~coalesce(home_bits, 0)) AS met")
-    with_itself = counts.unionByName(homes.drop("home")).groupBy("item")
+    with_itself = met_away.unionByName(homes.drop("home")).groupBy("item")
     return with_itself.agg((F.sum("met") - 1).alias("neighbours"))
 
 

@@ -1,6 +1,6 @@
 """What every output shares: split names, structured addresses and order totals."""
 
-from functools import cache
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,19 @@ from orderloom.functions.addresses import address_record, address_shape
 from orderloom.functions.items import price_sum
 from orderloom.functions.money import round_amount, to_cents
 from orderloom.functions.names import first_name, last_name
+from orderloom.plans.expressions import built_once
 
 
 def split_names(orders: DataFrame) -> DataFrame:
     """Add ``customer_firstname`` and ``customer_lastname``."""
-    name = F.col("customer_name")
     return orders.withColumns(
-        {"customer_firstname": first_name(name), "customer_lastname": last_name(name)}
+        {"customer_firstname": _name_part(first_name), "customer_lastname": _name_part(last_name)}
     )
 
 
 def structure_addresses(orders: DataFrame) -> DataFrame:
     """Replace the text in ``order_address`` by a one-element list of records; add its ``shape``."""
-    shape, record = _address_columns()
-    return orders.withColumn("shape", shape).withColumn("order_address", F.array(record))
+    return orders.withColumn("shape", _shape()).withColumn("order_address", _records())
 
 
 def total_orders(
@@ -37,11 +36,7 @@ def total_orders(
     The histories have always recorded the item prices alone, so that is the default. With
     ``include_charges``, shipping and then tax are added before rounding.
     """
-    total = price_sum()
-    if include_charges:
-        for charge in ("cost_shipping", "cost_tax"):
-            total = total + F.coalesce(charge, F.lit(0.0))
-    totalled = orders.withColumn(into, total)
+    totalled = orders.withColumn(into, _sum(include_charges))
     return totalled.withColumn(into, _rounded(into)) if rounded else totalled
 
 
@@ -66,12 +61,27 @@ def enrich_orders(
     return enriched.drop("customer_time") if drop_time else enriched
 
 
-@cache
-def _address_columns() -> tuple[Column, Column]:
-    address = F.col("order_address")
-    return address_shape(address), address_record(address, F.col("shape"))
+@built_once
+def _name_part(part: Callable[[Column], Column]) -> Column:
+    return part(F.col("customer_name"))
 
 
-@cache
+@built_once
+def _shape() -> Column:
+    return address_shape(F.col("order_address"))
+
+
+@built_once
+def _records() -> Column:
+    return F.array(address_record(F.col("order_address"), F.col("shape")))
+
+
+@built_once
+def _sum(include_charges: bool) -> Column:
+    charges = ("cost_shipping", "cost_tax") if include_charges else ()
+    return sum((F.coalesce(charge, F.lit(0.0)) for charge in charges), price_sum())
+
+
+@built_once
 def _rounded(column: str) -> Column:
     return round_amount(F.col(column))

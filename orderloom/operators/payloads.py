@@ -9,12 +9,11 @@ is sealed with its own hash at the very end, which a parser only reaches if noth
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.plans.barriers import bind, with_column_once, with_fields_once
+from orderloom.plans.expressions import bind, built_once, with_column_once, with_fields_once
 
 _SEAL = "_seal"
 _MISFIT = "_misfit"
@@ -38,7 +37,7 @@ def parse_payloads(messages: DataFrame, object_type: str) -> DataFrame:
     return with_column_once(messages, "document", _document(object_type))
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class PayloadDecoder:
     """Turns payloads into typed columns, spending the most on the few that are odd.
 
@@ -61,18 +60,16 @@ class PayloadDecoder:
     def decode(self, messages: DataFrame) -> DataFrame:
         """Add the decoded columns to each message."""
         _allow_repeated_keys(messages.sparkSession)
-        decoded = messages.withColumn(_READ, self._first_try).withColumn(_READ, self._decision)
+        decoded = messages.withColumn(_READ, self._first_try()).withColumn(_READ, self._decision())
         return with_fields_once(decoded, _READ)
 
-    # The expressions are built once, since a stream asks for them in every micro-batch.
-
-    @cached_property
+    @built_once
     def _first_try(self) -> Column:
         fields = {**self.types, _SEAL: "bigint", _MISFIT: "string"}
         schema = ", ".join(f"{key} {kind}" for key, kind in fields.items())
         return F.from_json(_sealed_object(), schema, _STRICT_JSON)
 
-    @cached_property
+    @built_once
     def _decision(self) -> Column:
         typed = F.col(_READ)
         fits = typed[_MISFIT].isNull() & (typed[_SEAL] == _seal())

@@ -6,11 +6,13 @@ longer text looks for these six wherever the two edits can have moved them. No p
 a text has the same number of signatures whatever its length.
 """
 
+import json
 from collections.abc import Iterable
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from orderloom.plans.skew import HotKeys
 
@@ -24,6 +26,10 @@ SMALL_GROUP = 64
 _UNEDITED = [(0, 0)]
 _EDITED = [growths for growths in product((-1, 0, 1), repeat=MAX_EDITS) if sum(growths) >= 0]
 
+_CUT = StructType(
+    [StructField(name, IntegerType()) for name in ("first", "second", "shift", "growth")]
+)
+
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """``group``, ``text_a`` < ``text_b`` and their ``distance``, for distinct ``group``, ``text``.
@@ -60,7 +66,8 @@ def _with_signatures(texts: DataFrame, edits: Iterable[tuple[int, int]]) -> Data
         return (length * piece / PIECES).cast("int")
 
     head = F.left("text", start(first))
-    middle = F.substr("text", start(first + 1) + F.col("shift") + 1, start(second) - start(first + 1))
+    between = start(second) - start(first + 1)
+    middle = F.substr("text", start(first + 1) + F.col("shift") + 1, between)
     tail = F.substr("text", start(second + 1) + F.col("growth") + 1)
     signature = F.xxhash64("group", length, first, second, head, middle, tail)
     measured = cut.withColumn("unedited_length", F.length("text") - F.col("growth"))
@@ -77,5 +84,5 @@ def _cuts(edits: Iterable[tuple[int, int]]) -> Column:
         for first, second in combinations(range(PIECES), MAX_EDITS)
         for in_first, in_second in edits
     }
-    listed = F.expr(f"array({', '.join(map(str, sorted(cuts)))})")
-    return listed.cast("array<struct<first: int, second: int, shift: int, growth: int>>")
+    listed = json.dumps([dict(zip(_CUT.names, cut)) for cut in sorted(cuts)])
+    return F.from_json(F.lit(listed), ArrayType(_CUT))

@@ -58,7 +58,9 @@ def units_taken(updates: DataFrame, *keep: str | Column) -> DataFrame:
 
 
 def _regular_update(update: Column) -> Column:
-    return struct_of(readable=F.lit(True), **{key: update[key] for key in UPDATE_FIELDS})
+    order_id, items = update["order_id"], update["items_list"]
+    decoded = struct_of(readable=F.lit(True), order_id=order_id, items_list=items)
+    return F.when(items.isNotNull(), decoded)
 
 
 def _any_update(update: Column) -> Column:

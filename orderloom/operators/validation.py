@@ -1,15 +1,14 @@
 """Telling the orders a job can process from those it must set aside, and repairing some."""
 
 from collections.abc import Iterable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.addresses import BAD, address_shape
 from orderloom.functions.names import is_bad_name
-from orderloom.plans.barriers import with_column_once
-from orderloom.schemas import MESSAGE_COLUMNS, ROUTED_CURRENCIES
+from orderloom.plans.expressions import built_once, with_column_once
+from orderloom.schemas import REJECT_COLUMNS, ROUTED_CURRENCIES
 
 MALFORMED_MESSAGE = "malformed_message"
 BAD_NAME = "bad_name"
@@ -52,12 +51,7 @@ def rejected(orders: DataFrame) -> DataFrame:
 
 def quarantine_rows(orders: DataFrame) -> DataFrame:
     """The rejected messages as they arrived, with the reason: the layout ``schemas.REJECT``."""
-    return rejected(orders).select(*MESSAGE_COLUMNS, "reject_reason")
-
-
-def quarantine_record() -> Column:
-    """A validated message's row for the quarantine, as a struct; null if it was accepted."""
-    return F.when(F.isnotnull("reject_reason"), F.struct(*MESSAGE_COLUMNS, "reject_reason"))
+    return rejected(orders).select(*REJECT_COLUMNS)
 
 
 def drop_accepted_payloads(orders: DataFrame) -> DataFrame:
@@ -81,12 +75,12 @@ def repair_orders(orders: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _has_bad_address() -> Column:
     return address_shape(F.col("order_address")) == BAD
 
 
-@cache
+@built_once
 def _reject_reason(currencies: tuple[str, ...], stock: bool) -> Column:
     name = F.col("customer_name")
     is_routed = F.col("order_currency").isin(*currencies) if currencies else F.lit(False)

@@ -6,16 +6,11 @@ from pyspark.sql import functions as F
 from orderloom.operators.decoding import decode_orders, order_lines
 from orderloom.operators.enrichment import enrich_orders
 from orderloom.operators.routing import filter_currency, flatten_address, select_payments
-from orderloom.operators.validation import (
-    accepted,
-    drop_accepted_payloads,
-    quarantine_rows,
-    validate_orders,
-)
-from orderloom.plans.lineage import checkpoint, fresh_folder
+from orderloom.operators.validation import accepted, validate_orders
+from orderloom.plans.lineage import fresh_folder
 from orderloom.plans.parallelism import spread
-from orderloom.schemas import MESSAGE_COLUMNS, ORDER_FIELDS, REJECT
-from orderloom.sinks.tables import AppendTable
+from orderloom.schemas import ORDER_FIELDS, REJECT, REJECT_COLUMNS
+from orderloom.sources.scans import scan_files
 from orderloom.sources.tables import read_table
 
 
@@ -43,13 +38,17 @@ def decoded_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def reject_reasons(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
-    """The full job's verdict on every message. Rejects are stored in the new table ``quarantine``."""
-    checked = drop_accepted_payloads(validate_orders(decode_orders(_messages(spark, data_dir))))
-    verdicts = checkpoint(checked.select(*MESSAGE_COLUMNS, "reject_reason"))
-    table = AppendTable(quarantine or fresh_folder(spark, "rejects"), REJECT)
-    table.append(quarantine_rows(verdicts), "validation")
-    return verdicts.select("message_id", "reject_reason")
+def reject_reasons(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """The full job's verdict on every message: why it is rejected, or null if it is valid.
+
+    In one pass the messages are sorted, bytes unchanged, into ``verdict=accepted`` and
+    ``verdict=rejected`` in the new folder ``target``. The first can be the input of another job.
+    """
+    target = target or fresh_folder(spark, "screened")
+    verdict = F.when(F.isnull("reject_reason"), "accepted").otherwise("rejected").alias("verdict")
+    checked = validate_orders(decode_orders(_messages(spark, data_dir)))
+    checked.select(*REJECT_COLUMNS, verdict).write.partitionBy("verdict").parquet(target)
+    return scan_files(spark, target, REJECT).select("message_id", "reject_reason")
 
 
 def payment_history(messages: DataFrame, currency: str) -> DataFrame:
@@ -63,5 +62,15 @@ def usd_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_address(payment_history(_messages(spark, data_dir), "USD"))
 
 
+def eur_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The EUR payment history, straight from the messages and without writing anything."""
+    return flatten_address(payment_history(_messages(spark, data_dir), "EUR"))
+
+
+def gbp_payment_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The GBP payment history, straight from the messages and without writing anything."""
+    return flatten_address(payment_history(_messages(spark, data_dir), "GBP"))
+
+
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "order_messages"))

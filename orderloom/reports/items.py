@@ -73,7 +73,7 @@ def item_price_audit(spark: SparkSession, data_dir: str, tolerance: float = 2.0)
     """USD order lines that are unlisted, unpriced, or off the list price by over this factor."""
     orders = filter_currency(read_table(spark, data_dir, "order_archive"), "USD")
     lines = (
-        order_lines(_without_item_names(orders), "message_id")
+        order_lines(_priced_items(orders), "message_id")
         .select("message_id", "line_no", "item.*")
         .where(F.isnotnull("item_id"))
     )
@@ -87,13 +87,11 @@ def item_price_audit(spark: SparkSession, data_dir: str, tolerance: float = 2.0)
         .when((list_price > 0) & (price > list_price * tolerance), "too_high")
         .when((list_price > 0) & (price < list_price / tolerance), "too_low")
     )
-    # Redeliveries are removed last, when only the few findings are left to shuffle.
+    best_sellers = HotKeys.of(orders.select(F.explode("order_items.id").alias("id")), "id")
     return (
-        HotKeys.of(lines, "item_id")
-        .join(lines, price_list, "item_id", "left")
+        best_sellers.join(lines, price_list, "item_id", "left")
         .select(*lines.columns, "list_price", finding.alias("finding"))
         .where(F.isnotnull("finding"))
-        .distinct()
     )
 
 
@@ -137,17 +135,16 @@ def stock_out_times(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _without_item_names(orders: DataFrame) -> DataFrame:
-    """Narrow the items to ``item_id`` and ``price``, which keeps their names out of the scan."""
-    ids, prices = F.col("order_items.id"), F.col("order_items.price")
-    return orders.withColumn(
-        "order_items", F.arrays_zip(ids.alias("item_id"), prices.alias("price"))
-    )
+def _priced_items(orders: DataFrame, *keep: str) -> DataFrame:
+    """Each message once, its items narrowed to ``item_id`` and ``price`` already in the scan."""
+    ids = F.col("order_items.id").alias("item_id")
+    prices = F.col("order_items.price").alias("price")
+    narrowed = orders.select("message_id", *keep, F.arrays_zip(ids, prices).alias("order_items"))
+    return narrowed.dropDuplicates(["message_id"])
 
 
 def _sold_units(orders: DataFrame) -> DataFrame:
     """One row per unit with an id, in a routed currency, counting each message once."""
-    kept = ["message_id", "publish_time", "currency"]
-    messages = _without_item_names(routed(orders)).select(*kept, "order_items")
-    units = messages.dropDuplicates(["message_id"]).select(*kept, F.inline("order_items"))
+    messages = _priced_items(routed(orders), "publish_time", "currency")
+    units = messages.select("*", F.inline("order_items")).drop("order_items")
     return units.where(F.isnotnull("item_id"))

@@ -48,6 +48,8 @@ MESSAGE_COLUMNS = ("message_id", "publish_time", "ordering_key", "payload")
 
 MESSAGE = "message_id BIGINT, publish_time TIMESTAMP, ordering_key STRING, payload BINARY"
 
+REJECT_COLUMNS = (*MESSAGE_COLUMNS, "reject_reason")
+
 REJECT = f"{MESSAGE}, reject_reason STRING"
 
 ARCHIVED_ORDER = """

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.files import Location
 from orderloom.functions.times import utc_month
-from orderloom.plans.parallelism import computed_once, fan_out
+from orderloom.plans.parallelism import computed_once, run_together
 
 _ENTRY = "message_id BIGINT, instant BIGINT, batch STRING"
 
@@ -28,7 +28,7 @@ class MessageLedger:
     def deliver(
         self, messages: DataFrame, batch: str, consumers: Sequence[Callable[[DataFrame], None]]
     ) -> None:
-        """Hand the messages that no other batch has brought to the consumers, and record them.
+        """Hand the messages that no other batch has brought to the consumers, then record them.
 
         A replayed batch ignores its own entries and so delivers the same rows again.
         """
@@ -36,8 +36,9 @@ class MessageLedger:
 
         def hand_over(rows: DataFrame) -> None:
             # A cached shuffle keeps all its partitions, and each would become a file.
-            narrowed = rows.coalesce(spark.sparkContext.defaultParallelism)
-            fan_out(narrowed, [*consumers, partial(self._record, batch=batch)])
+            with computed_once(rows.coalesce(spark.sparkContext.defaultParallelism)) as unseen:
+                run_together(spark, [partial(consumer, unseen) for consumer in consumers])
+                self._record(unseen, batch)
 
         distinct = messages.dropDuplicates(["message_id"])
         if not Location(spark, self.path).children():

@@ -6,7 +6,12 @@ from pyspark.sql import functions as F
 from orderloom.operators.decoding import decode_orders
 from orderloom.operators.enrichment import enrich_orders, total_orders
 from orderloom.operators.routing import route_payments
-from orderloom.operators.stock import encode_stock_updates, extract_item_ids, select_items
+from orderloom.operators.stock import (
+    decode_stock_updates,
+    encode_stock_updates,
+    extract_item_ids,
+    select_items,
+)
 from orderloom.operators.validation import accepted, repair_orders, validate_orders
 from orderloom.schemas import PAYMENT_COLUMNS
 from tests.support import bag, dicts, messages, payload
@@ -145,6 +150,24 @@ def test_order_ids(spark):
     assert [row["reject_reason"] or row["order_id"] for row in rows] == list(cases.values())
 
 
+def test_a_stock_update_needs_a_list_of_ids(spark):
+    unreadable = (False, None, None)
+    cases = {
+        b'{"order_id": 1, "items_list": [7, null, 7]}': (True, 1, [7, None, 7]),
+        b'{"order_id": "1", "items_list": [7.0], "other": 1}\n': (True, 1, [7]),
+        b'{"items_list": []}': (True, None, []),
+        b'{"order_id": 1}': unreadable,
+        b'{"order_id": 1, "items_list": null}': unreadable,
+        b'{"order_id": 1, "items_list": [7], "items_list": 7}': unreadable,
+        b'{"order_id": 1, "items_list": [7.5]}': unreadable,
+        b'{"order_id": true, "items_list": [7]}': unreadable,
+        b'{"items_list": [7]}{}': unreadable,
+    }
+    rows = dicts(decode_stock_updates(messages(spark, cases)), "message_id")
+    found = [(row["readable"], row["order_id"], row["items_list"]) for row in rows]
+    assert found == list(cases.values())
+
+
 def test_only_one_strict_json_object_is_well_formed(spark):
     malformed = [
         *(b"", b"null", b'{"order_id": 1', b"{'order_id': 1}", b'[{"order_id": 1}]', b'{"a":"\xff"}'),

@@ -73,11 +73,15 @@ def test_rows_that_are_set_aside_are_stored_with_their_reason(spark, awkward_dir
     assert enriched.count() + aside.count() == len(stored_rows(awkward_dir, "order_archive"))
     assert set(bag(aside.select("reject_reason"))) == {("bad_name",), ("bad_address",)}
 
-    verdicts = reject_reasons(spark, awkward_dir, f"{tmp_path}/rejects").dropna()
+
+def test_validation_stores_rejects_and_valid_messages_as_sent(spark, awkward_dir, tmp_path):
+    verdicts = reject_reasons(spark, awkward_dir, f"{tmp_path}/screened").collect()
     sent = {row["message_id"]: row["payload"] for row in stored_rows(awkward_dir, "order_messages")}
-    expected = [(id_, reason, sent[id_]) for id_, reason in verdicts.collect()]
-    stored = spark.read.parquet(f"{tmp_path}/rejects")
-    assert sorted_rows(stored, *verdicts.columns, "payload") == sorted(expected, key=str)
+    for verdict, has_reason in [("rejected", True), ("accepted", False)]:
+        expected = [(id_, why, sent[id_]) for id_, why in verdicts if bool(why) == has_reason]
+        stored = spark.read.parquet(f"{tmp_path}/screened/verdict={verdict}")
+        found = sorted_rows(stored, "message_id", "reject_reason", "payload")
+        assert found == sorted(expected, key=str)
 
 
 def test_replay_delivers_what_it_recovers_and_keeps_the_rest_as_sent(spark, tmp_path):
