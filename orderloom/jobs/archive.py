@@ -69,8 +69,8 @@ class OrderArchive:
     def _append(self, orders: DataFrame) -> None:
         partitions = {"publish_month": utc_month(), "publish_day": utc_day()}
         dated = orders.select("message_id", "publish_time", *ORDER_FIELDS).withColumns(partitions)
-        # Rebalancing gives a quiet day one file and splits a busy one over many tasks.
-        by_day = dated.hint("rebalance", "publish_day")
+        # Equal ranges give a quiet day one file and split a busy one over many tasks.
+        by_day = dated.repartitionByRange("publish_day", "message_id")
         by_day.write.partitionBy(*partitions).mode("append").parquet(self.path)
 
 

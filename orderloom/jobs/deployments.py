@@ -64,7 +64,7 @@ def payment_history_append(
 
 
 def order_job_named_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full job from its command line, with unrounded totals in tables of the caller's naming."""
+    """The full job from its command line, with unrounded totals in tables named by arguments."""
     arguments = parse_arguments(
         [
             f"--input={table_path(data_dir, 'order_messages')}",

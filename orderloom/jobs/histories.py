@@ -35,7 +35,7 @@ def history_tables(folder: str) -> dict[str, AppendTable]:
 def write_payments(
     payments: Mapping[str, DataFrame], histories: Mapping[str, Sink], batch: str
 ) -> None:
-    """Append each currency's rows to its history, which exists afterwards even if there are none."""
+    """Append each currency's rows to its history, which exists afterwards even without rows."""
     writes = [partial(histories[code].append, rows, batch) for code, rows in payments.items()]
     run_together(next(iter(payments.values())).sparkSession, writes)
 

@@ -29,7 +29,8 @@ def replay_rejects(rejects: DataFrame, job: OrderJob, batch: str) -> DataFrame:
 
     Returns the outcome for each message that had a repairable reason.
     """
-    orders = repair_orders(decode_orders(rejects.withColumnRenamed("reject_reason", "first_reason")))
+    messages = rejects.withColumnRenamed("reject_reason", "first_reason")
+    orders = repair_orders(decode_orders(messages))
     job.write_decoded(orders, batch)
 
     repaired = orders.where(F.col("first_reason").isin(*REPAIRABLE))

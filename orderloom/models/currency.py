@@ -40,7 +40,7 @@ def learn_clues(orders: DataFrame) -> DataFrame:
 
 
 def predict_currency(orders: DataFrame, model: DataFrame) -> DataFrame:
-    """``message_id``, ``label`` and ``predicted_currency``, which is null only for an empty model."""
+    """``message_id``, ``label`` and ``predicted_currency``; only an empty model predicts null."""
 
     def clues_of(rows: DataFrame) -> DataFrame:
         return rows.select("message_id", "label", _clues())
@@ -61,7 +61,7 @@ def missing_currency_model(
 
 
 def _clues() -> Column:
-    """One row per clue. Every order has the clue "any order", which gives the commonest currency."""
+    """One row per clue. Every order has "any order", which gives the commonest currency."""
     address = F.array_distinct(words(F.upper("order_address")))
     # The words of an address hold no spaces, so they cannot be mistaken for these.
     others = F.array(

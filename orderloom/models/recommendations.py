@@ -1,8 +1,11 @@
 """Recommending items that a customer has not bought yet, beyond the best sellers.
 
-Every item a customer has bought votes for the items it shared baskets with, by the share of its
-baskets that held them. Ties, and customers with too few votes, go by popularity. No customer is
-ever scored against the whole catalogue.
+The model is a Markov chain over items: each item leads to those that were put into a basket right
+before or after it. Every item a customer has bought votes for where it leads. Ties, and customers
+with too few votes, go by popularity.
+
+Training costs two rows per basket item, however large the basket, and no customer is ever scored
+against the whole catalogue.
 """
 
 from datetime import date
@@ -12,20 +15,18 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import published_before
 from orderloom.models import TRAINING_END
-from orderloom.operators.baskets import basket_members, purchases
+from orderloom.operators.baskets import baskets, purchases
 from orderloom.operators.ordered import top_per_group, with_running_totals
-from orderloom.operators.overlap import overlapping_pairs
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 from orderloom.sources.tables import read_table
 
 BEST_SELLERS = 20
 
-# The support and confidence from which "who buys this also buys that" counts as more than chance.
-MIN_BASKETS = 2
-MIN_CONFIDENCE = 0.02
-# Confidence is taken as if the item had been in this many more baskets, which damps rare items.
-DAMPING_BASKETS = 5
+# A less likely step is taken for chance. It follows that no item has more than 100 links.
+MIN_PROBABILITY = 0.01
+# Every item counts as having this many more steps, to nowhere, which damps rare items.
+DAMPING_STEPS = 5
 
 # The offers to a customer with very many purchases are made by several tasks, this many each.
 _OFFERS_PER_BLOCK = 10_000
@@ -70,19 +71,27 @@ def _popularity_ranks(bought: DataFrame) -> DataFrame:
 def _bought_with(orders: DataFrame, ranks: DataFrame) -> DataFrame:
     """Links from an ``item`` to the ``rank`` of another, and the ``votes`` which that one gets.
 
-    Votes are whole millionths, so that their sum does not depend on the order of addition. Best
-    sellers go with everything and so cast none.
+    Votes are whole millionths, so that their sum does not depend on the order of addition.
     """
-    best_sellers = F.broadcast(ranks.where(F.col("rank") <= BEST_SELLERS))
-    members = checkpoint(basket_members(orders).join(best_sellers, "item", "anti"))
-    pairs = overlapping_pairs(members, min_shared=MIN_BASKETS)
-    both_ways = "stack(2, item_a, size_a, item_b, item_b, size_b, item_a) AS (item, size, other)"
-    rules = pairs.selectExpr(both_ways, "shared")
-    confidence = F.col("shared") / (F.col("size") + DAMPING_BASKETS)
-    votes = (confidence * 1_000_000).cast("bigint").alias("votes")
-    strong = checkpoint(rules.where(confidence >= MIN_CONFIDENCE).select("item", "other", votes))
+    placed = baskets(orders).select("items", F.posexplode("items").alias("at", "item"))
+    beside = F.array(*(F.get("items", F.col("at") + step) for step in (-1, 1)))
+    steps = checkpoint(
+        placed.select("item", F.explode(beside).alias("other"))
+        .where(F.isnotnull("other"))
+        .groupBy("item", "other")
+        .count()
+    )
+    totals = steps.groupBy("item").agg((F.sum("count") + DAMPING_STEPS).alias("total"))
+    probability = F.col("count") / F.col("total")
+    # Every step has its reverse, so the same items are hot at both ends.
+    hot = HotKeys.of(steps, "item")
+    likely = (
+        hot.join(steps, totals, "item")
+        .where(probability >= MIN_PROBABILITY)
+        .select("item", "other", (probability * 1_000_000).cast("bigint").alias("votes"))
+    )
     ranked = ranks.select(F.col("item").alias("other"), "rank", F.lit(False).alias("owned"))
-    return HotKeys.of(strong, "other").join(strong, ranked, "other").drop("other")
+    return hot.join(likely, ranked, "other").drop("other")
 
 
 def _popular_offers(bought: DataFrame, count: int) -> DataFrame:

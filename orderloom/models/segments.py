@@ -17,8 +17,9 @@ HABITS = ("messages", "item_count", "days_idle")
 def customer_habits(orders: DataFrame) -> DataFrame:
     """Per customer: their messages, their items, and the days since their last order."""
     named = orders.where(F.isnotnull("customer_name"))
+    items, day = item_count().alias("items"), utc_day().alias("day")
     return (
-        once_per_message(named, "customer_name", item_count().alias("items"), utc_day().alias("day"))
+        once_per_message(named, "customer_name", items, day)
         .groupBy("customer_name")
         .agg(
             F.count("*").alias("messages"),

@@ -65,7 +65,7 @@ def shipping_cost_model(
 
 
 def _lines(tariff: DataFrame) -> DataFrame:
-    """Weighted least squares. Charges scatter in proportion to the basket, so large ones weigh less.
+    """Weighted least squares. The charges of large baskets scatter more, so they weigh less.
 
     ``typical`` stands in for orders whose item list is missing.
     """

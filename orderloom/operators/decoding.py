@@ -46,35 +46,39 @@ def order_lines(orders: DataFrame, *keep: str | Column) -> DataFrame:
 
 @cache
 def _order_decoder(item_names: bool) -> PayloadDecoder:
-    name = "name: string, " if item_names else ""
+    item = ", ".join(f"{key}: {kind}" for key, kind in _item_types(item_names).items())
     types = {
         "order_id": "bigint",
         **dict.fromkeys(_TEXT_KEYS, "string"),
         **dict.fromkeys(_NUMBER_KEYS, "double"),
-        "order_items": f"array<struct<id: bigint, {name}price: double>>",
+        "order_items": f"array<struct<{item}>>",
     }
     return PayloadDecoder(
         types, partial(_regular_order, item_names), partial(_any_order, item_names)
     )
 
 
-def _regular_order(item_names: bool, order: Column) -> Column:
-    """An order in which all that validation asks about is there and of the right type."""
+def _item_types(with_name: bool) -> dict[str, str]:
+    return {"id": "bigint", **({"name": "string"} if with_name else {}), "price": "double"}
 
-    def is_regular_item(item: Column) -> Column:
-        is_filled = item["id"].isNotNull() & item["price"].isNotNull()
-        return is_filled & was_string_or_null(item["name"]) if item_names else is_filled
 
+def _regular_order(item_names: bool, order: Column) -> Column:
+    """An order in which all that validation asks about is there and of the right type."""
+    items = order["order_items"]
     conditions = [
         *(order[key].isNotNull() for key in _TRACKED_KEYS),
         *(was_string_or_null(order[key]) for key in _TEXT_KEYS),
-        F.forall(order["order_items"], is_regular_item),
+        # Nulls sort first. Unlike a lambda over the items, this is compiled.
+        *(F.get(F.sort_array(items[key]), 0).isNotNull() for key in ("id", "price")),
+        *([F.forall(items["name"], was_string_or_null)] if item_names else []),
     ]
     yes = F.lit(True)
+    item_fields = (items[key].alias(key) for key in _item_types(item_names))
+    has_ids = F.array_repeat(yes, F.array_size(items)).alias("has_id")
     decoded = struct_of(
         well_formed=yes,
         **{key: order[key] for key in ("order_id", *_TEXT_KEYS, *_NUMBER_KEYS)},
-        order_items=F.transform(order["order_items"], lambda item: item.withField("has_id", yes)),
+        order_items=F.arrays_zip(*item_fields, has_ids),
         **{f"has_{key}": yes for key in _TRACKED_KEYS},
         order_id_ok=yes,
         item_ids_ok=yes,
@@ -84,6 +88,8 @@ def _regular_order(item_names: bool, order: Column) -> Column:
 
 
 def _any_order(item_names: bool, order: Column) -> Column:
+    """An order of any form, each value checked for its JSON type."""
+
     def typed_item(item: Column) -> Column:
         return struct_of(
             id=as_id(item["id"]),
@@ -95,7 +101,7 @@ def _any_order(item_names: bool, order: Column) -> Column:
     def is_sound(item: Column) -> Column:
         return item.isNotNull() & (item["price"].isNull() | as_number(item["price"]).isNotNull())
 
-    items = as_list(order["order_items"], object_with(["id", "name", "price"]))
+    items = as_list(order["order_items"], object_with(_item_types(item_names)))
     all_ids_ok = F.forall(items, lambda item: is_id_or_empty(item["id"]))
     return struct_of(
         well_formed=order.isNotNull(),

@@ -30,7 +30,7 @@ def overlapping_pairs(
     min_similarity: Fraction = Fraction(0),
     min_size: int = 1,
 ) -> DataFrame:
-    """All pairs with ``min_shared`` common groups and a Jaccard index of ``min_similarity`` or more.
+    """All pairs that reach ``min_shared`` common groups and the Jaccard index ``min_similarity``.
 
     ``members`` has one row per ``group`` and ``item``, with the group's size in ``crowd``, and is
     read several times. Only items in at least ``min_size`` groups are considered.
@@ -75,7 +75,10 @@ def join_within_groups(visitors: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _profiles(members: DataFrame, needed: Column) -> DataFrame:
-    """Per item: its ``size``, the ``limit`` of the crowds it is paired up in, and groups ``skipped``.
+    """Decide in which of its groups each item is paired up, given the shared groups ``needed``.
+
+    Per item: ``size`` is its number of groups, ``limit`` the largest crowd it is paired up in, and
+    ``skipped`` the number of its larger groups, which is less than ``needed``.
 
     The windows see one row per distinct crowd, of which n memberships have under sqrt(2n).
     """

@@ -24,11 +24,8 @@ def ip_velocity(orders: DataFrame, span: timedelta = timedelta(hours=1)) -> Data
     with_ip = orders.where(is_filled("customer_ip"))
     instant = F.unix_micros("publish_time").alias("at")
     messages = once_per_message(with_ip, "customer_ip", "customer_name", instant)
-    changes = _message_changes(messages, span).unionByName(
-        _name_changes(messages, span), allowMissingColumns=True
-    )
     totals = with_running_totals(
-        changes,
+        _message_changes(messages, span).unionByName(_name_changes(messages, span)),
         keys=["customer_ip"],
         order=["at", "is_reading", "message_id"],
         totals={"recent_messages": "messages", "recent_names": "names"},
@@ -51,13 +48,18 @@ def _name_changes(messages: DataFrame, span: timedelta) -> DataFrame:
     periods = (
         messages.where(F.isnotnull("customer_name"))
         .groupBy("customer_ip", "customer_name", whole_spans(F.col("at"), span).alias("period"))
-        .agg(F.min("at").alias("enters"), (F.max("at") + (micros(span) + 1)).alias("leaves"))
+        .agg(
+            F.min("at").alias("enters"),
+            (F.max("at") + (micros(span) + 1)).alias("leaves"),
+            # Only breaks ties, so that a burst of names in one instant can be split over tasks.
+            F.min("message_id").alias("message_id"),
+        )
     )
     # One row per period, so the calendar bounds this window.
     in_order = Window.partitionBy("customer_ip", "customer_name").orderBy("period")
     stays = periods.withColumn("enters", F.greatest("enters", F.lag("leaves").over(in_order)))
     changes = F.array(_change(F.col("enters"), names=1), _change(F.col("leaves"), names=-1))
-    return stays.select("customer_ip", F.inline(changes))
+    return stays.select("customer_ip", "message_id", F.inline(changes))
 
 
 def _change(at: Column, messages: int = 0, names: int = 0) -> Column:

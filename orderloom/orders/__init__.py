@@ -1 +1 @@
-"""Each step of the order job as a table of its own, for looking at what the step does to the data."""
+"""Each step of the order job as a table of its own, to see what the step does to the data."""

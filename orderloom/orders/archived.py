@@ -71,7 +71,7 @@ def enriched_orders(spark: SparkSession, data_dir: str, set_aside: str | None =
 
 
 def routed_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the archive's payments to three histories in the new folder ``target``; read them back."""
+    """The archive's payments, written to three histories in the new folder ``target``."""
     orders = accepted(validate_typed_orders(read_table(spark, data_dir, "order_archive")))
     histories = history_tables(target or fresh_folder(spark, "routed"))
     write_payments(route_payments(enrich_orders(orders)), histories, "archive")

@@ -32,7 +32,8 @@ def top_customers_by_currency(spark: SparkSession, data_dir: str, count: int = 1
         F.count("*").alias("payments"),
         F.count_distinct("customer_ip").alias("ips"),
     )
-    top = top_per_group(customers, ["currency"], [F.desc("spent_cents"), *name], count, "spend_rank")
+    greatest_first = [F.desc("spent_cents"), *name]
+    top = top_per_group(customers, ["currency"], greatest_first, count, "spend_rank")
     return top.select("currency", "spend_rank", *name, "spent_cents", "payments", "ips")
 
 

@@ -57,8 +57,7 @@ class MessageLedger:
             F.lit(batch).alias("batch"),
             utc_month().alias("month"),
         )
-        by_month = entries.hint("rebalance", "month")
-        by_month.write.partitionBy("month").mode("append").parquet(self.path)
+        entries.write.partitionBy("month").mode("append").parquet(self.path)
 
     def _entries_during(self, messages: DataFrame) -> DataFrame:
         """Copies share their publish time, so only the span of a batch has to be looked up."""

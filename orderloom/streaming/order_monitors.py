@@ -38,7 +38,8 @@ def _add_payments(rows: DataFrame) -> DataFrame:
 
 
 HOURLY_REVENUE = LiveTable(
-    "hour_start TIMESTAMP, currency STRING, payments BIGINT, revenue_cents BIGINT, max_cents BIGINT",
+    "hour_start TIMESTAMP, currency STRING, payments BIGINT, revenue_cents BIGINT, "
+    "max_cents BIGINT",
     contribute=_payments,
     combine=_add_payments,
 )

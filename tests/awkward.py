@@ -30,17 +30,25 @@ ADDRESSES = [
 ]
 CURRENCIES = [*["USD"] * 6, *["EUR"] * 3, "GBP", "GBP", "JPY", "usd", " Eur ", "uſd", "", None]
 IPS = [*(f"192.0.2.{host}" for host in range(40)), "2001:db8::1", "", None]
-PRICES = [2.675, 2.665, 0.125, 0.375, 0.1, 0.2, 0.005, 10.0, 10.0, 20.0, 5.0, -2.5, 0.0, 999.995, None]
+PRICES = [
+    *(2.675, 2.665, 0.125, 0.375, 0.1, 0.2, 0.005),
+    *(10.0, 10.0, 20.0, 5.0, -2.5, 0.0, 999.995, None),
+]
 ITEM_IDS = [*range(-2, 10), 63, 64, 2**63 - 1, -(2**63), None]
 CLOCKS = [
     *("2024-02-30 00:00:00", "2024-04-07 24:00:00", "2024-04-07 23:59:60", "2024-4-7 1:02:03"),
-    *("2024-04-07T23:00:00Z", "2024-04-07 23:00:00\n", "0000-01-01 00:00:00", "0001-01-01 00:00:00"),
-    *("1582-10-10 00:00:00", "9999-12-31 23:59:59", "", None),
+    *("2024-04-07T23:00:00Z", "2024-04-07 23:00:00\n", "0000-01-01 00:00:00"),
+    *("0001-01-01 00:00:00", "1582-10-10 00:00:00", "9999-12-31 23:59:59", "", None),
+]
+ODD_VALUES = [
+    *(None, True, 7, 7.0, 7.5, -7),
+    *("7", "007", "-7", " 7", "7\n", "٧", ""),
+    *(2**63, [], [7], {}),
 ]
-ODD_VALUES = [None, True, 7, 7.0, 7.5, -7, "7", "007", "-7", " 7", "7\n", "٧", "", 2**63, [], [7], {}]
 BROKEN_PAYLOADS = [
     *(b"", b" ", b"null", b"17", b"[]", b"{}", b'{"order_id": 1', b"{'order_id': 1}"),
-    *(b'{"a": NaN}', b'{"a": 1,}', b'{"a": "\xff"}', b'{"a": "\xed\xa0\x80"}', b'{"a": "line\nbreak"}'),
+    *(b'{"a": NaN}', b'{"a": 1,}', b'{"a": "\xff"}', b'{"a": "\xed\xa0\x80"}'),
+    b'{"a": "line\nbreak"}',
     *(payload() + tail for tail in (b" x", b"{}", b",{}", b"]", b",1]", b"\x00", b"\r\n\t ")),
     b"\r\n" + json.dumps(ORDER, indent=1).encode(),
     b'{"order_currency": "XXX", "order_items": 1, ' + payload()[1:],
@@ -94,7 +102,7 @@ def _hot_or(rng: random.Random, hot, others: list):
 
 
 def _orders(rng: random.Random, count: int) -> list[dict]:
-    names = NAMES + [f"Kim {surname}{number}" for surname in ("Ash", "Birch") for number in range(45)]
+    names = NAMES + [f"Kim {stem}{number}" for stem in ("Ash", "Birch") for number in range(45)]
     orders = []
     for _ in range(count):
         order = {
@@ -195,7 +203,7 @@ def _payments(rng: random.Random) -> list[dict]:
         {
             "order_id": _hot_or(rng, 1, [*range(0, 400, 3), *[None] * 20]),
             "order_address": rng.choice(addresses),
-            "customer_firstname": rng.choice([*"ABCDEFGHIJKLMNOPQRS", "𠮷", "ｱ", "\t", " ", "", None]),
+            "customer_firstname": rng.choice([*"ABCDEFGHIJKLMNOPQRS𠮷ｱ\t ", "", None]),
             "customer_lastname": rng.choice([*"abcdefghijklmnop", "  ", None]),
             "customer_ip": rng.choice(IPS),
             "cost_total": rng.choice([*PRICES, -0.125, -0.001, 1.005]),

@@ -72,8 +72,8 @@ def payload(without: Iterable[str] = (), **changes) -> bytes:
 def message_rows(payloads: Iterable[bytes], first_id: int = 0) -> list[dict]:
     """One message per payload, a minute apart."""
     return [
-        {"message_id": number, "publish_time": START + timedelta(minutes=number), "payload": content}
-        for number, content in enumerate(payloads, first_id)
+        {"message_id": number, "publish_time": START + timedelta(minutes=number), "payload": text}
+        for number, text in enumerate(payloads, first_id)
     ]
 
 

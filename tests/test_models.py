@@ -4,6 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from itertools import product
 from statistics import mean, median
 
 import numpy as np
@@ -33,7 +34,8 @@ def is_early(order: dict) -> bool:
 
 
 def label_of(order: dict) -> str | None:
-    return order["order_currency"] if re.fullmatch("[A-Z]{3}", order["order_currency"] or "") else None
+    currency = order["order_currency"]
+    return currency if re.fullmatch("[A-Z]{3}", currency or "") else None
 
 
 def with_later_rows_changed(data_dir: str, folder, **changes) -> str:
@@ -48,7 +50,8 @@ def test_currency_errors_are_under_half_those_of_the_commonest(spark, sample_dir
     assert errors <= sum(row.label != "USD" for row in labelled) / 2
 
     changed = with_later_rows_changed(sample_dir, tmp_path, order_currency="XXX")
-    assert set(bag(missing_currency_model(spark, changed).drop("label"))) == {row[::2] for row in rows}
+    again = missing_currency_model(spark, changed).drop("label")
+    assert set(bag(again)) == {(row.message_id, row.predicted_currency) for row in rows}
 
 
 def test_every_order_outside_training_gets_a_known_currency(strained, awkward_dir):
@@ -74,7 +77,8 @@ def test_shipping_errors_are_well_under_those_of_the_median(spark, sample_dir, t
     predicted = shipping_cost_model(spark, sample_dir)
     known = predicted.dropna().collect()
     error = mean(abs(row.cost_shipping - row.predicted_shipping) for row in known)
-    assert error <= 0.6 * mean(abs(row.cost_shipping - median(charges[row.currency])) for row in known)
+    naive = mean(abs(row.cost_shipping - median(charges[row.currency])) for row in known)
+    assert error <= 0.6 * naive
 
     changed = with_later_rows_changed(sample_dir, tmp_path, cost_shipping=500.0)
     again = shipping_cost_model(spark, changed)
@@ -89,7 +93,8 @@ def test_shipping_follows_the_tariff_beyond_the_baskets_it_has_seen(spark, tmp_p
         for number, (size, charge) in enumerate(charges)
     ]
     rows += [archived(101, order_items=items(*range(50))), archived(102, order_items=None)]
-    found = dicts(shipping_cost_model(spark, write_tables(tmp_path, order_archive=rows)), "message_id")
+    data_dir = write_tables(tmp_path, order_archive=rows)
+    found = dicts(shipping_cost_model(spark, data_dir), "message_id")
     assert [row["predicted_shipping"] for row in found] == pytest.approx([53, 5], rel=0.01)
 
 
@@ -184,7 +189,8 @@ def test_customers_who_own_nearly_everything_get_what_is_left(spark, tmp_path):
     ]
     data_dir = write_tables(tmp_path, order_archive=rows)
     recommended, popular, _ = checked_recommendations(spark, data_dir)
-    assert recommended == popular == {"all": [], "most": [25, 59], "one": [*range(20, 25), *range(26, 31)]}
+    expected = {"all": [], "most": [25, 59], "one": [*range(20, 25), *range(26, 31)]}
+    assert recommended == popular == expected
 
 
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
@@ -195,7 +201,7 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
 
     trained = {item for item, day in units if day < start}
     days = [start + timedelta(ahead) for ahead in range(14)]
-    assert Counter(row[:2] for row in rows) == Counter((item, day) for item in trained for day in days)
+    assert Counter(row[:2] for row in rows) == Counter(product(trained, days))
     assert all(row.actual_units == units[row[:2]] and row.forecast_units >= 0 for row in rows)
     last_week = {day: start + timedelta((day - start).days % 7 - 7) for day in days}
     naive = sum((actual - units[item, last_week[day]]) ** 2 for item, day, actual, _ in rows)

@@ -73,10 +73,11 @@ def test_quantiles_are_exact(spark, band_bits):
     rows = table(spark, "currency value", [(code, v) for code in values for v in values[code]])
     shares = {"low": Fraction(1, 100), "middle": Fraction(1, 2), "top": Fraction(1)}
     found = with_currency_quantiles(rows, "value", shares, band_bits).drop("value")
-    assert bag(found) == {
-        (code, len(own), *(sorted(own)[ceil(share * len(own)) - 1] for share in shares.values())): len(own)
-        for code, own in values.items()
-    }
+    expected = {}
+    for code, own in values.items():
+        quantiles = (sorted(own)[ceil(share * len(own)) - 1] for share in shares.values())
+        expected[code, len(own), *quantiles] = len(own)
+    assert bag(found) == expected
 
 
 @pytest.mark.parametrize(
@@ -103,7 +104,9 @@ def test_overlapping_pairs_are_all_found(strained, min_shared, min_similarity, m
 
 def test_giant_groups_are_not_paired_up(spark):
     # Pairing up these two groups would take ten billion rows.
-    giants = spark.range(200_000).selectExpr("id % 2 - 2 AS group", "id DIV 2 AS item", "100000 crowd")
+    giants = spark.range(200_000).selectExpr(
+        "id % 2 - 2 AS group", "id DIV 2 AS item", "100000 AS crowd"
+    )
     pairs = spark.range(100_000).selectExpr("id DIV 2 AS group", "id AS item", "2 AS crowd")
     found = overlapping_pairs(giants.union(pairs), min_shared=3)
     assert bag(found.select(F.col("item_b") - F.col("item_a"), "shared")) == {(1, 3): 50_000}
@@ -150,7 +153,8 @@ def test_near_texts_are_all_found_in_small_and_large_groups(strained):
 
 def test_components_of_a_graph_that_no_task_sees_whole(strained, monkeypatch):
     rng = random.Random(5)
-    edges = [(link, link + 1) for link in range(600)] + [(1_000, leaf) for leaf in range(1_001, 1_400)]
+    edges = [(link, link + 1) for link in range(600)]
+    edges += [(1_000, leaf) for leaf in range(1_001, 1_400)]
     edges += [(rng.randrange(2_000, 2_500), rng.randrange(2_000, 2_500)) for _ in range(250)]
     edges = [edge for edge in edges if edge[0] != edge[1]]
     monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 2)

@@ -62,6 +62,14 @@ def test_histories_exist_in_their_schema_before_any_order(spark, tmp_path):
         assert history.isEmpty()
 
 
+def test_catching_up_with_nothing_still_creates_the_outputs(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    stream = read_messages(spark, f"{tmp_path}/inbox", streaming=True)
+    OrderJob.in_folder(f"{tmp_path}/outputs").catch_up(stream, f"{tmp_path}/progress")
+    created = {folder.name for folder in (tmp_path / "outputs").iterdir() if files_in(folder)}
+    assert created == {*HISTORY_NAMES.values(), "stock_updates", "rejects"}
+
+
 def test_a_bad_message_is_quarantined_with_its_bytes_and_the_rest_go_on(spark, tmp_path):
     job = OrderJob.in_folder(str(tmp_path))
     job.run(messages(spark, [payload(), GARBAGE, payload(order_id=2, order_currency="JPY")]))
@@ -81,7 +89,9 @@ def test_every_run_appends_unless_it_repeats_a_named_batch(spark, tmp_path):
     assert written(spark, job) == {"USD": [1] * 4, "stock": [1] * 4}
 
 
-@pytest.mark.parametrize("skip_redeliveries, expected", [(False, [1, 1, 2, 2, 3]), (True, [1, 2, 3])])
+@pytest.mark.parametrize(
+    "skip_redeliveries, expected", [(False, [1, 1, 2, 2, 3]), (True, [1, 2, 3])]
+)
 def test_a_restart_completes_a_half_written_batch(spark, tmp_path, skip_redeliveries, expected):
     inbox, outputs, progress = tmp_path / "inbox", tmp_path / "outputs", tmp_path / "progress"
     job = OrderJob.in_folder(str(outputs), skip_redeliveries=skip_redeliveries)

@@ -170,7 +170,8 @@ def test_a_stock_update_needs_a_list_of_ids(spark):
 
 def test_only_one_strict_json_object_is_well_formed(spark):
     malformed = [
-        *(b"", b"null", b'{"order_id": 1', b"{'order_id': 1}", b'[{"order_id": 1}]', b'{"a":"\xff"}'),
+        *(b"", b"null", b'{"order_id": 1', b"{'order_id': 1}", b'[{"order_id": 1}]'),
+        b'{"a":"\xff"}',
         *(b'{"a": NaN}', b'{"a": 01}', b'{"a": 1,}', b"{} x", b"{}{}", b"{},{}", b"{}]", b"{},1]"),
         *(b"\xef\xbb\xbf{}", b"{}\x0c", b"/* note */{}", b"[" * 100_000),
     ]

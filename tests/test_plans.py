@@ -27,7 +27,7 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_order_job_parses_once_and_neither_shuffles_nor_calls_python(spark, sample_dir, plan_of):
+def test_the_order_job_decodes_once_without_shuffle_or_python(spark, sample_dir, plan_of):
     messages = read_table(spark, sample_dir, "order_messages")
     prepared = OrderJob.in_folder("unused").prepare(decode_orders(messages))
     for plan in map(plan_of, (prepared, payment_history(messages, "USD"))):

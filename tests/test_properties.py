@@ -105,7 +105,8 @@ def test_decoding_agrees_with_python_on_one_odd_value_in_a_complete_order(spark)
         *('"7"', '"true"', '"NaN"', '"Infinity"', '""', '"[7]"', '"\\"7"', "[]", "[7]", "{}"),
     ]
     item = '"order_items": [{"id": 1, "name": "bolt", "price": 2, "%s": %s}]'
-    repeats = [f'"{key}": {value}' for key in [*ORDER_FIELDS, "_seal", "_misfit"] for value in values]
+    keys = [*ORDER_FIELDS, "_seal", "_misfit"]
+    repeats = [f'"{key}": {value}' for key in keys for value in values]
     repeats += [item % (key, value) for key in ("id", "name", "price") for value in values]
     first = [b"{" + member.encode() + b", " + payload()[1:] for member in repeats]
     last = [payload()[:-1] + b", " + member.encode() + b"}" for member in repeats]
@@ -128,7 +129,8 @@ def test_decoding_agrees_with_python_on_every_damaged_byte(spark):
 @tables
 @given(st.lists(st.tuples(ids, st.lists(ids)), min_size=30, max_size=60))
 def test_reading_an_update_inverts_encoding_it(spark, updates):
-    layout = pa.schema({"number": pa.int64(), "order_id": pa.int64(), "items_list": pa.list_(pa.int64())})
+    integer = pa.int64()
+    layout = pa.schema({"number": integer, "order_id": integer, "items_list": pa.list_(integer)})
     table = pa.table([range(len(updates)), *zip(*updates)], layout)
     published = encode_stock_updates(spark.createDataFrame(table)).select("number", "payload")
     rows = dicts(decode_stock_updates(published), "number")

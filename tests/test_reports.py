@@ -93,7 +93,9 @@ def test_linked_groups(spark, data_dir):
 
 def test_twenty_sharers_are_linked_and_twenty_one_are_not(spark, tmp_path):
     rows = [
-        archived(100 * size + n, customer_name=f"{size} {n}", customer_ip=str(size), order_address="")
+        archived(
+            100 * size + n, customer_name=f"{size} {n}", customer_ip=str(size), order_address=""
+        )
         for size in (20, 21)
         for n in range(size)
     ]

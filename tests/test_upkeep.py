@@ -36,7 +36,8 @@ def sorted_rows(rows, *columns) -> list[tuple]:
 
 def test_backfill_adds_the_latest_payable_version_once(spark, tmp_path):
     histories = history_tables(str(tmp_path))
-    add_file(tmp_path / HISTORY_NAMES["GBP"], "gbp_payments", [{"order_id": 2, "order_address": []}])
+    paid = {"order_id": 2, "order_address": []}
+    add_file(tmp_path / HISTORY_NAMES["GBP"], "gbp_payments", [paid])
     rows = [
         archived(1, 0, order_id=1),
         archived(2, 1, order_id=1, order_currency="EUR"),
