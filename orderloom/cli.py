@@ -2,37 +2,53 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 
-from orderloom.catalog import all_queries
-from orderloom.jobs.launcher import launch, parse_arguments
+from orderloom.catalog import Query, all_queries
+from orderloom.jobs.launcher import Deployment
 from orderloom.session import build_session
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("orderloom").setLevel(logging.INFO)
     queries = all_queries()
-    parser = argparse.ArgumentParser("orderloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("orders", add_help=False, help="run the order job")
-    commands.add_parser("list", help="list the queries")
-    run = commands.add_parser("run", help="run a query on a data folder")
-    run.add_argument("query", choices=queries, metavar="QUERY")
-    run.add_argument("data_dir", metavar="DATA_DIR")
-    run.add_argument("--output", help="a new Parquet folder (default: show the first rows)")
+    parser = _parser(list(queries))
     arguments, rest = parser.parse_known_args(argv)
 
     if arguments.command == "orders":
-        job_arguments = parse_arguments(rest)
-        launch(build_session("orderloom orders"), job_arguments).wait()
+        Deployment.from_arguments(rest).run(build_session("orderloom orders"))
     elif rest:
         parser.error(f"unrecognized arguments: {' '.join(rest)}")
     elif arguments.command == "list":
         for name, query in queries.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        spark = build_session(f"orderloom {arguments.query}")
-        result = queries[arguments.query](spark, arguments.data_dir)
-        if arguments.output:
-            result.write.parquet(arguments.output)
-        else:
-            result.show(truncate=False)
+        query = queries[arguments.query]
+        if arguments.target and "target" not in inspect.signature(query).parameters:
+            parser.error(f"{arguments.query} stores nothing, so it takes no --target")
+        _run(query, arguments)
+
+
+def _parser(query_names: list[str]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser("orderloom", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("orders", add_help=False, help="run the order job")
+    commands.add_parser("list", help="list the queries")
+    run = commands.add_parser("run", help="run a query on a data folder")
+    run.add_argument("query", choices=query_names, metavar="QUERY")
+    run.add_argument("data_dir", metavar="DATA_DIR")
+    run.add_argument("--target", help="the folder in which a job keeps its tables and progress")
+    run.add_argument("--output", help="a new Parquet folder for the result (default: show it)")
+    return parser
+
+
+def _run(query: Query, arguments: argparse.Namespace) -> None:
+    spark = build_session(f"orderloom {arguments.query}")
+    options = {"target": arguments.target} if arguments.target else {}
+    result = query(spark, arguments.data_dir, **options)
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(truncate=False)

@@ -17,7 +17,7 @@ from orderloom.operators.validation import (
 )
 from orderloom.plans.lineage import checkpoint, fresh_folder
 from orderloom.plans.parallelism import run_together
-from orderloom.schemas import ARCHIVED_ORDER, MESSAGE_COLUMNS, ORDER_FIELDS, REJECT
+from orderloom.schemas import ARCHIVED_ORDER, ORDER_FIELDS, REJECT, REJECT_COLUMNS
 from orderloom.sinks.tables import AppendTable, no_rows
 from orderloom.sources.tables import read_table
 
@@ -51,8 +51,7 @@ class OrderArchive:
                 "order_items": F.transform("order_items", lambda item: item.dropFields("has_id")),
             }
         )
-        needed = (*MESSAGE_COLUMNS, "reject_reason", *ORDER_FIELDS)
-        new = checkpoint(drop_accepted_payloads(decoded).select(*needed))
+        new = checkpoint(drop_accepted_payloads(decoded).select(*REJECT_COLUMNS, *ORDER_FIELDS))
         if not new.isEmpty():
             writes = [
                 lambda: self._append(accepted(new)),
@@ -84,9 +83,9 @@ def daily_contents(archived: DataFrame) -> DataFrame:
     )
 
 
-def order_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_archive_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Daily totals of an archive of the older orders, after loading the new messages twice."""
-    archive = OrderArchive(fresh_folder(spark, "archive"))
+    archive = OrderArchive(target or fresh_folder(spark, "archive"))
     archive.add_orders(read_table(spark, data_dir, "order_archive"))
     messages = read_table(spark, data_dir, "order_messages")
     archive.add_messages(messages)

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.jobs.histories import OPENING_BATCH
 from orderloom.operators.decoding import decode_orders
 from orderloom.operators.outputs import payments_in, prepare_outputs, rejects_in
 from orderloom.plans.lineage import fresh_folder
 from orderloom.plans.parallelism import fan_out, spread
 from orderloom.schemas import MESSAGE_ORDER, PAYMENT, PAYMENT_COLUMNS, REJECT, ROUTED_CURRENCIES
+from orderloom.sinks import OPENING_BATCH
 from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
 from orderloom.sources.tables import read_payments, stream_table
@@ -62,9 +62,11 @@ class CurrentPayments:
         fan_out(outputs, [merge, quarantine])
 
 
-def payment_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_history_upsert(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The current payment of each order after streaming the messages into the recorded ones."""
-    folder = fresh_folder(spark, "current-payments")
+    folder = target or fresh_folder(spark, "current-payments")
     current = CurrentPayments(folder)
     current.open_with(read_payments(spark, data_dir))
     catch_up(stream_table(spark, data_dir, "order_messages"), current.write, f"{folder}/_progress")

@@ -1,7 +1,8 @@
 """The usual ways to deploy the order job, each run on the ``order_messages`` of a data folder.
 
-Each function writes to a fresh folder under ``spark.checkpoint.dir`` and returns what it reads back
-from there. For outputs that last, use ``OrderJob`` or the command line.
+Each function keeps its outputs and its progress in the folder ``target``, and returns what it reads
+back from there. Called again with the same target, it processes only what has arrived since. The
+default is a fresh folder under ``spark.checkpoint.dir``.
 """
 
 import uuid
@@ -12,48 +13,63 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import published_before
-from orderloom.jobs.histories import OPENING_BATCH, write_payments
-from orderloom.jobs.launcher import launch, parse_arguments
+from orderloom.jobs.histories import write_payments
+from orderloom.jobs.launcher import Deployment
 from orderloom.jobs.order_job import OrderJob
 from orderloom.jobs.readback import all_outputs, recorded_payments
 from orderloom.operators.stock import decode_stock_updates
 from orderloom.plans.lineage import fresh_folder
 from orderloom.schemas import HISTORY_NAMES
+from orderloom.sinks import OPENING_BATCH
+from orderloom.sources.messages import read_messages
 from orderloom.sources.tables import read_histories, stream_table, table_path
 
 
-def order_job_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_job_stream(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The full job: three payment histories, the stock feed and the quarantine from one stream."""
-    return all_outputs(spark, _stream_orders(spark, data_dir))
+    return all_outputs(spark, _catch_up(spark, _order_topic(data_dir), target))
 
 
 def payment_history_job(
-    spark: SparkSession, data_dir: str, tables: Mapping[str, str] = HISTORY_NAMES
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    source: str | None = None,
+    tables: Mapping[str, str] = HISTORY_NAMES,
 ) -> DataFrame:
-    """Payments only, with unrounded totals. Needing no item ids, it accepts orders without."""
-    job = _stream_orders(spark, data_dir, tables=tables, stock=False, rounded=False)
+    """Payments only, with unrounded totals. Needing no item ids, it accepts orders without.
+
+    ``source`` is another topic to read, and ``tables`` names the history of each currency.
+    """
+    source = source or _order_topic(data_dir)
+    job = _catch_up(spark, source, target, tables=tables, stock=False, rounded=False)
     return recorded_payments(spark, job.histories)
 
 
-def stock_update_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_update_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stock updates only. Needing no currency or IP, it accepts orders without."""
-    job = _stream_orders(spark, data_dir, tables={})
+    job = _catch_up(spark, _order_topic(data_dir), target, tables={})
     published = decode_stock_updates(job.stock_feed.read(spark))
     return published.select("order_id", F.col("payload").cast("string"))
 
 
-def payments_without_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_without_redeliveries(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The histories of the full job when it records each message id once."""
-    job = _stream_orders(spark, data_dir, skip_redeliveries=True)
+    job = _catch_up(spark, _order_topic(data_dir), target, skip_redeliveries=True)
     payments = recorded_payments(spark, job.histories)
     return payments.select("message_id", *payments.drop("message_id").columns)
 
 
 def payment_history_append(
-    spark: SparkSession, data_dir: str, redeployed_on: date = date(2024, 4, 8)
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    redeployed_on: date = date(2024, 4, 8),
 ) -> DataFrame:
     """Copies of the recorded histories, continued by two deployments that share no progress."""
-    folder = fresh_folder(spark, "continued-histories")
+    folder = target or fresh_folder(spark, "continued-histories")
     job = OrderJob.in_folder(folder)
     write_payments(read_histories(spark, data_dir), job.histories, OPENING_BATCH)
     messages = stream_table(spark, data_dir, "order_messages")
@@ -63,28 +79,33 @@ def payment_history_append(
     return recorded_payments(spark, job.histories)
 
 
-def order_job_named_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_job_named_targets(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    project: str = "shop",
+    dataset: str = "billing",
+    outputs: tuple[str, str, str] = ("pay_usd", "pay_eur", "pay_gbp"),
+) -> DataFrame:
     """The full job from its command line, with unrounded totals in tables named by arguments."""
-    arguments = parse_arguments(
+    deployment = Deployment.from_arguments(
         [
-            f"--input={table_path(data_dir, 'order_messages')}",
-            f"--warehouse={fresh_folder(spark, 'warehouse')}",
-            "--project=shop",
-            "--dataset=billing",
-            "--output1=pay_usd",
-            "--output2=pay_eur",
-            "--output3=pay_gbp",
+            f"--input={_order_topic(data_dir)}",
+            f"--warehouse={target or fresh_folder(spark, 'warehouse')}",
+            f"--project={project}",
+            f"--dataset={dataset}",
+            *(f"--output{number}={table}" for number, table in enumerate(outputs, 1)),
             "--unrounded",
         ]
     )
-    started = launch(spark, arguments)
-    started.wait()
-    return all_outputs(spark, started.job, started.table_names)
+    deployment.run(spark)
+    return all_outputs(spark, deployment.job(), deployment.table_names())
 
 
 def order_job_broker_to_warehouse(
     spark: SparkSession,
     data_dir: str,
+    target: str | None = None,
     subscription: str | None = None,
     stock_topic: str | None = None,
 ) -> DataFrame:
@@ -92,28 +113,31 @@ def order_job_broker_to_warehouse(
 
     ``subscription`` and ``stock_topic`` may be ``kafka://`` addresses. By default the job polls the
     data folder's export of the order topic and publishes to files. Here it is stopped once it has
-    caught up, and its tables are read back through the catalog.
+    caught up, and its tables are read back from a database that is named after the target.
     """
-    arguments = parse_arguments(
-        [
-            f"--input={subscription or table_path(data_dir, 'order_messages')}",
-            f"--warehouse={fresh_folder(spark, 'warehouse')}",
-            f"--dataset=orders_{uuid.uuid4().hex}",
-            *([f"--stock-topic={stock_topic}"] if stock_topic else []),
-            "--register",
-            "--every=100 milliseconds",
-        ]
+    warehouse = target or fresh_folder(spark, "warehouse")
+    deployment = Deployment(
+        input=subscription or _order_topic(data_dir),
+        warehouse=warehouse,
+        dataset=f"orders_{uuid.uuid5(uuid.NAMESPACE_URL, warehouse).hex}",
+        stock_topic=stock_topic,
+        register=True,
+        every="100 milliseconds",
     )
-    started = launch(spark, arguments)
+    service = deployment.start(spark)
     try:
-        started.query.processAllAvailable()
+        service.processAllAvailable()
     finally:
-        started.query.stop()
-    return all_outputs(spark, started.job)
+        service.stop()
+    return all_outputs(spark, deployment.job())
+
+
+def _order_topic(data_dir: str) -> str:
+    return table_path(data_dir, "order_messages")
 
 
-def _stream_orders(spark: SparkSession, data_dir: str, **options) -> OrderJob:
-    folder = fresh_folder(spark, "order-job")
-    job = OrderJob.in_folder(folder, **options)
-    job.catch_up(stream_table(spark, data_dir, "order_messages"), f"{folder}/_progress")
+def _catch_up(spark: SparkSession, source: str, target: str | None, **job_options) -> OrderJob:
+    folder = target or fresh_folder(spark, "order-job")
+    job = OrderJob.in_folder(folder, **job_options)
+    job.catch_up(read_messages(spark, source, streaming=True), f"{folder}/_progress")
     return job

@@ -13,19 +13,17 @@ from orderloom.operators.routing import (
     filter_currency,
     flatten_address,
     route_payments,
+    select_payments,
     union_by_currency,
 )
 from orderloom.operators.validation import accepted, validate_typed_orders
 from orderloom.plans.lineage import checkpoint, fresh_folder
 from orderloom.plans.parallelism import run_together
 from orderloom.schemas import HISTORY_NAMES, PAYMENT, PAYMENT_COLUMNS
-from orderloom.sinks import Sink
+from orderloom.sinks import OPENING_BATCH, Sink
 from orderloom.sinks.tables import AppendTable
 from orderloom.sources.tables import read_histories, read_payments, read_table
 
-# The batch that holds the rows a table starts with.
-OPENING_BATCH = "opening"
-
 
 def history_tables(folder: str) -> dict[str, AppendTable]:
     """The three histories under their default names."""
@@ -43,17 +41,24 @@ def write_payments(
 def backfill(archive: DataFrame, histories: Mapping[str, Sink]) -> None:
     """Append the latest payable version of each archived order that no history has.
 
-    What is missing is settled before any history changes. A rerun, also after a failure between
-    two histories, adds only what is still missing.
+    What is missing is settled first, on ids alone. A rerun, also after a failure between two
+    histories, adds only what is still missing, and costs little if that is nothing.
     """
     spark = archive.sparkSession
-    payable = enrich_orders(accepted(validate_typed_orders(filter_currency(archive, *histories))))
-    latest = latest_per_order(payable, "order_currency", *PAYMENT_COLUMNS[1:])
+    orders = filter_currency(archive, *histories)
+    latest = latest_per_order(accepted(validate_typed_orders(orders)), "message_id")
     recorded = union_by_currency({code: history.read(spark) for code, history in histories.items()})
     missing = checkpoint(latest.join(recorded.select("order_id").distinct(), "order_id", "anti"))
-    if not missing.isEmpty():
-        batch = f"backfill-{uuid.uuid4().hex}"
-        write_payments(route_payments(missing, histories), histories, batch)
+    if missing.isEmpty():
+        return
+
+    payments = route_payments(enrich_orders(orders), histories, extra=["message_id"])
+    added = {
+        code: rows.dropDuplicates(["message_id"]).join(missing, "message_id", "semi")
+        for code, rows in payments.items()
+    }
+    batch = f"backfill-{uuid.uuid4().hex}"
+    write_payments({code: select_payments(rows) for code, rows in added.items()}, histories, batch)
 
 
 def collapse_repeats(payments: DataFrame) -> DataFrame:
@@ -67,9 +72,11 @@ def collapse_repeats(payments: DataFrame) -> DataFrame:
     return collapsed.unionByName(anonymous)
 
 
-def payment_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_history_backfill(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The rows that two backfills in a row add to copies of the recorded histories."""
-    histories = history_tables(fresh_folder(spark, "backfill"))
+    histories = history_tables(target or fresh_folder(spark, "backfill"))
     write_payments(read_histories(spark, data_dir), histories, OPENING_BATCH)
     archive = read_table(spark, data_dir, "order_archive")
     backfill(archive, histories)

@@ -1,4 +1,4 @@
-"""The command line of the order job: ``python -m orderloom orders --input ... --warehouse ...``.
+"""The order job set up by names: ``python -m orderloom orders --input ... --warehouse ...``.
 
 A table is named by project, dataset and table, and is stored in
 ``<warehouse>/<project>/<dataset>/<table>``. With ``--register`` it is also entered in Spark's
@@ -9,40 +9,121 @@ import argparse
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.jobs.order_job import OrderJob
-from orderloom.schemas import HISTORY_NAMES
+from orderloom.schemas import HISTORY_NAMES, ROUTED_CURRENCIES
 from orderloom.sinks.tables import CatalogTable
 from orderloom.sinks.topics import open_topic
 from orderloom.sources.messages import read_messages
 
 
 @dataclass(frozen=True)
-class Launch:
-    """A started job, the full name of each currency's table, and the stream if there is one."""
+class Deployment:
+    """Where an order job reads and writes. Each field is the command line option of its name."""
 
-    job: OrderJob
-    table_names: dict[str, str]
-    query: StreamingQuery | None
+    input: str
+    warehouse: str
+    input_format: str = "parquet"
+    project: str = "spark_catalog"
+    dataset: str = "orders"
+    output1: str = HISTORY_NAMES["USD"]
+    output2: str = HISTORY_NAMES["EUR"]
+    output3: str = HISTORY_NAMES["GBP"]
+    register: bool = False
+    stock_topic: str | None = None
+    only: str | None = None
+    unrounded: bool = False
+    include_charges: bool = False
+    skip_redeliveries: bool = False
+    progress: str | None = None
+    every: str | None = None
+    batch: str | None = None
 
-    def wait(self) -> None:
-        """Block until the job ends, and raise its failure if it has one."""
-        if self.query:
-            self.query.awaitTermination()
+    def __post_init__(self) -> None:
+        if self.skip_redeliveries and self.input_format == "text":
+            raise ValueError("skipping redeliveries needs message ids, which text files lack")
+        if len({self.output1, self.output2, self.output3}) < len(ROUTED_CURRENCIES):
+            raise ValueError("the three outputs must differ: a history has no currency column")
 
+    @classmethod
+    def from_arguments(cls, argv: Sequence[str]) -> "Deployment":
+        """Read a command line; exit with a usage message if it is wrong."""
+        parser = _parser()
+        try:
+            return cls(**vars(parser.parse_args(argv)))
+        except ValueError as fault:
+            parser.error(str(fault))
 
-def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
-    parser = argparse.ArgumentParser("orderloom orders", description="Run the order job.")
+    def run(self, spark: SparkSession) -> None:
+        """Run the job until it has caught up with its input or, with ``every``, is stopped."""
+        if self.batch:
+            self.job().run(self._messages(spark, streaming=False), self.batch)
+        elif self.every:
+            self.start(spark).awaitTermination()
+        else:
+            self.job().catch_up(self._messages(spark, streaming=True), self._progress())
+
+    def start(self, spark: SparkSession) -> StreamingQuery:
+        """Start the job as a stream, without waiting for it."""
+        return self.job().start(self._messages(spark, streaming=True), self._progress(), self.every)
+
+    def job(self) -> OrderJob:
+        """The job with the outputs that the options name."""
+        job = OrderJob.in_folder(
+            self._folder(),
+            tables=self._tables(),
+            stock=self.only != "payments",
+            skip_redeliveries=self.skip_redeliveries,
+            rounded=not self.unrounded,
+            include_charges=self.include_charges,
+        )
+        if self.register:
+            registered = {
+                code: CatalogTable(table.path, table.schema, self._full_name(code))
+                for code, table in job.histories.items()
+            }
+            job = replace(job, histories=registered)
+        if job.stock_feed and self.stock_topic:
+            job = replace(job, stock_feed=open_topic(self.stock_topic))
+        return job
+
+    def table_names(self) -> dict[str, str]:
+        """The history of each currency as ``project.dataset.table``."""
+        return {code: ".".join(self._full_name(code)) for code in self._tables()}
+
+    def _tables(self) -> dict[str, str]:
+        names = () if self.only == "stock" else (self.output1, self.output2, self.output3)
+        return dict(zip(ROUTED_CURRENCIES, names))
+
+    def _full_name(self, currency: str) -> tuple[str, str, str]:
+        return self.project, self.dataset, self._tables()[currency]
+
+    def _folder(self) -> str:
+        return f"{self.warehouse}/{self.project}/{self.dataset}"
+
+    def _progress(self) -> str:
+        # A payments job and a stock job can share a dataset, but not their place in the input.
+        default = f"_progress_{self.only}" if self.only else "_progress"
+        return self.progress or f"{self._folder()}/{default}"
+
+    def _messages(self, spark: SparkSession, streaming: bool) -> DataFrame:
+        return read_messages(spark, self.input, self.input_format, streaming=streaming)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(
+        "orderloom orders", description="Run the order job.", argument_default=argparse.SUPPRESS
+    )
     add = parser.add_argument
     add("--input", required=True, help="a path, or kafka://host:port/topic")
-    add("--input-format", default="parquet", choices=["parquet", "text"], help="of a path")
+    add("--input-format", choices=["parquet", "text"], help="of a path (default: parquet)")
     add("--warehouse", required=True, help="the folder that holds all projects")
-    add("--project", default="spark_catalog")
-    add("--dataset", default="orders")
+    add("--project", help=f"default: {Deployment.project}")
+    add("--dataset", help=f"default: {Deployment.dataset}")
     for number, (code, name) in enumerate(HISTORY_NAMES.items(), 1):
-        add(f"--output{number}", dest=code, default=name, help=f"the table of {code} payments")
+        add(f"--output{number}", help=f"the table of {code} payments (default: {name})")
     add("--register", action="store_true", help="enter the three tables in Spark's catalog")
     add("--stock-topic", help="a folder or kafka://host:port/topic (default: in the dataset)")
     add("--only", choices=["payments", "stock"], help="leave the other output out")
@@ -53,42 +134,4 @@ def parse_arguments(argv: Sequence[str]) -> argparse.Namespace:
     pace = parser.add_mutually_exclusive_group()
     pace.add_argument("--every", help='keep running, with a batch every e.g. "30 seconds"')
     pace.add_argument("--batch", metavar="NAME", help="no stream: read all input as this batch")
-    arguments = parser.parse_args(argv)
-    if arguments.skip_redeliveries and arguments.input_format == "text":
-        parser.error("--skip-redeliveries needs message ids, which text files do not have")
-    if len({getattr(arguments, code) for code in HISTORY_NAMES}) < len(HISTORY_NAMES):
-        parser.error("the three outputs must differ, since a history has no currency column")
-    return arguments
-
-
-def launch(spark: SparkSession, arguments: argparse.Namespace) -> Launch:
-    """Start the job. By default it streams until it has caught up with its input."""
-    folder = f"{arguments.warehouse}/{arguments.project}/{arguments.dataset}"
-    codes = () if arguments.only == "stock" else HISTORY_NAMES
-    tables = {code: getattr(arguments, code) for code in codes}
-    names = {code: (arguments.project, arguments.dataset, table) for code, table in tables.items()}
-    job = OrderJob.in_folder(
-        folder,
-        tables=tables,
-        stock=arguments.only != "payments",
-        skip_redeliveries=arguments.skip_redeliveries,
-        rounded=not arguments.unrounded,
-        include_charges=arguments.include_charges,
-    )
-    if arguments.register:
-        registered = {
-            code: CatalogTable(table.path, table.schema, names[code])
-            for code, table in job.histories.items()
-        }
-        job = replace(job, histories=registered)
-    if job.stock_feed and arguments.stock_topic:
-        job = replace(job, stock_feed=open_topic(arguments.stock_topic))
-
-    streaming = arguments.batch is None
-    messages = read_messages(spark, arguments.input, arguments.input_format, streaming=streaming)
-    query = None
-    if streaming:
-        query = job.start(messages, arguments.progress or f"{folder}/_progress", arguments.every)
-    else:
-        job.run(messages, arguments.batch)
-    return Launch(job, {code: ".".join(name) for code, name in names.items()}, query)
+    return parser

@@ -1,5 +1,6 @@
 """The order job: one read of the order topic feeds histories, the stock feed and a quarantine."""
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -9,7 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.decoding import decode_orders
-from orderloom.operators.outputs import payments_in, prepare_outputs, rejects_in, updates_in
+from orderloom.operators.outputs import (
+    count_outcomes,
+    payments_in,
+    prepare_outputs,
+    rejects_in,
+    updates_in,
+)
 from orderloom.plans.parallelism import fan_out, run_together, spread
 from orderloom.schemas import HISTORY_NAMES, PAYMENT, REJECT
 from orderloom.sinks import Sink
@@ -23,6 +30,8 @@ STOCK_FEED_NAME = "stock_updates"
 QUARANTINE_NAME = "rejects"
 LEDGER_NAME = "recorded_messages"
 
+_log = logging.getLogger(__name__)
+
 
 def history_schema(with_message_id: bool) -> str:
     """The layout of a history. A job that skips redeliveries records each row's message as well."""
@@ -133,5 +142,12 @@ class OrderJob:
         def publish(prepared: DataFrame) -> None:
             self.stock_feed.append(updates_in(prepared), batch)
 
+        def report(prepared: DataFrame) -> None:
+            _log.info("batch %s: %s", batch, count_outcomes(prepared))
+
         writers = [quarantine, *(partial(record, code) for code in self.histories)]
-        return [*writers, publish] if self.stock_feed else writers
+        if self.stock_feed:
+            writers.append(publish)
+        if _log.isEnabledFor(logging.INFO):
+            writers.append(report)
+        return writers

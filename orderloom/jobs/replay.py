@@ -44,9 +44,9 @@ def replay_rejects(rejects: DataFrame, job: OrderJob, batch: str) -> DataFrame:
     )
 
 
-def reject_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def reject_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Quarantine the invalid order messages, replay them, and report what was recovered."""
-    folder = fresh_folder(spark, "replay")
+    folder = target or fresh_folder(spark, "replay")
     messages = spread(read_table(spark, data_dir, "order_messages"))
     quarantine = AppendTable(f"{folder}/first_rejects", REJECT)
     quarantine.append(quarantine_rows(validate_orders(decode_orders(messages))), "validation")

@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.jobs.histories import OPENING_BATCH
 from orderloom.operators.stock import decode_stock_updates, units_taken
 from orderloom.operators.validation import drop_accepted_payloads, quarantine_rows
 from orderloom.plans.lineage import fresh_folder
 from orderloom.plans.parallelism import spread
-from orderloom.schemas import MESSAGE_COLUMNS, REJECT
+from orderloom.schemas import REJECT, REJECT_COLUMNS
+from orderloom.sinks import OPENING_BATCH
 from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
-from orderloom.sources.messages import read_messages, read_stock_updates
-from orderloom.sources.tables import read_table, table_path
+from orderloom.sources.messages import read_stock_updates
+from orderloom.sources.tables import read_table, stream_table, table_path
 from orderloom.streaming.ledger import MessageLedger
 from orderloom.streaming.runner import catch_up
 
@@ -62,24 +62,22 @@ class StockLevels:
         checked = decode_stock_updates(spread(messages)).withColumn(
             "reject_reason", F.when(~F.col("readable"), "unreadable_update")
         )
-        needed = (*MESSAGE_COLUMNS, "reject_reason", "items_list")
-        updates = drop_accepted_payloads(checked).select(*needed)
+        updates = drop_accepted_payloads(checked).select(*REJECT_COLUMNS, "items_list")
         self.ledger.deliver(updates, batch, [merge, quarantine])
 
 
-def stock_levels_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_levels_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The level of every item after streaming the stock feed into the opening count."""
-    folder = fresh_folder(spark, "stock-levels")
+    folder = target or fresh_folder(spark, "stock-levels")
     levels = StockLevels(folder)
     levels.open_with(read_table(spark, data_dir, "stock_levels"))
-    feed = read_messages(spark, table_path(data_dir, "stock_messages"), streaming=True)
-    catch_up(feed, levels.write, f"{folder}/_progress")
+    catch_up(stream_table(spark, data_dir, "stock_messages"), levels.write, f"{folder}/_progress")
     return levels.table.read(spark).drop("opening_units")
 
 
-def stock_feed_readback(spark: SparkSession, data_dir: str) -> DataFrame:
+def stock_feed_readback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stream the published feed into a table of typed updates, marking those it cannot read."""
-    folder = fresh_folder(spark, "stock-readback")
+    folder = target or fresh_folder(spark, "stock-readback")
     updates = read_stock_updates(spark, table_path(data_dir, "stock_messages"), streaming=True)
     typed = updates.select("message_id", "readable", "order_id", "items_list")
     writer = typed.writeStream.format("parquet").trigger(availableNow=True)

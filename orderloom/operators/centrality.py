@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.overlap import join_within_groups
 from orderloom.plans.lineage import checkpoint
-from orderloom.plans.parallelism import computed_once
+from orderloom.plans.parallelism import computed_once, tasks_for
 from orderloom.plans.skew import HotKeys
 
 ITERATIONS_PER_CHECKPOINT = 5
@@ -28,16 +28,20 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     costs one row per membership however large the groups are.
     """
     strength = F.sum(F.col("crowd") - 1).alias("strength")
-    items = checkpoint(members.groupBy("item").agg(strength))
-    count, isolated = items.agg(F.count("*"), F.count_if(F.col("strength") == 0)).first()
-    count = max(count, 1)
+    items = checkpoint(members.groupBy("item").agg(strength, F.count("*").alias("groups")))
+    is_isolated = F.col("strength") == 0
+    totals = items.agg(F.count("*"), F.count_if(is_isolated), F.sum("groups"))
+    count, isolated, memberships = totals.first()
+    if count == isolated:
+        return items.select("item", F.lit(1 / max(count, 1)).alias("score"))
 
     offer = (F.col("score") / F.col("strength")).alias("offer")
     from_group = F.sum("offer").over(Window.partitionBy("group")) - F.col("offer")
     # Isolated items give their score to all items alike, and receive only what all items do.
     isolated_score = 1 / count
-    scores = items.where("strength > 0").withColumn("score", F.lit(isolated_score))
-    by_group = members.where("crowd > 1").repartition("group").sortWithinPartitions("group")
+    scores = items.where(~is_isolated).withColumn("score", F.lit(1 / count))
+    tasks = tasks_for(members.sparkSession, memberships)
+    by_group = members.where("crowd > 1").repartition(tasks, "group").sortWithinPartitions("group")
     with computed_once(by_group) as linked:
         attach = _attach_by_item(linked, count)
         for done in range(1, iterations + 1):
@@ -47,8 +51,8 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             scores = received.groupBy("item").agg(strength, score.alias("score"))
             if done % ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
                 scores = checkpoint(scores)
-    alone = items.where("strength = 0").withColumn("score", F.lit(isolated_score))
-    return scores.unionByName(alone).drop("strength")
+    alone = items.where(is_isolated).select("item", F.lit(isolated_score).alias("score"))
+    return scores.select("item", "score").unionByName(alone)
 
 
 def neighbour_counts(members: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = checkpoint(_simplified(edges))
     while not edges.isEmpty():
-        roots = checkpoint(_contract(edges, seed=len(merges)))
+        roots = checkpoint(_roots(edges, seed=len(merges)))
         merges.append(roots)
         for end in ("a", "b"):
             edges = _follow(edges, end, roots)
@@ -51,7 +51,9 @@ def _follow(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_root", column)).select(*rows.columns)
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _roots(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``vertex`` and the ``root`` it merges into: the lowest that any task proposes."""
+
     def priority(vertex: str) -> Column:
         return F.xxhash64(F.lit(seed), vertex)
 
@@ -68,6 +70,7 @@ def _local_contraction(chunk_size: int) -> Callable[[Iterator], Iterator]:
 
     def propose_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(itertools.islice(batches, chunk_size)):
+            # Number the vertices of the chunk from 0, lowest priority first.
             a, b, priority_a, priority_b = pa.Table.from_batches(chunk).columns
             ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()
             codes = ends.indices.to_numpy()
@@ -76,6 +79,7 @@ def _local_contraction(chunk_size: int) -> Callable[[Iterator], Iterator]:
             by_priority = np.argsort(priorities, kind="stable")
             left, right = np.split(np.argsort(by_priority)[codes], 2)
 
+            # Hook the higher end of each edge under the lower, then shorten the paths to the roots.
             root = np.arange(len(by_priority))
             while (apart := root[left] != root[right]).any():
                 left, right = root[left[apart]], root[right[apart]]

@@ -50,3 +50,9 @@ def payments_in(prepared: DataFrame, currencies: Collection[str], *extra: str) -
 def updates_in(prepared: DataFrame) -> DataFrame:
     """The payloads for the stock feed."""
     return accepted(prepared).select(F.col("update").alias("payload"))
+
+
+def count_outcomes(prepared: DataFrame) -> dict[str, int]:
+    """How many messages were "accepted", and how many were rejected for each of the few reasons."""
+    outcome = F.coalesce("reject_reason", F.lit("accepted"))
+    return dict(sorted(prepared.groupBy(outcome).count().collect()))

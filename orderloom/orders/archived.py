@@ -51,13 +51,13 @@ def order_totals_with_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("message_id", "order_id", "gross_total")
 
 
-def enriched_orders(spark: SparkSession, data_dir: str, set_aside: str | None = None) -> DataFrame:
+def enriched_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every order enriched, except those with a bad name or address.
 
-    These are written, with the reason, to the new folder ``set_aside``.
+    These are written, with the reason, to the new folder ``target``.
     """
     checked = validate_typed_orders(read_table(spark, data_dir, "order_archive"))
-    rejected(checked).write.parquet(set_aside or fresh_folder(spark, "set-aside"))
+    rejected(checked).write.parquet(target or fresh_folder(spark, "set-aside"))
     enriched = enrich_orders(accepted(checked)).select(
         "message_id",
         *PAYMENT_COLUMNS,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 # Less input than this is not worth a task of its own.
 LEAST_TASK_BYTES = 128 * 1024
+LEAST_TASK_ROWS = 20_000
 
 
 def shuffle_width(spark: SparkSession) -> int:
@@ -20,6 +21,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share this many rows, where Spark cannot adapt the number itself."""
+    return min(shuffle_width(spark), 1 + rows // LEAST_TASK_ROWS)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Spread a file scan or micro-batch over more cores if it could leave most of them idle.
 

@@ -1,64 +1,68 @@
 """Finding keys with too many rows for one task, and joining on them safely."""
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.plans.parallelism import shuffle_width
 
+# A key with fewer rows than this is never split.
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
-# A key outside the heaviest ten thousand holds less than a ten-thousandth of the rows.
-_MOST_HOT_KEYS = 10_000
-# Sizes are estimated from enough rows to see a key at the threshold about this often.
+# A hot key is cut into shards of which this many make an average shuffle partition.
+_SHARDS_PER_PARTITION = 4
+# Sizes are estimated from enough rows to see the smallest hot key about this often.
 _SIGHTINGS = 100
 
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The number of rows from which a key is split over several tasks."""
-    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The hashes of the heaviest keys of a table, and how many tasks should share each.
+    """The hashes of the keys that are larger than a shard, by the number of shards they need.
 
     They only choose the route a row takes through the plan. Every row is processed either way, so
     a wrong estimate or a hash collision can cost time but cannot change a result.
     """
 
-    hashes: tuple[int, ...] = ()
-    shards: int = 1
+    by_shards: Mapping[int, Sequence[int]]
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
-        """Estimate the sizes of the keys in one pass over the key columns."""
-        threshold = hot_key_rows(rows.sparkSession)
-        fraction = min(1.0, _SIGHTINGS / threshold)
-        heaviest = (
-            rows.select(*keys)
+        """Estimate the sizes of the keys in one pass over the key columns.
+
+        There cannot be more hot keys than shards, however large the table is.
+        """
+        spark = rows.sparkSession
+        least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+        fraction = min(1.0, _SIGHTINGS / least_rows)
+        all_shards = _SHARDS_PER_PARTITION * shuffle_width(spark)
+        # The rollup adds the size of the whole table, under a null hash.
+        sizes = dict(
+            rows.select(F.xxhash64(*keys).alias("hash"))
             .sample(fraction, seed=1)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
+            .rollup("hash")
             .agg((F.count("*") / fraction).alias("size"))
-            .where(F.col("size") > threshold)
             .orderBy(F.desc("size"))
-            .take(_MOST_HOT_KEYS)
+            .take(all_shards + 1)
         )
-        if not heaviest:
-            return cls()
-        shards = min(math.ceil(heaviest[0].size / threshold), shuffle_width(rows.sparkSession))
-        return cls(tuple(key.hash for key in heaviest), shards)
+        shard_rows = sizes.pop(None, 0) / all_shards
+        by_shards = defaultdict(list)
+        for key_hash, size in sizes.items():
+            if size > max(shard_rows, least_rows):
+                by_shards[2 ** math.ceil(math.log2(size / shard_rows))].append(key_hash)
+        return cls(dict(by_shards))
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return bool(self.by_shards)
 
     def holds(self, *keys: str) -> Column:
         """True for the rows whose key is hot; never null."""
-        return F.xxhash64(*keys).isin(*self.hashes)
+        return _is_among(keys, chain.from_iterable(self.by_shards.values()))
 
     def join(
         self, facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -71,8 +75,13 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self:
             return facts.join(lookup, keys, how)
-        shards = F.when(self.holds(*keys), self.shards).otherwise(1).cast("bigint")
+        hot = (F.when(_is_among(keys, hashes), count) for count, hashes in self.by_shards.items())
+        shards = F.coalesce(*hot, F.lit(1)).cast("bigint")
         # The salt depends on the row alone, so a task that is run again salts it the same way.
         salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), shards))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+    return F.xxhash64(*keys).isin(*hashes)

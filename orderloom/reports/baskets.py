@@ -11,7 +11,7 @@ from orderloom.operators.baskets import basket_members, baskets, customer_member
 from orderloom.operators.centrality import neighbour_counts, pagerank
 from orderloom.operators.overlap import overlapping_pairs
 from orderloom.plans.lineage import checkpoint
-from orderloom.plans.parallelism import shuffle_width
+from orderloom.plans.parallelism import tasks_for
 from orderloom.sources.tables import read_table
 
 
@@ -73,7 +73,7 @@ def frequent_item_sets(
     needed = max(min_baskets, math.ceil(min_share * basket_count))
     # The miner multiplies the share out and rounds up; aiming half a basket low makes that exact.
     share = (needed - 0.5) / max(basket_count, needed)
-    miner = FPGrowth(minSupport=share, numPartitions=shuffle_width(spark))
+    miner = FPGrowth(minSupport=share, numPartitions=tasks_for(spark, basket_count))
     found = miner.fit(item_sets.where(F.lit(basket_count >= needed))).freqItemsets
     return found.where(F.array_size("items") >= 2).select(
         F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),

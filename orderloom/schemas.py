@@ -46,6 +46,7 @@ MESSAGE_ORDER = ("publish_time", "message_id")
 
 MESSAGE_COLUMNS = ("message_id", "publish_time", "ordering_key", "payload")
 
+# Files without an ordering key, like those of the stock feed, read as having a null one.
 MESSAGE = "message_id BIGINT, publish_time TIMESTAMP, ordering_key STRING, payload BINARY"
 
 REJECT_COLUMNS = (*MESSAGE_COLUMNS, "reject_reason")
@@ -72,7 +73,7 @@ TABLES = {
     "usd_payments": PAYMENT,
     "eur_payments": PAYMENT,
     "gbp_payments": PAYMENT,
-    "stock_messages": "message_id BIGINT, publish_time TIMESTAMP, payload BINARY",
+    "stock_messages": MESSAGE,
     "stock_levels": "item_id BIGINT, item_name STRING, list_price DOUBLE, on_hand BIGINT",
     "currency_rates": "rate_date DATE, currency STRING, usd_rate DOUBLE",
 }

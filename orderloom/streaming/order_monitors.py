@@ -45,9 +45,11 @@ HOURLY_REVENUE = LiveTable(
 )
 
 
-def stream_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The number, sum and greatest of the payments per UTC hour and currency."""
-    return HOURLY_REVENUE.catch_up(stream_table(spark, data_dir, "order_messages"))
+    return HOURLY_REVENUE.catch_up(stream_table(spark, data_dir, "order_messages"), target)
 
 
 def _verdicts(messages: DataFrame) -> DataFrame:
@@ -89,9 +91,11 @@ REJECT_MONITOR = LiveTable(
 )
 
 
-def stream_reject_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_monitor(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Per day, shop and reason, the share of the shop's messages that were rejected."""
-    return REJECT_MONITOR.catch_up(stream_table(spark, data_dir, "order_messages"))
+    return REJECT_MONITOR.catch_up(stream_table(spark, data_dir, "order_messages"), target)
 
 
 def _lags(messages: DataFrame) -> DataFrame:
@@ -122,6 +126,6 @@ LATE_ORDERS = LiveTable(
 )
 
 
-def stream_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_late_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Per day, how long orders took from the customer's clock to the broker."""
-    return LATE_ORDERS.catch_up(stream_table(spark, data_dir, "order_messages"))
+    return LATE_ORDERS.catch_up(stream_table(spark, data_dir, "order_messages"), target)

@@ -63,6 +63,6 @@ IP_SESSIONS = LiveTable(
 )
 
 
-def stream_ip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ip_sessions(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The sessions of every customer IP, those still open included, counting each message once."""
-    return IP_SESSIONS.catch_up(stream_table(spark, data_dir, "order_archive"))
+    return IP_SESSIONS.catch_up(stream_table(spark, data_dir, "order_archive"), target)

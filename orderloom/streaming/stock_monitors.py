@@ -56,9 +56,9 @@ ITEM_DEMAND = LiveTable(
 )
 
 
-def stream_item_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_demand(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The items in demand in each sliding 24-hour window, counting every update once."""
-    return ITEM_DEMAND.catch_up(stream_table(spark, data_dir, "stock_messages"))
+    return ITEM_DEMAND.catch_up(stream_table(spark, data_dir, "stock_messages"), target)
 
 
 def _sketch(messages: DataFrame) -> DataFrame:
@@ -87,6 +87,6 @@ HEAVY_ITEMS = LiveTable(
 )
 
 
-def approx_heavy_items(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_items(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The items that dominate the feed, from a frequent-items sketch of fixed size."""
-    return HEAVY_ITEMS.catch_up(stream_table(spark, data_dir, "stock_messages"))
+    return HEAVY_ITEMS.catch_up(stream_table(spark, data_dir, "stock_messages"), target)

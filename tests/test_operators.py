@@ -44,7 +44,7 @@ def skewed(strained):
 def test_hot_keys_are_found(skewed):
     hot = HotKeys.of(skewed, "key")
     assert set(bag(skewed.where(hot.holds("key")).select("key"))) == {(0,), (1,)}
-    assert hot.shards > 1
+    assert 1 < min(hot.by_shards) < max(hot.by_shards)
     assert not HotKeys.of(skewed, "at")
 
 

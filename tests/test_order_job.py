@@ -1,5 +1,6 @@
 """The order job as a running system: new outputs, restarts, failures and its command line."""
 
+import logging
 import time
 from dataclasses import replace
 
@@ -9,10 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.cli import main
-from orderloom.jobs.launcher import launch, parse_arguments
+from orderloom.jobs.launcher import Deployment
 from orderloom.jobs.order_job import OrderJob
 from orderloom.jobs.readback import all_outputs
 from orderloom.schemas import HISTORY_NAMES, PAYMENT
+from orderloom.sinks.topics import LineTopic
 from orderloom.sources.messages import read_messages, read_stock_updates
 from tests.support import add_file, bag, message_rows, messages, payload
 
@@ -81,6 +83,35 @@ def test_a_bad_message_is_quarantined_with_its_bytes_and_the_rest_go_on(spark, t
         assert spark.read.parquet(str(file)).schema == StructType.fromDDL(PAYMENT)
 
 
+def test_each_batch_is_logged_with_its_outcomes(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "orderloom"):
+        OrderJob.in_folder(str(tmp_path)).run(messages(spark, [payload(), payload(), b""]), "first")
+    assert "batch first: {'accepted': 2, 'malformed_message': 1}" in caplog.messages
+
+
+@pytest.mark.parametrize("skip_redeliveries, expected", [(False, [1, 1, 2]), (True, [1, 2])])
+def test_losing_the_cached_batch_loses_no_row(spark, tmp_path, skip_redeliveries, expected):
+    class Forgetful(LineTopic):
+        def append(self, rows, batch):
+            spark.catalog.clearCache()
+            super().append(rows, batch)
+
+    job = OrderJob.in_folder(str(tmp_path), skip_redeliveries=skip_redeliveries)
+    job = replace(job, stock_feed=Forgetful(job.stock_feed.path))
+    send(tmp_path / "inbox", 1)
+    send(tmp_path / "inbox", 1, 2)
+    catch_up(spark, job, tmp_path / "inbox", tmp_path / "progress")
+    assert written(spark, job) == {"USD": expected, "stock": expected}
+
+
+def test_a_payments_job_and_a_stock_job_can_share_a_dataset(spark, tmp_path):
+    send(tmp_path / "inbox", 1)
+    both = Deployment(input=f"{tmp_path}/inbox", warehouse=str(tmp_path))
+    replace(both, only="payments").run(spark)
+    replace(both, only="stock").run(spark)
+    assert written(spark, both.job()) == {"USD": [1], "stock": [1]}
+
+
 def test_every_run_appends_unless_it_repeats_a_named_batch(spark, tmp_path):
     job, twice = OrderJob.in_folder(str(tmp_path)), messages(spark, [payload(), payload()])
     job.run(twice)
@@ -153,18 +184,19 @@ def test_the_published_feed_can_be_consumed_as_a_stream(spark, tmp_path):
 def test_a_running_service_keeps_catalog_tables_current(spark, tmp_path):
     send(tmp_path / "inbox", 1)
     arguments = [f"--input={tmp_path}/inbox", f"--warehouse={tmp_path}", "--dataset=live"]
-    started = launch(spark, parse_arguments([*arguments, "--register", "--every=100 milliseconds"]))
+    arguments += ["--register", "--every=100 milliseconds"]
+    service = Deployment.from_arguments(arguments).start(spark)
     table = f"live.{HISTORY_NAMES['USD']}"
     try:
-        started.query.processAllAvailable()
+        service.processAllAvailable()
         assert spark.table(table).count() == 1
         send(tmp_path / "inbox", 2, 3)
         deadline = time.monotonic() + 120
         while spark.table(table).count() < 3 and time.monotonic() < deadline:
-            started.query.processAllAvailable()
-        assert started.query.isActive
+            service.processAllAvailable()
+        assert service.isActive
     finally:
-        started.query.stop()
+        service.stop()
     assert spark.table(table).agg(F.sum("order_id")).first()[0] == 6
 
 
@@ -189,7 +221,7 @@ def test_the_command_line_works_off_line_files(spark, tmp_path):
 )
 def test_arguments_that_would_lose_rows_are_refused(flags):
     with pytest.raises(SystemExit):
-        parse_arguments(["--input=orders", "--warehouse=tables", *flags])
+        Deployment.from_arguments(["--input=orders", "--warehouse=tables", *flags])
 
 
 def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, capsys):

@@ -4,7 +4,8 @@ import pytest
 
 from orderloom.catalog import all_queries
 from orderloom.statements import statement_of
-from tests.support import assert_same_table, run_sql
+from tests.awkward import awkward_tables
+from tests.support import add_file, assert_same_table, run_sql, write_tables
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if statement_of(query)]
@@ -27,3 +28,24 @@ def test_on_awkward_rows_with_hot_keys_and_several_batches(strained, awkward_dir
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+@pytest.mark.parametrize(
+    "name, topic",
+    [
+        ("order_job_stream", "order_messages"),
+        ("order_job_broker_to_warehouse", "order_messages"),
+        ("payment_history_upsert", "order_messages"),
+        ("order_archive_load", "order_messages"),
+        ("stock_feed_readback", "stock_messages"),
+        ("stock_levels_merge", "stock_messages"),
+        ("stream_ip_sessions", "order_archive"),
+    ],
+)
+def test_a_second_run_on_a_target_adds_what_has_arrived_since(spark, tmp_path, name, topic):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path / "data", **tables | {topic: tables[topic][::2]})
+    QUERIES[name](spark, data_dir, target=f"{tmp_path}/target").collect()
+    add_file(tmp_path / "data" / f"{topic}.parquet", topic, tables[topic][1::2])
+    result = QUERIES[name](spark, data_dir, target=f"{tmp_path}/target")
+    assert_same_table(result, run_sql(data_dir, statement_of(QUERIES[name])))
