@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 def item_count(items: str = "order_items") -> Column:
     """The length of the list, null elements included; 0 for a null list."""
-    return F.coalesce(F.array_size(items), F.lit(0))
+    # Counting the ids keeps the other fields of the items out of the scan.
+    return F.coalesce(F.array_size(f"{items}.id"), F.lit(0))
 
 
 def item_ids(items: str = "order_items") -> Column:

@@ -55,12 +55,12 @@ def is_id_or_empty(value: Column) -> Column:
 
 def type_name(value: Column) -> Column:
     """The JSON type: null, boolean, number, string, array or object."""
-    opening = F.substring(F.to_json(value), 1, 1)
+    number = value.try_cast("double")
+    is_boolean = number.isin(0, 1) & (F.schema_of_variant(value) == "BOOLEAN")
     return (
         F.when(as_text(value).isNotNull(), "string")
-        .when(opening == "[", "array")
-        .when(opening == "{", "object")
-        .when(opening == "n", "null")
-        .when(opening.isin("t", "f"), "boolean")
-        .otherwise("number")
+        .when(number.isNotNull(), F.when(is_boolean, "boolean").otherwise("number"))
+        .when(F.is_variant_null(value), "null")
+        .when(as_list(value, "binary").isNotNull(), "array")
+        .otherwise("object")
     )

@@ -42,24 +42,23 @@ class OrderArchive:
     def add_messages(self, messages: DataFrame) -> None:
         """Decode and add the raw messages that the archive lacks.
 
-        Only new files are written, and only into the days that get rows. What is new is settled
-        before the archive changes, so a rerun or a retry adds just what is still missing.
+        Only new files are written, and only into the days that get rows. What is new is settled on
+        ids alone before the archive changes, so a rerun or a retry adds just what is still missing,
+        and reads no payload if that is nothing.
         """
-        decoded = decode_orders(self._unseen(messages), item_names=True).withColumns(
-            {
-                "reject_reason": F.when(~F.col("well_formed"), MALFORMED_MESSAGE),
-                "order_items": F.transform("order_items", lambda item: item.dropFields("has_id")),
-            }
-        )
-        new = checkpoint(drop_accepted_payloads(decoded).select(*REJECT_COLUMNS, *ORDER_FIELDS))
-        if not new.isEmpty():
-            writes = [
-                lambda: self._append(accepted(new)),
-                lambda: self.quarantine.append(quarantine_rows(new), uuid.uuid4().hex),
-            ]
-            run_together(messages.sparkSession, writes)
+        new_ids = checkpoint(self._unseen(messages.select("message_id")))
+        if new_ids.isEmpty():
+            return
+        unseen = messages.dropDuplicates(["message_id"]).join(new_ids, "message_id", "semi")
+        new = checkpoint(_typed_or_malformed(unseen))
+        writes = [
+            lambda: self._append(accepted(new)),
+            lambda: self.quarantine.append(quarantine_rows(new), uuid.uuid4().hex),
+        ]
+        run_together(messages.sparkSession, writes)
 
     def _unseen(self, messages: DataFrame) -> DataFrame:
+        """One row for each message that is neither archived nor quarantined."""
         spark = messages.sparkSession
         archived, rejected = self.read(spark), self.quarantine.read(spark)
         known = archived.select("message_id").union(rejected.select("message_id"))
@@ -91,3 +90,14 @@ def order_archive_load(spark: SparkSession, data_dir: str, target: str | None =
     archive.add_messages(messages)
     archive.add_messages(messages)
     return daily_contents(archive.read(spark))
+
+
+def _typed_or_malformed(messages: DataFrame) -> DataFrame:
+    """The archive takes any well-formed message, whether or not the order job would."""
+    decoded = decode_orders(messages, item_names=True).withColumns(
+        {
+            "reject_reason": F.when(~F.col("well_formed"), MALFORMED_MESSAGE),
+            "order_items": F.transform("order_items", lambda item: item.dropFields("has_id")),
+        }
+    )
+    return drop_accepted_payloads(decoded).select(*REJECT_COLUMNS, *ORDER_FIELDS)

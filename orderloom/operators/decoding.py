@@ -38,12 +38,29 @@ def decode_orders(messages: DataFrame, *, item_names: bool = False) -> DataFrame
     return _order_decoder(item_names).decode(messages)
 
 
+def decode_text_field(messages: DataFrame, key: str) -> DataFrame:
+    """Add ``well_formed`` and a single text field, as ``decode_orders`` would but for less."""
+    return _text_decoder(key).decode(messages)
+
+
 def order_lines(orders: DataFrame, *keep: str | Column) -> DataFrame:
     """One row per element of ``order_items``: the columns ``keep``, ``line_no`` and ``item``."""
     lines = orders.select(*keep, F.posexplode("order_items").alias("line_no", "item"))
     return lines.withColumn("line_no", F.col("line_no") + 1)
 
 
+@cache
+def _text_decoder(key: str) -> PayloadDecoder:
+    def from_typed(order: Column) -> Column:
+        decoded = struct_of(well_formed=F.lit(True), **{key: order[key]})
+        return F.when(was_string_or_null(order[key]), decoded)
+
+    def from_variant(order: Column) -> Column:
+        return struct_of(well_formed=order.isNotNull(), **{key: as_text(order[key])})
+
+    return PayloadDecoder({key: "string"}, from_typed, from_variant)
+
+
 @cache
 def _order_decoder(item_names: bool) -> PayloadDecoder:
     item = ", ".join(f"{key}: {kind}" for key, kind in _item_types(item_names).items())

@@ -9,6 +9,8 @@ is sealed with its own hash at the very end, which a parser only reaches if noth
 
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,18 @@ def object_with(keys: Iterable[str]) -> str:
     return "struct<" + ", ".join(f"{key}: variant" for key in keys) + ">"
 
 
+def may_mention(code: str) -> Column:
+    """A filter on the raw bytes that keeps every payload in which this code can be a JSON string.
+
+    An ASCII letter or digit is written as itself or as a Unicode escape. For a code with any other
+    character nothing is filtered out.
+    """
+    if not (code.isascii() and code.isalnum()):
+        return F.lit(True)
+    signs = sorted({code, *(f"\\u00{ord(character) // 16}" for character in code)})
+    return reduce(or_, (F.col("payload").cast("string").contains(sign) for sign in signs))
+
+
 def parse_payloads(messages: DataFrame, object_type: str) -> DataFrame:
     """Add ``document``: the payload as ``object_type``, or null if it is not well formed."""
     _allow_repeated_keys(messages.sparkSession)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.decoding import decode_orders, order_lines
 from orderloom.operators.enrichment import enrich_orders
+from orderloom.operators.payloads import may_mention
 from orderloom.operators.routing import filter_currency, flatten_address, select_payments
 from orderloom.operators.validation import accepted, validate_orders
 from orderloom.plans.lineage import fresh_folder
@@ -52,8 +53,12 @@ def reject_reasons(spark: SparkSession, data_dir: str, target: str | None = None
 
 
 def payment_history(messages: DataFrame, currency: str) -> DataFrame:
-    """The rows that the full job would append to one currency's history."""
-    orders = accepted(validate_orders(filter_currency(decode_orders(messages), currency)))
+    """The rows that the full job would append to one currency's history.
+
+    Messages that cannot be in this currency are not even parsed.
+    """
+    candidates = decode_orders(messages.where(may_mention(currency)))
+    orders = accepted(validate_orders(filter_currency(candidates, currency)))
     return select_payments(enrich_orders(orders))
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Parquet is written in row groups of up to this size, and only one task can read a row group.
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# Every task writes a file to each output, so an input is only spread this far.
+MOST_TASKS_PER_ROW_GROUP = 32
 # Less input than this is not worth a task of its own.
 LEAST_TASK_BYTES = 128 * 1024
 LEAST_TASK_ROWS = 20_000
@@ -33,8 +35,10 @@ def spread(scan: DataFrame) -> DataFrame:
     enough row groups of its own and is not shuffled, and a tiny one is not cut into tiny files.
     """
     size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // LEAST_TASK_BYTES)
-    is_narrow = 2 * size < tasks * ROW_GROUP_BYTES and 2 * max(len(scan.inputFiles()), 1) < tasks
+    row_groups = 1 + size // ROW_GROUP_BYTES
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, row_groups * MOST_TASKS_PER_ROW_GROUP, size // LEAST_TASK_BYTES)
+    is_narrow = tasks > 2 * row_groups and tasks > 2 * len(scan.inputFiles())
     return scan.repartition(tasks) if is_narrow else scan
 
 

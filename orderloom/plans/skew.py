@@ -75,7 +75,9 @@ class HotKeys:
         keys = [on] if isinstance(on, str) else list(on)
         if not self:
             return facts.join(lookup, keys, how)
-        hot = (F.when(_is_among(keys, hashes), count) for count, hashes in self.by_shards.items())
+        # A hash depends on the type, and both sides must agree on which keys are hot.
+        typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+        hot = (F.when(_is_among(typed, hashes), count) for count, hashes in self.by_shards.items())
         shards = F.coalesce(*hot, F.lit(1)).cast("bigint")
         # The salt depends on the row alone, so a task that is run again salts it the same way.
         salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), shards))
@@ -83,5 +85,5 @@ class HotKeys:
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_among(keys: Sequence[str], hashes: Iterable[int]) -> Column:
+def _is_among(keys: Sequence[str | Column], hashes: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(*hashes)

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Lets several jobs in one session keep their generated code from batch to batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -1,5 +1,6 @@
 """Append-only Parquet tables: payment histories, quarantines and ledgers."""
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,6 +10,17 @@ from orderloom.files import Location
 from orderloom.sources.scans import scan_files
 
 BATCH_PREFIX = "batch="
+# The empty batch that makes an output exist before any rows come.
+CREATION_BATCH = "created"
+
+
+def append_batch(rows: DataFrame, path: str, batch: str, file_format: str = "parquet") -> None:
+    """Write rows, whole or not at all, to their batch's folder in ``path``, unless it exists."""
+    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
+        raise ValueError(f"a batch name may only hold letters, digits and _.- but is {batch!r}")
+    folder = Location(rows.sparkSession, f"{path}/{BATCH_PREFIX}{batch}")
+    if not folder.exists():
+        folder.publish(rows, file_format)
 
 
 @dataclass(frozen=True)
@@ -24,12 +36,10 @@ class AppendTable:
 
     def create(self, spark: SparkSession) -> None:
         if not Location(spark, self.path).children():
-            self.append(no_rows(spark, self.schema), "created")
+            self.append(no_rows(spark, self.schema), CREATION_BATCH)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        folder = Location(rows.sparkSession, f"{self.path}/{BATCH_PREFIX}{batch}")
-        if not folder.exists():
-            folder.publish(rows)
+        append_batch(rows, self.path, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():

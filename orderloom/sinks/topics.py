@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.files import Location
 from orderloom.sinks import Sink
-from orderloom.sinks.tables import BATCH_PREFIX, no_rows
+from orderloom.sinks.tables import CREATION_BATCH, append_batch, no_rows
 from orderloom.sources.messages import BROKER_SCHEME, read_messages, split_broker_url
 
 
@@ -28,15 +28,13 @@ class LineTopic:
 
     def create(self, spark: SparkSession) -> None:
         if not Location(spark, self.path).exists():
-            self.append(no_rows(spark, "payload STRING"), "created")
+            self.append(no_rows(spark, "payload STRING"), CREATION_BATCH)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        folder = Location(rows.sparkSession, f"{self.path}/{BATCH_PREFIX}{batch}")
-        if not folder.exists():
-            line = F.col("payload").cast("string")
-            for line_break in "\r\n":
-                line = F.replace(line, F.lit(line_break), F.lit(" "))
-            folder.publish(rows.select(line.alias("value")), "text")
+        line = F.col("payload").cast("string")
+        for line_break in "\r\n":
+            line = F.replace(line, F.lit(line_break), F.lit(" "))
+        append_batch(rows.select(line.alias("value")), self.path, batch, "text")
 
     def read(self, spark: SparkSession) -> DataFrame:
         return read_messages(spark, self.path, "text")

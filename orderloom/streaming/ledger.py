@@ -35,8 +35,7 @@ class MessageLedger:
         spark = messages.sparkSession
 
         def hand_over(rows: DataFrame) -> None:
-            # A cached shuffle keeps all its partitions, and each would become a file.
-            with computed_once(rows.coalesce(spark.sparkContext.defaultParallelism)) as unseen:
+            with computed_once(rows) as unseen:
                 run_together(spark, [partial(consumer, unseen) for consumer in consumers])
                 self._record(unseen, batch)
 

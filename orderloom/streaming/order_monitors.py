@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import parse_clock, period_start, utc_day, whole_spans
-from orderloom.operators.decoding import decode_orders
+from orderloom.operators.decoding import decode_orders, decode_text_field
 from orderloom.operators.enrichment import total_in_cents
 from orderloom.operators.routing import routed
 from orderloom.operators.validation import accepted, rejected, validate_orders
@@ -99,7 +99,7 @@ def stream_reject_monitor(
 
 
 def _lags(messages: DataFrame) -> DataFrame:
-    orders = decode_orders(spread(messages)).where("well_formed")
+    orders = decode_text_field(spread(messages), "customer_time").where("well_formed")
     elapsed = F.unix_micros("publish_time") - F.unix_micros(parse_clock(F.col("customer_time")))
     lag = F.col("max_lag_seconds")
     lag_class = F.when(lag.isNull(), "unknown")

@@ -8,6 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchWriter = Callable[[DataFrame, str], None]
 
+# Without this, a small batch that is shuffled and cached becomes one file per shuffle partition.
+# It is set in the stream's own copy of the session.
+_COALESCE_CACHED_SHUFFLES = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def start_stream(
     stream: DataFrame, write: BatchWriter, progress: str, every: str | None = None
@@ -24,6 +28,7 @@ def start_stream(
     stream_id: Future[str] = Future()
 
     def write_named(rows: DataFrame, number: int) -> None:
+        rows.sparkSession.conf.set(_COALESCE_CACHED_SHUFFLES, "true")
         write(rows, f"{stream_id.result()}-{number:010d}")
 
     trigger = {"processingTime": every} if every else {"availableNow": True}

@@ -11,7 +11,18 @@ from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
 # Hundreds of short queries never repay the JVM's optimising compiler.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
+# Less bookkeeping per query: no checksum files, short plan texts and shared generated code.
+QUICK_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,6 +30,7 @@ def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "orderloom tests",
         {
+            **QUICK_SETTINGS,
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": JVM_OPTIONS,

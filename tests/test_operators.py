@@ -55,6 +55,11 @@ def test_a_salted_join_equals_a_plain_one(strained, skewed, how):
     assert bag(salted) == bag(skewed.join(lookup, "key", how))
 
 
+def test_a_salted_join_allows_keys_of_different_widths(strained, skewed):
+    lookup = strained.range(150).select(F.col("id").cast("int").alias("key"))
+    assert bag(HotKeys.of(skewed, "key").join(skewed, lookup, "key")) == bag(skewed)
+
+
 def test_sliced_windows_equal_plain_ones(skewed):
     hot, window = HotKeys.of(skewed, "key"), Window.partitionBy("key").orderBy("at")
     note = F.struct("note")

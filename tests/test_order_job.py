@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom import accepted, decode_orders, enrich_orders, route_payments, validate_orders
 from orderloom.cli import main
 from orderloom.jobs.launcher import Deployment
 from orderloom.jobs.order_job import OrderJob
@@ -181,6 +182,16 @@ def test_the_published_feed_can_be_consumed_as_a_stream(spark, tmp_path):
     assert sorted(received, key=str) == [(1, (7, 3)), (None, (None,))]
 
 
+def test_the_steps_can_be_applied_to_a_stream_directly(spark, awkward_dir, tmp_path):
+    def euro_payments(streaming: bool):
+        raw = read_messages(spark, f"{awkward_dir}/order_messages.parquet", streaming=streaming)
+        return route_payments(enrich_orders(accepted(validate_orders(decode_orders(raw)))))["EUR"]
+
+    writer = euro_payments(streaming=True).writeStream.trigger(availableNow=True)
+    writer.start(f"{tmp_path}/euros", checkpointLocation=f"{tmp_path}/progress").awaitTermination()
+    assert bag(spark.read.parquet(f"{tmp_path}/euros")) == bag(euro_payments(streaming=False)) != {}
+
+
 def test_a_running_service_keeps_catalog_tables_current(spark, tmp_path):
     send(tmp_path / "inbox", 1)
     arguments = [f"--input={tmp_path}/inbox", f"--warehouse={tmp_path}", "--dataset=live"]

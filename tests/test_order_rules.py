@@ -13,6 +13,7 @@ from orderloom.operators.stock import (
     select_items,
 )
 from orderloom.operators.validation import accepted, repair_orders, validate_orders
+from orderloom.orders.raw import payment_history
 from orderloom.schemas import PAYMENT_COLUMNS
 from tests.support import bag, dicts, messages, payload
 
@@ -215,6 +216,14 @@ def test_currencies_match_exactly(spark):
     assert found == {"USD": [0], "EUR": [1], "GBP": [2]}
 
 
+def test_a_history_finds_its_currency_however_it_is_escaped(spark):
+    spellings = [b"GBP", rb"\u0047BP", rb"GB\u0050", rb"\u0047\u0042\u0050", b"EUR"]
+    payloads = [payload().replace(b"USD", spelling) for spelling in spellings]
+    payloads += [payload(customer_name="GBP Ltd"), payload(order_currency="€")]
+    assert payment_history(messages(spark, payloads), "GBP").count() == 4
+    assert payment_history(messages(spark, payloads), "€").count() == 1
+
+
 def test_repair_gives_defaults_and_leaves_other_faults(spark):
     payloads = [
         payload(customer_name="Ann"),

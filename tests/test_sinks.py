@@ -33,6 +33,12 @@ def test_a_write_that_fails_midway_leaves_no_rows(spark, tmp_path):
     assert bag(table.read(spark)) == bag(ids)
 
 
+@pytest.mark.parametrize("batch", ["", "a/../b", "12:30", "*"])
+def test_a_batch_name_must_be_a_plain_folder_name(spark, tmp_path, batch):
+    with pytest.raises(ValueError, match="batch name"):
+        AppendTable(str(tmp_path), "id BIGINT").append(spark.range(1), batch)
+
+
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     assert table.read(spark).isEmpty()
