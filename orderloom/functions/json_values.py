@@ -25,8 +25,10 @@ def as_text(value: Column) -> Column:
 
 def as_number(value: Column) -> Column:
     """A JSON number as a double."""
-    # Written back as JSON, a string keeps its quotes and so does not read as a number.
-    return F.to_json(value).try_cast("double")
+    number = value.try_cast("double")
+    # Asking for the type is slow, and a boolean can only be behind these two values.
+    is_boolean = number.isin(0, 1) & (F.schema_of_variant(value) == "BOOLEAN")
+    return F.when(as_text(value).isNull() & ~is_boolean, number)
 
 
 def as_list(value: Column, element: str = "variant") -> Column:
@@ -55,12 +57,11 @@ def is_id_or_empty(value: Column) -> Column:
 
 def type_name(value: Column) -> Column:
     """The JSON type: null, boolean, number, string, array or object."""
-    number = value.try_cast("double")
-    is_boolean = number.isin(0, 1) & (F.schema_of_variant(value) == "BOOLEAN")
     return (
         F.when(as_text(value).isNotNull(), "string")
-        .when(number.isNotNull(), F.when(is_boolean, "boolean").otherwise("number"))
+        .when(as_number(value).isNotNull(), "number")
         .when(F.is_variant_null(value), "null")
         .when(as_list(value, "binary").isNotNull(), "array")
+        .when(value.try_cast("boolean").isNotNull(), "boolean")
         .otherwise("object")
     )

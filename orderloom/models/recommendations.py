@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import published_before
 from orderloom.models import TRAINING_END
-from orderloom.operators.baskets import baskets, purchases
+from orderloom.operators.baskets import baskets_of, purchases
 from orderloom.operators.ordered import top_per_group, with_running_totals
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
@@ -73,7 +73,7 @@ def _bought_with(orders: DataFrame, ranks: DataFrame) -> DataFrame:
 
     Votes are whole millionths, so that their sum does not depend on the order of addition.
     """
-    placed = baskets(orders).select("items", F.posexplode("items").alias("at", "item"))
+    placed = baskets_of(orders).select("items", F.posexplode("items").alias("at", "item"))
     beside = F.array(*(F.get("items", F.col("at") + step) for step in (-1, 1)))
     steps = checkpoint(
         placed.select("item", F.explode(beside).alias("other"))

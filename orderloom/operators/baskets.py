@@ -8,15 +8,15 @@ from orderloom.operators.deliveries import once_per_message
 from orderloom.plans.skew import HotKeys
 
 
-def baskets(orders: DataFrame) -> DataFrame:
+def baskets_of(orders: DataFrame) -> DataFrame:
     """``message_id`` and ``items``, the distinct item ids of each message that has any."""
     distinct = once_per_message(orders, F.array_distinct(item_ids()).alias("items"))
     return distinct.where(F.array_size("items") > 0)
 
 
-def basket_members(orders: DataFrame) -> DataFrame:
+def basket_members(baskets: DataFrame) -> DataFrame:
     """The baskets as groups of items: ``group``, ``item`` and the group's size, ``crowd``."""
-    return baskets(orders).select(
+    return baskets.select(
         F.col("message_id").alias("group"),
         F.explode("items").alias("item"),
         F.array_size("items").alias("crowd"),

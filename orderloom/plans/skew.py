@@ -76,7 +76,7 @@ class HotKeys:
         if not self:
             return facts.join(lookup, keys, how)
         # A hash depends on the type, and both sides must agree on which keys are hot.
-        typed = [F.col(key).try_cast(facts.schema[key].dataType) for key in keys]
+        typed = [F.col(key).try_cast(dict(facts.dtypes)[key]) for key in keys]
         hot = (F.when(_is_among(typed, hashes), count) for count, hashes in self.by_shards.items())
         shards = F.coalesce(*hot, F.lit(1)).cast("bigint")
         # The salt depends on the row alone, so a task that is run again salts it the same way.

@@ -3,31 +3,29 @@
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.operators.baskets import basket_members, baskets, customer_members, purchases
+from orderloom.operators.baskets import basket_members, baskets_of, customer_members, purchases
 from orderloom.operators.centrality import neighbour_counts, pagerank
+from orderloom.operators.item_sets import frequent_sets
 from orderloom.operators.overlap import overlapping_pairs
 from orderloom.plans.lineage import checkpoint
-from orderloom.plans.parallelism import tasks_for
 from orderloom.sources.tables import read_table
 
 
 def item_pair_affinity(spark: SparkSession, data_dir: str, min_baskets: int = 3) -> DataFrame:
     """All pairs of items that share at least ``min_baskets`` baskets, with confidence and lift."""
-    members = checkpoint(basket_members(read_table(spark, data_dir, "order_archive")))
-    basket_count = members.agg(F.count_distinct("group")).scalar()
+    baskets = _baskets(spark, data_dir)
     together, a, b = (F.col(name).cast("double") for name in ("shared", "size_a", "size_b"))
-    return overlapping_pairs(members, min_shared=min_baskets).select(
+    return overlapping_pairs(basket_members(baskets), min_shared=min_baskets).select(
         "item_a",
         "item_b",
         F.col("shared").alias("together"),
         F.col("size_a").alias("baskets_a"),
         F.col("size_b").alias("baskets_b"),
         (together / a).alias("confidence"),
-        (together * basket_count / (a * b)).alias("lift"),
+        (together * baskets.count() / (a * b)).alias("lift"),
     )
 
 
@@ -56,7 +54,7 @@ def approx_similar_items(
 
 def item_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's PageRank and number of neighbours in the graph of items bought together."""
-    members = checkpoint(basket_members(read_table(spark, data_dir, "order_archive")))
+    members = basket_members(_baskets(spark, data_dir))
     ranked = neighbour_counts(members).join(pagerank(members), "item")
     return ranked.withColumnRenamed("item", "item_id")
 
@@ -68,15 +66,14 @@ def frequent_item_sets(
     min_share: Fraction = Fraction(1, 10_000),
 ) -> DataFrame:
     """Candidates for bundles: all sets of two or more items that lie in enough baskets."""
-    item_sets = checkpoint(baskets(read_table(spark, data_dir, "order_archive")).select("items"))
-    basket_count = item_sets.count()
-    needed = max(min_baskets, math.ceil(min_share * basket_count))
-    # The miner multiplies the share out and rounds up; aiming half a basket low makes that exact.
-    share = (needed - 0.5) / max(basket_count, needed)
-    miner = FPGrowth(minSupport=share, numPartitions=tasks_for(spark, basket_count))
-    found = miner.fit(item_sets.where(F.lit(basket_count >= needed))).freqItemsets
-    return found.where(F.array_size("items") >= 2).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("item_ids"),
+    baskets = _baskets(spark, data_dir)
+    needed = max(min_baskets, math.ceil(min_share * baskets.count()))
+    return frequent_sets(basket_members(baskets), needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("item_ids"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("baskets"),
+        "baskets",
     )
+
+
+def _baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return checkpoint(baskets_of(read_table(spark, data_dir, "order_archive")))

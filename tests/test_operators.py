@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from orderloom.operators import centrality, components
 from orderloom.operators.centrality import neighbour_counts
 from orderloom.operators.components import connected_components
+from orderloom.operators.item_sets import frequent_sets
 from orderloom.operators.ordered import with_neighbours, with_running_totals
 from orderloom.operators.overlap import overlapping_pairs
 from orderloom.operators.quantiles import with_currency_quantiles
 from orderloom.operators.similar_text import near_pairs
 from orderloom.plans.skew import HotKeys
-from tests.brute_force import edit_distance, groups_of, pagerank
+from tests import brute_force
+from tests.brute_force import edit_distance, groups_of
 from tests.support import bag, settings
 
 
@@ -117,6 +119,20 @@ def test_giant_groups_are_not_paired_up(spark):
     assert bag(found.select(F.col("item_b") - F.col("item_a"), "shared")) == {(1, 3): 50_000}
 
 
+def test_frequent_sets_are_all_found(strained):
+    rng = random.Random(7)
+    groups = [set(rng.sample(range(-3, 14), rng.randrange(1, 9))) for _ in range(150)]
+    groups += [{1, 3, 5, 7, 9, 11}] * 70 + [set(range(90)), set(range(5, 70))]
+    found = frequent_sets(members_of(strained, groups), 5)
+    assert bag(found) == Counter(brute_force.frequent_sets(groups, 5).items())
+
+
+def test_frequent_sets_beside_a_basket_of_thousands_of_frequent_items(spark):
+    groups = [{item} for item in range(6_000)] * 2 + [{1, 2, 3}] * 2 + [set(range(6_000))]
+    found = frequent_sets(members_of(spark, groups), 3)
+    assert bag(found) == Counter((items, 3) for items in [(1, 2), (1, 3), (2, 3), (1, 2, 3)])
+
+
 def test_neighbours_in_a_giant_group_are_counted_without_listing_them(spark):
     # These ids are too far apart to share a word, so listing would take ten billion rows.
     giant = spark.range(100_000).selectExpr("-1L AS group", "64 * id AS item", "100000 AS crowd")
@@ -130,7 +146,8 @@ def test_a_catalogue_too_large_to_broadcast_is_ranked_the_same(strained, monkeyp
     groups = [{0, *rng.sample(range(90), size)} for size in [60, 50, *[2] * 40]] + [{99}]
     monkeypatch.setattr(centrality, "MOST_BROADCAST_SCORES", 10)
     scores = dict(centrality.pagerank(members_of(strained, groups)).collect())
-    assert scores == pytest.approx({item: score for item, (_, score) in pagerank(groups).items()})
+    expected = {item: score for item, (_, score) in brute_force.pagerank(groups).items()}
+    assert scores == pytest.approx(expected)
 
 
 def test_near_texts_are_all_found_in_small_and_large_groups(strained):

@@ -110,7 +110,8 @@ def test_decoding_agrees_with_python_on_one_odd_value_in_a_complete_order(spark)
     repeats += [item % (key, value) for key in ("id", "name", "price") for value in values]
     first = [b"{" + member.encode() + b", " + payload()[1:] for member in repeats]
     last = [payload()[:-1] + b", " + member.encode() + b"}" for member in repeats]
-    assert_decoded_like_python(spark, first + last)
+    # White space at the end sends a payload to the second of the two parsers.
+    assert_decoded_like_python(spark, [*first, *last, *(content + b"\n" for content in last)])
 
 
 def test_text_after_a_complete_order_is_noticed(spark):
