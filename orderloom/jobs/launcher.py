@@ -17,6 +17,7 @@ from orderloom.schemas import HISTORY_NAMES, ROUTED_CURRENCIES
 from orderloom.sinks.tables import CatalogTable
 from orderloom.sinks.topics import open_topic
 from orderloom.sources.messages import read_messages
+from orderloom.streaming.ledger import MessageLedger
 
 
 @dataclass(frozen=True)
@@ -59,7 +60,7 @@ class Deployment:
     def run(self, spark: SparkSession) -> None:
         """Run the job until it has caught up with its input or, with ``every``, is stopped."""
         if self.batch:
-            self.job().run(self._messages(spark, streaming=False), self.batch)
+            self.job().run(self._messages(spark, streaming=False), self._own(self.batch))
         elif self.every:
             self.start(spark).awaitTermination()
         else:
@@ -87,6 +88,8 @@ class Deployment:
             job = replace(job, histories=registered)
         if job.stock_feed and self.stock_topic:
             job = replace(job, stock_feed=open_topic(self.stock_topic))
+        if job.ledger:
+            job = replace(job, ledger=MessageLedger(self._own(job.ledger.path)))
         return job
 
     def table_names(self) -> dict[str, str]:
@@ -104,9 +107,11 @@ class Deployment:
         return f"{self.warehouse}/{self.project}/{self.dataset}"
 
     def _progress(self) -> str:
-        # A payments job and a stock job can share a dataset, but not their place in the input.
-        default = f"_progress_{self.only}" if self.only else "_progress"
-        return self.progress or f"{self._folder()}/{default}"
+        return self.progress or self._own(f"{self._folder()}/_progress")
+
+    def _own(self, name: str) -> str:
+        """A payments job and a stock job can share a dataset, but not their record of work done."""
+        return f"{name}_{self.only}" if self.only else name
 
     def _messages(self, spark: SparkSession, streaming: bool) -> DataFrame:
         return read_messages(spark, self.input, self.input_format, streaming=streaming)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 
-# A task contracts this many Arrow batches at a time: a million edges with Spark's defaults.
+# A task works on this many Arrow batches at a time: a million edges with Spark's defaults.
 BATCHES_PER_CHUNK = 100
 
 

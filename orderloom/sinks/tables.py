@@ -62,7 +62,8 @@ class CatalogTable(AppendTable):
     """An append table that SQL users find in the catalog as ``<catalog>.<database>.<table>``.
 
     It is an external table, partitioned by ``batch``. A partition is registered after its files
-    are in place, and a replayed batch finishes whichever of the two steps is missing.
+    are in place, and a replayed batch finishes whichever of the two steps is missing. Files
+    outside the batch folders are not part of it.
     """
 
     name: tuple[str, str, str]
@@ -80,6 +81,8 @@ class CatalogTable(AppendTable):
             "USING parquet PARTITIONED BY (batch) LOCATION :path",
             {"path": url},
         )
+        if self.batches(spark):
+            spark.catalog.recoverPartitions(_quoted(self.name))
 
     def append(self, rows: DataFrame, batch: str) -> None:
         self.create(rows.sparkSession)

@@ -2,8 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.files import Location
-
 # Bounds a micro-batch, so that a backlog of any size is worked off in steps the cluster can cache.
 BATCH_BYTES_SETTING = "spark.orderloom.batchBytes"
 DEFAULT_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
@@ -25,8 +23,4 @@ def scan_files(
     if "maxFilesPerTrigger" not in options:
         default = spark.sparkContext.defaultParallelism * DEFAULT_BATCH_BYTES_PER_CORE
         options.setdefault("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))
-    if Location(spark, path).is_file():
-        # A file stream refuses the path of a single file, but takes a pattern that matches it.
-        folder, slash, name = path.rpartition("/")
-        path = f"{folder}{slash}{{{name}}}"
     return spark.readStream.load(path, file_format, schema, **options)

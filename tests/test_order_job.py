@@ -105,12 +105,23 @@ def test_losing_the_cached_batch_loses_no_row(spark, tmp_path, skip_redeliveries
     assert written(spark, job) == {"USD": expected, "stock": expected}
 
 
-def test_a_payments_job_and_a_stock_job_can_share_a_dataset(spark, tmp_path):
+@pytest.mark.parametrize("batch", [None, "backlog"])
+def test_a_payments_job_and_a_stock_job_can_share_a_dataset(spark, tmp_path, batch):
     send(tmp_path / "inbox", 1)
-    both = Deployment(input=f"{tmp_path}/inbox", warehouse=str(tmp_path))
+    send(tmp_path / "inbox", 2, without=["order_items"])
+    both = Deployment(f"{tmp_path}/inbox", str(tmp_path), skip_redeliveries=True, batch=batch)
     replace(both, only="payments").run(spark)
     replace(both, only="stock").run(spark)
-    assert written(spark, both.job()) == {"USD": [1], "stock": [1]}
+    assert written(spark, both.job()) == {"USD": [1, 2], "stock": [1], "rejects": [None]}
+
+
+def test_registering_a_history_later_includes_its_earlier_batches(spark, tmp_path):
+    unregistered = Deployment(f"{tmp_path}/inbox", str(tmp_path), dataset="registered_later")
+    registered = replace(unregistered, register=True)
+    for order_id, deployment in enumerate([unregistered, registered], 1):
+        send(tmp_path / "inbox", order_id)
+        deployment.run(spark)
+    assert written(spark, registered.job()) == {"USD": [1, 2], "stock": [1, 2]}
 
 
 def test_every_run_appends_unless_it_repeats_a_named_batch(spark, tmp_path):
