@@ -28,13 +28,18 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return min(shuffle_width(spark), 1 + rows // LEAST_TASK_ROWS)
 
 
+def planned_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: exact for files, a guess for what is computed from them."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Spread a file scan or micro-batch over more cores if it could leave most of them idle.
 
     Parsing JSON costs far more than moving it, so this pays for a few files. A large input has
     enough row groups of its own and is not shuffled, and a tiny one is not cut into tiny files.
     """
-    size = int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = planned_bytes(scan)
     row_groups = 1 + size // ROW_GROUP_BYTES
     cores = scan.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, row_groups * MOST_TASKS_PER_ROW_GROUP, size // LEAST_TASK_BYTES)

@@ -9,7 +9,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.plans.parallelism import shuffle_width
+from orderloom.plans.parallelism import planned_bytes, shuffle_width
 
 # A key with fewer rows than this is never split.
 HOT_KEY_ROWS_SETTING = "spark.orderloom.hotKeyRows"
@@ -19,6 +19,9 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 _SHARDS_PER_PARTITION = 4
 # Sizes are estimated from enough rows to see the smallest hot key about this often.
 _SIGHTINGS = 100
+# What Spark broadcasts by default, and how many narrow rows fit into that.
+_BROADCAST_BYTES = 10 * 1024 * 1024
+_BROADCAST_ROWS = _BROADCAST_BYTES // 32
 
 
 @dataclass(frozen=True)
@@ -30,6 +33,7 @@ class HotKeys:
     """
 
     by_shards: Mapping[int, Sequence[int]]
+    table_rows: float
 
     @classmethod
     def of(cls, rows: DataFrame, *keys: str) -> "HotKeys":
@@ -50,12 +54,13 @@ class HotKeys:
             .orderBy(F.desc("size"))
             .take(all_shards + 1)
         )
-        shard_rows = sizes.pop(None, 0) / all_shards
+        table_rows = sizes.pop(None, 0)
+        shard_rows = table_rows / all_shards
         by_shards = defaultdict(list)
         for key_hash, size in sizes.items():
             if size > max(shard_rows, least_rows):
                 by_shards[2 ** math.ceil(math.log2(size / shard_rows))].append(key_hash)
-        return cls(dict(by_shards))
+        return cls(dict(by_shards), table_rows)
 
     def __bool__(self) -> bool:
         return bool(self.by_shards)
@@ -73,6 +78,8 @@ class HotKeys:
         to broadcast is left to Spark, which checks its size.
         """
         keys = [on] if isinstance(on, str) else list(on)
+        if how == "inner" and self._is_underestimated(facts):
+            lookup = lookup.hint("merge")
         if not self:
             return facts.join(lookup, keys, how)
         # A hash depends on the type, and both sides must agree on which keys are hot.
@@ -84,6 +91,10 @@ class HotKeys:
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
+    def _is_underestimated(self, facts: DataFrame) -> bool:
+        """Spark plans as if exploding a list added no rows, and might then broadcast the facts."""
+        return self.table_rows > _BROADCAST_ROWS and planned_bytes(facts) <= _BROADCAST_BYTES
+
 
 def _is_among(keys: Sequence[str | Column], hashes: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(*hashes)

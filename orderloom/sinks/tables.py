@@ -69,6 +69,22 @@ class CatalogTable(AppendTable):
     name: tuple[str, str, str]
 
     def create(self, spark: SparkSession) -> None:
+        super().create(spark)
+        self._register(spark)
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        super().append(rows, batch)
+        self._register(rows.sparkSession)
+        rows.sparkSession.sql(
+            f"ALTER TABLE {_quoted(self.name)} ADD IF NOT EXISTS PARTITION (batch = :batch)",
+            {"batch": batch},
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.table(_quoted(self.name)).drop("batch")
+
+    def _register(self, spark: SparkSession) -> None:
+        """Enter the table in the catalog, with the batches it has so far, unless it is there."""
         if spark.catalog.tableExists(_quoted(self.name)):
             return
         url = Location(spark, self.path).url()
@@ -81,19 +97,7 @@ class CatalogTable(AppendTable):
             "USING parquet PARTITIONED BY (batch) LOCATION :path",
             {"path": url},
         )
-        if self.batches(spark):
-            spark.catalog.recoverPartitions(_quoted(self.name))
-
-    def append(self, rows: DataFrame, batch: str) -> None:
-        self.create(rows.sparkSession)
-        super().append(rows, batch)
-        rows.sparkSession.sql(
-            f"ALTER TABLE {_quoted(self.name)} ADD IF NOT EXISTS PARTITION (batch = :batch)",
-            {"batch": batch},
-        )
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.table(_quoted(self.name)).drop("batch")
+        spark.catalog.recoverPartitions(_quoted(self.name))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
