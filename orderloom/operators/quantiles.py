@@ -1,12 +1,17 @@
-"""Exact quantiles per currency, without sorting a currency's rows."""
+"""Exact quantiles per currency, without sorting a currency's rows.
+
+A first pass counts the rows in bands of neighbouring values, which shows the band that each wanted
+position falls in. A second pass counts the single values of just those bands.
+"""
 
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.numbers import ceil_share
+from orderloom.functions.structs import struct_of
 
 
 def with_currency_quantiles(
@@ -15,29 +20,11 @@ def with_currency_quantiles(
     """Add to each row its currency's ``population`` n and, for each name, a quantile of ``value``.
 
     The quantile of a fraction f is the value at position ceil(f * n) in ascending order. ``value``
-    must be a non-null integer, and ``currency`` one of the routed codes: this bounds the two
-    broadcasts by a few rows.
-
-    A first pass counts the rows in bands of ``2 ** band_bits`` values. A second counts the single
-    values of just those bands in which a wanted position falls.
+    must be a non-null integer; a band holds ``2 ** band_bits`` different ones. ``currency`` must be
+    one of the routed codes, which bounds the two broadcasts by a few rows.
     """
     banded = rows.select("currency", value, F.shiftright(value, band_bits).alias("band"))
-    bands = _with_reach(banded.groupBy("currency", "band").count(), "band", "currency")
-    population = F.sum("count").over(Window.partitionBy("currency"))
-    positions = F.array(
-        *(
-            F.struct(F.lit(name).alias("name"), ceil_share("population", share).alias("position"))
-            for name, share in fractions.items()
-        )
-    )
-    wanted = (
-        bands.withColumn("population", population)
-        .select("*", F.inline(positions))
-        .withColumn("position", F.col("position") - F.col("reach") + F.col("count"))
-        .where(F.col("position").between(1, F.col("count")))
-        .select("currency", "band", "population", "name", "position")
-    )
-    inside = banded.join(F.broadcast(wanted), ["currency", "band"])
+    inside = banded.join(F.broadcast(_wanted_bands(banded, fractions)), ["currency", "band"])
     values = inside.groupBy("currency", "population", "name", "position", value).count()
     reached = _with_reach(values, value, "currency", "name").where("reach >= position")
     quantiles = reached.groupBy("currency", "population").agg(
@@ -46,6 +33,23 @@ def with_currency_quantiles(
     return rows.join(F.broadcast(quantiles), "currency")
 
 
-def _with_reach(counts: DataFrame, order: str | Column, *keys: str) -> DataFrame:
-    """Add the position of the last row that each count stands for."""
+def _wanted_bands(banded: DataFrame, fractions: Mapping[str, Fraction]) -> DataFrame:
+    """Per currency and ``name``: the ``band`` of the quantile, and its ``position`` in the band."""
+    bands = _with_reach(banded.groupBy("currency", "band").count(), "band", "currency")
+    positions = (
+        struct_of(name=F.lit(name), overall=ceil_share("population", share))
+        for name, share in fractions.items()
+    )
+    rows_before = F.col("reach") - F.col("count")
+    return (
+        bands.withColumn("population", F.sum("count").over(Window.partitionBy("currency")))
+        .select("*", F.inline(F.array(*positions)))
+        .withColumn("position", F.col("overall") - rows_before)
+        .where(F.col("position").between(1, F.col("count")))
+        .select("currency", "band", "population", "name", "position")
+    )
+
+
+def _with_reach(counts: DataFrame, order: str, *keys: str) -> DataFrame:
+    """Add ``reach``: the position of the last row that each count stands for."""
     return counts.withColumn("reach", F.sum("count").over(Window.partitionBy(*keys).orderBy(order)))

@@ -39,7 +39,9 @@ class MessageLedger:
                 run_together(spark, [partial(consumer, unseen) for consumer in consumers])
                 self._record(unseen, batch)
 
-        distinct = messages.dropDuplicates(["message_id"])
+        # Messages without an id would all pass for copies of one.
+        required = F.coalesce("message_id", F.raise_error("a ledger needs message ids"))
+        distinct = messages.withColumn("message_id", required).dropDuplicates(["message_id"])
         if not Location(spark, self.path).children():
             hand_over(distinct)
             return

@@ -12,6 +12,7 @@ from orderloom.orders.archived import order_totals
 from orderloom.orders.raw import payment_history
 from orderloom.plans.lineage import fresh_folder, shared_folder
 from orderloom.plans.parallelism import LEAST_TASK_BYTES, spread
+from orderloom.plans.skew import HotKeys
 from orderloom.reports.customers import top_customers_by_currency
 from orderloom.reports.items import item_price_audit, item_price_history, top_items_by_month
 from orderloom.reports.revenue import daily_revenue_trend, omitted_charges_report
@@ -68,6 +69,13 @@ def test_top_lists_are_cut_before_the_shuffle(spark, sample_dir, plan_of):
     assert "row_number(), 100, Partial" in plan_of(top_customers_by_currency(spark, sample_dir))
 
 
+def test_exploded_facts_are_not_taken_for_small_enough_to_broadcast(spark, plan_of):
+    facts = spark.range(1_000).select(F.explode(F.sequence("id", F.lit(2_000))).alias("item"))
+    catalogue = spark.range(10**9).toDF("item")
+    assert "Broadcast" in plan_of(facts.join(catalogue, "item"))
+    assert "Broadcast" not in plan_of(HotKeys.of(facts, "item").join(facts, catalogue, "item"))
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert fresh_folder(spark, "test").startswith(shared_folder(spark) + "/")
     assert fresh_folder(spark, "test") != fresh_folder(spark, "test")

@@ -1,5 +1,7 @@
 """What the upkeep jobs leave in storage, beyond the rows that their queries return."""
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from orderloom.jobs.archive import OrderArchive
@@ -147,6 +149,12 @@ def test_the_ledger_knows_a_redelivery_after_months_and_takes_a_late_first_one(s
     assert delivered == [[(1,)], [(2,)], [], [(3,)]]
 
 
+def test_the_ledger_refuses_messages_without_an_id(spark, tmp_path):
+    anonymous = frame(spark, "order_archive", [archived(None), archived(None, order_id=2)])
+    with pytest.raises(PySparkException, match="needs message ids"):
+        MessageLedger(str(tmp_path)).deliver(anonymous, "only", [])
+
+
 def test_a_live_table_resumes_without_counting_a_batch_twice(spark, tmp_path):
     def payments() -> int:
         stream = read_messages(spark, f"{tmp_path}/inbox", streaming=True)
