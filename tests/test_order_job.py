@@ -251,3 +251,10 @@ def test_the_command_line_lists_and_runs_queries(spark, awkward_dir, tmp_path, c
     assert "usd_payment_history: The USD payment history" in capsys.readouterr().out
     main(["run", "order_totals", awkward_dir, f"--output={tmp_path}/totals"])
     assert "cost_total" in spark.read.parquet(f"{tmp_path}/totals").columns
+
+
+def test_the_command_line_gives_a_target_only_to_queries_that_store(spark, awkward_dir, tmp_path):
+    main(["run", "stock_update_job", awkward_dir, f"--target={tmp_path}/job"])
+    assert files_in(tmp_path / "job" / "stock_updates")
+    with pytest.raises(SystemExit):
+        main(["run", "order_totals", awkward_dir, f"--target={tmp_path}/report"])
