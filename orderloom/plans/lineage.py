@@ -31,3 +31,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``checkpoint``, as a Parquet table: columns can be read alone, and its size is known."""
+    spark = rows.sparkSession
+    folder = fresh_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

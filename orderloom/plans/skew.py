@@ -70,12 +70,18 @@ class HotKeys:
         return _is_among(keys, chain.from_iterable(self.by_shards.values()))
 
     def join(
-        self, facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+        self,
+        facts: DataFrame,
+        lookup: DataFrame,
+        on: str | Sequence[str],
+        how: str = "inner",
+        salt_by: Sequence[str | Column] = (),
     ) -> DataFrame:
         """An inner, left, semi or anti join in which the facts of a hot key are salted.
 
         Only the lookup rows of hot keys are repeated per salt. Whether the lookup is small enough
-        to broadcast is left to Spark, which checks its size.
+        to broadcast is left to Spark, which checks its size. The salt is a hash of ``salt_by``, by
+        default of the whole row.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if how == "inner" and self._is_underestimated(facts):
@@ -87,7 +93,7 @@ class HotKeys:
         hot = (F.when(_is_among(typed, hashes), count) for count, hashes in self.by_shards.items())
         shards = F.coalesce(*hot, F.lit(1)).cast("bigint")
         # The salt depends on the row alone, so a task that is run again salts it the same way.
-        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*facts.columns), shards))
+        salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*salt_by or facts.columns), shards))
         repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))
         return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
