@@ -28,6 +28,27 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each integer of an array combined with all before it, such as their sums so far.
+
+    Appending to an array copies it, so a fold would be quadratic. This doubles the reach in each of
+    a logarithmic number of passes instead.
+    """
+
+    def widened(so_far: Column, bit: Column) -> Column:
+        step = F.call_function("shiftleft", F.lit(1), bit)
+        return F.transform(
+            so_far,
+            lambda own, at: F.when(at >= step, combine(so_far[at - step], own)).otherwise(own),
+        )
+
+    def scanned(start: Column) -> Column:
+        bits = F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1)
+        return F.aggregate(bits, start.cast("array<int>"), widened)
+
+    return bind(values, scanned)
+
+
 def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
     """Remember the expression that a function builds, for as long as the Spark context lasts.
 
