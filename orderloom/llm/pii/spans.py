@@ -3,12 +3,10 @@
 A span is a struct with a ``kind``, a ``start`` and an ``end``: code points from 0, end exclusive.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.plans.expressions import bind
+from orderloom.plans.expressions import bind, running
 
 CONTEXT_CHARACTERS = 32
 _UTF32_MARK = b"\x00\x00\xfe\xff"
@@ -42,26 +40,6 @@ def matches(text: Column, kind: str, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), with_gaps)
 
 
-def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Each element combined with all before it, in rounds that double the distance covered."""
-
-    def widened(so_far: Column, bit: Column) -> Column:
-        step = F.call_function("shiftleft", F.lit(1), bit)
-        return F.transform(
-            so_far,
-            lambda own, at: F.when(at >= step, combine(so_far[at - step], own)).otherwise(own),
-        )
-
-    return bind(
-        values,
-        lambda start: F.aggregate(
-            F.sequence(F.lit(0), F.length(F.bin(F.size(start))) - 1),
-            start.cast("array<int>"),
-            widened,
-        ),
-    )
-
-
 def with_reach(spans: Column) -> Column:
     """Sort spans by start, longest first, and add how far those before each one ``reach``.
 

@@ -25,8 +25,19 @@ from orderloom.plans.parallelism import spread
 from orderloom.plans.skew import HotKeys
 
 # Classes of bytes whose shares of a text are features.
-_BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*|^~<>{}[]\\", "\n")
-_FEATURES = len(_BYTE_CLASSES) + 7
+_BYTE_CLASSES = {
+    "capitals": string.ascii_uppercase,
+    "digits": string.digits,
+    "stops": ".,",
+    "exclamations": "!?",
+    "symbols": "#$%&*|^~<>{}[]\\",
+    "line_breaks": "\n",
+}
+FEATURES = (
+    *_BYTE_CLASSES,
+    *("log_words", "word_length", "repeated_words", "variety", "top_word", "repeated_lines"),
+    "compressed_size",
+)
 # However uniform a site is, its prior stays this far from certainty, so a clear text outweighs it.
 _LEAST_DOUBT = 0.01
 # Bounds for the number of documents that a level's prior is worth.
@@ -52,7 +63,7 @@ def fit_classifier(
         .limit(sample_rows)
         .toArrow()
     )
-    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _FEATURES)
+    features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     return BoostedTrees.fit(features, numpy_column(sample, "good"), feature_share=0.5)
 
 
@@ -161,9 +172,9 @@ def _sigmoid(log_odds: Column) -> Column:
 def _features(text: Column) -> Column:
     @F.arrow_udf("array<double>")
     def text_features(texts: pa.Array) -> pa.Array:
-        classes = np.array([np.isin(np.arange(256), list(one.encode())) for one in _BYTE_CLASSES])
+        classes = np.array([np.isin(np.arange(256), list(one.encode())) for one in _BYTE_CLASSES.values()])
         rows = np.array([_describe(one.as_py(), classes) for one in texts])
-        return list_array(rows.ravel(), np.full(len(texts), _FEATURES))
+        return list_array(rows.ravel(), np.full(len(texts), len(FEATURES)))
 
     return text_features(text.cast("binary"))
 
