@@ -105,6 +105,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     for token in spec["added_tokens"]:
         variations += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         variations.append(set(token["content"]) & set(" \t\n\r.,"))
+        variations.append(token["content"][0] not in string.punctuation)
     return (
         model["type"] == "BPE"
         and not any(variations)

@@ -4,6 +4,7 @@ Tokenizers of the GPT-2 and CLIP families never join a word to what stands befor
 front of it, nor a letter to a full stop or comma after it. Texts are cut at those places.
 """
 
+import string
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,9 +28,12 @@ def _byte_class(members: bytes) -> np.ndarray:
 
 _IS_SPACE = _byte_class(b" \t\n\r")
 _IS_STOP = _byte_class(b".,")
-_IS_LETTER = _byte_class(bytes(code for code in range(128) if chr(code).isalpha()))
-# First bytes of characters that cannot be white space: Unicode's spaces begin with C2 or E1 to E3.
-_IS_SOLID = _byte_class(bytes([*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]))
+_IS_LETTER = _byte_class(string.ascii_letters.encode())
+# Bytes that begin neither white space, which beyond ASCII begins with C2 or E1 to E3, nor a special
+# token, which begins with punctuation.
+_IS_SOLID = _IS_LETTER | _byte_class(
+    bytes([*string.digits.encode(), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+)
 
 
 def starts_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -76,6 +80,8 @@ def _encode_texts(texts: pa.Array, encode: ChunkEncoder) -> pa.ListArray:
     places = np.flatnonzero(data <= ord("."))
     ends_word = _IS_STOP[data[places]] & _IS_LETTER[data[places - 1]]
     is_cut[places] = starts_word(data, places) | ends_word
+    # What follows the last byte of a text belongs to another.
+    is_cut[offsets - 1] = False
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
 
