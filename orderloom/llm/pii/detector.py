@@ -45,8 +45,15 @@ class PiiDetector:
         proposed = annotated.select(
             "spans", F.xxhash64(text).alias("draw"), F.explode(_candidates(text)).alias("found")
         )
+
+        def encloses(true: Column) -> Column:
+            inside = (true["start"] <= found["start"]) & (found["end"] <= true["end"])
+            return inside & (found["end"] - found["start"] < true["end"] - true["start"])
+
+        # A mere part of a true span is neither right nor wrong.
         sample = (
-            proposed.orderBy("draw", "found")
+            proposed.where(~F.exists("spans", encloses).eqNullSafe(True))
+            .orderBy("draw", "found")
             .limit(sample_rows)
             .select(
                 "found.kind",
