@@ -8,6 +8,7 @@ treated on its own, whatever its id, and time is linear in the length of a text
 import json
 import os
 import re
+import string
 from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import chain
