@@ -9,7 +9,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -69,6 +69,26 @@ class Vocabulary:
 
         A file without a decoder gives its tokens as they are spelled, joined by spaces.
         """
+        spell = self._speller()
+
+        @F.arrow_udf("string")
+        def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for lists in batches:
+                yield from map(spell, slices(lists, lists.value_lengths()))
+
+        return decoded(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of the ``ids`` of a text and what they are ``decoded`` to, in one pass."""
+        spell = self._speller()
+
+        def with_text(ids: pa.ListArray) -> pa.Array:
+            return pa.StructArray.from_arrays([ids, spell(ids)], ["ids", "decoded"])
+
+        encoder = partial(_prefix_encoder, self._source)
+        return encode_in_chunks(text, encoder, with_text, "ids array<int>, decoded string")
+
+    def _speller(self) -> Callable[[pa.ListArray], pa.StringArray]:
         spelled = {number: token for token, number in self._spec["model"]["vocab"].items()}
         if self._spec["decoder"]:
             byte_of = {symbol: byte for byte, symbol in enumerate(_byte_symbols())}
@@ -77,14 +97,7 @@ class Vocabulary:
             pieces = {number: token.encode() for number, token in spelled.items()}
         pieces |= {token["id"]: token["content"].encode() for token in self._spec["added_tokens"]}
         table = pa.array([pieces.get(number) for number in range(max(pieces) + 2)], pa.binary())
-        separator = b"" if self._spec["decoder"] else b" "
-
-        @F.arrow_udf("binary")
-        def spelling(batch: pa.Array) -> pa.Array:
-            parts = slices(batch, batch.value_lengths())
-            return pa.concat_arrays([_spell(part, table, separator) for part in parts])
-
-        return F.make_valid_utf8(spelling(ids).cast("string"))
+        return partial(_spell, table, b"" if self._spec["decoder"] else b" ")
 
 
 def _load(source: str) -> Tokenizer:
@@ -184,7 +197,7 @@ def _strings(chunks: pa.BinaryArray) -> np.ndarray:
     return chunks.view(pa.string()).to_numpy(zero_copy_only=False)
 
 
-def _spell(lists: pa.ListArray, table: pa.BinaryArray, separator: bytes) -> pa.BinaryArray:
+def _spell(table: pa.BinaryArray, separator: bytes, lists: pa.ListArray) -> pa.StringArray:
     """The last entry of ``table`` is null, and stands for all ids beyond it."""
     ids = lists.flatten().fill_null(-1).to_numpy()
     pieces = table.take(np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids))
@@ -192,4 +205,5 @@ def _spell(lists: pa.ListArray, table: pa.BinaryArray, separator: bytes) -> pa.B
     if pieces.null_count:
         known = offsets_of(pieces.is_valid().to_numpy(zero_copy_only=False))
         pieces, lengths = pieces.drop_null(), np.diff(known[offsets_of(lengths)])
-    return pc.binary_join(list_array(pieces, lengths), separator)
+    joined = pc.binary_join(list_array(pieces, lengths), separator)
+    return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())

@@ -41,16 +41,24 @@ def starts_word(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return _IS_SPACE[data[places]] & _IS_SOLID[data[np.minimum(places + 1, len(data) - 1)]]
 
 
-def encode_in_chunks(text: Column, make_encoder: Callable[[], ChunkEncoder]) -> Column:
-    """The token ids of each text. A null text has none, and invalid UTF-8 is read as U+FFFD."""
-
-    @F.arrow_udf("array<int>")
+def encode_in_chunks(
+    text: Column,
+    make_encoder: Callable[[], ChunkEncoder],
+    finish: Callable[[pa.ListArray], pa.Array] = lambda ids: ids,
+    result_type: str = "array<int>",
+) -> Column:
+    """The token ids of each text, or what ``finish`` makes of them.
+
+    A null text has none, and invalid UTF-8 is read as U+FFFD.
+    """
+
+    @F.arrow_udf(result_type)
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = None
         for texts in batches:
             memo = memo or _Memo(make_encoder())
             for part in slices(texts, pc.binary_length(texts), _SLICE_BYTES):
-                yield _encode_texts(part, memo.encode)
+                yield finish(_encode_texts(part, memo.encode))
 
     return token_ids(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 

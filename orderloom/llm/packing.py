@@ -6,20 +6,20 @@ mixes unrelated documents and no source or set of copies can make a group large.
 
 import zlib
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from orderloom.llm.arrays import offsets_of
 from orderloom.llm.corpus import corpus_bytes, document_id, parts_for, random_group, whole_text
 from orderloom.plans.parallelism import spread
 
 SEQUENCE_TOKENS = 2048
 
+_PIECE = """doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint,
+    sequence_id bigint, offset bigint, ids array<int>"""
+
 
 def pack_documents(
     docs: DataFrame,
@@ -33,9 +33,10 @@ def pack_documents(
     """Encode each text, add ``end_id``, and place the ids in sequences of at most ``capacity``.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of the
-    document, its ``ids``, and its ``sequence_id`` and ``offset`` there. Each id lies in one piece,
-    and a sequence has no gaps. A group has about ``group_bytes`` of text. The result follows from
-    the rows and the ``seed``, not from their order or partitioning.
+    document, its ``sequence_id`` and ``offset`` there, its ``ids``, and ``ids_crc32``, the checksum
+    of these as little-endian 32-bit numbers. Each id lies in one piece, and a sequence has no gaps.
+    A group has about ``group_bytes`` of text. The result follows from the rows and the ``seed``, not
+    from their order or partitioning.
 
     A null or empty text is the end id alone. Rows with null or repeated ids, and repeated rows, are
     each packed. Pieces of equal length are placed in order of id. Other columns are ignored, and no
@@ -60,17 +61,9 @@ def pack_documents(
         F.col("part").alias("ids"),
         "doc_tokens",
     )
-
-    def place(group: pa.Table) -> pa.Table:
-        ties = [(name, "ascending") for name in ("doc_id", "text_hash", "start")]
-        group = group.sort_by([("length", "descending"), *ties])
-        bins, offsets = np.array(list(first_fit(group["length"].to_pylist(), capacity))).T
-        sequences = pa.array(bins * groups + group["group"][0].as_py())
-        return group.append_column("sequence_id", sequences).append_column("offset", [offsets])
-
-    places = [StructField(name, LongType()) for name in ("sequence_id", "offset")]
-    placed = pieces.groupBy("group").applyInArrow(place, StructType([*pieces.schema, *places]))
-    return placed.drop("group", "text_hash")
+    return pieces.groupBy("group").applyInArrow(
+        lambda group: _pack_group(group, groups, capacity), _PIECE
+    )
 
 
 def first_fit(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
@@ -107,13 +100,15 @@ def assemble_sequences(
     )
 
 
-def ids_crc32(ids: Column) -> Column:
-    """The CRC-32 of ids as a trainer stores them: little-endian, unsigned, 32 bits each."""
-
-    @F.arrow_udf("bigint")
-    def checksum(lists: pa.Array) -> pa.Array:
-        values = lists.flatten().to_numpy().astype("<u4")
-        bounds = pairwise(offsets_of(lists.value_lengths().to_numpy()))
-        return pa.array([zlib.crc32(values[start:end]) for start, end in bounds], pa.int64())
-
-    return checksum(ids)
+def _pack_group(pieces: pa.Table, groups: int, capacity: int) -> pa.Table:
+    ties = [(name, "ascending") for name in ("doc_id", "text_hash", "start")]
+    pieces = pieces.sort_by([("length", "descending"), *ties])
+    bins, offsets = np.array(list(first_fit(pieces["length"].to_pylist(), capacity))).T
+    checksums = [zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in pieces["ids"]]
+    placed = {
+        "ids_crc32": pa.array(checksums, pa.int64()),
+        "sequence_id": bins * groups + pieces["group"][0].as_py(),
+        "offset": offsets,
+    }
+    carried = ("doc_id", "start", "length", "doc_tokens", "ids")
+    return pa.table({name: pieces[name] for name in carried} | placed)

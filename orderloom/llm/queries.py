@@ -14,7 +14,7 @@ from orderloom.llm.exact_dedup import exact_duplicates
 from orderloom.llm.language_models import PpmModel, WordModel, score_documents
 from orderloom.llm.near_dedup import near_duplicates
 from orderloom.llm.neighbours import PermutationIndex
-from orderloom.llm.packing import ids_crc32, pack_documents
+from orderloom.llm.packing import pack_documents
 from orderloom.llm.pii.detector import PiiDetector
 from orderloom.llm.pii.examples import annotated_examples
 from orderloom.llm.pii.patterns import KINDS, RULES
@@ -91,12 +91,12 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each document with a word-level BPE vocabulary, and decode the ids again."""
     vocabulary = Vocabulary.named("word_bpe_49k.json")
     docs = spread(read_corpus_table(spark, data_dir)).select("doc_id", "text")
-    encoded = with_column_once(docs, "ids", vocabulary.encode(whole_text()))
-    return encoded.select(
+    encoded = docs.select("doc_id", vocabulary.round_trip(whole_text()).alias("tokens"))
+    return encoded.select("doc_id", "tokens.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -135,18 +135,9 @@ def document_site() -> tuple[Column, Column]:
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
-    """Pack documents as byte-level BPE tokens, with a checksum of the ids of each piece."""
+    """Pack documents as byte-level BPE tokens."""
     encode = Vocabulary.named("byte_bpe_50k.json").encode_with_library
-    return pack_documents(docs, encode, END_OF_DOCUMENT_ID).select(
-        "doc_id",
-        "start",
-        "length",
-        ids_crc32(F.col("ids")).alias("ids_crc32"),
-        "doc_tokens",
-        "sequence_id",
-        "offset",
-        "ids",
-    )
+    return pack_documents(docs, encode, END_OF_DOCUMENT_ID)
 
 
 def _listed(spans: Column) -> Column:
