@@ -37,14 +37,15 @@ def as_list(value: Column, element: str = "variant") -> Column:
 
 
 def as_id(value: Column) -> Column:
-    """A whole number or a string of ASCII digits (7, 7.0, "7") that fits 64 signed bits."""
+    """A whole number or a string of ASCII digits (7, 7.0, "7") that fits 64 signed bits.
+
+    A double has been rounded and is never an id; ``within_limits`` keeps ids from becoming one.
+    """
     kind = F.schema_of_variant(value)
-    number = value.try_cast("double")
     is_whole = (
         (kind == "BIGINT")
         | kind.like("DECIMAL(%,0)")
         | ((kind == "STRING") & value.try_cast("string").rlike(r"\A[0-9]+\z"))
-        | ((kind == "DOUBLE") & (number == F.rint(number)) & (number < 2.0**63))
     )
     return F.when(is_whole, value.try_cast("bigint"))
 

@@ -15,6 +15,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.json_limits import within_limits
 from orderloom.plans.expressions import bind, built_once, with_column_once, with_fields_once
 
 _SEAL = "_seal"
@@ -105,17 +106,21 @@ def _document(object_type: str) -> Column:
 
 
 def _sealed_list() -> Column:
-    """A JSON list of the payload and the seal."""
-    text = _as_text(F.col("payload"))
-    return F.concat(F.lit("["), text, F.lit(","), _seal().cast("string"), F.lit("]"))
+    """A JSON list that starts with the payload and the seal."""
+    elements = F.concat(_as_text(F.col("payload")), F.lit(","), _seal().cast("string"))
+    return F.concat(F.lit("["), bind(elements, within_limits), F.lit("]"))
 
 
 def _sealed_object() -> Column:
     """The payload with the seal as one more key before its closing brace; null if it has none."""
-    payload = F.col("payload")
-    opened = _as_text(F.substring(payload, 1, F.length(payload) - 1))
-    sealed = F.concat(opened, F.lit(f',"{_SEAL}":'), _seal().cast("string"), F.lit("}"))
-    return F.when(F.substring(payload, -1, 1) == b"}", sealed)
+    ending = F.concat(F.lit(f',"{_SEAL}":'), _seal().cast("string"), F.lit("}"))
+
+    def opened(payload: Column) -> Column:
+        without_last = F.substring(payload, 1, F.length(payload) - 1)
+        return F.when(F.substring(payload, -1, 1) == b"}", without_last)
+
+    trimmed = F.rtrim(_as_text(F.col("payload")), F.lit(" \t\r\n")).cast("binary")
+    return F.concat(_as_text(F.coalesce(opened(F.col("payload")), opened(trimmed))), ending)
 
 
 def _seal() -> Column:
