@@ -1,6 +1,8 @@
 """The few file operations the library needs, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,10 +12,13 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path.rstrip("/")
-        self._spark = spark
+        self.spark = spark
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
     def url(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._files.makeQualified(self._path).toString()
@@ -21,24 +26,71 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._files.getFileStatus(self._path).isDirectory()
+
     def children(self) -> list[str]:
         """The sorted names in this folder, without those that Spark treats as hidden."""
-        if not self.exists():
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(name for name, _ in self._entries())
+
+    def first_child(self) -> str | None:
+        """Any one of ``children``, without fetching them all."""
+        return next((name for name, _ in self._entries()), None)
+
+    def files(self) -> Iterator[tuple[str, int]]:
+        """The relative path and the size of each visible file, at any depth."""
+        for name, status in self._entries():
+            if status.isDirectory():
+                yield from ((f"{name}/{inner}", size) for inner, size in (self / name).files())
+            else:
+                yield name, status.getLen()
 
     def size_in_bytes(self) -> int:
         return self._files.getContentSummary(self._path).getLength()
 
-    def publish(self, rows: DataFrame, file_format: str = "parquet") -> None:
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Nothing is ever overwritten."""
+        self._files.mkdirs(target._path.getParent())
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"could not create {target.path}; is a second writer running?")
+
+    def write_lines(self, lines: Iterable[str]) -> None:
+        """Create a small text file."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write("\n".join(lines).encode())
+
+    def read_lines(self) -> list[str]:
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode().split("\n")
+
+    def publish(self, rows: DataFrame, file_format: str = "parquet", **options: str) -> None:
         """Create this folder with ``rows`` in it, all at once.
 
         The rows go to a hidden folder next to it, which is then renamed. A failed attempt leaves
         only that hidden folder behind, so nothing ever has to be overwritten or deleted.
         """
         parent = self.path.rpartition("/")[0]
-        staged = Location(self._spark, f"{parent}/_staged-{uuid.uuid4().hex}")
-        rows.write.format(file_format).save(staged.path)
-        if self.exists() or not self._files.rename(staged._path, self._path):
-            raise OSError(f"could not publish {self.path}; is a second writer running?")
+        staged = Location(self.spark, f"{parent}/_staged-{uuid.uuid4().hex}")
+        rows.write.format(file_format).options(**options).save(staged.path)
+        staged.move_to(self)
+
+    def _entries(self) -> Iterator[tuple]:
+        if not self.exists():
+            return
+        for status in self._files.listStatus(self._path):
+            name = status.getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name, status
+
+
+@contextmanager
+def temporary_folder(parent: Location) -> Iterator[Location]:
+    """A path of a new random name in ``parent``; what the block has put there is then removed."""
+    folder = parent / f"temporary-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        folder._files.delete(folder._path, True)

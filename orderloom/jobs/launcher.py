@@ -2,19 +2,21 @@
 
 A table is named by project, dataset and table, and is stored in
 ``<warehouse>/<project>/<dataset>/<table>``. With ``--register`` it is also entered in Spark's
-catalog under that three-part name, the project being the catalog.
+catalog under that three-part name, the project being the catalog. With ``--managed`` the histories
+are the catalog's own tables of those names, wherever and however it stores them.
 """
 
 import argparse
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.jobs.order_job import OrderJob
 from orderloom.schemas import HISTORY_NAMES, ROUTED_CURRENCIES
-from orderloom.sinks.tables import CatalogTable
+from orderloom.sinks import Sink
+from orderloom.sinks.tables import AppendTable, CatalogTable, ManagedTable, require_catalog
 from orderloom.sinks.topics import open_topic
 from orderloom.sources.messages import read_messages
 from orderloom.streaming.ledger import MessageLedger
@@ -27,13 +29,19 @@ class Deployment:
     input: str
     warehouse: str
     input_format: str = "parquet"
+    input_options: Mapping[str, str] = field(default_factory=dict)
     project: str = "spark_catalog"
     dataset: str = "orders"
     output1: str = HISTORY_NAMES["USD"]
     output2: str = HISTORY_NAMES["EUR"]
     output3: str = HISTORY_NAMES["GBP"]
     register: bool = False
+    managed: bool = False
+    table_format: str = "parquet"
+    table_options: Mapping[str, str] = field(default_factory=dict)
     stock_topic: str | None = None
+    topic_format: str = "text"
+    topic_options: Mapping[str, str] = field(default_factory=dict)
     only: str | None = None
     unrounded: bool = False
     include_charges: bool = False
@@ -80,14 +88,12 @@ class Deployment:
             rounded=not self.unrounded,
             include_charges=self.include_charges,
         )
-        if self.register:
-            registered = {
-                code: CatalogTable(table.path, table.schema, self._full_name(code))
-                for code, table in job.histories.items()
-            }
-            job = replace(job, histories=registered)
-        if job.stock_feed and self.stock_topic:
-            job = replace(job, stock_feed=open_topic(self.stock_topic))
+        histories = {code: self._history(code, table) for code, table in job.histories.items()}
+        job = replace(job, histories=histories)
+        if job.stock_feed:
+            target = self.stock_topic or job.stock_feed.path
+            topic = open_topic(target, self.topic_format, **self.topic_options)
+            job = replace(job, stock_feed=topic)
         if job.ledger:
             job = replace(job, ledger=MessageLedger(self._own(job.ledger.path)))
         return job
@@ -100,6 +106,16 @@ class Deployment:
         names = () if self.only == "stock" else (self.output1, self.output2, self.output3)
         return dict(zip(ROUTED_CURRENCIES, names))
 
+    def _history(self, currency: str, default: AppendTable) -> Sink:
+        name = self._full_name(currency)
+        storage = {"file_format": self.table_format, "options": self.table_options}
+        if self.managed:
+            receipts = f"{self._folder()}/_receipts/{name[-1]}"
+            return ManagedTable(name, default.schema, receipts, **storage)
+        if self.register:
+            return CatalogTable(default.path, default.schema, name, **storage)
+        return replace(default, **storage)
+
     def _full_name(self, currency: str) -> tuple[str, str, str]:
         return self.project, self.dataset, self._tables()[currency]
 
@@ -114,7 +130,22 @@ class Deployment:
         return f"{name}_{self.only}" if self.only else name
 
     def _messages(self, spark: SparkSession, streaming: bool) -> DataFrame:
-        return read_messages(spark, self.input, self.input_format, streaming=streaming)
+        """Open the input, once it is certain that the outputs have somewhere to go."""
+        if self.register or self.managed:
+            require_catalog(spark, self.project)
+        return read_messages(
+            spark, self.input, self.input_format, streaming=streaming, **self.input_options
+        )
+
+
+class _Options(argparse.Action):
+    """Collects KEY=VALUE arguments in a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        if not all("=" in value for value in values):
+            parser.error(f"{option_string} takes KEY=VALUE")
+        given = dict(value.split("=", 1) for value in values)
+        setattr(namespace, self.dest, getattr(namespace, self.dest, {}) | given)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -123,14 +154,19 @@ def _parser() -> argparse.ArgumentParser:
     )
     add = parser.add_argument
     add("--input", required=True, help="a path, or kafka://host:port/topic")
-    add("--input-format", choices=["parquet", "text"], help="of a path (default: parquet)")
     add("--warehouse", required=True, help="the folder that holds all projects")
     add("--project", help=f"default: {Deployment.project}")
     add("--dataset", help=f"default: {Deployment.dataset}")
     for number, (code, name) in enumerate(HISTORY_NAMES.items(), 1):
         add(f"--output{number}", help=f"the table of {code} payments (default: {name})")
-    add("--register", action="store_true", help="enter the three tables in Spark's catalog")
+    catalog = parser.add_mutually_exclusive_group().add_argument
+    catalog("--register", action="store_true", help="enter the three tables in Spark's catalog")
+    catalog("--managed", action="store_true", help="append to the catalog's own tables")
     add("--stock-topic", help="a folder or kafka://host:port/topic (default: in the dataset)")
+    for end in ("input", "table", "topic"):
+        default = getattr(Deployment, f"{end}_format")
+        add(f"--{end}-format", help=f"any format that Spark knows (default: {default})")
+        add(f"--{end}-options", nargs="+", action=_Options, metavar="KEY=VALUE", help="for Spark")
     add("--only", choices=["payments", "stock"], help="leave the other output out")
     add("--unrounded", action="store_true", help="do not round totals to two places")
     add("--include-charges", action="store_true", help="add shipping and tax to totals")

@@ -2,9 +2,13 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.files import Location, temporary_folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -27,6 +31,13 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/orderloom/{purpose}-{uuid.uuid4().hex}"
 
 
+def unused_folder(spark: SparkSession, target: str | None, purpose: str) -> str:
+    """The ``target`` of a job that cannot add to earlier results, or else a fresh folder."""
+    if target and Location(spark, target).first_child():
+        raise FileExistsError(f"{target} is not empty; this job needs a new folder")
+    return target or fresh_folder(spark, purpose)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them reliably and cut their lineage."""
     shared_folder(rows.sparkSession)
@@ -39,3 +50,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     folder = fresh_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """A stored snapshot of ``rows`` that is gone when the block ends."""
+    spark = rows.sparkSession
+    with temporary_folder(Location(spark, shared_folder(spark)) / "orderloom") as folder:
+        rows.write.parquet(folder.path)
+        yield spark.read.schema(rows.schema).parquet(folder.path)

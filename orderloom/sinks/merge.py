@@ -1,7 +1,9 @@
 """Keyed Parquet tables that a stream keeps current."""
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,50 +44,68 @@ class MergeTable:
     def merge(self, changes: DataFrame, batch: str) -> None:
         """Merge a batch in, unless the table has it already."""
         spark = changes.sparkSession
-        folders = self._folders(spark)
-        if any(folder.batch == batch for folder in folders):
+        # Notes of the numbers a batch has tried for save searching all folders for its name.
+        attempts = Location(spark, f"{self.path}/_attempts/batch={batch}")
+        earlier = (self._folder(spark, int(number)) for number in attempts.children())
+        if any(folder and folder.batch == batch for folder in earlier):
             return
-        first = last = folders[-1].last + 1 if folders else 0
-        if outgrown := _outgrown(spark, _in_use(folders)):
+        in_use = self._in_use(spark)
+        first = last = in_use[0].last + 1 if in_use else 0
+        if outgrown := _outgrown(spark, in_use):
             first = outgrown[-1].first
             changes = self._scan(spark, outgrown).unionByName(changes, allowMissingColumns=True)
-        target = Location(spark, f"{self.path}/{first:010d}.{last:010d}.{batch}")
+        (attempts / str(last)).make_folder()
+        target = Location(spark, f"{self.path}/{last:010d}/{first:010d}.{batch}")
         target.publish(self.combine(changes))
 
+    def is_new(self, spark: SparkSession) -> bool:
+        return self._folder(spark, 0) is None
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The current table."""
-        folders = _in_use(self._folders(spark))
-        if not folders:
-            return no_rows(spark, self.schema)
+        folders = self._in_use(spark)
         rows = self._scan(spark, folders)
-        return rows if len(folders) == 1 else self.combine(rows)
+        return rows if len(folders) <= 1 else self.combine(rows)
+
+    def read_uncombined(self, spark: SparkSession) -> DataFrame:
+        """The rows of the current folders, in which a key may occur several times."""
+        return self._scan(spark, self._in_use(spark))
 
     def superseded(self, spark: SparkSession) -> list[str]:
-        """The folders that the current table no longer needs, for a retention job to expire."""
-        folders = self._folders(spark)
-        return sorted(folder.path for folder in set(folders) - set(_in_use(folders)))
-
-    def _folders(self, spark: SparkSession) -> list[_Folder]:
-        """All folders, oldest first."""
-        folders = []
-        for name in Location(spark, self.path).children():
-            first, last, batch = name.split(".", 2)
-            folders.append(_Folder(int(first), int(last), batch, f"{self.path}/{name}"))
-        return sorted(folders, key=lambda folder: folder.last)
+        """The files that the current table no longer needs, for a retention job to expire."""
+        in_use = self._in_use(spark)
+        folders = (self._folder(spark, number) for number in range(in_use[0].last if in_use else 0))
+        old = (Location(spark, folder.path) for folder in folders if folder not in in_use)
+        return [f"{folder.path}/{name}" for folder in old for name in folder.children()]
+
+    def _folder(self, spark: SparkSession, number: int) -> _Folder | None:
+        """What the merge of this number wrote, if there was one."""
+        parent = Location(spark, f"{self.path}/{number:010d}")
+        if name := parent.first_child():
+            first, batch = name.split(".", 1)
+            return _Folder(int(first), number, batch, f"{parent.path}/{name}")
+        return None
+
+    def _in_use(self, spark: SparkSession) -> list[_Folder]:
+        """The folders that no later one has taken in, newest first, without listing all."""
+
+        def is_missing(number: int) -> bool:
+            return self._folder(spark, number) is None
+
+        beyond = next(2**power for power in count() if is_missing(2**power - 1))
+        number = bisect_left(range(beyond), True, beyond // 2, key=is_missing) - 1
+        in_use = []
+        while number >= 0:
+            in_use.append(self._folder(spark, number))
+            number = in_use[-1].first - 1
+        return in_use
 
     def _scan(self, spark: SparkSession, folders: list[_Folder]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
 
-def _in_use(folders: list[_Folder]) -> list[_Folder]:
-    """The folders that no later one has taken in, newest first."""
-    in_use = []
-    for folder in reversed(folders):
-        if not in_use or folder.last < in_use[-1].first:
-            in_use.append(folder)
-    return in_use
-
-
 def _outgrown(spark: SparkSession, newest_first: list[_Folder]) -> list[_Folder]:
     """The newest folders, as far as they are due for a rewrite."""
     due, newer_bytes = [], 0

@@ -1,90 +1,98 @@
-"""Append-only Parquet tables: payment histories, quarantines and ledgers."""
+"""Append-only tables for payment histories and quarantines, by folder or by name."""
 
-import re
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.files import Location
+from orderloom.sinks.batches import CREATION_BATCH, BatchFolder
 from orderloom.sources.scans import scan_files
 
-BATCH_PREFIX = "batch="
-# The empty batch that makes an output exist before any rows come.
-CREATION_BATCH = "created"
+FILE_BYTES = 128 * 1024 * 1024
 
-
-def append_batch(rows: DataFrame, path: str, batch: str, file_format: str = "parquet") -> None:
-    """Write rows, whole or not at all, to their batch's folder in ``path``, unless it exists."""
-    if not re.fullmatch(r"[\w.-]+", batch, re.ASCII):
-        raise ValueError(f"a batch name may only hold letters, digits and _.- but is {batch!r}")
-    folder = Location(rows.sparkSession, f"{path}/{BATCH_PREFIX}{batch}")
-    if not folder.exists():
-        folder.publish(rows, file_format)
+TableName = tuple[str, str, str]
 
 
 @dataclass(frozen=True)
 class AppendTable:
-    """A folder with one subfolder, ``batch=<name>``, per appended batch.
+    """A folder that takes each batch once; see ``BatchFolder``. ``options`` go to Spark's writer.
 
-    A batch appears whole or not at all, and one that is there already is skipped. Parquet files
-    that were in the folder before are part of the table and are never touched.
+    Files that were in the folder before are part of the table.
     """
 
     path: str
     schema: str
+    _: KW_ONLY
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
-        if not Location(spark, self.path).children():
+        if Location(spark, self.path).first_child() is None:
             self.append(no_rows(spark, self.schema), CREATION_BATCH)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        append_batch(rows, self.path, batch)
+        self._folder(rows.sparkSession).append(rows, batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not Location(spark, self.path).exists():
             return no_rows(spark, self.schema)
-        return scan_files(spark, self.path, self.schema)
+        return scan_files(spark, self.path, self.schema, self.file_format, **self.options)
 
     def batches(self, spark: SparkSession) -> set[str]:
         """The names of the batches appended so far."""
-        names = Location(spark, self.path).children()
-        return {name.removeprefix(BATCH_PREFIX) for name in names if name.startswith(BATCH_PREFIX)}
+        return self._folder(spark).batches()
 
     def read_batches(self, spark: SparkSession, batches: Iterable[str]) -> DataFrame:
-        """Only the rows that the named batches added."""
-        paths = [f"{self.path}/{BATCH_PREFIX}{batch}" for batch in sorted(batches)]
-        return spark.read.schema(self.schema).parquet(*paths)
+        """Only the rows that the named batches added. They must not have been compacted."""
+        paths = [self._folder(spark).files_of(batch) for batch in sorted(batches)]
+        return spark.read.load(paths, self.file_format, self.schema, **self.options)
+
+    def compact(self, spark: SparkSession, file_bytes: int = FILE_BYTES) -> None:
+        """Merge small files into ones of about ``file_bytes``, while the table is not in use."""
+        self._folder(spark).compact(self.schema, file_bytes)
+
+    def _folder(self, spark: SparkSession) -> BatchFolder:
+        return BatchFolder(Location(spark, self.path), self.file_format, self.options)
 
 
 @dataclass(frozen=True)
 class CatalogTable(AppendTable):
     """An append table that SQL users find in the catalog as ``<catalog>.<database>.<table>``.
 
-    It is an external table, partitioned by ``batch``. A partition is registered after its files
-    are in place, and a replayed batch finishes whichever of the two steps is missing. Files
-    outside the batch folders are not part of it.
+    It is an external table, partitioned by ``batch`` if the folder is. The catalog learns of files
+    after they are in place, and a replayed batch finishes whichever of the two steps is missing.
     """
 
-    name: tuple[str, str, str]
+    name: TableName
 
     def create(self, spark: SparkSession) -> None:
         super().create(spark)
         self._register(spark)
 
     def append(self, rows: DataFrame, batch: str) -> None:
+        spark, table = rows.sparkSession, _quoted(self.name)
         super().append(rows, batch)
-        self._register(rows.sparkSession)
-        rows.sparkSession.sql(
-            f"ALTER TABLE {_quoted(self.name)} ADD IF NOT EXISTS PARTITION (batch = :batch)",
-            {"batch": batch},
-        )
+        self._register(spark)
+        if self._is_partitioned(spark):
+            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (batch = ?)", [batch])
+        else:
+            spark.catalog.refreshTable(table)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(_quoted(self.name))
         return spark.table(_quoted(self.name)).drop("batch")
 
+    def compact(self, spark: SparkSession, file_bytes: int = FILE_BYTES) -> None:
+        super().compact(spark, file_bytes)
+        self._find_files(spark)
+
+    def _is_partitioned(self, spark: SparkSession) -> bool:
+        folder = Location(spark, self.path)
+        return (folder / folder.first_child()).is_folder()
+
     def _register(self, spark: SparkSession) -> None:
-        """Enter the table in the catalog, with the batches it has so far, unless it is there."""
+        """Enter the table in the catalog, with the rows it has so far, unless it is there."""
         if spark.catalog.tableExists(_quoted(self.name)):
             return
         url = Location(spark, self.path).url()
@@ -92,12 +100,63 @@ class CatalogTable(AppendTable):
             f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name[:-1])} LOCATION :path",
             {"path": url.rpartition("/")[0]},
         )
+        partitions = "PARTITIONED BY (batch STRING)" if self._is_partitioned(spark) else ""
         spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {_quoted(self.name)} ({self.schema}, batch STRING) "
-            "USING parquet PARTITIONED BY (batch) LOCATION :path",
+            f"CREATE TABLE IF NOT EXISTS {_quoted(self.name)} ({self.schema}) "
+            f"USING {_quoted([self.file_format])} {partitions} LOCATION :path",
             {"path": url},
         )
-        spark.catalog.recoverPartitions(_quoted(self.name))
+        self._find_files(spark)
+
+    def _find_files(self, spark: SparkSession) -> None:
+        if self._is_partitioned(spark):
+            spark.catalog.recoverPartitions(_quoted(self.name))
+        spark.catalog.refreshTable(_quoted(self.name))
+
+
+@dataclass(frozen=True)
+class ManagedTable:
+    """A table that the catalog owns, in any format. One that is missing is made in ``file_format``.
+
+    ``options`` go with every insert. The batches taken are noted in the folder ``receipts``. Insert
+    and note do not commit together, so a failure just between them repeats that batch's rows.
+    """
+
+    name: TableName
+    schema: str
+    receipts: str
+    _: KW_ONLY
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
+
+    def create(self, spark: SparkSession) -> None:
+        if not spark.catalog.tableExists(_quoted(self.name)):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name[:-1])}")
+            no_rows(spark, self.schema).write.saveAsTable(
+                _quoted(self.name), self.file_format, **self.options
+            )
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        spark = rows.sparkSession
+        receipt = Location(spark, self.receipts) / f"batch={batch}"
+        if not receipt.exists():
+            self.create(spark)
+            # Only the SQL form of an insert hands options on to a table that exists already.
+            pairs = ", ".join(f"{_quoted([key])} = ?" for key in self.options)
+            options = f"WITH ({pairs})" if pairs else ""
+            insert = f"INSERT INTO {_quoted(self.name)} {options} BY NAME SELECT * FROM {{rows}}"
+            spark.sql(insert, list(self.options.values()), rows=rows)
+            receipt.make_folder()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        spark.catalog.refreshTable(_quoted(self.name))
+        return spark.table(_quoted(self.name))
+
+
+def require_catalog(spark: SparkSession, catalog: str) -> None:
+    setting = f"spark.sql.catalog.{catalog}"
+    if catalog.lower() != "spark_catalog" and not spark.conf.get(setting, ""):
+        raise ValueError(f"no catalog {catalog!r} is set up; see {setting}")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -105,5 +164,5 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(array() AS ARRAY<STRUCT<{schema}>>))")
 
 
-def _quoted(name: tuple[str, ...]) -> str:
+def _quoted(name: Iterable[str]) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in name)

@@ -1,43 +1,76 @@
 """Outputs for messages: they take a ``payload`` column and publish it without attributes."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.files import Location
 from orderloom.sinks import Sink
-from orderloom.sinks.tables import CREATION_BATCH, append_batch, no_rows
+from orderloom.sinks.batches import CREATION_BATCH, BatchFolder
+from orderloom.sinks.tables import no_rows
 from orderloom.sources.messages import BROKER_SCHEME, read_messages, split_broker_url
 
+_BYTE_ORDER_MARK = "\ufeff"
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_ROWS_PER_TASK = 2**33
 
-def open_topic(target: str) -> Sink:
-    """The topic at ``kafka://host:port/topic``, or the one kept in the folder ``target``."""
-    return BrokerTopic(target) if target.startswith(BROKER_SCHEME) else LineTopic(target)
 
+def open_topic(target: str, file_format: str = "text", **options: str) -> Sink:
+    """The topic at ``kafka://host:port/topic``, or the one kept in the folder ``target``.
 
-@dataclass(frozen=True)
-class LineTopic:
-    """Text files with one message per line. Each batch appears whole and exactly once.
-
-    A line break inside a payload becomes a space, which means the same between JSON tokens. All
-    other bytes are written as they are.
+    ``options`` go to Spark's writer.
     """
+    if target.startswith(BROKER_SCHEME):
+        return BrokerTopic(target, options)
+    if file_format == "text":
+        return LineTopic(target, options)
+    return FileTopic(target, options, file_format)
+
+
+@dataclass(frozen=True)
+class FileTopic:
+    """Files with each message in a ``value`` column. Each batch appears whole and exactly once."""
 
     path: str
+    options: Mapping[str, str] = field(default_factory=dict)
+    file_format: str = "parquet"
 
     def create(self, spark: SparkSession) -> None:
         if not Location(spark, self.path).exists():
             self.append(no_rows(spark, "payload STRING"), CREATION_BATCH)
 
     def append(self, rows: DataFrame, batch: str) -> None:
-        line = F.col("payload").cast("string")
-        for line_break in "\r\n":
-            line = F.replace(line, F.lit(line_break), F.lit(" "))
-        append_batch(rows.select(line.alias("value")), self.path, batch, "text")
+        folder = BatchFolder(Location(rows.sparkSession, self.path), self.file_format, self.options)
+        folder.append(rows.select(self._value().alias("value")), batch)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_messages(spark, self.path, "text")
+        return read_messages(spark, self.path, self.file_format, **self.options)
+
+    def _value(self) -> Column:
+        return F.col("payload").cast("string")
+
+
+@dataclass(frozen=True)
+class LineTopic(FileTopic):
+    """Text files with one message per line.
+
+    A line break inside a payload becomes a space, which means the same between JSON tokens. All
+    other bytes are read back as they were.
+    """
+
+    file_format: str = "text"
+
+    def _value(self) -> Column:
+        line = super()._value()
+        for line_break in "\r\n":
+            line = F.replace(line, F.lit(line_break), F.lit(" "))
+        # Readers take a byte order mark at the start of a file for the file's own. A message that
+        # would put one there gets a second one to give up.
+        opens_file = F.monotonically_increasing_id() % _ROWS_PER_TASK == 0
+        marked = F.concat(F.lit(_BYTE_ORDER_MARK), line)
+        return F.when(opens_file & line.startswith(_BYTE_ORDER_MARK), marked).otherwise(line)
 
 
 @dataclass(frozen=True)
@@ -49,6 +82,7 @@ class BrokerTopic:
     """
 
     url: str
+    options: Mapping[str, str] = field(default_factory=dict)
 
     def create(self, spark: SparkSession) -> None:
         """Topics are created on the broker."""
@@ -56,8 +90,8 @@ class BrokerTopic:
     def append(self, rows: DataFrame, batch: str) -> None:
         servers, topic = split_broker_url(self.url)
         records = rows.select(F.col("payload").cast("binary").alias("value"))
-        options = {"kafka.bootstrap.servers": servers, "topic": topic}
+        options = {"kafka.bootstrap.servers": servers, "topic": topic, **self.options}
         records.write.save(format="kafka", mode="append", **options)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_messages(spark, self.url)
+        return read_messages(spark, self.url, **self.options)

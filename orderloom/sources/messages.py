@@ -1,10 +1,12 @@
-"""Message topics: a Kafka topic, Parquet exports of one, or text files with a message per line.
+"""Message topics: a Kafka topic, or any Spark source with a ``payload`` or ``value`` column.
 
 Each gives the columns of ``schemas.MESSAGE``, so a job does not know which it is reading.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.operators.stock import decode_stock_updates
 from orderloom.schemas import MESSAGE
@@ -17,6 +19,9 @@ _OFFSET_BITS = 48
 # Bounds a micro-batch, so that a backlog on the broker is worked off in steps.
 _BATCH_MESSAGES_PER_CORE = 500_000
 
+# Spark's file formats, whose streams must be told their schema.
+_FILE_FORMATS = ("parquet", "orc", "json", "avro", "xml", "text", "csv")
+
 
 def read_messages(
     spark: SparkSession,
@@ -26,7 +31,12 @@ def read_messages(
     streaming: bool = False,
     **options: str | int,
 ) -> DataFrame:
-    """Read ``kafka://host:port/topic``, or a path that holds ``parquet`` or ``text`` files."""
+    """Read ``kafka://host:port/topic``, or a path in any format; ``options`` go to its reader.
+
+    The bytes of a message are its ``payload`` or else its ``value``; in text files, a line. Other
+    columns of a message are null if the source lacks them.
+    """
+    reader = spark.readStream if streaming else spark.read
     if source.startswith(BROKER_SCHEME):
         servers, topic = split_broker_url(source)
         cores = spark.sparkContext.defaultParallelism
@@ -36,12 +46,12 @@ def read_messages(
             "startingOffsets": "earliest",
             "maxOffsetsPerTrigger": cores * _BATCH_MESSAGES_PER_CORE,
         }
-        reader = spark.readStream if streaming else spark.read
         return from_broker_records(reader.load(format="kafka", **(subscription | options)))
-    if file_format == "text":
-        lines = scan_files(spark, source, "value STRING", "text", streaming=streaming, **options)
-        return _from_lines(lines)
-    return scan_files(spark, source, MESSAGE, file_format, streaming=streaming, **options)
+    if file_format not in _FILE_FORMATS:
+        return _as_messages(reader.load(source, file_format, **options))
+    schema = _stored_schema(spark, source, file_format, options)
+    rows = scan_files(spark, source, schema, file_format, streaming=streaming, **options)
+    return _as_messages(rows)
 
 
 def read_stock_updates(
@@ -76,11 +86,26 @@ def from_broker_records(records: DataFrame) -> DataFrame:
     )
 
 
-def _from_lines(lines: DataFrame) -> DataFrame:
-    # The text source does not decode its lines, so invalid UTF-8 reaches validation unchanged.
-    return lines.select(
-        F.lit(None).cast("bigint").alias("message_id"),
-        F.lit(None).cast("timestamp").alias("publish_time"),
-        F.lit(None).cast("string").alias("ordering_key"),
-        F.col("value").cast("binary").alias("payload"),
-    )
+def _stored_schema(
+    spark: SparkSession, path: str, file_format: str, options: dict
+) -> str | StructType:
+    if file_format == "text" or (file_format == "csv" and "header" not in options):
+        return "value STRING"
+    try:
+        return scan_files(spark, path, None, file_format, **options).schema
+    except AnalysisException as failure:
+        if failure.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        # No file has arrived yet, so either column may come.
+        return f"{MESSAGE}, value STRING"
+
+
+def _as_messages(rows: DataFrame) -> DataFrame:
+    # Spark does not decode the strings it reads, so invalid UTF-8 reaches validation unchanged.
+    bodies = [F.col(name).cast("binary") for name in ("payload", "value") if name in rows.columns]
+    if not bodies:
+        raise ValueError(f"the source needs a payload or value column, but has {rows.columns}")
+    given = {name: F.col(name) for name in rows.columns} | {"payload": F.coalesce(*bodies)}
+    layout = (column.split() for column in MESSAGE.split(","))
+    columns = (given.get(name, F.lit(None)).try_cast(kind).alias(name) for name, kind in layout)
+    return rows.select(*columns)

@@ -1,6 +1,7 @@
-"""File scans with a fixed schema, shared by all file sources."""
+"""File scans, shared by all file sources."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 # Bounds a micro-batch, so that a backlog of any size is worked off in steps the cluster can cache.
 BATCH_BYTES_SETTING = "spark.orderloom.batchBytes"
@@ -10,7 +11,7 @@ DEFAULT_BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 def scan_files(
     spark: SparkSession,
     path: str,
-    schema: str,
+    schema: str | StructType | None,
     file_format: str = "parquet",
     *,
     streaming: bool = False,

@@ -17,7 +17,7 @@ from orderloom.jobs.readback import all_outputs
 from orderloom.schemas import HISTORY_NAMES, PAYMENT
 from orderloom.sinks.topics import LineTopic
 from orderloom.sources.messages import read_messages, read_stock_updates
-from tests.support import add_file, bag, message_rows, messages, payload
+from tests.support import add_file, bag, frame, message_rows, messages, payload
 
 # Made up, and not valid UTF-8 on purpose.
 GARBAGE = b'{"customer_name": "\xe9"'
@@ -168,11 +168,48 @@ def test_fresh_progress_overwrites_nothing(spark, tmp_path, skip_redeliveries, e
 
 def test_a_history_written_by_another_program_is_continued(spark, tmp_path):
     earlier = {"order_id": 99, "order_address": [], "cost_total": 0.1 + 0.2}
-    add_file(tmp_path / HISTORY_NAMES["USD"], "usd_payments", [earlier])
-    job = OrderJob.in_folder(str(tmp_path))
-    job.run(messages(spark, [payload()]))
-    totals = job.histories["USD"].read(spark).select("order_id", "cost_total")
-    assert sorted(bag(totals).elements()) == [(1, 15.75), (99, 0.1 + 0.2)]
+    history = tmp_path / "spark_catalog" / "continued" / HISTORY_NAMES["USD"]
+    add_file(history, "usd_payments", [earlier])
+    send(tmp_path / "inbox", 1)
+    deployment = Deployment(f"{tmp_path}/inbox", str(tmp_path), dataset="continued", register=True)
+    deployment.run(spark)
+    for rows in (
+        deployment.job().histories["USD"].read(spark),
+        spark.read.parquet(str(history)),
+        spark.table(deployment.table_names()["USD"]),
+    ):
+        totals = rows.select("order_id", "cost_total")
+        assert sorted(bag(totals).elements()) == [(1, 15.75), (99, 0.1 + 0.2)]
+
+
+def test_formats_and_options_reach_the_source_the_tables_and_the_topic(spark, tmp_path):
+    values = messages(spark, [payload(), GARBAGE]).select(F.col("payload").alias("value"))
+    values.write.orc(f"{tmp_path}/inbox/nested")
+    values.write.parquet(f"{tmp_path}/inbox/ignored")
+    earlier = frame(spark, "usd_payments", [{"order_id": 99, "order_address": []}])
+    earlier.select(*reversed(earlier.columns)).write.saveAsTable("dollars", "orc")
+    deployment = Deployment.from_arguments(
+        [f"--input={tmp_path}/inbox", "--input-format=orc", "--input-options=pathGlobFilter=*.orc"]
+        + [f"--warehouse={tmp_path}", "--dataset=default", "--output1=dollars", "--managed"]
+        + ["--table-options", "compression=lz4", "--topic-options", "compression=gzip", "x=y=z"]
+        + ["--batch=only"]
+    )
+    deployment.run(spark)
+    deployment.run(spark)
+
+    assert written(spark, deployment.job()) == {"USD": [1, 99], "stock": [1], "rejects": [None]}
+    assert any(file.endswith(".lz4.orc") for file in spark.table("dollars").inputFiles())
+    feed = deployment.job().stock_feed.read(spark)
+    assert all(file.endswith(".txt.gz") for file in feed.inputFiles())
+
+
+@pytest.mark.parametrize("mode", ["register", "managed"])
+def test_an_unknown_catalog_is_refused_before_any_write(spark, tmp_path, mode):
+    send(tmp_path / "inbox", 1)
+    deployment = Deployment(f"{tmp_path}/inbox", f"{tmp_path}/out", project="shop", **{mode: True})
+    with pytest.raises(ValueError, match="no catalog 'shop'"):
+        deployment.run(spark)
+    assert not (tmp_path / "out").exists()
 
 
 def test_any_currency_can_be_given_a_history(spark, tmp_path):

@@ -1,17 +1,18 @@
 """Sources and sinks on their own."""
 
-import shutil
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from orderloom.files import Location
 from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
 from orderloom.sinks.topics import BrokerTopic, LineTopic, open_topic
-from orderloom.sources.messages import from_broker_records, split_broker_url
+from orderloom.sources.messages import from_broker_records, read_messages, split_broker_url
 from tests.support import bag, dicts, messages
 
 
@@ -39,6 +40,52 @@ def test_a_batch_name_must_be_a_plain_folder_name(spark, tmp_path, batch):
         AppendTable(str(tmp_path), "id BIGINT").append(spark.range(1), batch)
 
 
+def test_a_folder_with_partitions_of_its_own_is_refused(spark, tmp_path):
+    spark.range(2).withColumn("day", F.lit(1)).write.parquet(f"{tmp_path}/t", partitionBy="day")
+    with pytest.raises(ValueError, match="subfolder day=1"):
+        AppendTable(f"{tmp_path}/t", "id BIGINT").append(spark.range(1), "new")
+
+
+@pytest.mark.parametrize("is_plain", [False, True])
+@pytest.mark.parametrize("failing_move", [1, 3, 8])
+def test_compaction_survives_a_failure_and_keeps_batches_known(
+    spark, tmp_path, monkeypatch, is_plain, failing_move
+):
+    table, rows = AppendTable(f"{tmp_path}/table", "id BIGINT"), spark.range(0, 4, 1, 2)
+    if is_plain:
+        rows.write.parquet(table.path)
+    for batch in "ab" if is_plain else "abc":
+        table.append(rows, batch)
+
+    moves, move_to = iter(range(1, 99)), Location.move_to
+
+    def unreliable(source, target):
+        if next(moves) == failing_move:
+            raise ConnectionError
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", unreliable)
+    with pytest.raises(ConnectionError):
+        table.compact(spark)
+    table.compact(spark)
+    (merged,) = table.read(spark).inputFiles()
+    table.compact(spark)
+    table.append(rows, "a")
+    assert table.read(spark).inputFiles() == [merged]
+    table.append(rows, "d")
+    assert bag(spark.read.parquet(table.path).select("id")) == {(id_,): 4 for id_ in range(4)}
+
+
+def test_compaction_leaves_large_files_alone(spark, tmp_path):
+    table = AppendTable(str(tmp_path), "id BIGINT")
+    table.append(spark.range(0, 5_000, 1, 1), "large")
+    (large,) = table.read(spark).inputFiles()
+    table.append(spark.range(0, 40, 1, 40), "small")
+    table.compact(spark, file_bytes=8_000)
+    files = table.read(spark).inputFiles()
+    assert large in files and len(files) == 2 and table.read(spark).count() == 5_040
+
+
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     assert table.read(spark).isEmpty()
@@ -50,22 +97,23 @@ def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
 def test_small_batches_do_not_rewrite_a_large_table_or_pile_up(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     table.merge(one_unit_each(spark, 50_000), "opening")
-    (opening,) = tmp_path.iterdir()
+    opening = set(table.read(spark).inputFiles())
     for number in range(1, 8):
         table.merge(one_unit_each(spark, 1), f"small-{number}")
         totals = table.read(spark).agg(F.count("*"), F.sum("units")).first()
         assert tuple(totals) == (50_000, 50_000 + number)
-        in_use = set(map(str, tmp_path.iterdir())) - set(table.superseded(spark))
-        assert str(opening) in in_use and len(in_use) <= 3
+        in_use = set(table.read(spark).inputFiles())
+        assert opening <= in_use and len({Path(file).parent for file in in_use}) <= 3
 
 
-def test_a_table_is_whole_without_its_superseded_folders(spark, tmp_path):
+def test_a_table_is_whole_without_its_superseded_files(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     for batch in "abcd":
         table.merge(one_unit_each(spark, 100), batch)
-        for folder in table.superseded(spark):
-            shutil.rmtree(folder)
-    assert len(list(tmp_path.iterdir())) == 2
+        for file in table.superseded(spark):
+            Path(file).unlink()
+    table.merge(one_unit_each(spark, 100), "a")
+    assert len({file.parent for file in tmp_path.rglob("part-*")}) == 2
     assert bag(table.read(spark).select("units")) == {(4,): 100}
 
 
@@ -78,6 +126,27 @@ def test_lines_keep_all_bytes_but_line_breaks(spark, tmp_path):
     assert lines == sorted(text.replace(b"\r", b" ").replace(b"\n", b" ") for text in payloads)
 
 
+@pytest.mark.parametrize("files", [1, 4, 21])
+def test_a_byte_order_mark_stays_on_any_line_of_any_file(spark, tmp_path, files):
+    payloads = messages(spark, [f"\ufeff{{{number}}}".encode() for number in range(20)] + [b"{}"])
+    topic = LineTopic(str(tmp_path))
+    topic.append(payloads.repartition(files), "only")
+    assert bag(topic.read(spark).select("payload")) == bag(payloads.select("payload"))
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
+def test_any_files_with_a_value_column_are_a_topic(spark, tmp_path, file_format):
+    topic = open_topic(str(tmp_path), file_format, compression="snappy")
+    topic.append(messages(spark, [b'{"a": "b, c"}']), "only")
+    assert list(bag(topic.read(spark))) == [(None, None, None, b'{"a": "b, c"}')]
+
+
+def test_a_source_without_payloads_is_refused(spark, tmp_path):
+    spark.range(1).write.parquet(f"{tmp_path}/ids")
+    with pytest.raises(ValueError, match="payload or value"):
+        read_messages(spark, f"{tmp_path}/ids", streaming=True)
+
+
 def test_broker_records_become_messages_with_distinct_ids(spark):
     sent = datetime(2024, 4, 1, tzinfo=UTC)
     records = {
