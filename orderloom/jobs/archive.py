@@ -16,7 +16,9 @@ from orderloom.operators.validation import (
     quarantine_rows,
 )
 from orderloom.plans.lineage import checkpoint, fresh_folder
+from orderloom.plans.membership import not_in_history
 from orderloom.plans.parallelism import run_together
+from orderloom.plans.skew import HotKeys
 from orderloom.schemas import ARCHIVED_ORDER, ORDER_FIELDS, REJECT, REJECT_COLUMNS
 from orderloom.sinks.tables import AppendTable, no_rows
 from orderloom.sources.tables import read_table
@@ -37,19 +39,18 @@ class OrderArchive:
 
     def add_orders(self, orders: DataFrame) -> None:
         """Add the typed orders whose message the archive lacks."""
-        self._append(self._unseen(orders))
+        if (unseen := self._unseen(orders)) is not None:
+            self._append(checkpoint(unseen))
 
     def add_messages(self, messages: DataFrame) -> None:
         """Decode and add the raw messages that the archive lacks.
 
         Only new files are written, and only into the days that get rows. What is new is settled on
         ids alone before the archive changes, so a rerun or a retry adds just what is still missing,
-        and reads no payload if that is nothing.
+        and reads no payload if that is nothing. The archive's ids are scanned but not shuffled.
         """
-        new_ids = checkpoint(self._unseen(messages.select("message_id")))
-        if new_ids.isEmpty():
+        if (unseen := self._unseen(messages)) is None:
             return
-        unseen = messages.dropDuplicates(["message_id"]).join(new_ids, "message_id", "semi")
         new = checkpoint(_typed_or_malformed(unseen))
         writes = [
             lambda: self._append(accepted(new)),
@@ -57,12 +58,21 @@ class OrderArchive:
         ]
         run_together(messages.sparkSession, writes)
 
-    def _unseen(self, messages: DataFrame) -> DataFrame:
-        """One row for each message that is neither archived nor quarantined."""
+    def _unseen(self, messages: DataFrame) -> DataFrame | None:
+        """One row for each message that is neither archived nor quarantined, if there is any."""
         spark = messages.sparkSession
         archived, rejected = self.read(spark), self.quarantine.read(spark)
         known = archived.select("message_id").union(rejected.select("message_id"))
-        return messages.dropDuplicates(["message_id"]).join(known, "message_id", "anti")
+        ids = checkpoint(messages.select("message_id").distinct())
+        new_ids = checkpoint(not_in_history(ids, known, "message_id"))
+        if not (new := new_ids.count()):
+            return None
+        if new == ids.count():
+            return messages.dropDuplicates(["message_id"])
+        # The copies of a hot message must collapse first, or they would all meet in one task.
+        if HotKeys.of(messages, "message_id"):
+            messages = messages.dropDuplicates(["message_id"])
+        return messages.join(new_ids, "message_id", "semi").dropDuplicates(["message_id"])
 
     def _append(self, orders: DataFrame) -> None:
         partitions = {"publish_month": utc_month(), "publish_day": utc_day()}

@@ -1,4 +1,4 @@
-"""Upkeep of the append-only payment histories: filling gaps and removing repeats."""
+"""Upkeep of the append-only payment histories: filling gaps, removing repeats, merging files."""
 
 import uuid
 from collections.abc import Mapping
@@ -17,11 +17,11 @@ from orderloom.operators.routing import (
     union_by_currency,
 )
 from orderloom.operators.validation import accepted, validate_typed_orders
-from orderloom.plans.lineage import checkpoint, fresh_folder
+from orderloom.plans.lineage import checkpoint, fresh_folder, unused_folder
 from orderloom.plans.parallelism import run_together
 from orderloom.schemas import HISTORY_NAMES, PAYMENT
 from orderloom.sinks import OPENING_BATCH, Sink
-from orderloom.sinks.tables import AppendTable
+from orderloom.sinks.tables import FILE_BYTES, AppendTable
 from orderloom.sources.tables import read_histories, read_payments, read_table
 
 
@@ -38,6 +38,13 @@ def write_payments(
     run_together(next(iter(payments.values())).sparkSession, writes)
 
 
+def compact_histories(
+    spark: SparkSession, histories: Mapping[str, AppendTable], file_bytes: int = FILE_BYTES
+) -> None:
+    """Merge the small files that a stream has left. Stop it first; it resumes where it was."""
+    run_together(spark, [partial(table.compact, spark, file_bytes) for table in histories.values()])
+
+
 def backfill(archive: DataFrame, histories: Mapping[str, Sink]) -> None:
     """Append the latest payable version of each archived order that no history has.
 
@@ -92,8 +99,8 @@ def payment_history_deduplicate(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Write the histories without repeats to the new folder ``target``; return the kept rows."""
+    histories = history_tables(unused_folder(spark, target, "deduplicated"))
     kept = checkpoint(collapse_repeats(read_payments(spark, data_dir)))
     cleaned = route_payments(kept.withColumnRenamed("currency", "order_currency"))
-    histories = history_tables(target or fresh_folder(spark, "deduplicated"))
     write_payments(cleaned, histories, OPENING_BATCH)
     return flatten_address(kept)

@@ -16,7 +16,8 @@ from orderloom.plans.lineage import fresh_folder
 from orderloom.plans.parallelism import spread
 from orderloom.schemas import REJECT
 from orderloom.sinks.tables import AppendTable
-from orderloom.sources.tables import read_table
+from orderloom.sources.tables import stream_table
+from orderloom.streaming.runner import catch_up
 
 _RECOVERED = ("order_id", "order_currency", "customer_firstname", "customer_lastname", "cost_total")
 
@@ -29,11 +30,33 @@ def replay_rejects(rejects: DataFrame, job: OrderJob, batch: str) -> DataFrame:
 
     Returns the outcome for each message that had a repairable reason.
     """
-    messages = rejects.withColumnRenamed("reject_reason", "first_reason")
-    orders = repair_orders(decode_orders(messages))
-    job.write_decoded(orders, batch)
+    job.write_decoded(_repaired(rejects), batch)
+    return _outcomes(rejects, job)
 
-    repaired = orders.where(F.col("first_reason").isin(*REPAIRABLE))
+
+def reject_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Quarantine the invalid order messages, replay them, and report what was recovered.
+
+    Given the same target again, it replays only the messages that have arrived since, each once.
+    """
+    folder = target or fresh_folder(spark, "replay")
+    quarantine, job = AppendTable(f"{folder}/first_rejects", REJECT), OrderJob.in_folder(folder)
+
+    def write(messages: DataFrame, batch: str) -> None:
+        quarantine.append(quarantine_rows(validate_orders(decode_orders(spread(messages)))), batch)
+        job.write_decoded(_repaired(quarantine.read_batches(messages.sparkSession, [batch])), batch)
+
+    catch_up(stream_table(spark, data_dir, "order_messages"), write, f"{folder}/_progress")
+    job.create_outputs(spark)
+    return _outcomes(quarantine.read(spark), job)
+
+
+def _repaired(rejects: DataFrame) -> DataFrame:
+    return repair_orders(decode_orders(rejects.withColumnRenamed("reject_reason", "first_reason")))
+
+
+def _outcomes(rejects: DataFrame, job: OrderJob) -> DataFrame:
+    repaired = _repaired(rejects.where(F.col("reject_reason").isin(*REPAIRABLE)))
     checked = validate_orders(repaired, currencies=job.histories, stock=bool(job.stock_feed))
     is_recovered = F.isnull("reject_reason")
     return total_orders(split_names(checked)).select(
@@ -42,12 +65,3 @@ def replay_rejects(rejects: DataFrame, job: OrderJob, batch: str) -> DataFrame:
         "reject_reason",
         *(F.when(is_recovered, F.col(name)).alias(name) for name in _RECOVERED),
     )
-
-
-def reject_replay(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Quarantine the invalid order messages, replay them, and report what was recovered."""
-    folder = target or fresh_folder(spark, "replay")
-    messages = spread(read_table(spark, data_dir, "order_messages"))
-    quarantine = AppendTable(f"{folder}/first_rejects", REJECT)
-    quarantine.append(quarantine_rows(validate_orders(decode_orders(messages))), "validation")
-    return replay_rejects(quarantine.read(spark), OrderJob.in_folder(folder), "replay")

@@ -13,10 +13,16 @@ from orderloom.operators.enrichment import (
     structure_addresses,
     total_orders,
 )
-from orderloom.operators.routing import flatten_address, route_payments
+from orderloom.operators.routing import (
+    filter_currency,
+    flatten_address,
+    route_payments,
+    select_payments,
+)
 from orderloom.operators.stock import encode_stock_updates, extract_item_ids, select_items
 from orderloom.operators.validation import accepted, rejected, validate_typed_orders
-from orderloom.plans.lineage import fresh_folder
+from orderloom.plans.lineage import fresh_folder, unused_folder
+from orderloom.plans.parallelism import computed_once
 from orderloom.schemas import PAYMENT_COLUMNS
 from orderloom.sources.tables import read_table
 
@@ -73,8 +79,10 @@ def enriched_orders(spark: SparkSession, data_dir: str, target: str | None = Non
 def routed_payments(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The archive's payments, written to three histories in the new folder ``target``."""
     orders = accepted(validate_typed_orders(read_table(spark, data_dir, "order_archive")))
-    histories = history_tables(target or fresh_folder(spark, "routed"))
-    write_payments(route_payments(enrich_orders(orders)), histories, "archive")
+    histories = history_tables(unused_folder(spark, target, "routed"))
+    payments = select_payments(enrich_orders(filter_currency(orders, *histories)), "order_currency")
+    with computed_once(payments) as cached:
+        write_payments(route_payments(cached), histories, "archive")
     return recorded_payments(spark, histories)
 
 

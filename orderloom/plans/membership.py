@@ -28,5 +28,5 @@ def likely_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def not_in_history(batch: DataFrame, history: DataFrame, key: str) -> DataFrame:
-    """The rows of ``batch`` whose ``key`` is not in ``history``, which is scanned but not shuffled."""
+    """The rows of ``batch`` whose ``key`` is not in ``history``, which is not shuffled."""
     return batch.join(likely_among(history.select(key), batch, key).hint("merge"), key, "anti")

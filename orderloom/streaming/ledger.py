@@ -7,20 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.files import Location
-from orderloom.functions.times import utc_month
+from orderloom.plans.membership import not_in_history
 from orderloom.plans.parallelism import computed_once, run_together
+from orderloom.sinks.merge import MergeTable
 
 _ENTRY = "message_id BIGINT, instant BIGINT, batch STRING"
 
 
 @dataclass(frozen=True)
 class MessageLedger:
-    """The ids of the messages that a job has taken, stored by their month of publication.
+    """The ids of the messages that a job has taken, in a few folders that merge as they grow.
 
     Unlike ``dropDuplicates`` on a stream, this collapses copies before it shuffles them, so a
     message that is redelivered without end does not pile up in one task. It also outlives the
-    stream's saved progress.
+    stream's saved progress. What a batch shuffles follows its own size, not the ledger's.
     """
 
     path: str
@@ -33,41 +33,25 @@ class MessageLedger:
         A replayed batch ignores its own entries and so delivers the same rows again.
         """
         spark = messages.sparkSession
+        # Sorted files let a scan skip the row groups of other times; merging them needs no shuffle.
+        table = MergeTable(self.path, _ENTRY, lambda rows: rows.sortWithinPartitions("instant"))
+        instant = F.unix_micros("publish_time").alias("instant")
 
         def hand_over(rows: DataFrame) -> None:
             with computed_once(rows) as unseen:
                 run_together(spark, [partial(consumer, unseen) for consumer in consumers])
-                self._record(unseen, batch)
+                taken = unseen.select("message_id", instant, F.lit(batch).alias("batch"))
+                table.merge(taken, batch)
 
         # Messages without an id would all pass for copies of one.
         required = F.coalesce("message_id", F.raise_error("a ledger needs message ids"))
         distinct = messages.withColumn("message_id", required).dropDuplicates(["message_id"])
-        if not Location(spark, self.path).children():
+        if table.is_new(spark):
             hand_over(distinct)
             return
         with computed_once(distinct) as cached:
-            entries = self._entries_during(cached).where(F.col("batch") != batch)
-            # This way round, Spark can broadcast a small batch instead of shuffling the ledger.
-            redelivered = entries.join(cached, "message_id", "semi")
-            hand_over(cached.join(redelivered, "message_id", "anti"))
-
-    def _record(self, messages: DataFrame, batch: str) -> None:
-        entries = messages.select(
-            "message_id",
-            F.unix_micros("publish_time").alias("instant"),
-            F.lit(batch).alias("batch"),
-            utc_month().alias("month"),
-        )
-        entries.write.partitionBy("month").mode("append").parquet(self.path)
-
-    def _entries_during(self, messages: DataFrame) -> DataFrame:
-        """Copies share their publish time, so only the span of a batch has to be looked up."""
-        spark = messages.sparkSession
-        instant = F.unix_micros("publish_time")
-        first, last, months = messages.agg(
-            F.min(instant), F.max(instant), F.collect_set(utc_month().cast("string"))
-        ).first()
-        folders = (Location(spark, f"{self.path}/month={month}") for month in months)
-        paths = [folder.path for folder in folders if folder.exists()]
-        entries = spark.read.schema(_ENTRY).parquet(*paths)
-        return entries.where(F.col("instant").between(first, last))
+            # Copies share their publish time, so only the span of a batch has to be looked up.
+            first, last = cached.agg(F.min(instant), F.max(instant)).first()
+            in_span = F.col("instant").between(first, last) | F.isnull("instant")
+            entries = table.read_uncombined(spark).where(in_span & (F.col("batch") != batch))
+            hand_over(not_in_history(cached, entries, "message_id"))
