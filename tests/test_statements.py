@@ -36,6 +36,7 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
         ("order_job_stream", "order_messages"),
         ("order_job_broker_to_warehouse", "order_messages"),
         ("payment_history_upsert", "order_messages"),
+        ("reject_replay", "order_messages"),
         ("order_archive_load", "order_messages"),
         ("stock_feed_readback", "stock_messages"),
         ("stock_levels_merge", "stock_messages"),
