@@ -58,29 +58,48 @@ def pagerank(members: DataFrame, iterations: int = 20, damping: float = 0.85) ->
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """``item`` and the number of other items it shares a group with, as ``neighbours``.
 
-    The members of an item's largest group are counted by that group's size, without being listed.
-    Its other groups add only who is not among those. For that, each group becomes a sparse bitmap
-    of item ids in words of 64, and an item's words are merged before they are shuffled.
+    The members of an item's largest group, its home, are counted by that group's size without being
+    listed. Its other groups add only who is not among those. For that, each group becomes a sparse
+    bitmap in words of 64 items, and an item's words are merged before they are shuffled.
     """
-    largest = F.max_by("group", F.struct("crowd", "group"))
-    homes = members.groupBy("item").agg(largest.alias("home"), F.max("crowd").alias("met"))
-    placed = HotKeys.of(members, "item").join(members, homes.drop("met"), "item")
-
-    bit = F.expr("shiftleft(1L, CAST(item & 63 AS INT))")
-    by_word = members.groupBy("group", "crowd", F.shiftright("item", 6).alias("word"))
-    words = by_word.agg(F.bit_or(bit).alias("bits"))
+    homes, words, visits = group_visits(members)
     home_words = words.selectExpr("group AS home", "word", "bits AS home_bits")
     met_away = (
-        join_within_groups(placed.where("group != home"), words)
-        .groupBy("item", "home", "word")
+        visits.groupBy("item", "home", "word")
         .agg(F.bit_or("bits").alias("bits"))
         .join(home_words, ["home", "word"], "left")
         .selectExpr("item", "bit_count(bits & ~coalesce(home_bits, 0)) AS met")
     )
-    with_itself = met_away.unionByName(homes.drop("home")).groupBy("item")
+    with_itself = met_away.unionByName(homes.select("item", "met")).groupBy("item")
     return with_itself.agg((F.sum("met") - 1).alias("neighbours"))
 
 
+def group_visits(members: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each item's home, the words of each group, and those that each item meets away from home.
+
+    Equal groups count as one. Items are numbered within their home, so the words of a large group
+    are full whatever its ids are.
+    """
+    baskets = members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    baskets = baskets.groupBy("items").agg(F.min("group").alias("group"))
+    layout = "group", "explode(items) AS item", "size(items) AS crowd"
+    members = checkpoint(baskets.selectExpr(*layout))
+
+    largest = F.max_by("group", F.struct("crowd", "group"))
+    homes = members.groupBy("item").agg(largest.alias("home"), F.max("crowd").alias("met"))
+    number = F.row_number().over(Window.partitionBy("home").orderBy("item"))
+    homes = homes.withColumn("number", number)
+    placed = checkpoint(HotKeys.of(members, "item").join(members, homes, "item"))
+
+    word = F.struct("home", F.shiftright("number", 6).alias("part")).alias("word")
+    bits = F.bit_or(F.expr("shiftleft(1L, number & 63)")).alias("bits")
+    words = placed.groupBy("group", word).agg(bits)
+    words = words.withColumn("crowd", F.count("*").over(Window.partitionBy("group")))
+    sizes = words.select("group", "crowd").distinct()
+    away = placed.where("group != home").select("group", "item", "home").join(sizes, "group")
+    return placed.where("group = home"), words, join_within_groups(away, words)
+
+
 def _attach_by_item(members: DataFrame, item_count: int) -> Callable[[DataFrame], DataFrame]:
     """A join with one row per item. For a small catalogue the members are never shuffled again."""
     if item_count <= MOST_BROADCAST_SCORES:

@@ -1,6 +1,6 @@
 """Connected components by randomised contraction (after Bögeholz, Brand and Todor, 2020)."""
 
-import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 
-# A task works on this many Arrow batches at a time: a million edges with Spark's defaults.
-BATCHES_PER_CHUNK = 100
+# A task works on about this many edges at a time.
+EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,16 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     merges = []
     edges = checkpoint(_simplified(edges))
-    while not edges.isEmpty():
-        roots = checkpoint(_roots(edges, seed=len(merges)))
-        merges.append(roots)
+    while (count := edges.count()) > EDGES_PER_CHUNK:
+        roots = _roots(edges.coalesce(math.ceil(count / EDGES_PER_CHUNK)), seed=len(merges))
+        merges.append(checkpoint(roots))
         for end in ("a", "b"):
-            edges = _follow(edges, end, roots)
+            edges = _follow(edges, end, merges[-1])
         edges = checkpoint(_simplified(edges))
-    if not merges:
-        return edges.toDF("vertex", "root")
+    # What is left fits one chunk, which settles it.
+    labels = checkpoint(_roots(edges.coalesce(1), seed=len(merges)))
     # Going from the smallest table of merges back to the largest joins each of them only once.
-    labels = merges.pop()
     while merges:
         labels = _follow(merges.pop(), "root", labels)
     return labels
@@ -59,7 +58,7 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
 
     vertex_type = edges.schema["a"].dataType.simpleString()
     proposals = edges.select("a", "b", priority("a"), priority("b")).mapInArrow(
-        _local_contraction(BATCHES_PER_CHUNK), f"vertex {vertex_type}, root {vertex_type}"
+        _local_contraction(EDGES_PER_CHUNK), f"vertex {vertex_type}, root {vertex_type}"
     )
     lowest = F.min_by("root", F.struct(priority("root"), "root"))
     return proposals.groupBy("vertex").agg(lowest.alias("root"))
@@ -68,8 +67,14 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
 def _local_contraction(chunk_size: int) -> Callable[[Iterator], Iterator]:
     """Build the task function. Being a closure, it travels by value: workers need not import us."""
 
+    def next_chunk(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
+        chunk = []
+        while sum(map(len, chunk)) < chunk_size and (batch := next(batches, None)) is not None:
+            chunk.append(batch)
+        return chunk
+
     def propose_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        while chunk := list(itertools.islice(batches, chunk_size)):
+        while chunk := next_chunk(batches):
             # Number the vertices of the chunk from 0, lowest priority first.
             a, b, priority_a, priority_b = pa.Table.from_batches(chunk).columns
             ends = pa.concat_arrays(a.chunks + b.chunks).dictionary_encode()

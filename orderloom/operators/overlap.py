@@ -6,12 +6,9 @@ one of them is not among its t - 1 largest, so it need not be paired up in those
 only looked up afterwards, for the pairs that can still qualify.
 """
 
-from fractions import Fraction
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.numbers import ceil_share
 from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 
@@ -23,43 +20,27 @@ BLOCK = 64
 _PAIR = ("item_a", "item_b", "size_a", "size_b")
 
 
-def overlapping_pairs(
-    members: DataFrame,
-    *,
-    min_shared: int = 1,
-    min_similarity: Fraction = Fraction(0),
-    min_size: int = 1,
-) -> DataFrame:
-    """All pairs that reach ``min_shared`` common groups and the Jaccard index ``min_similarity``.
+def overlapping_pairs(members: DataFrame, *, min_shared: int = 1) -> DataFrame:
+    """All pairs that have at least ``min_shared`` groups in common.
 
     ``members`` has one row per ``group`` and ``item``, with the group's size in ``crowd``, and is
-    read several times. Only items in at least ``min_size`` groups are considered.
+    read several times.
 
     Returns ``item_a`` < ``item_b``, their numbers of groups ``size_a`` and ``size_b``, and the
     number of groups ``shared``.
     """
-    min_size = max(min_size, min_shared)
-
-    def needed(size_a: Column, size_b: Column | int) -> Column:
-        for_similarity = ceil_share(size_a + size_b, min_similarity / (1 + min_similarity))
-        return F.greatest(for_similarity, F.lit(min_shared))
-
-    size = F.col("size")
-    with_any_partner = F.greatest(needed(size, min_size), ceil_share(size, min_similarity))
-    for_this_pair = needed(F.col("size_a"), F.col("size_b"))
-
     hot = HotKeys.of(members, "item")
-    profiles = _profiles(members, with_any_partner).where(size >= min_size)
+    profiles = _profiles(members, min_shared).where(F.col("size") >= min_shared)
     profiled = checkpoint(hot.join(members, profiles, "item"))
     is_paired = F.col("crowd") <= F.col("limit")
 
     met = _count_meetings(profiled.where(is_paired))
-    candidates = checkpoint(met.where(F.col("shared") + F.col("skipped") >= for_this_pair))
+    candidates = checkpoint(met.where(F.col("shared") + F.col("skipped") >= min_shared))
     settled = candidates.where("skipped = 0").drop("skipped")
     completed = _add_skipped_groups(
         candidates.where("skipped > 0").drop("skipped"), profiled.where(~is_paired), profiled, hot
     )
-    return _in_id_order(settled.unionByName(completed).where(F.col("shared") >= for_this_pair))
+    return in_id_order(settled.unionByName(completed).where(F.col("shared") >= min_shared))
 
 
 def join_within_groups(visitors: DataFrame, members: DataFrame) -> DataFrame:
@@ -74,7 +55,7 @@ def join_within_groups(visitors: DataFrame, members: DataFrame) -> DataFrame:
     return repeated.join(dealt.hint("merge"), ["group", "block"]).drop("block")
 
 
-def _profiles(members: DataFrame, needed: Column) -> DataFrame:
+def _profiles(members: DataFrame, needed: int) -> DataFrame:
     """Decide in which of its groups each item is paired up, given the shared groups ``needed``.
 
     Per item: ``size`` is its number of groups, ``limit`` the largest crowd it is paired up in, and
@@ -116,7 +97,7 @@ def _add_skipped_groups(
     return pairs.unionByName(found).groupBy(*_PAIR).agg(F.sum("shared").alias("shared"))
 
 
-def _in_id_order(pairs: DataFrame) -> DataFrame:
+def in_id_order(pairs: DataFrame) -> DataFrame:
     is_swapped = F.col("item_a") > F.col("item_b")
     opposite = {"item_a": "item_b", "item_b": "item_a", "size_a": "size_b", "size_b": "size_a"}
     return pairs.withColumns(

@@ -2,18 +2,22 @@
 
 In a large group only texts with a common signature are compared. Cut the shorter text into eight
 pieces: two edits leave six of them intact, and a signature is the text without two pieces. The
-longer text looks for these six wherever the two edits can have moved them. No pair is missed, and
-a text has the same number of signatures whatever its length.
+longer text looks for these six wherever the two edits can have moved them. No pair is missed, and a
+text has the same number of signatures whatever its length. Where too many texts share a signature,
+their two differing pieces are signed again in the same way.
 """
 
 import json
 from collections.abc import Iterable
-from itertools import combinations, product
+from functools import reduce
+from itertools import combinations, pairwise, product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from orderloom.operators.overlap import join_within_groups
+from orderloom.plans.lineage import checkpoint
 from orderloom.plans.skew import HotKeys
 
 MAX_EDITS = 2
@@ -36,14 +40,9 @@ def near_pairs(texts: DataFrame) -> DataFrame:
 
     ``texts`` is read several times.
     """
-    sizes = texts.groupBy("group").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    crowded = HotKeys.of(texts, "group").join(texts, sizes, "group")
-    shorter = _with_signatures(crowded, _UNEDITED).withColumnRenamed("text", "shorter")
-    longer = _with_signatures(crowded, _EDITED).withColumnRenamed("text", "longer")
-
     each_once = F.struct(F.length("shorter"), "shorter") < F.struct(F.length("longer"), "longer")
     return (
-        shorter.join(longer, ["signature", "group"])
+        candidate_pairs(texts)
         .where(each_once)
         .select(
             "group",
@@ -56,22 +55,58 @@ def near_pairs(texts: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(texts: DataFrame) -> DataFrame:
+    """``group``, and two texts that share a bucket there as the ``shorter`` and the ``longer``.
+
+    ``rest`` is the part of a text in which the members of its bucket may still differ.
+    """
+    start = texts.select(
+        F.struct("group", F.lit(0).cast("bigint").alias("signature")).alias("bucket"),
+        "text",
+        F.col("text").alias("rest"),
+        F.lit(True).alias("divisible"),
+    )
+    is_large = (F.col("crowd") > SMALL_GROUP) & F.col("divisible")
+    shorter, longer, found = start, start, []
+    while True:
+        crowds = checkpoint(shorter.groupBy("bucket").agg(F.count("*").alias("crowd")))
+        hot = HotKeys.of(longer, "bucket")
+        shorter, longer = (
+            checkpoint(hot.join(side, crowds.hint("merge"), "bucket")) for side in (shorter, longer)
+        )
+        sides = (
+            rows.where(~is_large).selectExpr("bucket AS group", "crowd", f"text AS {role}")
+            for rows, role in ((longer, "longer"), (shorter, "shorter"))
+        )
+        found.append(join_within_groups(*sides).select("group.group", "shorter", "longer"))
+        if shorter.where(is_large).isEmpty():
+            return reduce(DataFrame.union, found)
+        shorter = _with_signatures(shorter.where(is_large), _UNEDITED)
+        longer = _with_signatures(longer.where(is_large), _EDITED)
+
+
 def _with_signatures(texts: DataFrame, edits: Iterable[tuple[int, int]]) -> DataFrame:
-    """One row per text and signature. In a small group all texts have the same single one."""
-    cuts = F.when(F.col("crowd") > SMALL_GROUP, _cuts(edits))
-    cut = texts.select("group", "text", F.inline_outer(cuts))
-    first, second, length = F.col("first"), F.col("second"), F.col("unedited_length")
+    """Move each text into a bucket per signature of its rest; the two pieces are the new rest."""
+    first, second, shift, growth = map(F.col, _CUT.names)
+    length = F.length("rest") - growth
 
     def start(piece: Column) -> Column:
         return (length * piece / PIECES).cast("int")
 
-    head = F.left("text", start(first))
-    between = start(second) - start(first + 1)
-    middle = F.substr("text", start(first + 1) + F.col("shift") + 1, between)
-    tail = F.substr("text", start(second + 1) + F.col("growth") + 1)
-    signature = F.xxhash64("group", length, first, second, head, middle, tail)
-    measured = cut.withColumn("unedited_length", F.length("text") - F.col("growth"))
-    return measured.select(signature.alias("signature"), "group", "text")
+    def between(begin: Column, end: Column) -> Column:
+        return F.substr("rest", begin + 1, end - begin)
+
+    bounds = [F.lit(0), start(first), start(first + 1) + shift, start(second) + shift]
+    bounds += [start(second + 1) + growth, F.length("rest")]
+    head, first_piece, middle, second_piece, tail = starmap(between, pairwise(bounds))
+    signature = F.xxhash64("bucket", length, first, second, head, middle, tail)
+    return texts.select("*", F.inline(_cuts(edits))).select(
+        F.col("bucket").withField("signature", signature).alias("bucket"),
+        "text",
+        F.concat(first_piece, second_piece).alias("rest"),
+        # Texts that differ only in two single characters are all near each other.
+        (length > PIECES).alias("divisible"),
+    )
 
 
 def _cuts(edits: Iterable[tuple[int, int]]) -> Column:

@@ -10,6 +10,7 @@ from orderloom.operators.baskets import basket_members, baskets_of, customer_mem
 from orderloom.operators.centrality import neighbour_counts, pagerank
 from orderloom.operators.item_sets import frequent_sets
 from orderloom.operators.overlap import overlapping_pairs
+from orderloom.operators.similar_sets import similar_pairs
 from orderloom.plans.lineage import checkpoint
 from orderloom.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def approx_similar_items(
     """
     bought = checkpoint(purchases(read_table(spark, data_dir, "order_archive")))
     members = checkpoint(customer_members(bought))
-    pairs = overlapping_pairs(members, min_similarity=min_similarity, min_size=min_buyers)
+    pairs = similar_pairs(members, min_similarity, min_buyers)
     shared = F.col("shared")
     return pairs.select(
         "item_a",

@@ -5,19 +5,21 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from itertools import combinations
 from math import ceil
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderloom.operators import centrality, components
+from orderloom.operators import centrality, components, similar_sets, similar_text
 from orderloom.operators.centrality import neighbour_counts
 from orderloom.operators.components import connected_components
 from orderloom.operators.item_sets import frequent_sets
 from orderloom.operators.ordered import with_neighbours, with_running_totals
 from orderloom.operators.overlap import overlapping_pairs
 from orderloom.operators.quantiles import with_currency_quantiles
+from orderloom.operators.similar_sets import similar_pairs
 from orderloom.operators.similar_text import near_pairs
 from orderloom.plans.skew import HotKeys
 from tests import brute_force
@@ -87,26 +89,44 @@ def test_quantiles_are_exact(spark, band_bits):
     assert bag(found) == expected
 
 
-@pytest.mark.parametrize(
-    "min_shared, min_similarity, min_size",
-    [(1, Fraction(0), 1), (3, Fraction(0), 1), (1, Fraction(2, 5), 5), (2, Fraction(3, 4), 1)],
-)
-def test_overlapping_pairs_are_all_found(strained, min_shared, min_similarity, min_size):
+def overlaps() -> tuple[list[set], list[tuple]]:
+    """Groups of very different sizes, and every pair of items with its sizes and shared groups."""
     rng = random.Random(3)
     sizes = [150, 150, 140, 70, 40, 33, 32] + [rng.randrange(1, 6) for _ in range(90)]
     groups = [{0, *rng.sample(range(160), size)} for size in sizes]
     size = Counter(item for group in groups for item in group)
     shared = Counter(pair for group in groups for pair in combinations(sorted(group), 2))
-    expected = [
-        (a, b, size[a], size[b], both)
-        for (a, b), both in shared.items()
-        if both >= min_shared
-        and Fraction(both, size[a] + size[b] - both) >= min_similarity
-        and min(size[a], size[b]) >= min_size
-    ]
-    limits = {"min_shared": min_shared, "min_similarity": min_similarity, "min_size": min_size}
-    assert expected
-    assert bag(overlapping_pairs(members_of(strained, groups), **limits)) == Counter(expected)
+    return groups, [(a, b, size[a], size[b], both) for (a, b), both in shared.items()]
+
+
+@pytest.mark.parametrize("min_shared", [1, 3])
+def test_overlapping_pairs_are_all_found(strained, min_shared):
+    groups, pairs = overlaps()
+    found = overlapping_pairs(members_of(strained, groups), min_shared=min_shared)
+    assert bag(found) == Counter(pair for pair in pairs if pair[-1] >= min_shared) != {}
+
+
+@pytest.mark.parametrize("min_similarity, min_size", [(Fraction(2, 5), 5), (Fraction(3, 4), 1)])
+def test_similar_pairs_are_all_found(strained, min_similarity, min_size):
+    groups, pairs = overlaps()
+    expected = Counter(
+        (a, b, size_a, size_b, both)
+        for a, b, size_a, size_b, both in pairs
+        if Fraction(both, size_a + size_b - both) >= min_similarity
+        and min(size_a, size_b) >= min_size
+    )
+    found = similar_pairs(members_of(strained, groups), min_similarity, min_size)
+    assert bag(found) == expected != {}
+
+
+def test_wholesalers_of_equal_size_are_not_paired_up(spark):
+    # Five customers buy all 2,000 items, and each item has six buyers of its own.
+    buyers = spark.range(2_000).selectExpr("id AS item", "explode(sequence(0, 10)) AS n")
+    members = buyers.selectExpr(
+        "if(n < 5, -1 - n, 11 * item + n) AS group", "item", "if(n < 5, 2000, 1) AS crowd"
+    )
+    candidates = similar_sets.candidate_pairs(members, Fraction(2, 5), 5, HotKeys({}, 0))
+    assert candidates.isEmpty()
 
 
 def test_giant_groups_are_not_paired_up(spark):
@@ -134,13 +154,21 @@ def test_frequent_sets_beside_a_basket_of_thousands_of_frequent_items(spark):
 
 
 def test_neighbours_in_a_giant_group_are_counted_without_listing_them(spark):
-    # These ids are too far apart to share a word, so listing would take ten billion rows.
+    # Listing them would take ten billion rows.
     giant = spark.range(100_000).selectExpr("-1L AS group", "64 * id AS item", "100000 AS crowd")
     small = table(spark, "group item crowd", [(1, 0, 3), (1, 64, 3), (1, 5, 3)])
     counts = neighbour_counts(giant.union(small))
     assert bag(counts.select("neighbours")) == {(99_999,): 99_998, (100_000,): 2, (2,): 1}
 
 
+@pytest.mark.parametrize("changed, most_rows", [(0, 0), (1, 3_000 * 48)])
+def test_a_large_order_sent_again_costs_little_whatever_its_ids(spark, changed, most_rows):
+    ids = range(0, 3_000_000, 1_000)
+    members = members_of(spark, [set(ids), set(ids[changed:])])
+    assert centrality.group_visits(members)[-1].count() <= most_rows
+    assert bag(neighbour_counts(members).select("neighbours")) == {(2_999,): 3_000}
+
+
 def test_a_catalogue_too_large_to_broadcast_is_ranked_the_same(strained, monkeypatch):
     rng = random.Random(6)
     groups = [{0, *rng.sample(range(90), size)} for size in [60, 50, *[2] * 40]] + [{99}]
@@ -173,13 +201,36 @@ def test_near_texts_are_all_found_in_small_and_large_groups(strained):
     assert bag(near_pairs(table(strained, "group text", rows))) == Counter(expected)
 
 
+def test_names_with_a_long_common_part_are_signed_again(strained):
+    rng = random.Random(8)
+    middles = {"".join(rng.choices("abc", k=rng.randrange(4, 8))) for _ in range(600)}
+    name = "Northern Trading {} Company of the Far West".format
+    expected = [
+        ("depot", *sorted([name(a), name(b)]), distance)
+        for a, b in combinations(middles, 2)
+        if (distance := edit_distance(a, b)) <= 2
+    ]
+    rows = [("depot", name(middle)) for middle in middles]
+    assert bag(near_pairs(table(strained, "group text", rows))) == Counter(expected)
+
+
+def test_candidates_among_such_names_grow_about_linearly(spark):
+    def candidates(count: int) -> int:
+        rng = random.Random(count)
+        ends = {"".join(rng.choices(ascii_lowercase, k=7)) for _ in range(count)}
+        rows = [("depot", f"Northern Trading Company {end}") for end in ends]
+        return similar_text.candidate_pairs(table(spark, "group text", rows)).count()
+
+    assert candidates(2_000) < 2.2 * candidates(1_000)
+
+
 def test_components_of_a_graph_that_no_task_sees_whole(strained, monkeypatch):
     rng = random.Random(5)
     edges = [(link, link + 1) for link in range(600)]
     edges += [(1_000, leaf) for leaf in range(1_001, 1_400)]
     edges += [(rng.randrange(2_000, 2_500), rng.randrange(2_000, 2_500)) for _ in range(250)]
     edges = [edge for edge in edges if edge[0] != edge[1]]
-    monkeypatch.setattr(components, "BATCHES_PER_CHUNK", 2)
+    monkeypatch.setattr(components, "EDGES_PER_CHUNK", 60)
     with settings(strained, {"spark.sql.execution.arrow.maxRecordsPerBatch": "30"}):
         labels = connected_components(table(strained, "a b", edges)).collect()
 
