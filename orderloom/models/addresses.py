@@ -31,6 +31,8 @@ STAYING_COST = 3 * SCORE_UNIT
 _PATTERN_SYMBOLS = {r"\p{Lu}{2,}": "U", r"\p{Lu}?[\p{L}\p{M}&&\P{Lu}]+": "w", r"\d+": "9"}
 
 _FIELDS = range(len(ADDRESS_FIELDS))
+# An address may be whole, or lack the zip, the state and zip, all after the street, or its start.
+_WRITTEN_FIELDS = (range(5), range(4), range(3), range(2), range(1, 5), range(2, 5))
 _PATHS = "array<struct<score: bigint, ends: array<int>>>"
 
 
@@ -38,12 +40,18 @@ def learn_word_features(addresses: DataFrame) -> DataFrame:
     """Per ``feature``, a column for each field with the score of a word belonging to it.
 
     ``addresses`` holds distinct texts in ``order_address``. Only those are used for which the
-    comma rules fill all five fields.
+    comma rules fill all five fields, each also with fields left out as customers leave them out.
     """
     sizes = [F.array_size(F.col("by_rule")[field]) for field in _FIELDS]
     is_complete = (F.col("shape") == THREE_PART) & (F.least(*sizes) > 0)
     complete = _with_rule_fields(addresses).where(is_complete)
-    examples = _word_features(_with_words(complete), "by_rule")
+
+    def with_only(kept: range) -> Column:
+        return F.array(*(F.col("by_rule")[one] if one in kept else F.array() for one in _FIELDS))
+
+    copies = complete.select(F.explode(F.array(*map(with_only, _WRITTEN_FIELDS))).alias("by_rule"))
+    copies = copies.withColumn("order_address", F.array_join(F.flatten("by_rule"), " "))
+    examples = _word_features(_with_words(copies), "by_rule")
     label = sum((F.col("at") >= end).cast("int") for end in accumulate(sizes))
 
     def score(field: int) -> Column:

@@ -19,9 +19,6 @@ from orderloom.sources.tables import read_table
 
 ASPECTS = ("basket", "total", "address", "ip")
 
-# Amounts and counts are binned by powers of two, up to this one.
-_LAST_DOUBLING = 40
-
 
 def bin_orders(orders: DataFrame) -> DataFrame:
     """Per message and aspect, a struct of the ``bin`` and the ``peers`` it is compared with.
@@ -51,7 +48,8 @@ def bin_orders(orders: DataFrame) -> DataFrame:
 def score_orders(binned: DataFrame) -> DataFrame:
     """Replace the bins by a score per aspect, their sum, and the aspect that adds most to it.
 
-    ``binned`` is read twice. There are at most some 20,000 bins, which bounds the broadcasts.
+    ``binned`` is read twice. A double has 2,051 bins and a count 33, so an aspect has fewer than
+    300,000, which bounds the broadcasts.
     """
     cells = binned.unpivot([], list(ASPECTS), "aspect", "cell").groupBy("aspect", "cell").count()
     commonest = F.max("count").over(Window.partitionBy("aspect", "cell.peers"))
@@ -83,7 +81,7 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _doublings(value: Column) -> Column:
     """0 for 0, 1 up to 1, 2 up to 3, 3 up to 7 and so on, with the value's sign; null for null."""
-    steps = F.least(F.ceil(F.log2(F.abs(value) + 1)), F.lit(_LAST_DOUBLING))
+    steps = F.ceil(F.log2(F.abs(value) + 1))
     return F.when(value < 0, -steps).when(value >= 0, steps)
 
 

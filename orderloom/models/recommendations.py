@@ -1,33 +1,38 @@
 """Recommending items that a customer has not bought yet, beyond the best sellers.
 
-The model is a Markov chain over items: each item leads to those that were put into a basket right
-before or after it. Every item a customer has bought votes for where it leads. Ties, and customers
-with too few votes, go by popularity.
-
-Training costs two rows per basket item, however large the basket, and no customer is ever scored
-against the whole catalogue.
+Implicit ALS (Hu, Koren and Volinsky, 2008) learns a vector for every customer and item from all
+purchases, at one row each. Items with vectors of a similar direction stand on one shelf, the most
+typical first. A customer looks at the front of the shelves nearest to their taste, and of one more
+that holds all items by popularity, so nobody is scored against the whole catalogue.
 """
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import published_before
 from orderloom.models import TRAINING_END
-from orderloom.operators.baskets import baskets_of, purchases
+from orderloom.operators.baskets import purchases
 from orderloom.operators.ordered import top_per_group, with_running_totals
 from orderloom.plans.lineage import checkpoint
+from orderloom.plans.parallelism import tasks_for
 from orderloom.plans.skew import HotKeys
+from orderloom.sinks.tables import no_rows
 from orderloom.sources.tables import read_table
 
 BEST_SELLERS = 20
+FACTORS = 48
 
-# A less likely step is taken for chance. It follows that no item has more than 100 links.
-MIN_PROBABILITY = 0.01
-# Every item counts as having this many more steps, to nowhere, which damps rare items.
-DAMPING_STEPS = 5
-
+SHELVES_PER_CUSTOMER = 4
+# The directions of the shelves are fitted on at most this many items; all items are then shelved.
+SHELF_SAMPLE = 16_384
+_ITEMS_PER_SHELF = 16
+_POPULAR_SHELF = -1
 # The offers to a customer with very many purchases are made by several tasks, this many each.
 _OFFERS_PER_BLOCK = 10_000
 
@@ -36,20 +41,26 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """``count`` new items for each customer with a purchase, or all that are left for them."""
     bought = checkpoint(purchases(orders))
     ranks = checkpoint(_popularity_ranks(bought))
-    # An item's link to itself marks it as owned.
-    itself = ranks.withColumns({"votes": F.lit(0), "owned": F.lit(True)})
-    links = _bought_with(orders, ranks).unionByName(itself).where(F.col("rank") > BEST_SELLERS)
-    voted = HotKeys.of(bought, "item").join(bought, links, "item").drop("item")
-    popular = _popular_offers(bought, count)
+    if ranks.count() <= BEST_SELLERS:
+        return no_rows(orders.sparkSession, "customer_name STRING, choice INT, item_id BIGINT")
+    customers, items = _factors(bought, ranks)
+    items = checkpoint(items.where(F.col("rank") > BEST_SELLERS))
+    directions = _shelf_directions(items)
+
+    offers = _offers(customers, directions, count)
+    spot = ["shelf", "place"]
+    products = F.zip_with("taste", "traits", lambda a, b: a * b)
+    # Rounding keeps the last bits of the factors from deciding between equally good items.
+    score = F.round(F.aggregate(products, F.lit(0.0), lambda total, one: total + one), 6)
     candidates = (
-        voted.unionByName(popular)
-        .groupBy("customer_name", "rank")
-        .agg(F.sum("votes").alias("votes"), F.bool_or("owned").alias("owned"))
-        .where("NOT owned")
+        HotKeys.of(offers, *spot)
+        .join(offers, _shelved(items, directions), spot)
+        .groupBy("customer_name", "item")
+        .agg(F.max(score).alias("score"), F.min("rank").alias("rank"))
+        .join(bought, ["customer_name", "item"], "anti")
     )
-    best = top_per_group(candidates, ["customer_name"], [F.desc("votes"), "rank"], count, "choice")
-    named = HotKeys.of(popular, "rank").join(best, ranks, "rank")
-    return named.select("customer_name", "choice", F.col("item").alias("item_id"))
+    best = top_per_group(candidates, ["customer_name"], [F.desc("score"), "rank"], count, "choice")
+    return best.select("customer_name", "choice", F.col("item").alias("item_id"))
 
 
 def item_recommendations(
@@ -68,45 +79,76 @@ def _popularity_ranks(bought: DataFrame) -> DataFrame:
     return ranked.select("item", "rank")
 
 
-def _bought_with(orders: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Links from an ``item`` to the ``rank`` of another, and the ``votes`` which that one gets.
+def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Customers with their ``taste`` and ``purchases``, and items with their ``traits``.
 
-    Votes are whole millionths, so that their sum does not depend on the order of addition.
+    ALS numbers customers in 32 bits, so the few whose names hash alike share a taste.
     """
-    placed = baskets_of(orders).select("items", F.posexplode("items").alias("at", "item"))
-    beside = F.array(*(F.get("items", F.col("at") + step) for step in (-1, 1)))
-    steps = checkpoint(
-        placed.select("item", F.explode(beside).alias("other"))
-        .where(F.isnotnull("other"))
-        .groupBy("item", "other")
-        .count()
-    )
-    totals = steps.groupBy("item").agg((F.sum("count") + DAMPING_STEPS).alias("total"))
-    probability = F.col("count") / F.col("total")
-    # Every step has its reverse, so the same items are hot at both ends.
-    hot = HotKeys.of(steps, "item")
-    likely = (
-        hot.join(steps, totals, "item")
-        .where(probability >= MIN_PROBABILITY)
-        .select("item", "other", (probability * 1_000_000).cast("bigint").alias("votes"))
-    )
-    ranked = ranks.select(F.col("item").alias("other"), "rank", F.lit(False).alias("owned"))
-    return hot.join(likely, ranked, "other").drop("other")
-
-
-def _popular_offers(bought: DataFrame, count: int) -> DataFrame:
-    """Offers without votes, which fill any list that the votes leave short.
-
-    Of the first n + ``count`` ranks after the best sellers, a customer with n purchases lacks at
-    least ``count``. Ranks beyond the catalogue come last in a list and then find no item.
+    number = F.hash("customer_name").alias("id")
+    ratings = HotKeys.of(bought, "item").join(bought, ranks, "item").select(number, "rank")
+    blocks = tasks_for(bought.sparkSession, 4 * bought.count())
+    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=20, regParam=1.0, maxIter=8, seed=1)
+    als = als.setUserCol("id").setItemCol("rank").setNumBlocks(blocks)
+    ordered = ratings.repartition(blocks, "id").sortWithinPartitions("id", "rank")
+    model = als.fit(ordered.withColumn("rating", F.lit(1.0)))
+
+    customers = bought.groupBy("customer_name").agg(F.count("*").alias("purchases"), number)
+    customers = customers.join(model.userFactors.toDF("id", "taste"), "id").drop("id")
+    return customers, ranks.join(model.itemFactors.toDF("rank", "traits"), "rank")
+
+
+def _shelf_directions(items: DataFrame) -> np.ndarray:
+    """Unit vectors from spherical k-means."""
+
+    def units(vectors: np.ndarray) -> np.ndarray:
+        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)
+
+    sample = items.orderBy(F.xxhash64("item")).limit(SHELF_SAMPLE).toArrow()
+    points = units(sample["traits"].combine_chunks().flatten().to_numpy().reshape(-1, FACTORS))
+    directions = points[: math.ceil(len(points) / _ITEMS_PER_SHELF)]
+    for _ in range(8):
+        sums = np.zeros_like(directions)
+        np.add.at(sums, (points @ directions.T).argmax(axis=1), points)
+        directions = units(sums[sums.any(axis=1)]) if sums.any() else directions
+    return directions
+
+
+def _nearest_shelves(vector: str, directions: np.ndarray, count: int) -> Column:
+    @F.arrow_udf("array<int>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        away = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ -directions.T
+        best = np.argsort(away, axis=1, kind="stable")[:, :count]
+        return pa.array(list(best), pa.list_(pa.int32()))
+
+    return nearest(vector)
+
+
+def _shelved(items: DataFrame, directions: np.ndarray) -> DataFrame:
+    """Each item with its ``shelf`` and its ``place`` there from 1, and again by popularity."""
+    strength = F.aggregate("traits", F.lit(0.0), lambda total, one: total + one * one)
+    own = {
+        "shelf": _nearest_shelves("traits", directions, 1)[0],
+        "weakness": -F.round(strength, 6),
+        "one": F.lit(1),
+    }
+    placed = checkpoint(items.withColumns(own))
+    hot = HotKeys.of(placed, "shelf")
+    placed = with_running_totals(placed, ["shelf"], ["weakness", "rank"], {"place": "one"}, hot)
+    popular = {"shelf": F.lit(_POPULAR_SHELF), "place": F.col("rank") - BEST_SELLERS}
+    return placed.drop("weakness", "one").unionByName(items.withColumns(popular))
+
+
+def _offers(customers: DataFrame, directions: np.ndarray, count: int) -> DataFrame:
+    """Each ``shelf`` and ``place`` that a customer looks at.
+
+    Of the first n + ``count`` items of a shelf, a customer with n purchases lacks at least
+    ``count``. Places beyond the end of a shelf find no item.
     """
-    last = (F.count("*") + (BEST_SELLERS + count)).alias("last")
-    starts = F.sequence(F.lit(BEST_SELLERS + 1), "last", F.lit(_OFFERS_PER_BLOCK))
-    blocks = bought.groupBy("customer_name").agg(last).withColumn("start", F.explode(starts))
-    offered = F.sequence("start", F.least(F.col("start") + (_OFFERS_PER_BLOCK - 1), "last"))
-    return blocks.repartition("customer_name", "start").select(
-        "customer_name",
-        F.explode(offered).alias("rank"),
-        F.lit(0).alias("votes"),
-        F.lit(False).alias("owned"),
-    )
+    nearest = _nearest_shelves("taste", directions, SHELVES_PER_CUSTOMER)
+    visiting = checkpoint(customers.withColumn("shelves", F.array_append(nearest, _POPULAR_SHELF)))
+    last = F.col("purchases") + count
+    starts = F.sequence(F.lit(1), last, F.lit(_OFFERS_PER_BLOCK))
+    blocks = visiting.withColumn("start", F.explode(starts)).repartition("customer_name", "start")
+    places = F.sequence("start", F.least(F.col("start") + (_OFFERS_PER_BLOCK - 1), last))
+    visits = blocks.withColumn("shelf", F.explode("shelves"))
+    return visits.select("customer_name", "taste", "shelf", F.explode(places).alias("place"))

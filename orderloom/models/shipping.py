@@ -5,6 +5,7 @@ through all the medians of the currency. Medians ignore the odd free or mistyped
 line covers basket sizes that training saw rarely or never.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,8 +20,6 @@ from orderloom.sources.tables import read_table
 
 # The line counts as this many orders against those seen for a basket size.
 LINE_WEIGHT = 10
-# Charges beyond this are no evidence; that also keeps out those that are not finite.
-GREATEST_CHARGE = 1e12
 
 
 def learn_tariff(orders: DataFrame) -> DataFrame:
@@ -28,7 +27,7 @@ def learn_tariff(orders: DataFrame) -> DataFrame:
     # Steps of a tenth of a percent keep the distinct values, which the median holds, few.
     level = F.rint(F.log1p(F.greatest("cost_shipping", F.lit(0.0))) * 1000)
     return (
-        orders.where(F.col("cost_shipping") < GREATEST_CHARGE)
+        orders.where(F.abs("cost_shipping") < math.inf)
         .groupBy("currency", "units")
         .agg(F.count("*").alias("orders"), F.expm1(F.median(level) / 1000).alias("median"))
     )

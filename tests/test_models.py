@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from datetime import date, timedelta
-from itertools import product
+from itertools import chain, islice, product
 from statistics import mean, median
 
 import numpy as np
@@ -16,14 +16,15 @@ from orderloom.models.addresses import learn_word_features, learned_address_pars
 from orderloom.models.anomalies import order_anomaly_scores
 from orderloom.models.currency import missing_currency_model
 from orderloom.models.demand import daily_demand, forecast_demand, item_demand_forecast
-from orderloom.models.recommendations import item_recommendations
+from orderloom.models.recommendations import item_recommendations, recommend
 from orderloom.models.segments import customer_segments
 from orderloom.models.shipping import shipping_cost_model
 from orderloom.operators.stock import readable_updates
+from orderloom.plans.lineage import checkpoint
 from orderloom.schemas import ADDRESS_FIELDS, ROUTED_CURRENCIES
 from orderloom.sources.tables import read_table
 from tests.brute_force import basket_of
-from tests.support import archived, bag, dicts, items, stored_messages, write_tables
+from tests.support import archived, bag, dicts, frame, items, stored_messages, write_tables
 
 # Minutes from the tests' default time back to well before the end of training.
 EARLY = -200 * 24 * 60
@@ -176,6 +177,31 @@ def test_recommendations_hit_twice_as_often_as_popular_items(spark, sample_dir,
     assert checked_recommendations(spark, changed)[0] == recommended
 
 
+@pytest.mark.parametrize("customers", [500, 1_500])
+def test_recommendations_find_wide_taste_groups_at_any_size(spark, customers):
+    rng = np.random.default_rng(customers)
+    baskets = {
+        (customer, number): customer % 5 * 300 + rng.choice(300, 12, replace=False)
+        for customer, number in product(range(customers), range(7))
+    }
+    orders = [
+        archived(7 * customer + number, customer_name=str(customer), order_items=items(*basket))
+        for (customer, number), basket in baskets.items()
+        if number < 6
+    ]
+    owned = defaultdict(set)
+    for order in orders:
+        owned[int(order["customer_name"])] |= basket_of(order)
+    popular = [item for item, _ in Counter(chain(*owned.values())).most_common()[20:]]
+    popular_hits = sum(
+        item in baskets[customer, 6]
+        for customer, own in owned.items()
+        for item in islice((item for item in popular if item not in own), 10)
+    )
+    offers = recommend(frame(spark, "order_archive", orders)).collect()
+    assert sum(item in baskets[int(name), 6] for name, _, item in offers) >= 3 * popular_hits > 0
+
+
 def test_recommendations_on_awkward_rows(strained, awkward_dir):
     assert checked_recommendations(strained, awkward_dir)[0]
 
@@ -223,21 +249,19 @@ def test_a_steady_week_is_forecast_to_repeat(spark, week, history_days):
     assert found == pytest.approx([item * units for item in (1, 3) for units in week * 2])
 
 
-def test_held_out_addresses_are_recovered_without_their_commas(spark, sample_dir):
+def test_held_out_addresses_are_recovered_without_commas_or_last_fields(spark, sample_dir):
     def as_table(texts):
         return spark.createDataFrame(pa.table({"order_address": list(texts)}))
 
     texts = sorted({order["order_address"] for order in stored_messages(sample_dir)} - {None})
     regular = r"(\d+) (\S[^,\n]*\S), (\S[^,\n]*\S), ([A-Z]{2}) ([-\dA-Z]+(?: \d[A-Z]+)?)"
-    held_out = {
-        text.replace(",", ""): match.groups()
-        for text in texts[::4]
-        if (match := re.fullmatch(regular, text))
-    }
-    model = learn_word_features(as_table(set(texts) - set(texts[::4])))
-    rows = parse_addresses(as_table(held_out), model).collect()
-    assert len(rows) == len(held_out) > 100
-    assert mean(row[1:] == held_out[row.order_address] for row in rows) >= 0.95
+    held_out = [match.groups() for text in texts[::4] if (match := re.fullmatch(regular, text))]
+    model = checkpoint(learn_word_features(as_table(set(texts) - set(texts[::4]))))
+    for written, accuracy in [(5, 0.95), (4, 0.9), (3, 0.9)]:
+        cut = {" ".join(one[:written]): one[:written] + (None,) * (5 - written) for one in held_out}
+        rows = parse_addresses(as_table(cut), model).collect()
+        assert len(rows) == len(cut) > 100
+        assert mean(row[1:] == cut[row.order_address] for row in rows) >= accuracy
 
 
 def test_the_parser_corrects_the_comma_rules(strained, tmp_path):
