@@ -57,7 +57,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents; each writes a new folder of its name in ``target``.
+    """Apply the stages to the folder's documents; each writes a new folder in ``target``.
 
     All but the last stage return the columns they were given. The operators say what becomes of
     nulls, ties and repeated rows; no documents give no pieces.
