@@ -59,7 +59,7 @@ class Vocabulary:
         return encode_in_chunks(text, partial(_prefix_encoder, self._source))
 
     def encode_with_library(self, text: Column) -> Column:
-        """The same ids from the tokenizers library's own merging, for files without a normaliser."""
+        """The same ids from the tokenizers library's merging, for files without a normaliser."""
         if self._spec["normalizer"] or self._spec["model"]["end_of_word_suffix"]:
             raise ValueError("the tokens of this vocabulary do not spell the text byte for byte")
         return encode_in_chunks(text, partial(_library_encoder, self._source))
@@ -110,12 +110,13 @@ def _load(source: str) -> Tokenizer:
 def _byte_symbols() -> list[str]:
     """The character that stands for each byte: itself if it is visible, else one from U+0100 on."""
     spare = map(chr, range(256, 512))
-    return [one if one.isprintable() and one != " " else next(spare) for one in map(chr, range(256))]
+    latin = map(chr, range(256))
+    return [one if one.isprintable() and one != " " else next(spare) for one in latin]
 
 
 def _is_plain_byte_bpe(spec: dict) -> bool:
     model = spec["model"]
-    variations = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
+    variations = list(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
     for token in spec["added_tokens"]:
         variations += [token[name] for name in ("single_word", "lstrip", "rstrip", "normalized")]
         variations.append(set(token["content"]) & set(" \t\n\r.,"))

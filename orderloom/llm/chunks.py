@@ -95,4 +95,5 @@ def _encode_texts(texts: pa.Array, encode: ChunkEncoder) -> pa.ListArray:
 
     chunks = binary_array(data, cuts).dictionary_encode()
     ids = encode(chunks.dictionary).take(chunks.indices)
-    return list_array(ids.flatten(), np.diff(ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]))
+    ids_before_text = ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)]
+    return list_array(ids.flatten(), np.diff(ids_before_text))

@@ -28,8 +28,9 @@ def exact_duplicates(
     """Group the texts that are identical once every run of ASCII white space is one space.
 
     Returns a row per input row: ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``,
-    ``kept``, the ``text_sha256`` of the normalised text, and the ``row_key``. Each of the ``rounds``
-    merges ``fan_in`` runs at once, and a fully merged run has about ``run_length`` entries.
+    ``kept``, the ``text_sha256`` of the normalised text, and the ``row_key``. Each of the
+    ``rounds`` merges ``fan_in`` runs at once, and a fully merged run has about ``run_length``
+    entries.
 
     Exactly one row of a group is kept, even if ids tie or whole rows repeat: one with the smallest
     id, where a null id comes after all others. Null and empty texts form one group. Texts of any
@@ -87,7 +88,8 @@ def _leaf_runs(members: DataFrame, lanes: int, ranges: int) -> DataFrame:
 def _merged(runs: Column) -> Column:
     """Merge sorted runs into one, with the smallest keeper and the total size of each text.
 
-    Spark sorts arrays of structs by merging the ordered stretches it finds, which here are the runs.
+    Spark sorts arrays of structs by merging the ordered stretches it finds, which here are the
+    runs.
     """
 
     def collapsed(entries: Column) -> Column:

@@ -46,7 +46,7 @@ class Merges:
         return tokens[::-1]
 
     def _stay_apart(self, left: int, right: int, until: int) -> bool:
-        """Whether no merge before rank ``until`` joins the end of one token to the start of another.
+        """Whether no merge before rank ``until`` reaches across the border of two tokens.
 
         Undoes the merges of the two, latest first, and looks at each pair that meets at the border.
         """

@@ -60,8 +60,8 @@ class PermutationIndex:
     ) -> "PermutationIndex":
         """Index every row, and tune the radius to find the share ``recall`` of ``k`` neighbours.
 
-        At most ``pivots`` distinct vectors become pivots, and ``tuning_rows`` serve as trial queries.
-        A vector is ``posted`` under that many pivots, and a query has ``asked`` that many.
+        At most ``pivots`` distinct vectors become pivots, and ``tuning_rows`` serve as trial
+        queries. A vector is ``posted`` under that many pivots, and a query has ``asked`` that many.
         """
         lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
         dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
@@ -72,8 +72,8 @@ class PermutationIndex:
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
 
         asked, posted = min(asked, len(directions)), min(posted, asked, len(directions))
-        entries = usable.withColumn("nearest", _nearest_pivots(directions, posted))
-        index = cls(stored(entries, "index"), directions, parts_for(count, shard_rows), posted, asked)
+        entries = stored(usable.withColumn("nearest", _nearest_pivots(directions, posted)), "index")
+        index = cls(entries, directions, parts_for(count, shard_rows), posted, asked)
 
         trials = distinct.orderBy(F.xxhash64("vec_id"), "vector").limit(tuning_rows)
         true = index.exact(trials.withColumnRenamed("vector", "embedding"), k)
@@ -126,7 +126,7 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
         "CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
     )
     is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
-    rows = rows.where(F.col("vec_id").isNotNull() & is_finite & F.exists("vector", lambda x: x != 0))
+    rows = rows.where(F.isnotnull("vec_id") & is_finite & F.exists("vector", lambda x: x != 0))
     return rows.where(F.size("vector") == dimension) if dimension else rows
 
 
@@ -157,8 +157,8 @@ def _orders(rows: pa.Table) -> np.ndarray:
 def _inverted_files(orders: np.ndarray, pivots: int) -> Callable[[np.ndarray], np.ndarray]:
     """Gives the footrule distance from a query's order to every row's, as a share of the largest.
 
-    A pivot that one order lacks counts as standing just after the query's last (Fagin et al., 2003).
-    So only the rows in the query's inverted files are nearer than the largest distance.
+    A pivot that one order lacks counts as standing just after the query's last (Fagin et al.,
+    2003). So only the rows in the query's inverted files are nearer than the largest distance.
     """
     postings = np.argsort(orders.ravel(), kind="stable")
     rows, places = np.divmod(postings, orders.shape[1])
@@ -187,7 +187,8 @@ def _search_shard(
         vectors = _matrix(entries["vector"].combine_chunks(), dimension)
         norms = np.linalg.norm(vectors, axis=1)
         targets = _matrix(queries["vector"].combine_chunks(), dimension)
-        for query_id, target, order in zip(numpy_column(queries, "vec_id"), targets, _orders(queries)):
+        query_ids = numpy_column(queries, "vec_id")
+        for query_id, target, order in zip(query_ids, targets, _orders(queries)):
             distances = np.where(ids == query_id, np.inf, footrule(order))
             kth = np.partition(distances, k - 1)[k - 1] if len(ids) >= k else 1.0
             near = np.flatnonzero(distances <= min(max(radius, kth), 1.0))

@@ -32,11 +32,11 @@ def pack_documents(
 ) -> DataFrame:
     """Encode each text, add ``end_id``, and place the ids in sequences of at most ``capacity``.
 
-    Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of the
-    document, its ``sequence_id`` and ``offset`` there, its ``ids``, and ``ids_crc32``, the checksum
-    of these as little-endian 32-bit numbers. Each id lies in one piece, and a sequence has no gaps.
-    A group has about ``group_bytes`` of text. The result follows from the rows and the ``seed``, not
-    from their order or partitioning.
+    Returns a row per piece: ``doc_id``, its ``start`` and ``length`` among the ``doc_tokens`` of
+    the document, its ``sequence_id`` and ``offset`` there, its ``ids``, and ``ids_crc32``, the
+    checksum of these as little-endian 32-bit numbers. Each id lies in one piece, and a sequence has
+    no gaps. A group has about ``group_bytes`` of text. The result follows from the rows and the
+    ``seed``, not from their order or partitioning.
 
     A null or empty text is the end id alone. Rows with null or repeated ids, and repeated rows, are
     each packed. Pieces of equal length are placed in order of id. Other columns are ignored, and no

@@ -73,15 +73,16 @@ class PiiDetector:
         kinds, truth, log_odds = kinds[held], truth[held], trees.log_odds(features[held])
         slope, shift = _platt_scaling(log_odds, truth)
         chances = sigmoid(slope * log_odds + shift)
-        cuts = {one: _threshold(chances[kinds == one], truth[kinds == one], precision) for one in KINDS}
-        return cls(trees, slope, shift, {kind: cut for kind, cut in cuts.items() if cut})
+        cuts = (_threshold(chances[kinds == one], truth[kinds == one], precision) for one in KINDS)
+        return cls(trees, slope, shift, {kind: cut for kind, cut in zip(KINDS, cuts) if cut})
 
     def spans(self, text: Column) -> Column:
         """The spans of personal data in a text, by start and longest first.
 
         Each has ``kind``, ``start``, ``end`` (code points, end exclusive), whether a rule made it
-        ``certain``, and a ``probability``. All certain spans are listed, and the selected candidates
-        that lie in no other span. Null and empty texts have none, and long texts are read whole.
+        ``certain``, and a ``probability``. All certain spans are listed, and the selected
+        candidates that lie in no other span. Null and empty texts have none, and long texts are
+        read whole.
         """
 
         def weighed(span: Column) -> Column:
@@ -102,7 +103,7 @@ class PiiDetector:
         return searched.otherwise(F.array()).cast(_SPANS)
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Replace the spans in ``text`` by tags like ``<EMAIL>``, and keep an ``n_chars`` column true.
+        """Replace the spans in ``text`` by tags like ``<EMAIL>``, and keep ``n_chars`` true.
 
         Each row is treated on its own, whatever its id and however often it repeats. Rows without
         spans, null texts among them, and all other columns stay as they are; no rows give no rows.

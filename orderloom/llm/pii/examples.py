@@ -26,7 +26,7 @@ _PERSONAL = {
         *("!##.###.####", "0! ## ## ## ##", "0!# #### ####", "0!##/######", "(0!#) #### ####"),
     ),
     "ssn": ("1##-!#-####", "4##-!#-####", "5##-#!-####"),
-    "iban": ("DE??##################", "ES?? #### #### #### #### ####", "GB?? WEST #### #### #### ##"),
+    "iban": ("DE??" + "#" * 18, "ES??" + " ####" * 5, "GB?? WEST #### #### #### ##"),
 }
 # These are personal only where a word announces them.
 _AMBIGUOUS = {
@@ -40,17 +40,18 @@ _HARMLESS = (
     *("1#########", "17###########", "1###############", "978-#-###-#####-#", "978##########"),
     *("~" * 40, "~" * 18, "~~~~~~~~-~~~~-####-####-############", "!#########*", "*_##########"),
     *("*@#.#.#", "*@*", "*@!x", "dead::beef", "a::b", "::", "#:#:#", "9##.3##.#.##", "!# !# !# !#"),
-    *("AB## #### ####", "XY##############", "#.################", "!#####-###", "!######", "!#######"),
+    *("AB## #### ####", "XY##############", "#." + "#" * 16, "!#####-###", "!######", "!#######"),
 )
 _SYLLABLES = ("an", "ber", "co", "de", "el", "ing", "ka", "lo", "mi", "ne", "or", "ra", "st", "the")
 
 
 def annotated_examples(spark: SparkSession, count: int = 12_000, seed: int = 0) -> DataFrame:
-    """Sentences as ``text``, each with its true ``spans``: one, or none around a harmless number."""
+    """Sentences as ``text``, each with its true ``spans``: one, or none if it is harmless."""
     draw = random.Random(seed)
     span = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32()})
     schema = pa.schema({"text": pa.string(), "spans": pa.list_(span)})
-    return spark.createDataFrame(pa.Table.from_pylist([_example(draw) for _ in range(count)], schema))
+    rows = [_example(draw) for _ in range(count)]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, schema))
 
 
 def _example(draw: random.Random) -> dict:
@@ -80,7 +81,8 @@ def _word(draw: random.Random) -> str:
 
 def _filled(form: str, draw: random.Random) -> str:
     symbols = {"#": string.digits, "!": string.digits[2:], "~": string.hexdigits[:16]}
-    value = "".join(_word(draw) if one == "*" else draw.choice(symbols.get(one, one)) for one in form)
+    parts = (_word(draw) if one == "*" else draw.choice(symbols.get(one, one)) for one in form)
+    value = "".join(parts)
     if value.endswith("="):
         digits = [int(one) for one in reversed(value) if one.isdigit()]
         total = sum(sum(divmod(digit * (2 - place % 2), 10)) for place, digit in enumerate(digits))

@@ -18,18 +18,23 @@ from orderloom.llm.pii.patterns import (
 # The usual ways to write each kind.
 _TYPICAL = {
     "email": r"(?:\.|[\])] ?)\p{L}{2,12}$",
-    "ip": r"^(?:[0-9]+(?:\.|\[\.\])){3}|^\p{XDigit}{4}:(?:.*:)?:.*\p{XDigit}$|^\p{XDigit}{4}(?::\p{XDigit}+){7}$",
+    "ip": (
+        r"^(?:[0-9]+(?:\.|\[\.\])){3}"
+        r"|^\p{XDigit}{4}:(?:.*:)?:.*\p{XDigit}$|^\p{XDigit}{4}(?::\p{XDigit}+){7}$"
+    ),
     "card": r"^[3-6][0-9]{3}([ .-]?)(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{4,5})$",
     "phone": r"^\+|^\([0-9]+\)|^[2-9][0-9]{2}([.-])[0-9]{3}\1[0-9]{4}$|^0[1-9][0-9]{0,3}[ ./]",
     "ssn": r"^(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-[0-9]{4}$",
     "iban": r"^.{15,}$",
 }
-# Shapes of harmless numbers: a date, a run of years, and a decimal or a number in thousands.
+# Shapes of harmless numbers: dates, a run of years, and a decimal or a number in thousands.
 _HARMLESS = (
-    r"^(?:(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]|[0-3]?[0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2})",
+    r"^(?:19|20)[0-9]{2}[./-][01][0-9][./-][0-3][0-9]",
+    r"^[0-3]?[0-9][./-][0-3][0-9][./-](?:19|20)[0-9]{2}",
     r"^(?:(?:1[5-9]|20)[0-9]{2}(?:[ /-]|$))++$",
     r"^[0-9]+\.[0-9]+$|^[1-9][0-9]{0,2}(?:[ .][0-9]{3})++$",
 )
+_COUNTED = ("[0-9]+", r"\p{L}", " ", r"\.", "-", ":")
 
 
 def features_of(span: Column) -> Column:
@@ -37,7 +42,8 @@ def features_of(span: Column) -> Column:
     kind, value, before, after = (span[name] for name in ("kind", "value", "before", "after"))
 
     def by_kind(choices: dict[str, Column]) -> Column:
-        return F.coalesce(*(F.when(kind == one, test) for one, test in choices.items()), F.lit(False))
+        tests = (F.when(kind == one, test) for one, test in choices.items())
+        return F.coalesce(*tests, F.lit(False))
 
     checks = {
         "card": passes_luhn(value),
@@ -48,7 +54,7 @@ def features_of(span: Column) -> Column:
         *(kind == one for one in KINDS),
         F.length(value),
         F.length(digits_of(value)),
-        *(F.regexp_count(value, F.lit(part)) for part in ("[0-9]+", r"\p{L}", " ", r"\.", "-", ":")),
+        *(F.regexp_count(value, F.lit(part)) for part in _COUNTED),
         by_kind(checks),
         by_kind({one: value.rlike(shape) for one, shape in _TYPICAL.items()}),
         value.rlike("|".join(_HARMLESS)),

@@ -19,6 +19,7 @@ TRIGGER = r"[0-9@:]|[\[(](?i:at)[\])]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
 _MAILBOX = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
+_DIGIT_GROUP = r"(?:[ ./-][0-9]{2,8}(?![0-9]))"
 _LABEL = r"[\p{L}\p{N}-]++"
 
 
@@ -40,7 +41,7 @@ def passes_luhn(digits: Column) -> Column:
 
 
 def passes_mod97(value: Column) -> Column:
-    """The check of an IBAN: with its first four characters last, and letters as 10 to 35, it leaves 1."""
+    """An IBAN leaves 1, if its first four characters go last and letters count as 10 to 35."""
 
     def folded(rest: Column, symbol: Column) -> Column:
         number = F.conv(symbol, 36, 10).cast("int")
@@ -74,10 +75,10 @@ GENERATORS = (
     ("ip", r"[0-9](?<![0-9]{2})[0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}+){3}(?![0-9])"),
     ("ip", r"(?<![\w:])\p{XDigit}{0,4}+(?::\p{XDigit}{0,4}+){2,7}+(?![\w:])"),
     ("card", r"[0-9](?<![0-9]{2})(?:[0-9]{12,18}|[0-9]{3}(?:[ .-][0-9]{4,6}){2,3})(?![0-9])"),
-    ("phone", r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{1,12}+(?:[ .-][0-9]{2,8}(?![0-9]))?"),
+    ("phone", rf"\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)[ .-]?)?[0-9]{{1,12}}+{_DIGIT_GROUP}?"),
     (
         "phone",
-        r"(?:\([0-9]{2,5}\) ?|[0-9](?<![0-9]{2}))[0-9]{1,11}+(?:[ ./-][0-9]{2,8}(?![0-9])){0,4}"
+        rf"(?:\([0-9]{{2,5}}\) ?|[0-9](?<![0-9]{{2}}))[0-9]{{1,11}}+{_DIGIT_GROUP}{{0,4}}"
         r"(?![0-9])(?<=[0-9 ()./-]{7})",
     ),
     ("ssn", r"[0-9](?<![0-9]{2})[0-9]{2}[ -]?[0-9]{2}[ -]?[0-9]{4}(?![0-9])"),

@@ -13,7 +13,7 @@ _UTF32_MARK = b"\x00\x00\xfe\xff"
 
 
 def matches(text: Column, kind: str, pattern: str) -> Column:
-    """The leftmost matches that do not overlap, with ``value`` and the text ``before`` and ``after``.
+    """The leftmost disjoint matches, with their ``value`` and the text ``before`` and ``after``.
 
     Spark finds all matches but not their places. Those follow from the lengths of the matches and
     of the gaps between them.
@@ -45,7 +45,9 @@ def with_reach(spans: Column) -> Column:
 
     Spans that are equally placed keep their order.
     """
-    keyed = F.transform(spans, lambda span, at: F.struct(span["start"], -span["end"], at, span.alias("span")))
+
+    def keyed(span: Column, at: Column) -> Column:
+        return F.struct(span["start"], -span["end"], at, span.alias("span"))
 
     def annotated(ordered: Column) -> Column:
         reach = F.concat(F.array(F.lit(0)), running(ordered["end"], F.greatest))
@@ -54,7 +56,7 @@ def with_reach(spans: Column) -> Column:
             lambda reach: F.transform(ordered, lambda span, at: span.withField("reach", reach[at])),
         )
 
-    return bind(F.sort_array(keyed)["span"], annotated)
+    return bind(F.sort_array(F.transform(spans, keyed))["span"], annotated)
 
 
 def redacted(text: Column, spans: Column) -> Column:

@@ -50,10 +50,12 @@ def fit_classifier(
 ) -> BoostedTrees:
     """Learn from at most ``sample_rows`` labelled documents, drawn by the hash of their id.
 
-    ``labels`` has ``doc_id`` and the column ``label``: 1 for good and 0 for bad. Null ids and labels
-    are left out, and several labels of an id are averaged. Without labels, no text gives evidence.
+    ``labels`` has ``doc_id`` and the column ``label``: 1 for good and 0 for bad. Null ids and
+    labels are left out, and several labels of an id are averaged. Without labels, no text gives
+    evidence.
     """
-    known = labels.dropna(subset=["doc_id", label]).groupBy("doc_id").agg(F.avg(label).alias("good"))
+    known = labels.dropna(subset=["doc_id", label])
+    known = known.groupBy("doc_id").agg(F.avg(label).alias("good"))
     drawn = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
     texts = spread(docs).select("doc_id", whole_text().alias("text"))
     sample = (
@@ -67,15 +69,17 @@ def fit_classifier(
     return BoostedTrees.fit(features, numpy_column(sample, "good"), feature_share=0.5)
 
 
-def score_quality(docs: DataFrame, classifier: BoostedTrees, host: Column, path: Column) -> DataFrame:
+def score_quality(
+    docs: DataFrame, classifier: BoostedTrees, host: Column, path: Column
+) -> DataFrame:
     """Add each text's ``evidence``, its ``site_prior``, the posterior ``quality`` and ``kept``.
 
     A document is kept unless it is more likely bad than good. The priors come from all of ``docs``,
     each without the document's own vote. Columns of the added names are replaced, others stay.
 
     A null host or path is a site of its own. Null and empty texts are scored like any other, as
-    texts without words. Repeated rows each vote and get the same score, ids play no part, long texts
-    are read whole, and no rows give no rows.
+    texts without words. Repeated rows each vote and get the same score, ids play no part, long
+    texts are read whole, and no rows give no rows.
     """
     rows = spread(docs).select(
         F.struct("*").alias("row"),
@@ -123,7 +127,7 @@ def site_of(url: Column) -> tuple[Column, Column]:
 
 
 def _site_priors(votes: DataFrame) -> DataFrame:
-    """For each host and path, the ``prior`` of a document, once ``own_weight`` times its vote is off.
+    """Per host and path: a ``prior``, from which a document takes ``own_weight`` times its vote.
 
     Both levels are means of beta posteriors, and so linear in the vote that is left out.
     """
@@ -170,9 +174,10 @@ def _sigmoid(log_odds: Column) -> Column:
 
 
 def _features(text: Column) -> Column:
+    classes = np.array([[chr(at) in one for at in range(256)] for one in _BYTE_CLASSES.values()])
+
     @F.arrow_udf("array<double>")
     def text_features(texts: pa.Array) -> pa.Array:
-        classes = np.array([np.isin(np.arange(256), list(one.encode())) for one in _BYTE_CLASSES.values()])
         rows = np.array([_describe(one.as_py(), classes) for one in texts])
         return list_array(rows.ravel(), np.full(len(texts), len(FEATURES)))
 
@@ -180,7 +185,7 @@ def _features(text: Column) -> Column:
 
 
 def _describe(text: bytes, classes: np.ndarray) -> list[float]:
-    """Features that need no knowledge of the language: what a text is made of and how it repeats."""
+    """The ``FEATURES``: what a text is made of and how it repeats, in any language."""
     words, lines = text.split(), text.splitlines()
     counts = Counter(words)
     n_bytes, n_words = len(text) + 1, len(words) + 1

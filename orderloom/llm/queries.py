@@ -61,7 +61,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be good, and whether it is kept."""
     docs = read_corpus_table(spark, data_dir)
     scored = score_quality(docs, quality_classifier(spark, data_dir), *document_site())
-    return scored.select("doc_id", F.col("quality").alias("score"), "kept", "evidence", "site_prior")
+    return scored.selectExpr("doc_id", "quality AS score", "kept", "evidence", "site_prior")
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,10 +141,11 @@ def training_pieces(docs: DataFrame) -> DataFrame:
 
 
 def _listed(spans: Column) -> Column:
-    """Spans as ``kind:start:end``, joined by commas, in the order of the kinds and then by start."""
+    """Spans as ``kind:start:end``, joined by commas, ordered by kind and then by start."""
 
     def keyed(span: Column) -> Column:
         label = F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("label")
-        return F.struct(F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"], span["end"], label)
+        kind = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(kind, span["start"], span["end"], label)
 
     return F.array_join(F.sort_array(F.transform(spans, keyed))["label"], ",")

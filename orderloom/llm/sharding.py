@@ -119,7 +119,8 @@ def _overflow_shards(placed: DataFrame, limit: int) -> DataFrame:
         F.first("row").alias("row"), F.count("*").alias("copies")
     )
     room = F.expr(f"greatest({limit} div greatest(n_bytes, 1), 1)")
-    shards = counted.withColumn("before", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, room)))
+    starts = F.sequence(F.lit(0), F.col("copies") - 1, room)
+    shards = counted.withColumn("before", F.explode(starts))
     copies = F.least(room, F.col("copies") - F.col("before"))
     shards = shards.withColumns(
         {
