@@ -2,14 +2,15 @@
 
 A vector is represented by its nearest pivots in order, and posted with its place in the inverted
 file of each. Near vectors see the pivots in a similar order, so a query ranks the vectors by the
-footrule distance between the orders and computes exact cosines for all within a radius. The radius
-is tuned on the data against brute force; the number of vectors within it is not limited.
+footrule distance between the orders and computes exact cosines for all within a radius.
 
-Vectors are dealt at random into shards with inverted files of their own, so no popular pivot or
-much repeated vector makes a task large. Blocks of queries visit every shard.
+The vectors are lined up by their nearest pivot, their home, and cut into shards of equal size with
+inverted files of their own. So a popular pivot or a much repeated vector makes no task large, and a
+query visits only the shards of the pivots within its reach. Radius and reach are tuned on the data
+against brute force; the number of vectors within them is not limited.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -18,10 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_array, numpy_column, offsets_of, ranges
-from orderloom.llm.corpus import parts_for
+from orderloom.llm.arrays import numpy_column, offsets_of, ranges
 from orderloom.plans.lineage import stored
 from orderloom.plans.parallelism import spread
+from orderloom.plans.skew import HotKeys
 
 _QUERIES_PER_BLOCK = 16_384
 _VECTORS_AT_ONCE = 512
@@ -38,19 +39,22 @@ class PermutationIndex:
 
     # ``vec_id``, ``vector`` and its ``nearest`` pivots.
     entries: DataFrame
+    # The pivots as unit vectors, and how many entries each is the home of.
     pivots: np.ndarray
-    shards: int
-    posted: int
+    residents: np.ndarray
+    shard_rows: int
     asked: int
-    # A query reranks the vectors whose footrule distance is at most this share of the largest.
-    radius: float = 1.0
+    # A query reranks the vectors whose footrule distance is at most this share of the largest, in
+    # the shards of this many of its nearest pivots.
+    radius: float
+    reach: int
 
     @classmethod
     def build(
         cls,
         vectors: DataFrame,
         k: int = 5,
-        recall: float = 0.98,
+        recall: float = 0.97,
         *,
         pivots: int = 4096,
         posted: int = 32,
@@ -58,59 +62,41 @@ class PermutationIndex:
         tuning_rows: int = 256,
         shard_rows: int = 16_384,
     ) -> "PermutationIndex":
-        """Index every row, and tune the radius to find the share ``recall`` of ``k`` neighbours.
+        """Index every row, and tune the search to find the share ``recall`` of ``k`` neighbours.
 
         At most ``pivots`` distinct vectors become pivots, and ``tuning_rows`` serve as trial
         queries. A vector is ``posted`` under that many pivots, and a query has ``asked`` that many.
         """
         lengths = _usable(vectors).groupBy(F.size("vector").alias("length")).count()
-        dimension, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
+        dimension, _ = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         usable = _usable(spread(vectors), dimension)
         distinct = usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"))
         drawn = distinct.orderBy(F.xxhash64("vector")).limit(pivots).toArrow()
         directions = _matrix(drawn["vector"].combine_chunks(), dimension)
         directions /= np.linalg.norm(directions, axis=1, keepdims=True)
 
-        asked, posted = min(asked, len(directions)), min(posted, asked, len(directions))
-        entries = stored(usable.withColumn("nearest", _nearest_pivots(directions, posted)), "index")
-        index = cls(entries, directions, parts_for(count, shard_rows), posted, asked)
-
+        nearest = _nearest_pivots(directions, min(posted, asked))
+        entries = stored(usable.withColumn("nearest", nearest), "index")
+        residents = np.zeros(len(directions), np.int64)
+        for home, count in entries.groupBy(F.col("nearest")[0]).count().take(pivots):
+            residents[home] = count
+        index = cls(entries, directions, residents, shard_rows, asked, 1.0, len(directions))
         trials = distinct.orderBy(F.xxhash64("vec_id"), "vector").limit(tuning_rows)
-        true = index.exact(trials.withColumnRenamed("vector", "embedding"), k)
-        radius = true.agg(F.percentile("footrule", recall)).first()[0]
-        return index if radius is None else replace(index, radius=radius)
+        return index._tuned(stored(_one_per_id(trials), "trials"), k, recall)
 
     def search(self, queries: DataFrame, k: int = 5) -> DataFrame:
         """The ``k`` nearest rows found for each query, or all if there are fewer.
 
-        Returns ``query_id``, ``rank`` from 1, ``vec_id``, the exact cosine as ``score``, and the
-        ``footrule`` distance. Ties go to the smaller id. Of queries that share an id, the one with
-        the smallest vector is answered. No queries or an empty index give no rows.
+        Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the exact cosine as ``score``. Ties go
+        to the smaller id. Of queries that share an id, the one with the smallest vector is
+        answered. No queries or an empty index give no rows.
         """
-        dimension = self.pivots.shape[1]
-        asking = _usable(queries, dimension).groupBy("vec_id").agg(F.min("vector").alias("vector"))
-        asking = asking.withColumn("nearest", _nearest_pivots(self.pivots, self.asked))
-        blocks = parts_for(asking.count(), _QUERIES_PER_BLOCK)
-
-        def tiled(rows: DataFrame, own: tuple[str, int], other: tuple[str, int]) -> DataFrame:
-            rows = rows.withColumn(own[0], F.pmod(F.hash("vec_id", "vector"), F.lit(own[1])))
-            return rows.withColumn(other[0], F.explode(F.sequence(F.lit(0), F.lit(other[1] - 1))))
-
-        shard, block = ("shard", self.shards), ("block", blocks)
-        tiles = tiled(self.entries, shard, block).groupBy("shard", "block")
-        tiles = tiles.cogroup(tiled(asking, block, shard).groupBy("shard", "block"))
-        search = partial(_search_shard, self.pivots.shape, self.radius, k)
-        found = tiles.applyInArrow(
-            lambda entries, block: search(entries, block),
-            "query_id bigint, vec_id bigint, score double, footrule double",
-        )
-        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
-        return ranked.select("query_id", "rank", "vec_id", "score", "footrule")
+        asking = _one_per_id(_usable(queries, self.pivots.shape[1]))
+        return self._search(asking, k).select("query_id", "rank", "vec_id", "score")
 
     def exact(self, queries: DataFrame, k: int = 5) -> DataFrame:
-        """Brute force: ``search`` with every row reranked."""
-        return replace(self, radius=1.0).search(queries, k)
+        """Brute force: ``search`` with every row of every shard reranked."""
+        return replace(self, radius=1.0, reach=len(self.pivots)).search(queries, k)
 
     def measure_recall(self, queries: DataFrame, k: int = 5) -> float:
         """The share of the true neighbours of the queries that ``search`` finds."""
@@ -120,6 +106,68 @@ class PermutationIndex:
         hits, neighbours = true.agg(F.count("hit"), F.count("*")).first()
         return hits / neighbours if neighbours else 1.0
 
+    def _tuned(self, trials: DataFrame, k: int, recall: float) -> "PermutationIndex":
+        """Narrow a search that is still exhaustive. Radius and reach each get half the misses."""
+        true = self._search(trials, k).join(trials.toDF("query_id", "vector"), "query_id").toArrow()
+        if not len(true):
+            return self
+        closeness = _matrix(true["vector"].combine_chunks(), self.pivots.shape[1]) @ self.pivots.T
+        to_home = np.take_along_axis(closeness, numpy_column(true, "home")[:, None], axis=1)
+        needs = numpy_column(true, "footrule"), (closeness >= to_home).sum(axis=1)
+        radius, reach = np.quantile(needs, (1 + recall) / 2, axis=1, method="higher")
+        return replace(self, radius=float(radius), reach=int(reach))
+
+    def _search(self, asking: DataFrame, k: int) -> DataFrame:
+        routed = stored(asking.withColumn("route", self._route(k)), "queries")
+        shards = F.explode("route.shards").alias("shard")
+        visits = routed.select("vec_id", "vector", "route.nearest", shards)
+        # A shard is copied once for each block of the queries that visit it.
+        blocks = F.ceil(F.count("*") / _QUERIES_PER_BLOCK).alias("blocks")
+        loads = stored(visits.groupBy("shard").agg(blocks), "loads")
+        asking = HotKeys.of(visits, "shard").join(visits, loads, "shard", "left", ["vec_id"])
+        asking = asking.withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+        entries = self.entries.withColumn("shard", self._shard()).join(loads, "shard", "left")
+        entries = entries.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+
+        search = partial(_search_shard, self.pivots.shape, self.radius, k)
+        held, sent = (rows.drop("blocks").groupBy("shard", "block") for rows in (entries, asking))
+        found = held.cogroup(sent).applyInArrow(
+            lambda shard, block: search(shard, block),
+            "query_id bigint, vec_id bigint, home bigint, score double, footrule double",
+        )
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return found.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
+
+    def _shard(self) -> Column:
+        """An entry takes a random place among the residents of its home."""
+        residents, starts, shard_rows = self.residents, offsets_of(self.residents), self.shard_rows
+
+        @F.arrow_udf("int")
+        def shard(homes: pa.Array, draws: pa.Array) -> pa.Array:
+            places = starts[homes] + draws.to_numpy() % residents[homes]
+            return pa.array(places // shard_rows, pa.int32())
+
+        return shard(F.col("nearest")[0], F.xxhash64("vec_id", "vector"))
+
+    def _route(self, k: int) -> Column:
+        """A query's ``nearest`` pivots and its ``shards``. The reach widens if it holds too few."""
+        pivots, residents, asked, reach = self.pivots, self.residents, self.asked, self.reach
+        starts = offsets_of(residents)
+        first = starts[:-1] // self.shard_rows
+        spans = np.where(residents > 0, (starts[1:] - 1) // self.shard_rows - first + 1, 0)
+        layout = pa.struct({"nearest": pa.list_(pa.int32()), "shards": pa.list_(pa.int32())})
+
+        def planned(order: np.ndarray) -> dict[str, np.ndarray]:
+            homes = order[: max(reach, 1 + np.searchsorted(np.cumsum(residents[order]), k + 1))]
+            shards = np.unique(ranges(first[homes], spans[homes]))
+            return {"nearest": order[:asked].astype(np.int32), "shards": shards.astype(np.int32)}
+
+        @F.arrow_udf("nearest array<int>, shards array<int>")
+        def route(vectors: pa.Array) -> pa.Array:
+            return pa.array(map(planned, _pivot_orders(vectors, pivots, len(pivots))), layout)
+
+        return route("vector")
+
 
 def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     rows = vectors.selectExpr(
@@ -130,22 +178,29 @@ def _usable(vectors: DataFrame, dimension: int | None = None) -> DataFrame:
     return rows.where(F.size("vector") == dimension) if dimension else rows
 
 
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+
+
 def _matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
     """Rows are scaled by powers of two, which changes no cosine and keeps squares in range."""
     values = vectors.flatten().to_numpy().reshape(-1, dimension)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _pivot_orders(vectors: pa.ListArray, pivots: np.ndarray, count: int) -> Iterator[np.ndarray]:
+    """The ``count`` nearest pivots of each vector, nearest first."""
+    for start in range(0, len(vectors), _VECTORS_AT_ONCE):
+        away = _matrix(vectors[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ -pivots.T
+        nearest = np.argpartition(away, min(count, len(pivots)) - 1, axis=1)[:, :count]
+        by_distance = np.argsort(np.take_along_axis(away, nearest, axis=1), axis=1)
+        yield from np.take_along_axis(nearest, by_distance, axis=1).astype(np.int32)
+
+
 def _nearest_pivots(pivots: np.ndarray, count: int) -> Column:
     @F.arrow_udf("array<int>")
     def nearest_pivots(vectors: pa.Array) -> pa.Array:
-        orders = []
-        for start in range(0, len(vectors), _VECTORS_AT_ONCE):
-            away = _matrix(vectors[start : start + _VECTORS_AT_ONCE], pivots.shape[1]) @ -pivots.T
-            nearest = np.argpartition(away, count - 1, axis=1)[:, :count]
-            by_distance = np.argsort(np.take_along_axis(away, nearest, axis=1), axis=1)
-            orders.append(np.take_along_axis(nearest, by_distance, axis=1).astype(np.int32))
-        return list_array(np.concatenate(orders).ravel(), np.full(len(vectors), count))
+        return pa.array(_pivot_orders(vectors, pivots, count), pa.list_(pa.int32()))
 
     return nearest_pivots("vector")
 
@@ -179,11 +234,11 @@ def _search_shard(
     shape: tuple[int, int], radius: float, k: int, entries: pa.Table, queries: pa.Table
 ) -> pa.Table:
     """The best ``k`` of one shard for each query. The radius widens if it holds fewer."""
-    found = [(np.empty(0, np.int64),) * 2 + (np.empty(0),) * 2]
+    found = [(np.empty(0, np.int64),) * 3 + (np.empty(0),) * 2]
     if len(entries) and len(queries):
         pivots, dimension = shape
-        footrule = _inverted_files(_orders(entries), pivots)
-        ids = numpy_column(entries, "vec_id")
+        ids, orders = numpy_column(entries, "vec_id"), _orders(entries)
+        footrule = _inverted_files(orders, pivots)
         vectors = _matrix(entries["vector"].combine_chunks(), dimension)
         norms = np.linalg.norm(vectors, axis=1)
         targets = _matrix(queries["vector"].combine_chunks(), dimension)
@@ -194,7 +249,7 @@ def _search_shard(
             near = np.flatnonzero(distances <= min(max(radius, kth), 1.0))
             scores = (vectors[near] * target).sum(axis=1) / (norms[near] * np.linalg.norm(target))
             best = np.lexsort((ids[near], -scores))[:k]
-            rows = near[best]
-            found.append((np.full(len(rows), query_id), ids[rows], scores[best], distances[rows]))
+            rows, asker = near[best], np.full(len(best), query_id)
+            found.append((asker, ids[rows], orders[rows, 0], scores[best], distances[rows]))
     columns = [np.concatenate(column) for column in zip(*found)]
-    return pa.table(columns, ["query_id", "vec_id", "score", "footrule"])
+    return pa.table(columns, ["query_id", "vec_id", "home", "score", "footrule"])

@@ -103,7 +103,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of those whose id is divisible by 50."""
     vectors = read_corpus_table(spark, data_dir, "embeddings")
-    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 50 = 0")).drop("footrule")
+    return PermutationIndex.build(vectors).search(vectors.where("vec_id % 50 = 0"))
 
 
 def document_shards(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -42,6 +42,16 @@ def test_recall_over_several_shards_and_blocks(spark, monkeypatch):
     assert index.measure_recall(queries) == pytest.approx(measured)
 
 
+def test_queries_of_clustered_vectors_reach_few_pivots(strained):
+    draw = np.random.default_rng(2)
+    centres = np.repeat(draw.normal(size=(30, 24)), 100, axis=0)
+    vectors = (centres + 0.3 * draw.normal(size=centres.shape)).astype(np.float32)
+    table = embeddings(strained, list(enumerate(vectors)))
+    index = PermutationIndex.build(table, pivots=300, shard_rows=20)
+    found = dicts(index.search(table.where("vec_id % 20 = 0")), "query_id", "rank")
+    assert index.reach < 30 and recall(found, vectors.astype(float), range(0, 3000, 20)) >= 0.95
+
+
 def test_the_query_on_the_sample_embeddings(spark, sample_dir):
     rows = sorted(stored_rows(sample_dir, "embeddings"), key=lambda row: row["vec_id"])
     found = dicts(nearest_neighbours(spark, sample_dir), "query_id", "rank")
@@ -55,7 +65,7 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     table = embeddings(spark, [*rows, *enumerate(unusable, 10)])
     table = table.withColumns({name: F.lit("x") for name in ("vector", "nearest", "rank", "shard")})
     found = PermutationIndex.build(table).search(table.where("vec_id = 0 OR vec_id >= 10"))
-    assert [tuple(row.values())[:4] for row in dicts(found, "rank")] == [
+    assert [tuple(row.values()) for row in dicts(found, "rank")] == [
         (0, 1, 2, 1.0),
         (0, 2, 3, 1.0),
         (0, 3, 1, -1.0),

@@ -13,7 +13,7 @@ from orderloom.llm.anchors import anchored_runs
 from orderloom.llm.arrays import offsets_of
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.suffix_sort import BASE, sort_suffixes
-from tests.llm.support import by_id, cluttered, corpus, odd_rows, prose
+from tests.llm.support import by_id, cluttered, corpus, odd_rows, plan_of, prose
 from tests.support import bag, stored_rows
 
 
@@ -66,6 +66,15 @@ def test_a_passage_in_a_third_of_the_documents(spark):
     assert bag(found) == brute_force(rows, 50)
 
 
+def test_texts_are_shuffled_once_even_if_they_come_from_a_join(spark):
+    rows = [(number, prose(number % 2, 50)) for number in range(9)]
+    docs = corpus(spark, rows).join(spark.range(9).toDF("doc_id"), "doc_id")
+    found = remove_repeats(docs, block_bytes=1)
+    assert bag(found) == brute_force(rows, 50)
+    final_plan = plan_of(found).split("Initial Plan")[0]
+    assert final_plan.count("ReusedExchange") == 2 and final_plan.count("- Exchange") == 5
+
+
 def test_the_sample_documents(spark, sample_dir):
     rows = [(row["doc_id"], row["text"]) for row in stored_rows(sample_dir, "documents")]
     assert bag(remove_repeats(corpus(spark, rows), block_bytes=500_000)) == brute_force(rows, 50)
