@@ -26,11 +26,9 @@ def whole_text() -> Column:
 
 def row_key() -> Column:
     """Tells rows apart even if ids are null or repeat. Keys sort by id, with null ids last."""
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        document_id(),
-        F.xxhash64(whole_text()).alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), document_id(), F.xxhash64(whole_text()))
+    # With nullable fields, as a stored key has them, a join needs no cast or further shuffle.
+    return key.cast("struct<unnamed: boolean, doc_id: bigint, text_hash: bigint>")
 
 
 def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:

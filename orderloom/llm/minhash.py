@@ -3,7 +3,7 @@
 import math
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +23,11 @@ class MinHash:
     """Similarity is the Jaccard index of the sets of ``words`` consecutive words.
 
     Words lie between ASCII white space, with A to Z in lower case. A shorter text is one shingle,
-    and a text without words has none. With the defaults, a pair right at the ``threshold`` shares no
-    band with a probability of 2e-6, and a pair at 0.8 with 5e-9.
+    and a text without words has none. With the defaults, a pair right at the ``threshold`` shares
+    no band with a probability of 2e-6, and a pair at 0.8 with 5e-9.
     """
 
-    threshold: Fraction = Fraction(3, 4)
+    threshold: Fraction | float = Fraction(3, 4)
     words: int = 5
     bands: int = 48
     rows_per_band: int = 5
@@ -37,9 +37,9 @@ class MinHash:
     def samples(self) -> int:
         return self.bands * self.rows_per_band
 
-    @property
+    @cached_property
     def most_odd_bits(self) -> int:
-        """The largest population count of the XOR of two sketches that is worth confirming.
+        """The most ``odd_bits`` of a pair that is worth confirming.
 
         Equal samples cancel, and each of the others flips a bit in either sketch. After m flips at
         random, n (1 - exp(-2m / n)) / 2 of n bits are expected to be set.
@@ -50,22 +50,22 @@ class MinHash:
 
     def signature(self, text: Column) -> Column:
         """A struct: a digest of the set (``node``), ``n_shingles``, ``bands`` and ``sketch``."""
-        random = np.random.default_rng(0)
-        by_place = random.integers(0, 2**64, self.words, np.uint64) | np.uint64(1)
-        by_sample = random.integers(0, 2**64, self.samples, np.uint64) | np.uint64(1)
-        permutations = random.integers(0, 2**32, (self.samples, 1), np.uint32) | np.uint32(1)
+        permutations = _odd_numbers(1, self.samples).astype(np.uint32)
+        by_sample = _odd_numbers(2, self.samples)
 
         @F.arrow_udf("node binary, n_shingles bigint, bands array<bigint>, sketch array<bigint>")
         def sign(texts: pa.Array) -> pa.Array:
             nodes, sizes = [], []
             minima = np.full((len(texts), self.samples), 2**32 - 1, np.uint32)
+            permuted = np.empty((_SHINGLES_AT_ONCE, self.samples), np.uint32)
             for one, least in zip(texts, minima):
-                hashes = _shingle_hashes(one.as_py(), by_place)
+                hashes = self.shingle_set(one.as_py())
                 nodes.append(xxhash.xxh3_128_digest(hashes))
                 sizes.append(len(hashes))
                 for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-                    part = hashes[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
-                    np.minimum(least, (permutations * part).min(axis=1), out=least)
+                    part = hashes[start : start + _SHINGLES_AT_ONCE, None].astype(np.uint32)
+                    values = np.multiply(part, permutations, out=permuted[: len(part)])
+                    np.minimum(least, values.min(axis=0), out=least)
             samples = _scrambled(minima * by_sample)
             columns = [
                 pa.array(nodes, pa.binary()),
@@ -78,51 +78,51 @@ class MinHash:
         return sign(text.cast("binary"))
 
     def shingles(self, text: Column) -> Column:
-        """The 64-bit hashes of the distinct shingles."""
-        by_place = np.random.default_rng(0).integers(0, 2**64, self.words, np.uint64) | np.uint64(1)
+        """The ``shingle_set`` of each text."""
 
         @F.arrow_udf("array<bigint>")
         def hashed(texts: pa.Array) -> pa.Array:
-            sets = [_shingle_hashes(one.as_py(), by_place).view(np.int64) for one in texts]
+            sets = [self.shingle_set(one.as_py()).view(np.int64) for one in texts]
             return pa.array(sets, pa.list_(pa.int64()))
 
         return hashed(text.cast("binary"))
 
-    def may_be_similar(self, sketch_a: Column, sketch_b: Column) -> Column:
-        words = range(self.sketch_bits // 64)
-        odd = sum(F.bit_count(sketch_a[word].bitwiseXOR(sketch_b[word])) for word in words)
-        return odd <= self.most_odd_bits
+    def shingle_set(self, text: bytes) -> np.ndarray:
+        """The distinct shingles, as sorted 64-bit hashes."""
+        words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
+        if not len(words):
+            return words
+        hashes = np.sort(_scrambled(np.convolve(words, self._by_place[: len(words)], "valid")))
+        return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+
+    def odd_bits(self, sketches: np.ndarray, sketch: np.ndarray) -> np.ndarray:
+        """The population count of the XOR, which grows with the number of unequal samples."""
+        return np.bitwise_count((sketches ^ sketch).view(np.uint64)).sum(axis=-1)
+
+    def are_similar(self, set_a: np.ndarray, set_b: np.ndarray) -> bool:
+        common = np.count_nonzero(set_a.take(set_a.searchsorted(set_b), mode="clip") == set_b)
+        return self.reaches(common, len(set_a), len(set_b))
 
     def reaches(self, common, size_a, size_b):
         """Whether sets of these sizes with so many common shingles are similar enough.
 
         Works on numbers, arrays and columns alike, in whole numbers.
         """
-        share = Fraction(self.threshold).limit_denominator()
-        return common * share.denominator >= (size_a + size_b - common) * share.numerator
-
-    def are_similar(self, text_a: Column, text_b: Column) -> Column:
-        """The exact test, on the words themselves."""
-
-        @F.arrow_udf("boolean")
-        def confirmed(texts_a: pa.Array, texts_b: pa.Array) -> pa.Array:
-            @lru_cache(2)
-            def shingles(text: bytes) -> set[tuple[bytes, ...]]:
-                words = text.lower().split()
-                return set(zip(*(words[place:] for place in range(min(self.words, len(words))))))
+        union = size_a + size_b - common
+        return common * self._share.denominator >= union * self._share.numerator
 
-            sets = ((shingles(a.as_py()), shingles(b.as_py())) for a, b in zip(texts_a, texts_b))
-            return pa.array([self.reaches(len(a & b), len(a), len(b)) for a, b in sets], pa.bool_())
+    @cached_property
+    def _share(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
 
-        return confirmed(text_a.cast("binary"), text_b.cast("binary"))
+    @cached_property
+    def _by_place(self) -> np.ndarray:
+        return _odd_numbers(0, self.words)
 
 
-def _shingle_hashes(text: bytes, by_place: np.ndarray) -> np.ndarray:
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    if not len(words):
-        return words
-    hashes = np.sort(_scrambled(np.convolve(words, by_place[: len(words)], "valid")))
-    return hashes[np.append(True, hashes[1:] != hashes[:-1])]
+def _odd_numbers(seed: int, count: int) -> np.ndarray:
+    counters = np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)
+    return _scrambled(counters) | np.uint64(1)
 
 
 def _scrambled(values: np.ndarray) -> np.ndarray:

@@ -1,54 +1,63 @@
 """Near duplicates: MinHash bands propose, odd sketches verify, and the full sets confirm.
 
-Documents with the same set of shingles are one node. Only the components are wanted, so a bucket's
-members are not paired up. Each is first tried against one leader, which settles a group of near
-copies of any size in linear work. Buckets that still span several components are then searched in
-tiles of sketches, for pairs across components only and nearest first, until none is left untried.
+Documents with the same set of shingles are one node. Only the components are wanted, so no pair
+ever leaves a task: the members of a bucket meet in a tile, which emits a spanning forest.
+
+A bucket too large for one tile is first dealt into overlapping tiles, which joins up a group of
+near copies of any size in linear work. Whatever members stay outside its largest component are then
+compared with all others, so no link is lost.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import numpy_column, runs_of
-from orderloom.llm.corpus import keep_rows, parts_for, row_key, whole_text
+from orderloom.llm.corpus import keep_rows, row_key, whole_text
 from orderloom.llm.minhash import MinHash
 from orderloom.operators.components import connected_components
 from orderloom.plans.lineage import stored
+from orderloom.plans.membership import likely_among
 from orderloom.plans.parallelism import spread
 from orderloom.plans.skew import HotKeys
 
-# A pass tries this many partners per member and tile, and each further pass so many times more.
-_FIRST_PARTNERS = 4
-_PARTNER_GROWTH = 16
+# A member weighs as much as its shingles and this many more, which bounds the members of a tile.
+_MEMBER_WEIGHT = 1000
 
 
-def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), tile: int = 512) -> DataFrame:
+def near_duplicates(
+    docs: DataFrame, minhash: MinHash = MinHash(), tile_weight: int = 1_000_000
+) -> DataFrame:
     """Link documents whose shingle sets are similar, and find the connected components.
 
     Returns a row per input row: ``doc_id``, ``n_shingles``, the smallest id it can reach as
-    ``component_id``, whether it is ``kept``, and the ``row_key``. A task compares about ``tile``
-    sketches with as many; that shapes the work but not the result.
+    ``component_id``, whether it is ``kept``, and the ``row_key``. ``tile_weight`` is about the most
+    shingles of a bucket that a task holds; it shapes the work but not the result.
 
     Exactly one row of a component is kept, even if ids tie or whole rows repeat; a null id comes
     after all others. A null, empty or blank text has no shingles and is linked with nothing but
-    repeats of its row. Long texts are shingled whole. Other columns are ignored, and no rows give no
-    rows.
+    repeats of its row. Long texts are shingled whole. Other columns are ignored, and no rows give
+    no rows.
     """
-    keyed = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
+    keyed = docs.select(row_key().alias("row_key"), whole_text().cast("binary").alias("text"))
     signed = spread(keyed).select("row_key", minhash.signature(F.col("text")).alias("signature"))
     signed = stored(signed.select("row_key", "signature.*"), "signatures")
-    roots = _Search.of(keyed, signed, minhash, tile).components()
-
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "bands", "sketch"))
+    nodes = signed.where("n_shingles > 0").groupBy("node")
+    nodes = stored(nodes.agg(F.min("row_key").alias("row_key"), *alike), "nodes")
+    roots = _Search.of(nodes, keyed, minhash, tile_weight).components()
+
+    firsts = _with_root(nodes.select("node", "row_key"), roots)
+    keepers = firsts.groupBy("root").agg(F.min("row_key").alias("keeper")).hint("merge")
+    keepers = HotKeys.of(roots, "root").join(firsts, keepers, "root").select("node", "keeper")
     rows = signed.groupBy("row_key", "node", "n_shingles").agg(F.count("*").alias("copies"))
-    firsts = signed.where("n_shingles > 0").groupBy("node").agg(F.min("row_key").alias("first"))
-    firsts = stored(_with_root(firsts, roots), "nodes")
-    keepers = firsts.groupBy("root").agg(F.min("first").alias("keeper"))
-    keepers = _join(firsts, keepers, "root").select("node", "keeper")
     rows = HotKeys.of(signed, "node").join(rows, keepers.hint("merge"), "node", "left")
 
     keeper = F.coalesce("keeper", "row_key")
@@ -68,166 +77,186 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 
 @dataclass(frozen=True)
 class _Search:
-    # Each ``node`` of a ``bucket`` that has several, and the bucket's ``leader`` and ``size``.
+    # Each ``node`` of a ``bucket`` that has several, with its ``weight`` and the ``band`` as a bit.
+    # A bucket is cut into ``parts``. Buckets with the same ``leader`` mostly have the same members,
+    # so they share their tiles, and a text travels once for all of them.
     members: DataFrame
     # For those nodes: ``n_shingles``, ``sketch`` and the ``text`` of one document.
     nodes: DataFrame
     minhash: MinHash
-    tile: int
+    tile_weight: int
 
     @classmethod
-    def of(cls, keyed: DataFrame, signed: DataFrame, minhash: MinHash, tile: int) -> "_Search":
-        nodes = stored(signed.where("n_shingles > 0").dropDuplicates(["node"]), "nodes")
-        banded = nodes.select(F.explode("bands").alias("bucket"), "node")
+    def of(cls, nodes: DataFrame, texts: DataFrame, minhash: MinHash, tile_weight: int) -> Self:
+        banded = nodes.select(
+            F.posexplode("bands").alias("band", "bucket"),
+            "node",
+            (F.col("n_shingles") + _MEMBER_WEIGHT).alias("weight"),
+        ).withColumn("band", F.expr("shiftleft(1L, band % 64)"))
         buckets = banded.groupBy("bucket").agg(
-            F.min("node").alias("leader"), F.count("*").alias("size")
+            F.count("*").alias("size"),
+            F.min(F.xxhash64("node")).alias("leader"),
+            _parts(F.sum("weight"), tile_weight).alias("parts"),
         )
-        members = stored(_join(banded, buckets.where("size > 1"), "bucket"), "buckets")
-        involved = nodes.drop("bands").join(members.select("node").distinct(), "node", "semi")
-        texts = keyed.dropDuplicates(["row_key"]).join(involved, "row_key").drop("row_key")
-        return cls(members, stored(texts, "candidates"), minhash, tile)
+        buckets = stored(buckets.where("size > 1").drop("size"), "buckets")
+        members = likely_among(banded, buckets, "bucket")
+        members = stored(HotKeys.of(banded, "bucket").join(members, buckets, "bucket"), "members")
+
+        involved = stored(nodes.drop("bands").join(members, "node", "semi"), "nodes")
+        texts = likely_among(texts, involved, "row_key").dropDuplicates(["row_key"])
+        return cls(members, stored(involved.join(texts, "row_key"), "texts"), minhash, tile_weight)
 
     def components(self) -> DataFrame:
         """Each linked ``node`` and a ``root`` that its component shares."""
-        stars = self.members.where("leader != node").selectExpr("leader AS a", "node AS b")
-        tried = self._confirm(self._verify(stars.distinct()))
-        roots = _roots(tried)
-        partners, complete = _FIRST_PARTNERS, False
-        while not complete:
-            found = stored(self._across_components(roots, partners), "pairs")
-            complete = found.where("more").isEmpty()
-            fresh = self._confirm(found.select("a", "b").distinct().join(tried, ["a", "b"], "anti"))
-            tried = tried.unionByName(fresh)
-            if not fresh.where("similar").isEmpty():
-                roots = _roots(tried)
-            partners *= _PARTNER_GROWTH
-        return roots
-
-    def _with_ends(self, pairs: DataFrame, column: str) -> DataFrame:
-        """Add ``column`` of the nodes ``a`` and ``b``; a leader may be in very many pairs."""
-        joined = pairs = stored(pairs, "pairs")
-        for end in ("b", "a"):
-            values = self.nodes.selectExpr(f"node AS {end}", f"{column} AS {column}_{end}")
-            joined = HotKeys.of(pairs, end).join(joined, values, end, "left", salt_by=["a", "b"])
-        return joined
-
-    def _verify(self, pairs: DataFrame) -> DataFrame:
-        is_close = self.minhash.may_be_similar(F.col("sketch_a"), F.col("sketch_b"))
-        return self._with_ends(pairs, "sketch").where(is_close).select("a", "b")
-
-    def _confirm(self, pairs: DataFrame) -> DataFrame:
-        similar = self.minhash.are_similar(F.col("text_a"), F.col("text_b")).alias("similar")
-        return stored(self._with_ends(pairs, "text").select("a", "b", similar), "links")
-
-    def _across_components(self, roots: DataFrame, partners: int) -> DataFrame:
-        """Pairs ``a``, ``b`` with close sketches, and whether ``more`` are left for a later pass.
-
-        A pair across components has a stray in it: a member outside the bucket's largest component.
-        """
-        members = _with_root(self.members.where("size > 2").select("bucket", "node"), roots)
-        members = stored(_open_buckets(stored(members, "buckets")), "buckets")
-        count, most_strays = members.agg(F.count("*"), F.max("strays")).first()
-        sketches = self.nodes.drop("text").withColumn("common", F.col("n_shingles"))
-        if count and most_strays > self.tile:
-            members, sketches = self._without_hopeless(members, sketches)
-
-        def own(size: str) -> Column:
-            return F.array(F.pmod(F.xxhash64("node"), F.ceil(F.col(size) / self.tile)))
-
-        def every(size: str) -> Column:
-            return F.sequence(F.lit(0), F.ceil(F.col(size) / self.tile) - 1)
-
-        def side(asks: bool, rows: Column, columns: Column) -> Column:
-            return F.struct(F.lit(asks).alias("asks"), rows.alias("rows"), columns.alias("columns"))
-
-        asking = F.when(F.col("root") != F.col("largest"), side(True, own("strays"), every("size")))
-        sides = F.array_compact(F.array(asking, side(False, every("strays"), own("size"))))
-        tiles = (
-            members.join(sketches, "node")
-            .select("*", F.inline(sides))
-            .withColumn("row", F.explode("rows"))
-            .withColumn("column", F.explode("columns"))
-            .withColumn("tile", F.xxhash64("bucket", "row", "column"))
-            .withColumn("batch", F.pmod("tile", F.lit(parts_for(count, self.tile))))
-            .select("batch", "row", "tile", "asks", "root", *sketches.columns)
-        )
-        compare = partial(_close_pairs, self.minhash, partners)
-        return tiles.groupBy("batch", "row").applyInArrow(
-            lambda batch: compare(batch), "a binary, b binary, more boolean"
+        large = self.members.where("parts > 1")
+        if large.isEmpty():
+            return _roots(self._links(_overlapping_seats(self.members)))
+        links = self._links(_overlapping_seats(self.members).unionByName(_hub_seats(large)))
+        roots = _roots(links)
+        unsettled = self._with_strays(_with_root(large, roots))
+        if not unsettled.where("stray_parts > 1").isEmpty():
+            unsettled = self._with_strays(self._without_hopeless(unsettled))
+        if unsettled.isEmpty():
+            return roots
+        further = self._links(_stray_seats(unsettled))
+        return roots if further.isEmpty() else _roots(links.union(further))
+
+    def _links(self, seats: DataFrame) -> DataFrame:
+        """Search the tiles. A seat says in which bands a node ``asks`` and ``answers`` there."""
+        roles = (F.bit_or(role).alias(role) for role in ("asks", "answers"))
+        seats = stored(seats.groupBy("tile", "node", "root").agg(*roles), "seats")
+        seated = HotKeys.of(seats, "node").join(seats, self.nodes.drop("row_key"), "node")
+        tiles = seated.repartition("tile").sortWithinPartitions("tile", "node")
+        links = tiles.mapInArrow(partial(_search_tiles, self.minhash), "a binary, b binary")
+        return stored(links, "links")
+
+    def _with_strays(self, members: DataFrame) -> DataFrame:
+        """Only buckets with strays, members outside the ``largest`` component."""
+        members = stored(members.drop("parts", "stray_parts", "largest"), "members")
+        shares = members.groupBy("bucket", "root").agg(F.sum("weight").alias("weight"))
+        buckets = shares.groupBy("bucket").agg(
+            F.count("*").alias("components"),
+            _parts(F.sum("weight"), self.tile_weight).alias("parts"),
+            _parts(F.sum("weight") - F.max("weight"), self.tile_weight).alias("stray_parts"),
+            F.max(F.struct("weight", "root"))["root"].alias("largest"),
         )
+        buckets = buckets.where("components > 1").drop("components")
+        return stored(HotKeys.of(members, "bucket").join(members, buckets, "bucket"), "members")
 
-    def _without_hopeless(
-        self, members: DataFrame, sketches: DataFrame
-    ) -> tuple[DataFrame, DataFrame]:
-        """Thin out the buckets with many strays, as a passage in many unrelated texts makes them.
+    def _without_hopeless(self, members: DataFrame) -> DataFrame:
+        """Thin out buckets with many strays, which a passage in many unrelated texts makes.
 
-        A node cannot have more in ``common`` with a partner than those of its shingles that occur in
+        A node cannot have more in common with a partner than those of its shingles that occur in
         another component at all. That rules out most such members exactly, and in linear work.
         """
-        is_crowded = F.col("strays") > self.tile
-        crowd = members.where(is_crowded).select("bucket", "node", "root")
-        texts = self.nodes.join(crowd.drop("bucket").distinct(), "node")
-        sets = stored(texts.select("node", "root", self.minhash.shingles(F.col("text")).alias("set")), "sets")
-        shingles = sets.select("node", "root", F.explode("set").alias("shingle"))
-        spanning = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("spans"))
-        common = _join(shingles.drop("root"), spanning.where("spans"), "shingle", "left")
-        common = stored(common.groupBy("node").agg(F.count("spans").alias("bound")), "bounds")
-        sketches = sketches.join(common, "node", "left")
-        sketches = sketches.withColumn("common", F.coalesce("bound", "common")).drop("bound")
+        texts = self.nodes.join(members.select("node", "root").distinct(), "node")
+        sets = texts.select("node", "root", self.minhash.shingles(F.col("text")).alias("set"))
+        shingles = stored(sets, "sets").select("node", "root", F.explode("set").alias("shingle"))
+        extents = shingles.groupBy("shingle").agg((F.min("root") != F.max("root")).alias("spans"))
+        marked = HotKeys.of(shingles, "shingle").join(
+            shingles.drop("root"), extents.where("spans").hint("merge"), "shingle", "left"
+        )
+        common, size = F.count("spans"), F.count("*")
+        prospects = marked.groupBy("node").agg(
+            self.minhash.reaches(common, size, common).alias("as_larger"),
+            self.minhash.reaches(common, size, size).alias("as_smaller"),
+        )
+        hopeful = stored(members.join(prospects.where("as_larger"), "node"), "members")
+        promising = hopeful.where("as_smaller").select("bucket").distinct()
+        return HotKeys.of(hopeful, "bucket").join(hopeful, promising, "bucket", "semi")
+
+
+def _parts(weight: Column, tile_weight: int) -> Column:
+    """A power of two, so that buckets of about the same weight are cut alike."""
+    return F.pow(2, F.ceil(F.log2(F.greatest(weight / tile_weight, F.lit(1))))).cast("bigint")
+
 
-        common, size = F.col("common"), F.col("n_shingles")
-        hopeful = crowd.join(sketches.where(self.minhash.reaches(common, size, common)), "node")
-        # The smaller set of a link must hold up against a partner of at least its own size.
-        promising = hopeful.where(self.minhash.reaches(common, size, size)).select("bucket")
-        crowd = _join(hopeful.select(*crowd.columns), promising.distinct(), "bucket", "semi")
-        crowd = _open_buckets(stored(crowd, "buckets"))
-        return members.where(~is_crowded).unionByName(crowd), sketches
+def _own_part(parts: str, seed: int = 0) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit(seed)), parts)
 
 
-def _join(facts: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a summary of their own, whose size Spark can only guess."""
-    return HotKeys.of(facts, key).join(facts, summary.hint("merge"), key, how)
+def _every_part(parts: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
 
 
-def _roots(tried: DataFrame) -> DataFrame:
-    roots = connected_components(tried.where("similar").select("a", "b"))
-    return stored(roots.withColumnRenamed("vertex", "node"), "components")
+def _seats(members: DataFrame) -> DataFrame:
+    tile = F.xxhash64("leader", "parts", "part").alias("tile")
+    band = F.col("band")
+    roles = band.alias("asks"), band.alias("answers")
+    return members.select(tile, "node", F.col("node").alias("root"), *roles)
+
+
+def _overlapping_seats(members: DataFrame) -> DataFrame:
+    """Each member sits in two random tiles of its bucket, which ties the tiles together."""
+    parts = F.array_distinct(F.array(_own_part("parts", 0), _own_part("parts", 1)))
+    return _seats(members.withColumn("part", F.explode(parts)))
+
+
+def _hub_seats(members: DataFrame) -> DataFrame:
+    """The member in most large buckets, as an original is, sits in all tiles of its bucket."""
+    counted = members.withColumn("buckets", F.count("*").over(Window.partitionBy("node")))
+    hub = F.max(F.struct("buckets", "node"))["node"].alias("node")
+    hubs = counted.groupBy("bucket", "band", "leader", "parts").agg(hub)
+    return _seats(hubs.withColumn("part", _every_part("parts")))
+
+
+def _stray_seats(members: DataFrame) -> DataFrame:
+    """A grid of tiles in which each part of the strays meets each part of all members."""
+    tile = F.xxhash64("leader", "parts", "stray_parts", "part", "stray_part").alias("tile")
+    band, silent = F.col("band"), F.lit(0)
+    strays = members.where("root != largest").withColumn("stray_part", _own_part("stray_parts"))
+    strays = strays.withColumn("part", _every_part("parts"))
+    members = members.withColumn("part", _own_part("parts"))
+    members = members.withColumn("stray_part", _every_part("stray_parts"))
+    asking = strays.select(tile, "node", "root", band.alias("asks"), silent.alias("answers"))
+    return asking.union(members.select(tile, "node", "root", silent, band))
+
+
+def _roots(links: DataFrame) -> DataFrame:
+    return stored(connected_components(links).withColumnRenamed("vertex", "node"), "components")
 
 
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets with ``strays``; adds their ``size`` and ``largest`` component."""
-    parts = members.groupBy("bucket", "root").count()
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("count").alias("size"),
-        (F.sum("count") - F.max("count")).alias("strays"),
-        F.max(F.struct("count", "root"))["root"].alias("largest"),
+def _search_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, seated in groupby(rows, itemgetter("tile")):
+        seated = list(seated)
+        if links := list(_spanning_links(minhash, seated)):
+            ends = ([seated[member]["node"] for member in side] for side in zip(*links))
+            yield pa.record_batch(list(ends), ["a", "b"])
+
+
+def _spanning_links(minhash: MinHash, seated: list[dict]) -> Iterator[tuple[int, int]]:
+    """Confirm candidates, nearest first, as long as they lie in different components."""
+    asks, answers, sizes, sketches = (
+        np.array([row[name] for row in seated])
+        for name in ("asks", "answers", "n_shingles", "sketch")
     )
-    return _join(members, buckets.where("strays > 0"), "bucket")
-
-
-def _close_pairs(minhash: MinHash, partners: int, tiles: pa.Table) -> pa.Table:
-    """In each tile, pair every asking member with its nearest members of other components."""
-    tiles = tiles.sort_by([("tile", "ascending"), ("node", "ascending")]).combine_chunks()
-    sketches = tiles["sketch"].chunk(0).flatten().to_numpy().view(np.uint64).reshape(len(tiles), -1)
-    roots = tiles["root"].chunk(0).dictionary_encode().indices.to_numpy()
-    asks, sizes, common = (numpy_column(tiles, name) for name in ("asks", "n_shingles", "common"))
-
-    pairs, more = [], False
-    for start, length in zip(*runs_of(numpy_column(tiles, "tile"))):
-        members = np.arange(start, start + length)
-        left, right = members[asks[members], None], members[~asks[members]]
-        odd = np.bitwise_count(sketches[left] ^ sketches[right]).sum(axis=2, dtype=np.int32)
-        is_close = (odd <= minhash.most_odd_bits) & (roots[left] != roots[right])
-        is_close &= minhash.reaches(np.minimum(common[left], common[right]), sizes[left], sizes[right])
-        if (is_close.sum(axis=1) > partners).any():
-            more = True
-            by_distance = np.argsort(np.where(is_close, odd, odd.max() + 1), axis=1, kind="stable")
-            np.put_along_axis(is_close, by_distance[:, partners:], False, axis=1)
-        asking, answering = np.nonzero(is_close)
-        pairs.append(np.sort([left[asking, 0], right[answering]], axis=0))
-    a, b = np.concatenate(pairs, axis=1)
-    return pa.table([tiles["node"].take(a), tiles["node"].take(b), np.full(len(a), more)], ["a", "b", "more"])
+    numbers, sets, tried = {}, {}, set()
+    component = np.array([numbers.setdefault(row["root"], len(numbers)) for row in seated])
+
+    def is_similar(*pair: int) -> bool:
+        for member in set(pair) - sets.keys():
+            sets[member] = minhash.shingle_set(seated[member]["text"])
+        return minhash.are_similar(*map(sets.get, pair))
+
+    # The nearest partners alone usually join everything, so all try theirs before the others.
+    for turn in (slice(1), slice(None)):
+        for member in np.flatnonzero(asks):
+            shares_band = (answers & asks[member]) != 0
+            others = np.flatnonzero(shares_band & (component != component[member]))
+            if not len(others):
+                continue
+            odd = minhash.odd_bits(sketches[others], sketches[member])
+            smaller = np.minimum(sizes[others], sizes[member])
+            fits = minhash.reaches(smaller, sizes[others], sizes[member])
+            is_close = fits & (odd <= minhash.most_odd_bits)
+            for other in others[is_close][np.argsort(odd[is_close], kind="stable")][turn]:
+                if component[other] != component[member] and (other, member) not in tried:
+                    tried.add((member, other))
+                    if is_similar(member, other):
+                        component[component == component[other]] = component[member]
+                        yield member, other
