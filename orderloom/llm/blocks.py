@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from orderloom.llm.arrays import list_array, numpy_column, runs_of
 from orderloom.llm.corpus import corpus_bytes, document_id, parts_for, random_group, whole_text
@@ -42,14 +42,19 @@ class Blocks:
         text = whole_text().cast("binary").alias("text")
         return cls(docs.select(random_group(count).alias("block"), document_id(), text), count)
 
+    def grouped(self, rows: DataFrame, address: str) -> GroupedData:
+        """Give each block or bucket a task of its own, whatever the session's shuffle settings."""
+        return rows.repartitionById(self.count, address).groupBy(address)
+
     def apply(self, task: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-        return self.rows.groupBy("block").applyInArrow(lambda block: task(_ordered(block)), schema)
+        blocks = self.grouped(self.rows, "block")
+        return blocks.applyInArrow(lambda block: task(_ordered(block)), schema)
 
     def apply_with(
         self, parcels: DataFrame, task: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Run ``task`` on each block and the parcels that are addressed to it."""
-        together = self.rows.groupBy("block").cogroup(parcels.groupBy("block"))
+        together = self.grouped(self.rows, "block").cogroup(self.grouped(parcels, "block"))
         return together.applyInArrow(lambda block, post: task(_ordered(block), post), schema)
 
 

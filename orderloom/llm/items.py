@@ -3,6 +3,7 @@
 Neither step needs the table of items in one place, so it may grow with the corpus.
 """
 
+from collections import deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,18 +15,19 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_array, slices
+from orderloom.llm.arrays import list_array, offsets_of, ranges, slices
 from orderloom.llm.blocks import Blocks, pack, unpack
 from orderloom.llm.corpus import whole_text
 from orderloom.plans.parallelism import spread
 
 # A task hands on its counts, or its part of a table, when it holds this many rows.
-_HELD_ROWS = 1_000_000
+_HELD_ROWS = 500_000
+_SLICE_BYTES = 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Items:
-    """A way to cut UTF-8 texts into lists of items, and the SQL type of an item."""
+    """A way to cut UTF-8 texts into lists of at least one item, and the SQL type of an item."""
 
     of: Callable[[pa.Array], pa.ListArray]
     type: str
@@ -42,6 +44,7 @@ class Lookup:
 
     def __init__(self, blocks: Blocks, items: Items):
         self._blocks, self._items = blocks, items
+        self._by_bucket = partial(blocks.grouped, address="bucket")
         self._questions = blocks.apply(
             partial(_ask, items.of, blocks.count),
             f"bucket int, block int, item array<{items.type}>",
@@ -49,7 +52,7 @@ class Lookup:
 
     def distinct(self) -> DataFrame:
         """Each ``item`` that occurs in the blocks."""
-        return self._questions.groupBy("bucket").applyInArrow(
+        return self._by_bucket(self._questions).applyInArrow(
             lambda parcels: pa.table({"item": pc.list_flatten(parcels["item"]).unique()}),
             f"item {self._items.type}",
         )
@@ -63,7 +66,7 @@ class Lookup:
             partial(_deal, self._blocks.count),
             f"bucket int, item array<{self._items.type}>, value array<double>",
         )
-        together = self._questions.groupBy("bucket").cogroup(table.groupBy("bucket"))
+        together = self._by_bucket(self._questions).cogroup(self._by_bucket(table))
         answers = together.applyInArrow(_answer, "bucket int, block int, value array<double>")
         return self._blocks.apply_with(
             answers,
@@ -72,28 +75,33 @@ class Lookup:
         )
 
 
-def _coded(items_of: Callable, texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.DictionaryArray]]:
-    """For each slice of the texts: how many items each text has, and all those items."""
-    for part in slices(texts, pc.binary_length(texts)):
-        lists = items_of(part)
-        yield lists.value_lengths().to_numpy(), lists.flatten().dictionary_encode()
+class _Numbering:
+    """Numbers items in the order of their first appearance, a slice of the texts at a time."""
 
+    def __init__(self, items_of: Callable[[pa.Array], pa.ListArray]):
+        self._items_of = items_of
+        self.distinct = items_of(pa.array([b""])).flatten()[:0]
 
-def _count(items_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by("item", use_threads=False)
-        return groups.aggregate([("count", "sum")]).rename_columns(["item", "count"])
+    def read(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice: how many items each text has, and the numbers of all those items."""
+        # Every slice hashes the known items again, so a large block gets larger slices.
+        for part in slices(texts, pc.binary_length(texts), max(_SLICE_BYTES, texts.nbytes // 32)):
+            lists, known = self._items_of(part), len(self.distinct)
+            coded = pa.concat_arrays([self.distinct, lists.flatten()]).dictionary_encode()
+            self.distinct = coded.dictionary
+            yield lists.value_lengths().to_numpy(), coded.indices[known:].to_numpy()
 
-    held = []
+
+def _count(items_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    numbering, counts = _Numbering(items_of), np.zeros(0, np.int64)
     for batch in batches:
-        for _, coded in _coded(items_of, batch[0]):
-            held.append(pa.table({"item": coded.dictionary, "count": np.bincount(coded.indices)}))
-            if sum(map(len, held)) > _HELD_ROWS:
-                held = [summed(held)]
-                if len(held[0]) > _HELD_ROWS // 2:
-                    yield from held.pop().to_batches()
-    if held:
-        yield from summed(held).to_batches()
+        for _, numbers in numbering.read(batch[0]):
+            earlier, counts = counts, np.bincount(numbers, minlength=len(numbering.distinct))
+            counts[: len(earlier)] += earlier
+            if len(counts) > _HELD_ROWS:
+                yield pa.record_batch([numbering.distinct, counts], ["item", "count"])
+                numbering.distinct, counts = numbering.distinct[:0], counts[:0]
+    yield pa.record_batch([numbering.distinct, counts], ["item", "count"])
 
 
 def _bucket_of(items: pa.Array, buckets: int) -> np.ndarray:
@@ -105,10 +113,10 @@ def _bucket_of(items: pa.Array, buckets: int) -> np.ndarray:
 
 
 def _ask(items_of: Callable, buckets: int, block: pa.Table) -> pa.Table:
-    parts = [coded.dictionary for _, coded in _coded(items_of, block["text"].chunk(0))]
-    distinct = pa.concat_arrays(parts).unique()
-    questions = pa.table({"bucket": _bucket_of(distinct, buckets), "item": distinct})
-    return pack(questions, "bucket", block=block["block"][0])
+    numbering = _Numbering(items_of)
+    deque(numbering.read(block["text"].chunk(0)), maxlen=0)
+    questions = {"bucket": _bucket_of(numbering.distinct, buckets), "item": numbering.distinct}
+    return pack(pa.table(questions), "bucket", block=block["block"][0])
 
 
 def _deal(buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,22 +145,24 @@ def _answer(questions: pa.Table, table: pa.Table) -> pa.Table:
 
 
 def _add_up(items_of: Callable, buckets: int, block: pa.Table, answers: pa.Table) -> pa.Table:
-    """Answers carry no items: they are in the order of the questions, which is found again."""
-    parts = list(_coded(items_of, block["text"].chunk(0)))
-    distinct = pa.concat_arrays([coded.dictionary for _, coded in parts]).dictionary_encode()
-    values = np.empty(len(distinct.dictionary))
-    asked = np.argsort(_bucket_of(distinct.dictionary, buckets), kind="stable")
-    values[asked] = pc.list_flatten(answers.sort_by("bucket")["value"]).to_numpy()
-    values = values[distinct.indices]
-
-    sums = []
-    for lengths, coded in parts:
-        own, values = np.split(values, [len(coded.dictionary)])
-        own, rows = own[coded.indices], np.repeat(np.arange(len(lengths)), lengths)
-        is_missing = np.isnan(own)
-        own[is_missing] = 0
-        found = lengths - np.bincount(rows[is_missing], minlength=len(lengths))
-        sums.append([lengths.astype(np.int64), found, np.bincount(rows, own, len(lengths))])
+    """Answers carry no items: each new item takes the next answer from its bucket."""
+    lists = answers["value"].combine_chunks()
+    answered = lists.flatten().to_numpy()
+    cursors = np.zeros(buckets, np.int64)
+    cursors[answers["bucket"]] = offsets_of(lists.value_lengths().to_numpy())[:-1]
+
+    numbering, values, sums = _Numbering(items_of), np.zeros(0), []
+    for lengths, numbers in numbering.read(block["text"].chunk(0)):
+        addresses = _bucket_of(numbering.distinct[len(values) :], buckets)
+        taken = np.bincount(addresses, minlength=buckets)
+        new = np.empty(len(addresses))
+        new[np.argsort(addresses, kind="stable")] = answered[ranges(cursors, taken)]
+        cursors, values = cursors + taken, np.append(values, new)
+
+        own, starts = values[numbers], offsets_of(lengths)[:-1]
+        found = np.add.reduceat(~np.isnan(own), starts)
+        totals = np.add.reduceat(np.nan_to_num(own, copy=False), starts)
+        sums.append([lengths.astype(np.int64), found, totals])
     return pa.table(
         [block["block"], np.arange(len(block)), block["doc_id"], *map(np.concatenate, zip(*sums))],
         ["block", "row", "doc_id", "n_items", "n_found", "total"],
