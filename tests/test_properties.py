@@ -48,7 +48,7 @@ def parse(content: bytes) -> dict | None:
         raise ValueError(constant)
 
     try:
-        document = json.loads(content.decode(), parse_constant=refuse)
+        document = json.loads(content.decode(), parse_float=Decimal, parse_constant=refuse)
     except ValueError:
         return None
     return document if isinstance(document, dict) else None
@@ -56,7 +56,7 @@ def parse(content: bytes) -> dict | None:
 
 def read_id(value):
     is_digits = isinstance(value, str) and value.isascii() and value.isdigit()
-    if is_digits or type(value) is int or (type(value) is float and value.is_integer()):
+    if is_digits or type(value) is int or (type(value) is Decimal and value == int(value)):
         return int(value) if -(2**63) <= int(value) < 2**63 else None
     return None
 
@@ -66,7 +66,7 @@ def read_text(value):
 
 
 def read_number(value):
-    return float(value) if type(value) in (int, float) else None
+    return float(value) if type(value) in (int, Decimal) else None
 
 
 def read_item(item):

@@ -63,9 +63,9 @@ def test_deduplication_writes_what_it_reports(spark, awkward_dir, tmp_path):
 
 def test_routing_delivers_every_history_even_if_empty(spark, tmp_path):
     data_dir = write_tables(tmp_path / "data", order_archive=[archived(1)])
-    routed_payments(spark, data_dir, str(tmp_path))
+    routed_payments(spark, data_dir, f"{tmp_path}/routed")
     for code, name in HISTORY_NAMES.items():
-        history = spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
+        history = spark.read.parquet(f"{tmp_path}/routed/{name}", recursiveFileLookup=True)
         assert history.schema == StructType.fromDDL(PAYMENT)
         assert history.count() == (code == "USD")
 
