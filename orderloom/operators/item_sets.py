@@ -47,18 +47,23 @@ def _frequent_pairs(members: DataFrame, needed: int) -> DataFrame:
 
 
 def _first_branches(members: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Only items of frequent pairs can be in larger sets, so all others are left out first."""
-    paired = pairs.select(F.explode(F.array_append("prefix", F.col("item"))).alias("item"))
+    """Only items of frequent pairs can be in larger sets, so all others are left out first.
+
+    A basket is repeated only for those of its items that begin at least two such pairs.
+    """
+    paired = pairs.select(F.posexplode(F.array_append("prefix", F.col("item"))).alias("at", "item"))
+    paired = paired.groupBy("item").agg((F.count_if(F.col("at") == 0) > 1).alias("begins"))
+    listed = {"rest": F.col("item"), "firsts": F.when(F.col("begins"), F.col("item"))}
     baskets = (
         HotKeys.of(members, "item")
-        .join(members.where("crowd > 2"), paired.distinct(), "item", "semi")
+        .join(members.where("crowd > 2"), paired, "item")
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        .agg(*(F.sort_array(F.collect_list(items)).alias(name) for name, items in listed.items()))
         .where(F.array_size("rest") > 2)
-        .groupBy("rest")
+        .groupBy(*listed)
         .agg(F.count("*").alias("baskets"))
     )
-    firsts = baskets.withColumn("first", F.explode("rest"))
+    firsts = baskets.withColumn("first", F.explode("firsts"))
     return firsts.select(F.array("first").alias("prefix"), "rest", "baskets")
 
 
