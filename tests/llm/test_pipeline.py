@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from orderloom.llm import queries
 from orderloom.llm.bpe import Vocabulary
-from tests.llm.support import cluttered, corpus, edited, odd_rows, prose
+from tests.llm.support import by_id, cluttered, corpus, edited, odd_rows, prose
 from tests.support import dicts
 
 LAYOUTS = {
@@ -70,7 +70,7 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
         stage(spark, docs, data_dir).write.parquet(f"{tmp_path}/{name}")
         docs = spark.read.parquet(f"{tmp_path}/{name}")
     packed = [row["doc_id"] for row in dicts(docs.where("start = 0"))]
-    assert sorted(packed, key=str) == sorted([-3, 5, 5, 7, 9, 10, 13, 15, 16, 2**62, None], key=str)
+    assert sorted(packed, key=by_id) == [-3, 5, 5, 7, 9, 10, 12, 13, 15, 16, 2**62, None]
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run], ids=lambda query: query.__name__)
