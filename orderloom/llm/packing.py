@@ -61,9 +61,8 @@ def pack_documents(
         F.col("part").alias("ids"),
         "doc_tokens",
     )
-    return pieces.groupBy("group").applyInArrow(
-        lambda group: _pack_group(group, groups, capacity), _PIECE
-    )
+    one_per_task = pieces.repartitionById(groups, "group").groupBy("group")
+    return one_per_task.applyInArrow(lambda group: _pack_group(group, groups, capacity), _PIECE)
 
 
 def first_fit(lengths: list[int], capacity: int) -> Iterator[tuple[int, int]]:
