@@ -34,7 +34,7 @@ from orderloom.llm.suffix_sort import sort_suffixes
 _TAGS = "bucket int, block int, tag array<int>, documents array<int>"
 _SHARED_TAGS = "block int, bucket array<int>, tag array<int>, hot array<boolean>"
 _FRAGMENTS = """bucket int, block int, tag array<int>, lead array<int>, doc_id array<bigint>,
-    start array<int>, size array<int>, bytes array<binary>"""
+    start array<int>, size array<int>, bytes binary"""
 _STRETCHES = "block int, start array<int>, size array<int>"
 _RESULT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>,
     kept binary"""
@@ -54,8 +54,8 @@ def remove_repeats(
     """Remove each byte covered by ``length`` bytes that also stand in a document of smaller id.
 
     Texts are taken as UTF-8 and judged as they come in; matches overlap freely but never cross
-    documents. Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans`` as
-    byte offsets (end exclusive), and the ``kept`` bytes, which may be cut inside a character.
+    documents. Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal removed ``spans``
+    as byte offsets (end exclusive), and the ``kept`` bytes, which may be cut inside a character.
     ``block_bytes`` and ``hot_documents`` shape the work but not the result.
 
     Rows with the same id take nothing from each other, and a null id counts as the largest one.
@@ -67,12 +67,12 @@ def remove_repeats(
     blocks = Blocks.of(docs, block_bytes)
     shape = {"length": length, "buckets": blocks.count}
     tags = blocks.apply(partial(_count_anchors, **shape), _TAGS)
-    shared = tags.groupBy("bucket").applyInArrow(
+    shared = blocks.grouped(tags, "bucket").applyInArrow(
         lambda parcels: _shared_anchors(unpack(parcels), hot_documents), _SHARED_TAGS
     )
     fragments = blocks.apply_with(shared, partial(_cut_fragments, **shape), _FRAGMENTS)
-    covered = fragments.groupBy("bucket").applyInArrow(
-        lambda parcels: _covered_stretches(unpack(parcels), length), _STRETCHES
+    covered = blocks.grouped(fragments, "bucket").applyInArrow(
+        lambda parcels: _covered_stretches(_unpack_fragments(parcels), length), _STRETCHES
     )
     return blocks.apply_with(covered, _remove_stretches, _RESULT)
 
@@ -146,7 +146,23 @@ def _cut_fragments(block: pa.Table, answers: pa.Table, length: int, buckets: int
         found.append(fragments(runs.where(is_shared & ~hot[at])))
         found.append(fragments(single_windows(runs.where(is_shared & hot[at]), data, length)))
     found = pa.concat_tables(found).combine_chunks()
-    return pack(_without_later_copies(found, sender.as_py()), "bucket", block=sender)
+    return _pack_fragments(_without_later_copies(found, sender.as_py()), sender)
+
+
+def _pack_fragments(fragments: pa.Table, sender: pa.Scalar) -> pa.Table:
+    """The bytes of a parcel are one Zstandard frame: Spark's default codec barely shrinks them."""
+    parcels = pack(fragments, "bucket", block=sender)
+    contents = (bytes_of(parcel.values)[0] for parcel in parcels["bytes"])
+    frames = [pa.compress(data, "zstd", asbytes=True) for data in contents]
+    return parcels.drop("bytes").append_column("bytes", pa.array(frames, pa.binary()))
+
+
+def _unpack_fragments(parcels: pa.Table) -> pa.Table:
+    fragments = unpack(parcels.drop("bytes"))
+    frames = pa.py_buffer(bytes_of(parcels["bytes"].combine_chunks())[0])
+    data = np.frombuffer(pa.input_stream(frames, compression="zstd").read(), np.uint8)
+    sizes = numpy_column(fragments, "size") * fragments["tag"].is_valid().to_numpy()
+    return fragments.append_column("bytes", binary_array(data, offsets_of(sizes)))
 
 
 def _distinct_fragments(fragments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +175,7 @@ def _distinct_fragments(fragments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _without_later_copies(fragments: pa.Table, own_bucket: int) -> pa.Table:
-    """What a block can see to be covered travels without its bytes, through its own bucket."""
+    """What a block can see to be covered travels without tag or bytes, through its own bucket."""
     _, is_later = _distinct_fragments(fragments)
     covered = fragments.select(["start", "size"]).filter(is_later)
     covered = covered.append_column("bucket", pa.array(np.full(len(covered), own_bucket, np.int32)))
@@ -169,7 +185,7 @@ def _without_later_copies(fragments: pa.Table, own_bucket: int) -> pa.Table:
 def _covered_stretches(fragments: pa.Table, length: int) -> pa.Table:
     """The parts of a bucket's fragments that an earlier document has as well."""
     stretch = ["block", "start", "size"]
-    is_open = fragments["bytes"].is_valid().to_numpy()
+    is_open = fragments["tag"].is_valid().to_numpy()
     covered = [fragments.select(stretch).filter(~is_open)]
     fragments = fragments.filter(is_open)
     codes, is_later = _distinct_fragments(fragments)
