@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_array
+from orderloom.llm.arrays import list_array, offsets_of, ranges
 
 # A pair is set aside only if its estimate is this many standard deviations short of the threshold.
 _DEVIATIONS = 5
@@ -99,10 +99,6 @@ class MinHash:
         """The population count of the XOR, which grows with the number of unequal samples."""
         return np.bitwise_count((sketches ^ sketch).view(np.uint64)).sum(axis=-1)
 
-    def are_similar(self, set_a: np.ndarray, set_b: np.ndarray) -> bool:
-        common = np.count_nonzero(set_a.take(set_a.searchsorted(set_b), mode="clip") == set_b)
-        return self.reaches(common, len(set_a), len(set_b))
-
     def reaches(self, common, size_a, size_b):
         """Whether sets of these sizes with so many common shingles are similar enough.
 
@@ -120,6 +116,28 @@ class MinHash:
         return _odd_numbers(0, self.words)
 
 
+class ShingleSets:
+    """Full sets, arranged so that one is intersected with many others at a time."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        shingles = np.concatenate(sets)
+        _, numbers, counts = np.unique(shingles, return_inverse=True, return_counts=True)
+        # A shingle of a single set is in no intersection.
+        is_shared = counts[numbers] > 1
+        self._numbers = numbers[is_shared]
+        self._offsets = offsets_of(is_shared)[offsets_of([len(one) for one in sets])]
+        self._marked = np.zeros(len(counts), bool)
+        self.most_in_common = np.diff(self._offsets)
+
+    def in_common(self, one: int, others: np.ndarray) -> np.ndarray:
+        own = self._numbers[self._offsets[one] : self._offsets[one + 1]]
+        lengths = self.most_in_common[others]
+        self._marked[own] = True
+        hits = self._marked[self._numbers[ranges(self._offsets[others], lengths)]]
+        self._marked[own] = False
+        return np.diff(offsets_of(hits)[offsets_of(lengths)])
+
+
 def _odd_numbers(seed: int, count: int) -> np.ndarray:
     counters = np.arange(1, count + 1, dtype=np.uint64) + np.uint64(seed << 32)
     return _scrambled(counters) | np.uint64(1)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.corpus import keep_rows, row_key, whole_text
-from orderloom.llm.minhash import MinHash
+from orderloom.llm.minhash import MinHash, ShingleSets
 from orderloom.operators.components import connected_components
 from orderloom.plans.lineage import stored
 from orderloom.plans.membership import likely_among
@@ -230,33 +230,27 @@ def _search_tiles(minhash: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterat
 
 
 def _spanning_links(minhash: MinHash, seated: list[dict]) -> Iterator[tuple[int, int]]:
-    """Confirm candidates, nearest first, as long as they lie in different components."""
+    """Verify and confirm the candidates of each member that lie in other components."""
     asks, answers, sizes, sketches = (
         np.array([row[name] for row in seated])
         for name in ("asks", "answers", "n_shingles", "sketch")
     )
-    numbers, sets, tried = {}, {}, set()
+    numbers, sets = {}, None
     component = np.array([numbers.setdefault(row["root"], len(numbers)) for row in seated])
 
-    def is_similar(*pair: int) -> bool:
-        for member in set(pair) - sets.keys():
-            sets[member] = minhash.shingle_set(seated[member]["text"])
-        return minhash.are_similar(*map(sets.get, pair))
-
-    # The nearest partners alone usually join everything, so all try theirs before the others.
-    for turn in (slice(1), slice(None)):
-        for member in np.flatnonzero(asks):
-            shares_band = (answers & asks[member]) != 0
-            others = np.flatnonzero(shares_band & (component != component[member]))
-            if not len(others):
-                continue
-            odd = minhash.odd_bits(sketches[others], sketches[member])
-            smaller = np.minimum(sizes[others], sizes[member])
-            fits = minhash.reaches(smaller, sizes[others], sizes[member])
-            is_close = fits & (odd <= minhash.most_odd_bits)
-            for other in others[is_close][np.argsort(odd[is_close], kind="stable")][turn]:
-                if component[other] != component[member] and (other, member) not in tried:
-                    tried.add((member, other))
-                    if is_similar(member, other):
-                        component[component == component[other]] = component[member]
-                        yield member, other
+    # Typical members go first: they join most of the others, who then have few candidates left.
+    askers = np.flatnonzero(asks)
+    for member in askers[np.argsort(np.bitwise_count(asks[askers]), kind="stable")[::-1]]:
+        shares_band = (answers & asks[member]) != 0
+        others = np.flatnonzero(shares_band & (component != component[member]))
+        odd = minhash.odd_bits(sketches[others], sketches[member])
+        if not len(others := others[odd <= minhash.most_odd_bits]):
+            continue
+        sets = sets or ShingleSets([minhash.shingle_set(row["text"]) for row in seated])
+        at_most = np.minimum(sets.most_in_common[others], sets.most_in_common[member])
+        others = others[minhash.reaches(at_most, sizes[others], sizes[member])]
+        is_similar = minhash.reaches(sets.in_common(member, others), sizes[others], sizes[member])
+        for other in others[is_similar]:
+            if component[other] != component[member]:
+                component[component == component[other]] = component[member]
+                yield member, other
