@@ -9,7 +9,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import chain
 from pathlib import Path
@@ -27,6 +27,7 @@ from orderloom.llm.merges import Merges
 
 # The last symbol of a word is told from the same symbol inside one by adding this to its code.
 _WORD_END = 0x1000
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
 _REMEMBERED_WORDS = 200_000
 _CHUNKS_PER_CALL = 256
 # A tokenizer must encode these chunks one by one as it encodes them together.
@@ -129,7 +130,7 @@ def _is_plain_byte_bpe(spec: dict) -> bool:
     )
 
 
-def _word_encoder(model: dict) -> Callable[[str], list[int]]:
+def _word_encoder(model: dict) -> Callable[[str], tuple[int, ...]]:
     """Encodes one word that is spelled in byte symbols."""
     suffix = model["end_of_word_suffix"]
     symbols = {symbol: symbol for symbol in _byte_symbols()}
@@ -144,9 +145,9 @@ def _word_encoder(model: dict) -> Callable[[str], list[int]]:
     ids = [model["vocab"][token] for token in tokens]
 
     @lru_cache(_REMEMBERED_WORDS)
-    def encode(word: str) -> list[int]:
+    def encode(word: str) -> tuple[int, ...]:
         marked = word[:-1] + chr(ord(word[-1]) + _WORD_END) if suffix else word
-        return [ids[token] for token in merges.encode(marked)]
+        return tuple(map(ids.__getitem__, merges.encode(marked)))
 
     return encode
 
@@ -160,7 +161,17 @@ def _prefix_encoder(source: str) -> ChunkEncoder:
     longest_first = "|".join(map(re.escape, sorted(special, key=len, reverse=True)))
     around_special = re.compile(f"({longest_first or '(?!)'})").split
 
-    def encode_chunk(chunk: str) -> list[int]:
+    def spelled(text: str) -> str:
+        return "".join(word for word, _ in split(normalise(text)))
+
+    # Most chunks are a single word, which is normalised and spelled letter by letter.
+    is_one_word = re.compile(f" ?[{_LATIN_LETTERS}]+").fullmatch
+    by_letter = {ord(letter): spelled(letter) for letter in _LATIN_LETTERS}
+    by_letter[ord(" ")] = spelled(" a").removesuffix("a")
+
+    def encode_chunk(chunk: str) -> Sequence[int]:
+        if is_one_word(chunk):
+            return encode_word(chunk.translate(by_letter))
         ids = []
         for part in around_special(chunk):
             if part in special:

@@ -6,9 +6,12 @@ end there, the one that is compatible with the last token of the prefix before i
 """
 
 from collections.abc import Iterable, Sequence
+from functools import lru_cache, partial
 
 import ahocorasick
 
+_REMEMBERED_PAIRS = 200_000
+
 
 class Merges:
     """Tokens are numbered by rank: first the single ``symbols``, then one for each of ``pairs``."""
@@ -28,17 +31,19 @@ class Merges:
         for token, spelling in spellings.items():
             self._suffixes.add_word(spelling, (token, len(spelling)))
         self._suffixes.make_automaton()
+        to_the_end = partial(self._stay_apart, until=len(self._parts))
+        self._compatible = lru_cache(_REMEMBERED_PAIRS)(to_the_end)
 
     def encode(self, word: str) -> list[int]:
         """The tokens of a string of symbols."""
-        last, back = [None], [0]
-        all_merges, stay_apart = len(self._parts), self._stay_apart
-        for end, (token, length) in self._suffixes.iter(word):
-            if end + 1 == len(last):
-                start = end + 1 - length
-                if not start or stay_apart(last[start], token, all_merges):
+        last, back, settled, compatible = [None], [0], 0, self._compatible
+        for place, (token, length) in self._suffixes.iter(word):
+            if place == settled:
+                start = place + 1 - length
+                if not start or compatible(last[start], token):
                     last.append(token)
                     back.append(start)
+                    settled += 1
         tokens, end = [], len(word)
         while end:
             tokens.append(last[end])

@@ -33,6 +33,7 @@ def awkward_texts():
     parts += [*"\u0301\u00a0\u0085\u2003\u3000\u1680éßİΣ中😀\x00\u1100\u1161"]
     texts = ["".join(draw.choices(parts, k=draw.randrange(25))) for _ in range(3000)]
     any_character = [chr(code) for code in range(1, 0x20000, 7) if not 0xD800 <= code < 0xE000]
+    texts += [f"{letter} x{letter}{letter}y {letter}" for letter in map(chr, range(1, 0x250))]
     return texts + [" a".join(any_character)] + [text for _, text in odd_rows()]
 
 
