@@ -19,7 +19,9 @@ TRIGGER = r"[0-9@:]|[\[(](?i:at)[\])]"
 _OCTET = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 _AT, _DOT = r" ?[\[(](?i:at)[\])] ?", r"(?:\.| ?[\[(](?i:dot)[\])] ?)"
 _MAILBOX = r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++"
-_DIGIT_GROUP = r"(?:[ ./-][0-9]{2,8}(?![0-9]))"
+_DOTTED_QUAD = r"(?:[0-9]{1,3}+\.){3}[0-9]{1,3}+(?!\.?[0-9])"
+# A further group of a phone number, unless it begins an IP address that follows the number.
+_DIGIT_GROUP = rf"(?:(?! {_DOTTED_QUAD})[ ./-][0-9]{{2,8}}(?![0-9]))"
 _LABEL = r"[\p{L}\p{N}-]++"
 
 

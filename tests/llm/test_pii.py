@@ -88,6 +88,14 @@ def test_the_trees_add_what_the_rules_miss(spans_in):
         assert expected in [(one["kind"], text[one["start"] : one["end"]]) for one in spans]
 
 
+def test_a_phone_number_stops_before_an_ip_address(spans_in):
+    phones = ["+1 (826) 555-4081", "(415) 555-0132", "415-555-0132"]
+    texts = [f"Call {phone} 198.51.100.204 now" for phone in phones]
+    for phone, text, spans in zip(phones, texts, spans_in(texts)):
+        found = [(one["kind"], text[one["start"] : one["end"]]) for one in spans]
+        assert found == [("phone", phone), ("ip", "198.51.100.204")]
+
+
 def test_harmless_numbers_are_left_alone(spans_in):
     texts = [
         "Your order 4155550132 has shipped.",
