@@ -49,9 +49,8 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
 
     offers = _offers(customers, directions, count)
     spot = ["shelf", "place"]
-    products = F.zip_with("taste", "traits", lambda a, b: a * b)
     # Rounding keeps the last bits of the factors from deciding between equally good items.
-    score = F.round(F.aggregate(products, F.lit(0.0), lambda total, one: total + one), 6)
+    score = F.round(_dot_product("taste", "traits"), 6)
     candidates = (
         HotKeys.of(offers, *spot)
         .join(offers, _shelved(items, directions), spot)
@@ -72,27 +71,39 @@ def item_recommendations(
 
 
 def _popularity_ranks(bought: DataFrame) -> DataFrame:
-    """``item`` and ``rank`` by number of buyers. A large catalogue is ranked as one hot key."""
-    items = bought.groupBy("item").agg((-F.count("*")).alias("unpopularity"), F.lit(1).alias("one"))
-    hot = HotKeys.of(items, "one")
-    ranked = with_running_totals(items, ["one"], ["unpopularity", "item"], {"rank": "one"}, hot)
-    return ranked.select("item", "rank")
+    """``item`` and ``rank`` by number of buyers."""
+    items = bought.groupBy("item").agg((-F.count("*")).alias("unpopularity"))
+    return _numbered(items, ["unpopularity", "item"], "rank").select("item", "rank")
+
+
+def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Add the column ``name``, which counts from 1. A large table is numbered as one hot key."""
+    ones = rows.withColumn("one", F.lit(1))
+    hot = HotKeys.of(ones, "one")
+    return with_running_totals(ones, ["one"], order, {name: "one"}, hot).drop("one")
+
+
+def _dot_product(left: str, right: str) -> Column:
+    """Written out term by term, because Spark compiles that and would interpret a lambda."""
+    return F.expr(" + ".join(f"double({left}[{at}]) * {right}[{at}]" for at in range(FACTORS)))
 
 
 def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Customers with their ``taste`` and ``purchases``, and items with their ``traits``.
 
-    ALS numbers customers in 32 bits, so the few whose names hash alike share a taste.
+    ALS takes ids of 32 bits. Customers are counted off, since hashes that short would merge some.
     """
-    number = F.hash("customer_name").alias("id")
-    ratings = HotKeys.of(bought, "item").join(bought, ranks, "item").select(number, "rank")
+    customers = bought.groupBy("customer_name").agg(F.count("*").alias("purchases"))
+    customers = checkpoint(_numbered(customers, ["customer_name"], "id"))
+    ratings = bought
+    for key, numbers in (("item", ranks), ("customer_name", customers)):
+        ratings = HotKeys.of(bought, key).join(ratings, numbers, key)
     blocks = tasks_for(bought.sparkSession, 4 * bought.count())
     als = ALS(rank=FACTORS, implicitPrefs=True, alpha=20, regParam=1.0, maxIter=8, seed=1)
     als = als.setUserCol("id").setItemCol("rank").setNumBlocks(blocks)
-    ordered = ratings.repartition(blocks, "id").sortWithinPartitions("id", "rank")
-    model = als.fit(ordered.withColumn("rating", F.lit(1.0)))
+    ratings = ratings.select("id", "rank", F.lit(1.0).alias("rating"))
+    model = als.fit(ratings.repartition(blocks, "id").sortWithinPartitions("id", "rank"))
 
-    customers = bought.groupBy("customer_name").agg(F.count("*").alias("purchases"), number)
     customers = customers.join(model.userFactors.toDF("id", "taste"), "id").drop("id")
     return customers, ranks.join(model.itemFactors.toDF("rank", "traits"), "rank")
 
@@ -125,10 +136,9 @@ def _nearest_shelves(vector: str, directions: np.ndarray, count: int) -> Column:
 
 def _shelved(items: DataFrame, directions: np.ndarray) -> DataFrame:
     """Each item with its ``shelf`` and its ``place`` there from 1, and again by popularity."""
-    strength = F.aggregate("traits", F.lit(0.0), lambda total, one: total + one * one)
     own = {
         "shelf": _nearest_shelves("traits", directions, 1)[0],
-        "weakness": -F.round(strength, 6),
+        "weakness": -F.round(_dot_product("traits", "traits"), 6),
         "one": F.lit(1),
     }
     placed = checkpoint(items.withColumns(own))

@@ -10,6 +10,7 @@ from statistics import mean, median
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.models import TRAINING_END
 from orderloom.models.addresses import learn_word_features, learned_address_parser, parse_addresses
@@ -202,6 +203,21 @@ def test_recommendations_find_wide_taste_groups_at_any_size(spark, customers):
     assert sum(item in baskets[int(name), 6] for name, _, item in offers) >= 3 * popular_hits > 0
 
 
+def test_customers_whose_names_hash_alike_keep_their_own_tastes(spark):
+    numbers = spark.range(1000, 400_000).selectExpr("concat('Customer ', id) AS name")
+    alike = numbers.groupBy(F.hash("name")).agg(F.sort_array(F.collect_list("name")).alias("names"))
+    twins = alike.where("size(names) = 2").agg(F.min("names")).first()[0]
+    rng = np.random.default_rng(0)
+    orders = [
+        archived(number, customer_name=name, order_items=items(*basket))
+        for number, name in enumerate([*twins, *map(str, range(400))])
+        for basket in [number % 2 * 200 + rng.choice(200, 60, replace=False)]
+    ]
+    offers = recommend(frame(spark, "order_archive", orders)).collect()
+    groups = [{item // 200 for name, _, item in offers if name == twin} for twin in twins]
+    assert groups == [{0}, {1}]
+
+
 def test_recommendations_on_awkward_rows(strained, awkward_dir):
     assert checked_recommendations(strained, awkward_dir)[0]
 
