@@ -14,9 +14,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import list_array, numpy_column, runs_of
-from orderloom.llm.corpus import corpus_bytes, document_id, parts_for, random_group, whole_text
+from orderloom.llm.corpus import (
+    counted_rows,
+    document_id,
+    numbered_repeats,
+    parts_for,
+    random_group,
+    weigh,
+    whole_text,
+)
 
 # In a very large corpus, blocks grow so that a parcel still speaks for this much text.
 TEXT_BYTES_PER_PARCEL = 1024
@@ -27,20 +36,29 @@ MOST_BLOCK_BYTES = 128 * 1024 * 1024
 class Blocks:
     """Documents dealt at random into ``count`` blocks. There are as many buckets.
 
-    A task sees a block as a table of ``block``, ``doc_id`` and the UTF-8 bytes ``text``, always in
-    the same order, so that a position means the same in every pass and on every attempt.
+    A task sees a block as a table of ``block``, ``doc_id``, ``text`` in UTF-8 and ``copies``,
+    always in the same order, so that a position means the same in every pass and on every attempt.
     """
 
     rows: DataFrame
     count: int
+    # Where the repeats of a row would overfill a block, each row stands for all its ``copies``.
+    collapsed: bool
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int) -> "Blocks":
-        total = corpus_bytes(docs)
-        grown = min(math.sqrt(total * TEXT_BYTES_PER_PARCEL), MOST_BLOCK_BYTES)
-        count = parts_for(total, max(block_bytes, grown))
-        text = whole_text().cast("binary").alias("text")
-        return cls(docs.select(random_group(count).alias("block"), document_id(), text), count)
+        weight = weigh(docs)
+        grown = min(math.sqrt(weight.total * TEXT_BYTES_PER_PARCEL), MOST_BLOCK_BYTES)
+        count = parts_for(weight.total, max(block_bytes, grown))
+        collapsed = weight.has_hot_row(count)
+        rows = counted_rows(docs) if collapsed else docs.withColumn("copies", F.expr("1L"))
+        block, text = random_group(count).alias("block"), whole_text().cast("binary").alias("text")
+        return cls(rows.select(block, document_id(), text, "copies"), count, collapsed)
+
+    def per_input_row(self, results: DataFrame) -> DataFrame:
+        """Each result as often as the ``copies`` that its row stood for."""
+        repeated = numbered_repeats(results, hot=True) if self.collapsed else results
+        return repeated.drop("copy", "copies")
 
     def grouped(self, rows: DataFrame, address: str) -> GroupedData:
         """Give each block or bucket a task of its own, whatever the session's shuffle settings."""

@@ -1,10 +1,12 @@
 """What all corpus operators agree on: the text of a row, its identity, and how rows are kept."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.plans.parallelism import shuffle_width
 from orderloom.sources.tables import table_path
 
 # What a row weighs in a task besides its text, so that empty texts also fill a group.
@@ -40,14 +42,51 @@ def keep_rows(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return keyed.dropDuplicates(["row_key"]).join(kept, "row_key", "semi").select("row.*")
 
 
-def corpus_bytes(docs: DataFrame) -> int:
-    return docs.agg(F.sum(F.octet_length(whole_text()) + ROW_BYTES)).first()[0] or 0
+class Weight(NamedTuple):
+    """The bytes of a corpus, and the most that the repeats of a single row add to them."""
+
+    total: int
+    repeats: int
+
+    def has_hot_row(self, groups: int) -> bool:
+        """Whether the repeats of a row, which no hash can part, outweigh one of so many groups."""
+        return self.repeats * groups > self.total
+
+
+def weigh(docs: DataFrame) -> Weight:
+    size = F.octet_length(whole_text()) + ROW_BYTES
+    rows = docs.groupBy(F.xxhash64(row_key())).agg(
+        F.sum(size).alias("total"), (F.sum(size) - F.max(size)).alias("repeats")
+    )
+    total, repeats = rows.agg(F.sum("total"), F.max("repeats")).first()
+    return Weight(total or 0, repeats or 0)
+
+
+def counted_rows(docs: DataFrame) -> DataFrame:
+    """Each distinct ``doc_id`` and ``text``, and the number of its ``copies``."""
+    distinct = docs.groupBy(document_id(), whole_text().alias("text"))
+    return distinct.agg(F.count("*").alias("copies"))
+
+
+def numbered_repeats(counted: DataFrame, *, hot: bool) -> DataFrame:
+    """Each row as often as its ``copies``, numbered as ``copy`` from 0.
+
+    If a row may be ``hot``, its n repeats are first shuffled as √n slices, so that no task has to
+    make them all.
+    """
+    first, last = F.lit(0), F.col("copies") - 1
+    if hot:
+        step = F.ceil(F.sqrt("copies"))
+        slices = counted.withColumn("copy", F.explode(F.sequence(first, last, step)))
+        counted = slices.repartition(shuffle_width(counted.sparkSession))
+        first, last = F.col("copy"), F.least(F.col("copy") + step - 1, last)
+    return counted.withColumn("copy", F.explode(F.sequence(first, last))).drop("copies")
 
 
 def parts_for(total: float, per_part: float) -> int:
     return max(1, math.ceil(total / per_part))
 
 
-def random_group(groups: int, seed: int = 0) -> Column:
+def random_group(groups: int, seed: int | Column = 0) -> Column:
     """One of ``groups`` numbers. It follows from the row, so a repeated task draws the same."""
     return F.pmod(F.xxhash64(F.lit(seed), row_key()), F.lit(groups)).cast("int")

@@ -10,7 +10,7 @@ merge is as parallel as the first and no run grows with the corpus.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import keep_rows, parts_for, row_key, whole_text
+from orderloom.llm.corpus import keep_rows, numbered_repeats, parts_for, row_key, whole_text
 from orderloom.plans.expressions import bind
 from orderloom.plans.lineage import stored
 from orderloom.plans.skew import HotKeys
@@ -44,8 +44,9 @@ def exact_duplicates(
         F.xxhash64("text").alias("witness"),
     )
     members = stored(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "digests")
+    distinct, most_copies = members.agg(F.count("*"), F.zeroifnull(F.max("copies"))).first()
 
-    runs = _leaf_runs(members, fan_in**rounds, parts_for(members.count(), run_length))
+    runs = _leaf_runs(members, fan_in**rounds, parts_for(distinct, run_length))
     for _ in range(rounds):
         receiver = F.floor(F.col("lane") / fan_in).alias("lane")
         runs = runs.groupBy("range", receiver).agg(_merged(F.collect_list("run")).alias("run"))
@@ -56,11 +57,11 @@ def exact_duplicates(
         members, groups.hint("merge"), _FINGERPRINT, "left"
     )
     keeper = F.coalesce("keeper", "row_key")
-    return joined.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return numbered_repeats(joined, hot=most_copies > run_length).select(
         "row_key.doc_id",
         keeper["doc_id"].alias("keep_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
-        ((keeper == F.col("row_key")) & (F.col("copy") == 1)).alias("kept"),
+        ((keeper == F.col("row_key")) & (F.col("copy") == 0)).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
         "row_key",
     )

@@ -24,6 +24,9 @@ from orderloom.plans.parallelism import spread
 _HELD_ROWS = 500_000
 _SLICE_BYTES = 1024 * 1024
 
+_SUMS = """block int, row bigint, doc_id bigint, copies bigint, n_items bigint, n_found bigint,
+    total double"""
+
 
 @dataclass(frozen=True)
 class Items:
@@ -60,7 +63,8 @@ class Lookup:
     def sum(self, values: DataFrame) -> DataFrame:
         """Add up the ``value`` of each ``item`` over every document.
 
-        Gives ``block``, ``row`` (there), ``doc_id``, ``n_items``, ``n_found`` and ``total``.
+        Gives ``block``, ``row`` (there), ``doc_id`` and ``copies``, then ``n_items``, ``n_found``
+        and ``total``.
         """
         table = values.select("item", "value").mapInArrow(
             partial(_deal, self._blocks.count),
@@ -68,11 +72,8 @@ class Lookup:
         )
         together = self._by_bucket(self._questions).cogroup(self._by_bucket(table))
         answers = together.applyInArrow(_answer, "bucket int, block int, value array<double>")
-        return self._blocks.apply_with(
-            answers,
-            partial(_add_up, self._items.of, self._blocks.count),
-            "block int, row bigint, doc_id bigint, n_items bigint, n_found bigint, total double",
-        )
+        add_up = partial(_add_up, self._items.of, self._blocks.count)
+        return self._blocks.apply_with(answers, add_up, _SUMS)
 
 
 class _Numbering:
@@ -163,7 +164,6 @@ def _add_up(items_of: Callable, buckets: int, block: pa.Table, answers: pa.Table
         found = np.add.reduceat(~np.isnan(own), starts)
         totals = np.add.reduceat(np.nan_to_num(own, copy=False), starts)
         sums.append([lengths.astype(np.int64), found, totals])
-    return pa.table(
-        [block["block"], np.arange(len(block)), block["doc_id"], *map(np.concatenate, zip(*sums))],
-        ["block", "row", "doc_id", "n_items", "n_found", "total"],
-    )
+    carried = {name: block[name] for name in ("block", "doc_id", "copies")}
+    summed = dict(zip(("n_items", "n_found", "total"), map(np.concatenate, zip(*sums))))
+    return pa.table({"row": np.arange(len(block)), **carried, **summed})

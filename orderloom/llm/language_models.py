@@ -94,6 +94,7 @@ class PpmModel:
             "block",
             "row",
             "doc_id",
+            "copies",
             F.col("total").alias("score"),
             (-F.col("total") / F.log10(F.lit(2)) / F.col("n_items")).alias("bits_per_byte"),
         )
@@ -113,7 +114,7 @@ def score_documents(
     """
     blocks = Blocks.of(docs, block_bytes)
     both = model.score(blocks).hint("merge").join(baseline.score(blocks), ["block", "row"])
-    return both.drop("block", "row")
+    return blocks.per_input_row(both.drop("block", "row"))
 
 
 def _levels(counts: pa.Table, orders: range) -> list[Level]:

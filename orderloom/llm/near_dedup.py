@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import keep_rows, row_key, whole_text
+from orderloom.llm.corpus import keep_rows, numbered_repeats, row_key, whole_text
 from orderloom.llm.minhash import MinHash, ShingleSets
 from orderloom.operators.components import connected_components
 from orderloom.plans.lineage import stored
@@ -58,14 +58,15 @@ def near_duplicates(
     keepers = firsts.groupBy("root").agg(F.min("row_key").alias("keeper")).hint("merge")
     keepers = HotKeys.of(roots, "root").join(firsts, keepers, "root").select("node", "keeper")
     rows = signed.groupBy("row_key", "node", "n_shingles").agg(F.count("*").alias("copies"))
-    rows = HotKeys.of(signed, "node").join(rows, keepers.hint("merge"), "node", "left")
+    hot_nodes = HotKeys.of(signed, "node")
+    rows = hot_nodes.join(rows, keepers.hint("merge"), "node", "left")
 
     keeper = F.coalesce("keeper", "row_key")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(
+    return numbered_repeats(rows, hot=bool(hot_nodes)).select(
         "row_key.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
-        ((keeper == F.col("row_key")) & (F.col("copy") == 1)).alias("kept"),
+        ((keeper == F.col("row_key")) & (F.col("copy") == 0)).alias("kept"),
         "row_key",
     )
 

@@ -12,7 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.corpus import corpus_bytes, document_id, parts_for, random_group, whole_text
+from orderloom.llm.corpus import (
+    counted_rows,
+    document_id,
+    numbered_repeats,
+    parts_for,
+    random_group,
+    weigh,
+    whole_text,
+)
 from orderloom.plans.parallelism import spread
 
 SEQUENCE_TOKENS = 2048
@@ -39,12 +47,17 @@ def pack_documents(
     ``seed``, not from their order or partitioning.
 
     A null or empty text is the end id alone. Rows with null or repeated ids, and repeated rows, are
-    each packed. Pieces of equal length are placed in order of id. Other columns are ignored, and no
-    rows give no rows.
+    each packed; the repeats of a row go to different groups if they would overfill one. Pieces of
+    equal length are placed in order of id. Other columns are ignored, and no rows give no rows.
     """
-    groups = parts_for(corpus_bytes(docs), group_bytes)
-    encoded = spread(docs).select(
-        random_group(groups, seed).alias("group"),
+    weight = weigh(docs)
+    groups = parts_for(weight.total, group_bytes)
+    if weight.has_hot_row(groups):
+        rows, draw = numbered_repeats(counted_rows(docs), hot=True), F.xxhash64(F.lit(seed), "copy")
+    else:
+        rows, draw = spread(docs), seed
+    encoded = rows.select(
+        random_group(groups, draw).alias("group"),
         F.xxhash64(whole_text()).alias("text_hash"),
         document_id(),
         F.array_append(encode(whole_text()), end_id).alias("ids"),

@@ -37,7 +37,7 @@ _FRAGMENTS = """bucket int, block int, tag array<int>, lead array<int>, doc_id a
     start array<int>, size array<int>, bytes binary"""
 _STRETCHES = "block int, start array<int>, size array<int>"
 _RESULT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>,
-    kept binary"""
+    kept binary, copies bigint"""
 
 _LAST_ID = np.iinfo(np.int64).max
 # A bucket sorts the suffixes of about this many fragments at a time.
@@ -74,7 +74,7 @@ def remove_repeats(
     covered = blocks.grouped(fragments, "bucket").applyInArrow(
         lambda parcels: _covered_stretches(_unpack_fragments(parcels), length), _STRETCHES
     )
-    return blocks.apply_with(covered, _remove_stretches, _RESULT)
+    return blocks.per_input_row(blocks.apply_with(covered, _remove_stretches, _RESULT))
 
 
 def _addresses(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -251,5 +251,6 @@ def _remove_stretches(block: pa.Table, parcels: pa.Table) -> pa.Table:
             "n_bytes": np.diff(offsets),
             "spans": list_array(spans, np.bincount(rows, minlength=len(block))),
             "kept": binary_array(data[is_kept], offsets - offsets_of(removed)),
+            "copies": block["copies"],
         }
     )
