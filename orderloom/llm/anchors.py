@@ -55,9 +55,8 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> Iterato
         yield Runs(starts + low, windows, at - starts, _mixed(hashes[at])).where(at >= 0)
 
 
-def single_windows(runs: Runs, data: np.ndarray, length: int) -> Runs:
-    """The same windows, each as a run of its own with the whole window for an anchor."""
-    starts = ranges(runs.start, runs.windows)
+def single_windows(starts: np.ndarray, data: np.ndarray, length: int) -> Runs:
+    """The windows at ``starts``, each as a run of its own with the whole window for an anchor."""
     hashes = np.zeros(len(starts), np.uint64)
     for place, power in enumerate(powers_of(BASE, length) if len(starts) else ()):
         hashes += data[starts + place] * power

@@ -9,7 +9,7 @@ one document contributes to need not be sorted at all. Blocks and buckets exchan
    with the stretches that an earlier document covers.
 
 An anchor that very many documents share would overload its bucket. Its windows travel one by one,
-addressed by all their bytes.
+addressed by all their bytes, and only from the earliest document of each block that has them.
 """
 
 from functools import partial
@@ -42,6 +42,8 @@ _RESULT = """doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, en
 _LAST_ID = np.iinfo(np.int64).max
 # A bucket sorts the suffixes of about this many fragments at a time.
 _FRAGMENTS_PER_SORT = 20_000
+# A block takes this many fragments of hot anchors apart at a time.
+_FRAGMENTS_PER_SPLIT = 4096
 
 
 def remove_repeats(
@@ -138,15 +140,22 @@ def _cut_fragments(block: pa.Table, answers: pa.Table, length: int, buckets: int
     hot = np.append(numpy_column(answers, "hot")[order], False)
 
     nothing = np.empty(0, np.int64)
-    found = [fragments(Runs(nothing, nothing, nothing, nothing.view(np.uint64)))]
+    no_fragments = fragments(Runs(nothing, nothing, nothing, nothing.view(np.uint64)))
+    ordinary, crowded = [no_fragments], [no_fragments]
     for runs in anchored_runs(data, offsets, length) if len(answers) else ():
         addresses = _addresses(runs.key, buckets)
         at = np.searchsorted(shared, addresses)
         is_shared = shared[at] == addresses
-        found.append(fragments(runs.where(is_shared & ~hot[at])))
-        found.append(fragments(single_windows(runs.where(is_shared & hot[at]), data, length)))
-    found = pa.concat_tables(found).combine_chunks()
-    return _pack_fragments(_without_later_copies(found, sender.as_py()), sender)
+        ordinary.append(fragments(runs.where(is_shared & ~hot[at])))
+        crowded.append(fragments(runs.where(is_shared & hot[at])))
+
+    # Windows weigh ``length`` times their text, so copies are settled before they are taken apart.
+    earliest, copies = _settle_copies(crowded, sender.as_py())
+    for part in earliest.to_batches(_FRAGMENTS_PER_SPLIT):
+        starts = ranges(numpy_column(part, "start"), numpy_column(part, "size") - length + 1)
+        ordinary.append(fragments(single_windows(starts, data, length)))
+    sent = [*_settle_copies(ordinary, sender.as_py()), copies]
+    return _pack_fragments(pa.concat_tables(sent, promote_options="default"), sender)
 
 
 def _pack_fragments(fragments: pa.Table, sender: pa.Scalar) -> pa.Table:
@@ -174,12 +183,16 @@ def _distinct_fragments(fragments: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return codes, ids > earliest[codes]
 
 
-def _without_later_copies(fragments: pa.Table, own_bucket: int) -> pa.Table:
-    """What a block can see to be covered travels without tag or bytes, through its own bucket."""
+def _settle_copies(parts: list[pa.Table], own_bucket: int) -> tuple[pa.Table, pa.Table]:
+    """The fragments that no earlier document of the block has, and the others.
+
+    These are known to be covered, and travel without tag or bytes through the block's own bucket.
+    """
+    fragments = pa.concat_tables(parts).combine_chunks()
     _, is_later = _distinct_fragments(fragments)
     covered = fragments.select(["start", "size"]).filter(is_later)
     covered = covered.append_column("bucket", pa.array(np.full(len(covered), own_bucket, np.int32)))
-    return pa.concat_tables([fragments.filter(~is_later), covered], promote_options="default")
+    return fragments.filter(~is_later), covered
 
 
 def _covered_stretches(fragments: pa.Table, length: int) -> pa.Table:

@@ -5,12 +5,15 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from orderloom.llm import repeats
 from orderloom.llm.anchors import anchored_runs
 from orderloom.llm.arrays import offsets_of
+from orderloom.llm.blocks import unpack
 from orderloom.llm.repeats import remove_repeats
 from orderloom.llm.suffix_sort import BASE, sort_suffixes
 from tests.llm.support import by_id, cluttered, corpus, odd_rows, plan_of, prose
@@ -66,6 +69,16 @@ def test_a_passage_in_a_third_of_the_documents(spark):
     assert bag(found) == brute_force(rows, 50)
 
 
+def test_a_block_takes_only_the_first_copy_of_a_hot_text_apart():
+    text, copies = prose(1, 300).encode(), 200
+    block = pa.table([[0] * copies, range(copies), [text] * copies], ["block", "doc_id", "text"])
+    anchors = unpack(repeats._count_anchors(block, length=50, buckets=1))
+    answers = repeats._shared_anchors(anchors, hot_documents=2)
+    sent = repeats._unpack_fragments(repeats._cut_fragments(block, answers, length=50, buckets=1))
+    assert len(sent.drop_null()) == len(text) - 49
+    assert len(sent) < copies * len(text) / 10
+
+
 def test_texts_are_shuffled_once_even_if_they_come_from_a_join(spark):
     rows = [(number, prose(number % 2, 50)) for number in range(9)]
     docs = corpus(spark, rows).join(spark.range(9).toDF("doc_id"), "doc_id")
