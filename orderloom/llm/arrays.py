@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Work that needs several machine words per byte of text is done on this much text at a time.
 SLICE_BYTES = 2 * 1024 * 1024
@@ -53,5 +54,18 @@ def slices(values: pa.Array, sizes: pa.Array, limit: int = SLICE_BYTES) -> Itera
     return (values[start:end] for start, end in pairwise([*starts, len(values)]))
 
 
+def numbered_after(known: pa.Array, distinct: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The values that ``known`` lacks, and each distinct value's place once they are appended.
+
+    Only ``distinct`` becomes a hash table: it stays small while the known values grow.
+    """
+    places = pc.index_in(known, distinct)
+    numbers = np.full(len(distinct), -1, np.int32)
+    numbers[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+    new = np.flatnonzero(numbers < 0)
+    numbers[new] = len(known) + np.arange(len(new))
+    return distinct.take(new), numbers
+
+
 def numpy_column(table: pa.Table, name: str) -> np.ndarray:
     return table[name].to_numpy()

@@ -5,6 +5,7 @@ all other columns alone. Null and empty texts have no ids and decode to the empt
 treated on its own, whatever its id, and time is linear in the length of a text or a word.
 """
 
+import codecs
 import json
 import os
 import re
@@ -20,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from orderloom.llm.arrays import binary_array, bytes_of, list_array, offsets_of, slices
 from orderloom.llm.chunks import ChunkEncoder, encode_in_chunks, starts_word
@@ -193,15 +195,32 @@ def _library_encoder(source: str) -> ChunkEncoder:
     for number, token in tokenizer.get_added_tokens_decoder().items():
         token_bytes[number] = len(token.content.encode())
 
-    def encode(chunks: pa.BinaryArray) -> pa.ListArray:
+    # Most chunks are a space and letters, which need no search for special tokens or word borders.
+    bare, symbols = Tokenizer(tokenizer.model), "".join(_byte_symbols())
+    bare.pre_tokenizer = CharDelimiterSplit(" ")
+    space = symbols[ord(" ")]
+
+    def ids_of_words(text: str) -> list[int]:
+        words = codecs.charmap_decode(text.encode(), None, symbols)[0].replace(space, f" {space}")
+        return bare.encode_batch_fast([words], add_special_tokens=False)[0].ids
+
+    def ids_of_text(text: str) -> list[int]:
+        return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def together(chunks: pa.BinaryArray, ids_of: Callable[[str], list[int]]) -> pa.ListArray:
         data, offsets = bytes_of(chunks)
         follows = starts_word(data, offsets[:-1]) & (np.diff(offsets) > 1)
         follows[::_CHUNKS_PER_CALL] = False
         calls = _strings(binary_array(data, offsets[np.append(~follows, True)]))
-        encoded = (tokenizer.encode_batch_fast([text], add_special_tokens=False) for text in calls)
-        ids = np.fromiter(chain.from_iterable(batch[0].ids for batch in encoded), np.int32)
+        ids = np.fromiter(chain.from_iterable(map(ids_of, calls)), np.int32)
         return list_array(ids, np.diff(np.searchsorted(offsets_of(token_bytes[ids]), offsets)))
 
+    def encode(chunks: pa.BinaryArray) -> pa.ListArray:
+        is_word = pc.match_substring_regex(chunks.view(pa.string()), rf"\A [{_LATIN_LETTERS}]+\z")
+        words, others = pc.indices_nonzero(is_word), pc.indices_nonzero(pc.invert(is_word))
+        ids = together(chunks.take(words), ids_of_words), together(chunks.take(others), ids_of_text)
+        return pa.concat_arrays(ids).take(np.concatenate([words, others]).argsort(kind="stable"))
+
     return encode
 
 

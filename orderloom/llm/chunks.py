@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import binary_array, bytes_of, list_array, slices
+from orderloom.llm.arrays import binary_array, bytes_of, list_array, numbered_after, slices
 
 ChunkEncoder = Callable[[pa.BinaryArray], pa.ListArray]
 
@@ -74,12 +74,11 @@ class _Memo:
     def encode(self, distinct: pa.BinaryArray) -> pa.ListArray:
         if self._chunks.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
-        known = len(self._chunks)
-        coded = pa.concat_arrays([self._chunks, distinct]).dictionary_encode()
-        self._chunks = coded.dictionary
-        if len(self._chunks) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode(self._chunks[known:])])
-        return self._ids.take(coded.indices[known:])
+        new, numbers = numbered_after(self._chunks, distinct)
+        if len(new):
+            self._chunks = pa.concat_arrays([self._chunks, new])
+            self._ids = pa.concat_arrays([self._ids, self._encode(new)])
+        return self._ids.take(numbers)
 
 
 def _encode_texts(texts: pa.Array, encode: ChunkEncoder) -> pa.ListArray:
