@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import list_array, offsets_of, ranges, slices
+from orderloom.llm.arrays import list_array, numbered_after, offsets_of, ranges, slices
 from orderloom.llm.blocks import Blocks, pack, unpack
 from orderloom.llm.corpus import whole_text
 from orderloom.plans.parallelism import spread
@@ -87,10 +87,11 @@ class _Numbering:
         """For each slice: how many items each text has, and the numbers of all those items."""
         # Every slice hashes the known items again, so a large block gets larger slices.
         for part in slices(texts, pc.binary_length(texts), max(_SLICE_BYTES, texts.nbytes // 32)):
-            lists, known = self._items_of(part), len(self.distinct)
-            coded = pa.concat_arrays([self.distinct, lists.flatten()]).dictionary_encode()
-            self.distinct = coded.dictionary
-            yield lists.value_lengths().to_numpy(), coded.indices[known:].to_numpy()
+            lists = self._items_of(part)
+            coded = lists.flatten().dictionary_encode()
+            new, numbers = numbered_after(self.distinct, coded.dictionary)
+            self.distinct = pa.concat_arrays([self.distinct, new])
+            yield lists.value_lengths().to_numpy(), numbers.take(coded.indices.to_numpy())
 
 
 def _count(items_of: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
