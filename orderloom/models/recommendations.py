@@ -1,12 +1,12 @@
 """Recommending items that a customer has not bought yet, beyond the best sellers.
 
 Implicit ALS (Hu, Koren and Volinsky, 2008) learns a vector for every customer and item from all
-purchases, at one row each. Items with vectors of a similar direction stand on one shelf, the most
-typical first. A customer looks at the front of the shelves nearest to their taste, and of one more
-that holds all items by popularity, so nobody is scored against the whole catalogue.
+purchases, at one row each. Every customer gets the items that score highest for them in the whole
+catalogue. Items stand on shelves of a set size, the longest vectors first. A score cannot exceed
+the product of the two lengths, so a customer reads on until no later shelf can improve their list
+(after Teflioudi, Gemulla and Mykytiuk, 2015). If all items are equally long, all are scored.
 """
 
-import math
 from datetime import date
 
 import numpy as np
@@ -28,13 +28,15 @@ from orderloom.sources.tables import read_table
 BEST_SELLERS = 20
 FACTORS = 48
 
-SHELVES_PER_CUSTOMER = 4
-# The directions of the shelves are fitted on at most this many items; all items are then shelved.
-SHELF_SAMPLE = 16_384
-_ITEMS_PER_SHELF = 16
-_POPULAR_SHELF = -1
-# The offers to a customer with very many purchases are made by several tasks, this many each.
-_OFFERS_PER_BLOCK = 10_000
+# These sizes only divide the work; none of them changes a result.
+ITEMS_PER_SHELF = 4_096
+VISITS_PER_BLOCK = 4_096
+_VISITS_PER_PRODUCT = 128
+_PASS_GROWTH = 8
+
+# Whole millionths keep the last bits of the factors from deciding between equally good items.
+_SCORE_UNITS = 1e6
+_SCORED = "customer_name STRING, item BIGINT, rank BIGINT, score DOUBLE"
 
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
@@ -44,21 +46,8 @@ def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     if ranks.count() <= BEST_SELLERS:
         return no_rows(orders.sparkSession, "customer_name STRING, choice INT, item_id BIGINT")
     customers, items = _factors(bought, ranks)
-    items = checkpoint(items.where(F.col("rank") > BEST_SELLERS))
-    directions = _shelf_directions(items)
-
-    offers = _offers(customers, directions, count)
-    spot = ["shelf", "place"]
-    # Rounding keeps the last bits of the factors from deciding between equally good items.
-    score = F.round(_dot_product("taste", "traits"), 6)
-    candidates = (
-        HotKeys.of(offers, *spot)
-        .join(offers, _shelved(items, directions), spot)
-        .groupBy("customer_name", "item")
-        .agg(F.max(score).alias("score"), F.min("rank").alias("rank"))
-        .join(bought, ["customer_name", "item"], "anti")
-    )
-    best = top_per_group(candidates, ["customer_name"], [F.desc("score"), "rank"], count, "choice")
+    shelved = checkpoint(_shelved(items.where(F.col("rank") > BEST_SELLERS)))
+    best = _best_items(checkpoint(customers), shelved, bought, count)
     return best.select("customer_name", "choice", F.col("item").alias("item_id"))
 
 
@@ -83,17 +72,18 @@ def _numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     return with_running_totals(ones, ["one"], order, {name: "one"}, hot).drop("one")
 
 
-def _dot_product(left: str, right: str) -> Column:
+def _length(vector: str) -> Column:
     """Written out term by term, because Spark compiles that and would interpret a lambda."""
-    return F.expr(" + ".join(f"double({left}[{at}]) * {right}[{at}]" for at in range(FACTORS)))
+    squares = (f"double({vector}[{at}]) * {vector}[{at}]" for at in range(FACTORS))
+    return F.sqrt(F.expr(" + ".join(squares)))
 
 
 def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Customers with their ``taste`` and ``purchases``, and items with their ``traits``.
+    """Customers with their ``taste``, and items with their ``traits``.
 
     ALS takes ids of 32 bits. Customers are counted off, since hashes that short would merge some.
     """
-    customers = bought.groupBy("customer_name").agg(F.count("*").alias("purchases"))
+    customers = bought.select("customer_name").distinct()
     customers = checkpoint(_numbered(customers, ["customer_name"], "id"))
     ratings = bought
     for key, numbers in (("item", ranks), ("customer_name", customers)):
@@ -108,57 +98,94 @@ def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]
     return customers, ranks.join(model.itemFactors.toDF("rank", "traits"), "rank")
 
 
-def _shelf_directions(items: DataFrame) -> np.ndarray:
-    """Unit vectors from spherical k-means."""
-
-    def units(vectors: np.ndarray) -> np.ndarray:
-        return vectors / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1e-30)
+def _shelved(items: DataFrame) -> DataFrame:
+    """Each item with the ``length`` of its traits and its ``shelf`` from 0, the longest first."""
+    measured = checkpoint(items.withColumn("shortness", -_length("traits")))
+    placed = _numbered(measured, ["shortness", "rank"], "place")
+    shelf = F.floor((F.col("place") - 1) / ITEMS_PER_SHELF).alias("shelf")
+    return placed.select(*items.columns, (-F.col("shortness")).alias("length"), shelf)
 
-    sample = items.orderBy(F.xxhash64("item")).limit(SHELF_SAMPLE).toArrow()
-    points = units(sample["traits"].combine_chunks().flatten().to_numpy().reshape(-1, FACTORS))
-    directions = points[: math.ceil(len(points) / _ITEMS_PER_SHELF)]
-    for _ in range(8):
-        sums = np.zeros_like(directions)
-        np.add.at(sums, (points @ directions.T).argmax(axis=1), points)
-        directions = units(sums[sums.any(axis=1)]) if sums.any() else directions
-    return directions
 
+def _best_items(
+    customers: DataFrame, shelved: DataFrame, bought: DataFrame, count: int
+) -> DataFrame:
+    """Each customer's ``count`` best new items, numbered in ``choice``; ties go to the popular one.
 
-def _nearest_shelves(vector: str, directions: np.ndarray, count: int) -> Column:
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        away = vectors.flatten().to_numpy().reshape(len(vectors), -1) @ -directions.T
-        best = np.argsort(away, axis=1, kind="stable")[:, :count]
-        return pa.array(list(best), pa.list_(pa.int32()))
-
-    return nearest(vector)
+    Each pass covers several times as many shelves, and raises the scores that the next must reach.
+    """
+    fronts = shelved.groupBy("shelf").agg(F.max("length").alias("length")).toArrow()
+    longest = fronts.sort_by("shelf")["length"].to_numpy()
+    owned = HotKeys.of(bought, "item").join(bought, shelved.select("item", "rank", "shelf"), "item")
+    visit = ["customer_name", "shelf"]
+    owned = checkpoint(owned.groupBy(*visit).agg(F.collect_list("rank").alias("owned")))
+
+    best = no_rows(customers.sparkSession, f"{_SCORED}, choice INT")
+    order = [F.desc("score"), "rank"]
+    start, end = 0, 1
+    while start < len(longest):
+        weakest = best.where(F.col("choice") == count).select("customer_name", "score")
+        visits = _visits(customers.join(weakest, "customer_name", "left"), longest[:end], start)
+        found = _best_of_shelves(visits, owned, shelved, count).unionByName(best.drop("choice"))
+        best = checkpoint(top_per_group(found, ["customer_name"], order, count, "choice"))
+        start, end = end, end * _PASS_GROWTH
+    return best
+
+
+def _visits(customers: DataFrame, longest: np.ndarray, start: int) -> DataFrame:
+    """Each ``shelf`` from ``start`` on whose ``longest`` item could reach a customer's ``score``.
+
+    A customer without a score, whose list is not full yet, visits them all.
+    """
 
+    @F.arrow_udf("bigint")
+    def last_shelf(lengths: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(-longest, -lengths.to_numpy(), "right") - 1)
 
-def _shelved(items: DataFrame, directions: np.ndarray) -> DataFrame:
-    """Each item with its ``shelf`` and its ``place`` there from 1, and again by popularity."""
-    own = {
-        "shelf": _nearest_shelves("traits", directions, 1)[0],
-        "weakness": -F.round(_dot_product("traits", "traits"), 6),
-        "one": F.lit(1),
-    }
-    placed = checkpoint(items.withColumns(own))
-    hot = HotKeys.of(placed, "shelf")
-    placed = with_running_totals(placed, ["shelf"], ["weakness", "rank"], {"place": "one"}, hot)
-    popular = {"shelf": F.lit(_POPULAR_SHELF), "place": F.col("rank") - BEST_SELLERS}
-    return placed.drop("weakness", "one").unionByName(items.withColumns(popular))
+    # One unit less allows for an item that is rounded up into a tie.
+    needed = F.try_divide((F.col("score") - 1) / _SCORE_UNITS, _length("taste"))
+    reading = checkpoint(customers.withColumn("last", last_shelf(F.coalesce(needed, F.lit(0.0)))))
+    shelf = F.explode(F.sequence(F.lit(start), "last")).alias("shelf")
+    return reading.where(F.col("last") >= start).select("customer_name", "taste", "score", shelf)
 
 
-def _offers(customers: DataFrame, directions: np.ndarray, count: int) -> DataFrame:
-    """Each ``shelf`` and ``place`` that a customer looks at.
+def _best_of_shelves(
+    visits: DataFrame, owned: DataFrame, shelved: DataFrame, count: int
+) -> DataFrame:
+    """Score the whole shelf of each visit, and keep its ``count`` best items that are not owned.
 
-    Of the first n + ``count`` items of a shelf, a customer with n purchases lacks at least
-    ``count``. Places beyond the end of a shelf find no item.
+    Items below the ``score`` of the visit could not enter the customer's list and are left out.
+    The visits of a shelf are salted into blocks, each of which gets a copy of the shelf.
     """
-    nearest = _nearest_shelves("taste", directions, SHELVES_PER_CUSTOMER)
-    visiting = checkpoint(customers.withColumn("shelves", F.array_append(nearest, _POPULAR_SHELF)))
-    last = F.col("purchases") + count
-    starts = F.sequence(F.lit(1), last, F.lit(_OFFERS_PER_BLOCK))
-    blocks = visiting.withColumn("start", F.explode(starts)).repartition("customer_name", "start")
-    places = F.sequence("start", F.least(F.col("start") + (_OFFERS_PER_BLOCK - 1), last))
-    visits = blocks.withColumn("shelf", F.explode("shelves"))
-    return visits.select("customer_name", "taste", "shelf", F.explode(places).alias("place"))
+
+    def score_block(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
+        def matrix(vectors: pa.Array) -> np.ndarray:
+            return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
+
+        shelf = shelf.sort_by("rank")
+        traits, ranks = matrix(shelf["traits"].combine_chunks()), shelf["rank"].to_numpy()
+        # Less than a unit, so that it only decides between equal scores.
+        handicap = np.arange(len(shelf)) / len(shelf)
+        kept, parts = min(count, len(shelf)), []
+        for batch in visitors.to_batches(_VISITS_PER_PRODUCT):
+            scores = np.rint((matrix(batch["taste"]) * _SCORE_UNITS) @ traits.T)
+            owners = np.repeat(np.arange(len(batch)), batch["owned"].value_lengths().fill_null(0))
+            scores[owners, np.searchsorted(ranks, batch["owned"].flatten())] = -np.inf
+            places = np.argpartition(handicap - scores, kept - 1, axis=1)[:, :kept]
+            top = np.take_along_axis(scores, places, axis=1)
+            to_reach = batch["score"].fill_null(-np.inf).to_numpy()
+            enters = (top > -np.inf) & (top >= to_reach[:, None])
+            names = batch["customer_name"].take(enters.nonzero()[0])
+            part = shelf.select(["item", "rank"]).take(places[enters])
+            part = part.add_column(0, "customer_name", names)
+            parts.append(part.append_column("score", pa.array(top[enters])))
+        return pa.concat_tables(parts)
+
+    blocks = F.ceil(F.count("*") / VISITS_PER_BLOCK).alias("blocks")
+    # One narrow row per shelf.
+    crowds = F.broadcast(checkpoint(visits.groupBy("shelf").agg(blocks)))
+    salted = visits.join(owned, ["customer_name", "shelf"], "left").join(crowds, "shelf")
+    salted = salted.withColumn("block", F.pmod(F.xxhash64("customer_name"), "blocks"))
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    copies = shelved.join(crowds, "shelf").withColumn("block", every_block)
+    together = salted.groupBy("shelf", "block").cogroup(copies.groupBy("shelf", "block"))
+    return together.applyInArrow(score_block, _SCORED)

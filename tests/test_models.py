@@ -12,7 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.models import TRAINING_END
+from orderloom.models import TRAINING_END, recommendations
 from orderloom.models.addresses import learn_word_features, learned_address_parser, parse_addresses
 from orderloom.models.anomalies import order_anomaly_scores
 from orderloom.models.currency import missing_currency_model
@@ -218,6 +218,42 @@ def test_customers_whose_names_hash_alike_keep_their_own_tastes(spark):
     assert groups == [{0}, {1}]
 
 
+@pytest.mark.parametrize("sizes", [{}, {"ITEMS_PER_SHELF": 9, "VISITS_PER_BLOCK": 16}])
+def test_recommendations_are_the_best_of_the_whole_catalogue(strained, monkeypatch, sizes):
+    rng = np.random.default_rng(3)
+    # Eighths multiply exactly. Lengths differ widely, and some vectors are equal or zero.
+    tastes = rng.integers(-8, 9, (40, recommendations.FACTORS)) / 8
+    traits = rng.integers(-8, 9, (400, recommendations.FACTORS)) / 8
+    traits *= 2.0 ** rng.integers(0, 5, (400, 1))
+    tastes[1], traits[100:130], traits[200:205] = 0, 8 * tastes[2], 0
+    owned = [range(400), *(rng.choice(400, 5, replace=False) for _ in range(38)), range(397)]
+    orders = [
+        archived(number, customer_name=str(number), order_items=items(*basket))
+        for number, basket in enumerate(owned)
+    ]
+
+    def given_factors(bought, ranks):
+        named = [(str(number), taste) for number, taste in enumerate(tastes.tolist())]
+        customers = strained.createDataFrame(named, "customer_name STRING, taste ARRAY<FLOAT>")
+        numbered = list(enumerate(traits.tolist()))
+        catalogue = strained.createDataFrame(numbered, "item BIGINT, traits ARRAY<FLOAT>")
+        buying = bought.groupBy("customer_name").agg(F.count("*").alias("purchases"))
+        return buying.join(customers, "customer_name"), ranks.join(catalogue, "item")
+
+    monkeypatch.setattr(recommendations, "_factors", given_factors)
+    for name, size in sizes.items():
+        monkeypatch.setattr(recommendations, name, size)
+
+    buyers = Counter(chain(*owned))
+    offered = sorted(buyers, key=lambda item: (-buyers[item], item))[20:]
+    expected = Counter()
+    for number, scores in enumerate(tastes @ traits.T):
+        new = [item for item in offered if item not in owned[number]]
+        best = sorted(new, key=scores.__getitem__, reverse=True)[:10]
+        expected.update((str(number), choice, item) for choice, item in enumerate(best, 1))
+    assert bag(recommend(frame(strained, "order_archive", orders))) == expected
+
+
 def test_recommendations_on_awkward_rows(strained, awkward_dir):
     assert checked_recommendations(strained, awkward_dir)[0]
 
