@@ -5,12 +5,17 @@ purchases, at one row each. Every customer gets the items that score highest for
 catalogue. Items stand on shelves of a set size, the longest vectors first. A score cannot exceed
 the product of the two lengths, so a customer reads on until no later shelf can improve their list
 (after Teflioudi, Gemulla and Mykytiuk, 2015). If all items are equally long, all are scored.
+
+Blocks of customers and shelves are each stored once, and meet in a Cartesian product. That reads
+them where they lie, so the disk in use grows with their sum and not with their product.
 """
 
+from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +24,7 @@ from orderloom.functions.times import published_before
 from orderloom.models import TRAINING_END
 from orderloom.operators.baskets import purchases
 from orderloom.operators.ordered import top_per_group, with_running_totals
-from orderloom.plans.lineage import checkpoint
+from orderloom.plans.lineage import checkpoint, prompt_cleanup, stored
 from orderloom.plans.parallelism import tasks_for
 from orderloom.plans.skew import HotKeys
 from orderloom.sinks.tables import no_rows
@@ -29,25 +34,29 @@ BEST_SELLERS = 20
 FACTORS = 48
 
 # These sizes only divide the work; none of them changes a result.
-ITEMS_PER_SHELF = 4_096
-VISITS_PER_BLOCK = 4_096
-_VISITS_PER_PRODUCT = 128
+ITEMS_PER_SHELF = 65_536
+VISITS_PER_BLOCK = 5_000
+ITEMS_PER_PRODUCT = 512
+_VISITS_PER_PRODUCT = 512
 _PASS_GROWTH = 8
 
 # Whole millionths keep the last bits of the factors from deciding between equally good items.
 _SCORE_UNITS = 1e6
+# More than the error of a score in single precision, as a share of the product of the lengths.
+_ROUGH_ERROR = FACTORS * 2.0**-22
 _SCORED = "customer_name STRING, item BIGINT, rank BIGINT, score DOUBLE"
 
 
 def recommend(orders: DataFrame, count: int = 10) -> DataFrame:
     """``count`` new items for each customer with a purchase, or all that are left for them."""
-    bought = checkpoint(purchases(orders))
+    bought = stored(purchases(orders), "purchases")
     ranks = checkpoint(_popularity_ranks(bought))
     if ranks.count() <= BEST_SELLERS:
         return no_rows(orders.sparkSession, "customer_name STRING, choice INT, item_id BIGINT")
-    customers, items = _factors(bought, ranks)
-    shelved = checkpoint(_shelved(items.where(F.col("rank") > BEST_SELLERS)))
-    best = _best_items(checkpoint(customers), shelved, bought, count)
+    with prompt_cleanup(orders.sparkSession):
+        customers, items = (stored(rows, "factors") for rows in _factors(bought, ranks))
+        shelves = checkpoint(_shelves(items.where(F.col("rank") > BEST_SELLERS)))
+        best = _best_items(customers, shelves, bought, count)
     return best.select("customer_name", "choice", F.col("item").alias("item_id"))
 
 
@@ -91,6 +100,8 @@ def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]
     blocks = tasks_for(bought.sparkSession, 4 * bought.count())
     als = ALS(rank=FACTORS, implicitPrefs=True, alpha=20, regParam=1.0, maxIter=8, seed=1)
     als = als.setUserCol("id").setItemCol("rank").setNumBlocks(blocks)
+    # Each iteration shuffles all vectors several times over; a checkpoint lets those files go.
+    als = als.setCheckpointInterval(1)
     ratings = ratings.select("id", "rank", F.lit(1.0).alias("rating"))
     model = als.fit(ratings.repartition(blocks, "id").sortWithinPartitions("id", "rank"))
 
@@ -98,94 +109,154 @@ def _factors(bought: DataFrame, ranks: DataFrame) -> tuple[DataFrame, DataFrame]
     return customers, ranks.join(model.itemFactors.toDF("rank", "traits"), "rank")
 
 
-def _shelved(items: DataFrame) -> DataFrame:
-    """Each item with the ``length`` of its traits and its ``shelf`` from 0, the longest first."""
-    measured = checkpoint(items.withColumn("shortness", -_length("traits")))
-    placed = _numbered(measured, ["shortness", "rank"], "place")
-    shelf = F.floor((F.col("place") - 1) / ITEMS_PER_SHELF).alias("shelf")
-    return placed.select(*items.columns, (-F.col("shortness")).alias("length"), shelf)
+def _shelves(items: DataFrame) -> DataFrame:
+    """One row per ``shelf``, from 0: its packed ``items`` and the length of the ``longest``."""
+
+    def pack(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("place")
+        front = rows.select(["shelf", "length"]).slice(0, 1).rename_columns(["shelf", "longest"])
+        return front.append_column("items", [[_packed(rows.drop_columns(["shelf", "place"]))]])
+
+    measured = items.select("rank", (-_length("traits")).alias("shortness"))
+    placed = items.join(_numbered(checkpoint(measured), ["shortness", "rank"], "place"), "rank")
+    shelf = F.floor((F.col("place") - 1) / ITEMS_PER_SHELF).cast("int").alias("shelf")
+    length = (-F.col("shortness")).alias("length")
+    shelved = placed.select("item", "rank", "traits", "place", length, shelf)
+    return shelved.groupBy("shelf").applyInArrow(pack, "shelf INT, longest DOUBLE, items BINARY")
 
 
 def _best_items(
-    customers: DataFrame, shelved: DataFrame, bought: DataFrame, count: int
+    customers: DataFrame, shelves: DataFrame, bought: DataFrame, count: int
 ) -> DataFrame:
     """Each customer's ``count`` best new items, numbered in ``choice``; ties go to the popular one.
 
     Each pass covers several times as many shelves, and raises the scores that the next must reach.
     """
-    fronts = shelved.groupBy("shelf").agg(F.max("length").alias("length")).toArrow()
-    longest = fronts.sort_by("shelf")["length"].to_numpy()
-    owned = HotKeys.of(bought, "item").join(bought, shelved.select("item", "rank", "shelf"), "item")
-    visit = ["customer_name", "shelf"]
-    owned = checkpoint(owned.groupBy(*visit).agg(F.collect_list("rank").alias("owned")))
+    longest = shelves.select("shelf", "longest").toArrow().sort_by("shelf")["longest"].to_pylist()
+    owned = bought.groupBy("customer_name").agg(F.collect_list("item").alias("owned"))
+    customers = customers.withColumn("length", _length("taste")).join(owned, "customer_name")
 
     best = no_rows(customers.sparkSession, f"{_SCORED}, choice INT")
     order = [F.desc("score"), "rank"]
     start, end = 0, 1
     while start < len(longest):
-        weakest = best.where(F.col("choice") == count).select("customer_name", "score")
-        visits = _visits(customers.join(weakest, "customer_name", "left"), longest[:end], start)
-        found = _best_of_shelves(visits, owned, shelved, count).unionByName(best.drop("choice"))
-        best = checkpoint(top_per_group(found, ["customer_name"], order, count, "choice"))
-        start, end = end, end * _PASS_GROWTH
+        weakest = best.where(F.col("choice") == count).select("customer_name", "score", "rank")
+        blocks = _blocks(customers.join(weakest, "customer_name", "left"), longest[start])
+        aisle = shelves.where(F.col("shelf").between(start, end - 1))
+        # A task of the product holds one partition of this side in memory: a single shelf.
+        aisle = aisle.repartitionById(end - start, F.col("shelf") - start)
+        found = _best_of_shelves(checkpoint(blocks), checkpoint(aisle), count)
+        found = found.unionByName(best.drop("choice"))
+        best = stored(top_per_group(found, ["customer_name"], order, count, "choice"), "offers")
+        start, end = end, min(end * _PASS_GROWTH, len(longest))
     return best
 
 
-def _visits(customers: DataFrame, longest: np.ndarray, start: int) -> DataFrame:
-    """Each ``shelf`` from ``start`` on whose ``longest`` item could reach a customer's ``score``.
+def _blocks(customers: DataFrame, longest: float) -> DataFrame:
+    """The customers whose ``score`` an item that long could reach, packed as ``visitors``.
 
-    A customer without a score, whose list is not full yet, visits them all.
+    ``needed`` is the least length of use to any of them. A customer without a score, whose list is
+    not full yet, has use for every item.
     """
 
-    @F.arrow_udf("bigint")
-    def last_shelf(lengths: pa.Array) -> pa.Array:
-        return pa.array(np.searchsorted(-longest, -lengths.to_numpy(), "right") - 1)
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), VISITS_PER_BLOCK):
+                block = batch.slice(start, VISITS_PER_BLOCK)
+                yield pa.record_batch({"needed": block["needed"][:1], "visitors": [_packed(block)]})
 
     # One unit less allows for an item that is rounded up into a tie.
-    needed = F.try_divide((F.col("score") - 1) / _SCORE_UNITS, _length("taste"))
-    reading = checkpoint(customers.withColumn("last", last_shelf(F.coalesce(needed, F.lit(0.0)))))
-    shelf = F.explode(F.sequence(F.lit(start), "last")).alias("shelf")
-    return reading.where(F.col("last") >= start).select("customer_name", "taste", "score", shelf)
-
-
-def _best_of_shelves(
-    visits: DataFrame, owned: DataFrame, shelved: DataFrame, count: int
-) -> DataFrame:
-    """Score the whole shelf of each visit, and keep its ``count`` best items that are not owned.
-
-    Items below the ``score`` of the visit could not enter the customer's list and are left out.
-    The visits of a shelf are salted into blocks, each of which gets a copy of the shelf.
-    """
-
-    def score_block(visitors: pa.Table, shelf: pa.Table) -> pa.Table:
-        def matrix(vectors: pa.Array) -> np.ndarray:
-            return vectors.flatten().to_numpy().reshape(len(vectors), -1).astype(np.float64)
-
-        shelf = shelf.sort_by("rank")
-        traits, ranks = matrix(shelf["traits"].combine_chunks()), shelf["rank"].to_numpy()
-        # Less than a unit, so that it only decides between equal scores.
-        handicap = np.arange(len(shelf)) / len(shelf)
-        kept, parts = min(count, len(shelf)), []
-        for batch in visitors.to_batches(_VISITS_PER_PRODUCT):
-            scores = np.rint((matrix(batch["taste"]) * _SCORE_UNITS) @ traits.T)
-            owners = np.repeat(np.arange(len(batch)), batch["owned"].value_lengths().fill_null(0))
-            scores[owners, np.searchsorted(ranks, batch["owned"].flatten())] = -np.inf
-            places = np.argpartition(handicap - scores, kept - 1, axis=1)[:, :kept]
-            top = np.take_along_axis(scores, places, axis=1)
-            to_reach = batch["score"].fill_null(-np.inf).to_numpy()
-            enters = (top > -np.inf) & (top >= to_reach[:, None])
-            names = batch["customer_name"].take(enters.nonzero()[0])
-            part = shelf.select(["item", "rank"]).take(places[enters])
-            part = part.add_column(0, "customer_name", names)
-            parts.append(part.append_column("score", pa.array(top[enters])))
-        return pa.concat_tables(parts)
-
-    blocks = F.ceil(F.count("*") / VISITS_PER_BLOCK).alias("blocks")
-    # One narrow row per shelf.
-    crowds = F.broadcast(checkpoint(visits.groupBy("shelf").agg(blocks)))
-    salted = visits.join(owned, ["customer_name", "shelf"], "left").join(crowds, "shelf")
-    salted = salted.withColumn("block", F.pmod(F.xxhash64("customer_name"), "blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    copies = shelved.join(crowds, "shelf").withColumn("block", every_block)
-    together = salted.groupBy("shelf", "block").cogroup(copies.groupBy("shelf", "block"))
-    return together.applyInArrow(score_block, _SCORED)
+    needed = F.try_divide((F.col("score") - 1) / _SCORE_UNITS, "length")
+    reading = customers.withColumn("needed", F.coalesce(needed, F.lit(0.0)))
+    reading = reading.where(F.col("needed") <= longest).sortWithinPartitions("needed")
+    return reading.mapInArrow(pack, "needed DOUBLE, visitors BINARY")
+
+
+def _best_of_shelves(blocks: DataFrame, shelves: DataFrame, count: int) -> DataFrame:
+    """Take each block of customers to every shelf that could improve one of their lists."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for visitors, items in zip(batch["visitors"], batch["items"]):
+                yield from _best_of_shelf(_unpacked(visitors), _unpacked(items), count).to_batches()
+
+    visits = blocks.join(shelves.hint("shuffle_replicate_nl"), F.col("needed") <= F.col("longest"))
+    return visits.select("visitors", "items").mapInArrow(score, _SCORED)
+
+
+def _best_of_shelf(visitors: pa.Table, shelf: pa.Table, count: int) -> pa.Table:
+    """Each visitor's ``count`` best items that are not ``owned`` and beat their weakest so far."""
+    tastes, traits = _matrix(visitors["taste"]), _matrix(shelf["traits"])
+    lengths, ranks = visitors["length"].to_numpy(), shelf["rank"].to_numpy()
+    owned = pc.index_in(pc.list_flatten(visitors["owned"]), shelf["item"])
+    owners = pc.list_parent_indices(visitors["owned"]).filter(owned.is_valid()).to_numpy()
+    owned = owned.drop_null().to_numpy()
+    # A list starts as copies of the weakest item so far, which stands on another shelf.
+    top_scores = visitors["score"].fill_null(-np.inf).to_numpy()[:, None].repeat(count, axis=1)
+    top_ranks = visitors["rank"].fill_null(0).to_numpy()[:, None].repeat(count, axis=1)
+
+    for start in range(0, len(shelf), ITEMS_PER_PRODUCT):
+        part = slice(start, start + ITEMS_PER_PRODUCT)
+        # A tie is of no use where the weakest item is more popular than all of these.
+        to_reach = top_scores[:, -1] + (top_ranks[:, -1] < ranks[part].min())
+        bounds = lengths * shelf["length"][start].as_py()
+        here = (owned >= part.start) & (owned < part.stop)
+        buyers, places = owners[here], owned[here] - start
+        for rows in _in_products(_contenders(tastes, traits[part], bounds, to_reach)):
+            scores = np.rint((tastes[rows].astype(np.float64) * _SCORE_UNITS) @ traits[part].T)
+            present = np.isin(buyers, rows)
+            scores[np.searchsorted(rows, buyers[present]), places[present]] = -np.inf
+            merged = _merged(top_scores[rows], top_ranks[rows], scores, ranks[part])
+            top_scores[rows], top_ranks[rows] = merged
+
+    places = pc.index_in(top_ranks.ravel(), shelf["rank"])
+    names = visitors["customer_name"].take(np.arange(len(visitors)).repeat(count))
+    lists = shelf.select(["item", "rank"]).take(places).add_column(0, "customer_name", names)
+    return lists.append_column("score", [top_scores.ravel()]).filter(places.is_valid())
+
+
+def _contenders(
+    tastes: np.ndarray, traits: np.ndarray, bounds: np.ndarray, to_reach: np.ndarray
+) -> np.ndarray:
+    """The rows that neither their bound nor a score in single precision rules out."""
+    # A score is rounded up by half a unit at most.
+    least = (to_reach - 0.5) / _SCORE_UNITS - _ROUGH_ERROR * bounds
+    highest = bounds.copy()
+    for rows in _in_products(np.flatnonzero(bounds >= least)):
+        highest[rows] = (traits @ tastes[rows].T).max(axis=0)
+    return np.flatnonzero(highest >= least)
+
+
+def _merged(
+    top_scores: np.ndarray, top_ranks: np.ndarray, scores: np.ndarray, ranks: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The lists, best first, once the items of these ``ranks`` have competed with ``scores``."""
+    count = top_scores.shape[1]
+    kept = min(count, len(ranks))
+    # Less than a unit, so that it only decides between equal scores.
+    handicap = ranks.argsort().argsort() / len(ranks)
+    places = np.argpartition(handicap - scores, kept - 1, axis=1)[:, :kept]
+    scores = np.hstack([top_scores, np.take_along_axis(scores, places, axis=1)])
+    ranks = np.hstack([top_ranks, ranks[places]])
+    best = np.lexsort((ranks, -scores))[:, :count]
+    return np.take_along_axis(scores, best, axis=1), np.take_along_axis(ranks, best, axis=1)
+
+
+def _in_products(rows: np.ndarray) -> Iterator[np.ndarray]:
+    return (rows[at : at + _VISITS_PER_PRODUCT] for at in range(0, len(rows), _VISITS_PER_PRODUCT))
+
+
+def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+
+
+def _packed(rows: pa.Table | pa.RecordBatch) -> bytes:
+    """Many rows as one value, which Spark copies without converting each number."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema) as stream:
+        stream.write(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: pa.BinaryScalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer()).read_all()

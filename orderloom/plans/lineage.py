@@ -1,6 +1,9 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
+import gc
 import tempfile
+import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -9,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.files import Location, temporary_folder
 
+# The least pause between two garbage collections, and the most of the time that they may take.
+_CLEANUP_SECONDS = 2.0
+_CLEANUP_SHARE = 0.1
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -59,3 +66,29 @@ def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
     with temporary_folder(Location(spark, shared_folder(spark)) / "orderloom") as folder:
         rows.write.parquet(folder.path)
         yield spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def prompt_cleanup(spark: SparkSession) -> Iterator[None]:
+    """While the block runs, have Spark drop shuffle files soon after nothing refers to them.
+
+    Spark only notices that when the session's JVM collects its garbage, which it may not do for
+    half an hour. ``spark.cleaner.periodicGC.interval`` cannot be set once a session runs.
+    """
+    ended = threading.Event()
+
+    def collect() -> None:
+        pause = _CLEANUP_SECONDS
+        while not ended.wait(pause):
+            began = time.monotonic()
+            gc.collect()
+            spark._jvm.System.gc()
+            pause = max(_CLEANUP_SECONDS, (time.monotonic() - began) / _CLEANUP_SHARE)
+
+    collector = threading.Thread(target=collect, daemon=True)
+    collector.start()
+    try:
+        yield
+    finally:
+        ended.set()
+        collector.join()

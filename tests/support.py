@@ -1,9 +1,10 @@
 """Building small tables and comparing results. All orders in the tests are made up."""
 
 import json
+import threading
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -173,6 +174,35 @@ def settings(spark: SparkSession, changed: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def shuffle_files(spark: SparkSession) -> Iterator[dict[Path, int]]:
+    """The size of each shuffle file that appears during the block, even if Spark drops it again."""
+    disks = spark._jsc.sc().env().blockManager().diskBlockManager()
+    folders = [Path(folder) for folder in disks.localDirsString()]
+
+    def present() -> set[Path]:
+        return {file for folder in folders for file in folder.glob("*/shuffle_*.data")}
+
+    def note() -> None:
+        for file in present() - earlier - sizes.keys():
+            with suppress(FileNotFoundError):
+                sizes[file] = file.stat().st_size
+
+    def watch() -> None:
+        while not ended.wait(0.1):
+            note()
+        note()
+
+    earlier, sizes, ended = present(), {}, threading.Event()
+    watcher = threading.Thread(target=watch)
+    watcher.start()
+    try:
+        yield sizes
+    finally:
+        ended.set()
+        watcher.join()
+
+
 def _layout(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).partition("[")[0]) for field in table.schema]
 

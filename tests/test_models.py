@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from itertools import chain, islice, product
@@ -21,11 +22,20 @@ from orderloom.models.recommendations import item_recommendations, recommend
 from orderloom.models.segments import customer_segments
 from orderloom.models.shipping import shipping_cost_model
 from orderloom.operators.stock import readable_updates
-from orderloom.plans.lineage import checkpoint
+from orderloom.plans.lineage import checkpoint, prompt_cleanup
 from orderloom.schemas import ADDRESS_FIELDS, ROUTED_CURRENCIES
 from orderloom.sources.tables import read_table
 from tests.brute_force import basket_of
-from tests.support import archived, bag, dicts, frame, items, stored_messages, write_tables
+from tests.support import (
+    archived,
+    bag,
+    dicts,
+    frame,
+    items,
+    shuffle_files,
+    stored_messages,
+    write_tables,
+)
 
 # Minutes from the tests' default time back to well before the end of training.
 EARLY = -200 * 24 * 60
@@ -218,7 +228,14 @@ def test_customers_whose_names_hash_alike_keep_their_own_tastes(spark):
     assert groups == [{0}, {1}]
 
 
-@pytest.mark.parametrize("sizes", [{}, {"ITEMS_PER_SHELF": 9, "VISITS_PER_BLOCK": 16}])
+@pytest.mark.parametrize(
+    "sizes",
+    [
+        {},
+        {"ITEMS_PER_SHELF": 9, "VISITS_PER_BLOCK": 16},
+        {"ITEMS_PER_SHELF": 150, "ITEMS_PER_PRODUCT": 13},
+    ],
+)
 def test_recommendations_are_the_best_of_the_whole_catalogue(strained, monkeypatch, sizes):
     rng = np.random.default_rng(3)
     # Eighths multiply exactly. Lengths differ widely, and some vectors are equal or zero.
@@ -254,6 +271,47 @@ def test_recommendations_are_the_best_of_the_whole_catalogue(strained, monkeypat
     assert bag(recommend(frame(strained, "order_archive", orders))) == expected
 
 
+def test_a_customer_is_not_shuffled_once_per_shelf(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    # The items are equally long, so every customer has to visit all 48 shelves.
+    tastes = rng.normal(size=(2_000, recommendations.FACTORS)).astype(np.float32)
+    traits = rng.choice([-1.0, 1.0], (500, recommendations.FACTORS))
+    orders = [
+        archived(number, customer_name=str(number), order_items=items(number % len(traits)))
+        for number in range(len(tastes))
+    ]
+
+    def given_factors(bought, ranks):
+        named = [(str(number), taste) for number, taste in enumerate(tastes.tolist())]
+        customers = spark.createDataFrame(named, "customer_name STRING, taste ARRAY<FLOAT>")
+        numbered = list(enumerate(traits.tolist()))
+        catalogue = spark.createDataFrame(numbered, "item BIGINT, traits ARRAY<FLOAT>")
+        return customers, ranks.join(catalogue, "item")
+
+    monkeypatch.setattr(recommendations, "_factors", given_factors)
+    monkeypatch.setattr(recommendations, "ITEMS_PER_SHELF", 10)
+    with shuffle_files(spark) as sizes:
+        assert recommend(frame(spark, "order_archive", orders)).count() == 10 * len(tastes)
+    assert 0 < sum(sizes.values()) < 15 * tastes.nbytes
+
+
+def test_training_lets_go_of_the_shuffle_files_of_earlier_iterations(spark):
+    pairs = ["string(id % 1000) AS customer_name", "id % 997 AS item"]
+    bought = checkpoint(spark.range(3_000).selectExpr(*pairs))
+    with shuffle_files(spark) as sizes:
+        customers, _ = recommendations._factors(bought, recommendations._popularity_ranks(bought))
+
+    def share_left() -> float:
+        return sum(size for file, size in sizes.items() if file.exists()) / sum(sizes.values())
+
+    deadline = time.monotonic() + 30
+    with prompt_cleanup(spark):
+        while share_left() > 0.25 and time.monotonic() < deadline:
+            time.sleep(0.2)
+    assert share_left() <= 0.25
+    assert customers.count() == 1_000
+
+
 def test_recommendations_on_awkward_rows(strained, awkward_dir):
     assert checked_recommendations(strained, awkward_dir)[0]
 
