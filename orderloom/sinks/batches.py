@@ -1,14 +1,15 @@
 """A folder of data files that grows by named batches, and whose small files can be merged."""
 
-import math
 import re
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from orderloom.files import Location
+from orderloom.plans.parallelism import run_together
 
 _PREFIX = "batch="
 # The empty batch that makes an output exist before any rows come.
@@ -49,6 +50,9 @@ class BatchFolder:
     def compact(self, schema: str, file_bytes: int) -> None:
         """Merge the files under a quarter of ``file_bytes`` until at most one is left.
 
+        Each merge is one task that turns at most ``file_bytes`` of them into one file. Nothing is
+        shuffled, since rows can take many times the space in a shuffle that they take in a file.
+
         A merge notes which files it replaces and commits its result before anything moves, so the
         next call completes one that was interrupted. Until then, and while files move, readers miss
         rows. Replaced files stay under ``_merges`` for a retention job to expire, and the names of
@@ -57,17 +61,32 @@ class BatchFolder:
         merges = self.root / "_merges"
         for name in merges.children():
             self._swap(merges / name)
-        while True:
-            small = {name: size for name, size in self.root.files() if 4 * size < file_bytes}
-            if len(small) < 2:
-                return
-            merge = merges / uuid.uuid4().hex
-            (merge / "replaces").write_lines(small)
-            paths = [(self.root / name).path for name in small]
-            rows = self.root.spark.read.load(paths, self.file_format, schema, **self.options)
-            rows = rows.repartition(math.ceil((1 + sum(small.values())) / file_bytes))
-            (merge / "result").publish(rows, self.file_format, **self.options)
-            self._swap(merge)
+        spark = self.root.spark
+        cores = spark.sparkContext.defaultParallelism
+        while groups := self._small_files(file_bytes):
+            for start in range(0, len(groups), cores):
+                wave = [(merges / uuid.uuid4().hex, own) for own in groups[start : start + cores]]
+                run_together(spark, [partial(self._merge, *planned, schema) for planned in wave])
+                for merge, _ in wave:
+                    self._swap(merge)
+
+    def _small_files(self, file_bytes: int) -> list[list[str]]:
+        """The files to merge, in groups of two or more that add up to at most ``file_bytes``."""
+        groups, room = [[]], file_bytes
+        for name, size in sorted(self.root.files()):
+            if 4 * size < file_bytes:
+                if size > room:
+                    groups.append([])
+                    room = file_bytes
+                groups[-1].append(name)
+                room -= size
+        return [names for names in groups if len(names) > 1]
+
+    def _merge(self, merge: Location, names: list[str], schema: str) -> None:
+        (merge / "replaces").write_lines(names)
+        paths = [(self.root / name).path for name in names]
+        rows = self.root.spark.read.load(paths, self.file_format, schema, **self.options)
+        (merge / "result").publish(rows.coalesce(1), self.file_format, **self.options)
 
     def _home(self) -> Location:
         """The folder that holds the batches' folders."""

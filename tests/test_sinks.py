@@ -13,7 +13,7 @@ from orderloom.sinks.merge import MergeTable
 from orderloom.sinks.tables import AppendTable
 from orderloom.sinks.topics import BrokerTopic, LineTopic, open_topic
 from orderloom.sources.messages import from_broker_records, read_messages, split_broker_url
-from tests.support import bag, dicts, messages
+from tests.support import bag, dicts, messages, shuffle_files
 
 
 def add_up(rows):
@@ -86,6 +86,51 @@ def test_compaction_leaves_large_files_alone(spark, tmp_path):
     assert large in files and len(files) == 2 and table.read(spark).count() == 5_040
 
 
+def test_no_task_of_a_compaction_reads_more_than_the_target_size(spark, tmp_path):
+    table, file_bytes = AppendTable(str(tmp_path), "note STRING"), 32_000
+    # A file holds each of these texts once, but a shuffle would hold them again and again.
+    rows = spark.range(0, 120_000, 1, 24).selectExpr("sha2(string(id % 50), 256) AS note")
+    table.append(rows, "small")
+    with shuffle_files(spark) as shuffled:
+        table.compact(spark, file_bytes)
+    assert sum(shuffled.values()) == 0
+
+    merges = [merge.glob("replaced/*/*.parquet") for merge in (tmp_path / "_merges").iterdir()]
+    read = [sum(file.stat().st_size for file in files) for files in merges]
+    assert len(read) > 1 and 0 < max(read) <= file_bytes
+    assert sum(4 * size < file_bytes for _, size in Location(spark, table.path).files()) <= 1
+    assert bag(table.read(spark)) == bag(rows)
+
+
+@pytest.mark.parametrize("is_plain", [False, True])
+@pytest.mark.parametrize("failing_move", [2, 6, 14])
+def test_a_compaction_of_several_merges_survives_a_failure(
+    spark, tmp_path, monkeypatch, is_plain, failing_move
+):
+    table, rows = AppendTable(f"{tmp_path}/table", "id BIGINT"), spark.range(0, 1_500, 1, 15)
+    if is_plain:
+        rows.write.parquet(table.path)
+    else:
+        table.append(rows, "small")
+    folder = Location(spark, table.path)
+    file_bytes = 5 * max(size for _, size in folder.files())
+    moves, move_to = iter(range(1, 99)), Location.move_to
+
+    def unreliable(source, target):
+        if next(moves) == failing_move:
+            raise ConnectionError
+        move_to(source, target)
+
+    monkeypatch.setattr(Location, "move_to", unreliable)
+    with pytest.raises(ConnectionError):
+        table.compact(spark, file_bytes)
+    table.compact(spark, file_bytes)
+    files = dict(folder.files())
+    table.compact(spark, file_bytes)
+    assert dict(folder.files()) == files and len(files) == 3
+    assert bag(table.read(spark)) == bag(rows)
+
+
 def test_merging_a_batch_again_changes_nothing(spark, tmp_path):
     table = MergeTable(str(tmp_path), "id BIGINT, units BIGINT", add_up)
     assert table.read(spark).isEmpty()
